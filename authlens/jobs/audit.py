@@ -1,0 +1,94 @@
+"""Check inputs against the store's constraints, and stored logins for tampering."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from authlens.jobs.common import log_counts, read, read_all, saved
+from authlens.operators import constraints
+from authlens.operators.joins import stack_tagged
+from authlens.plans import admission, integrity
+from authlens.schema import (
+    ALERT_FEED,
+    ALERTS,
+    BLACKLIST_FEED,
+    IP_BLACKLIST,
+    LOGIN_FEED,
+    LOGINS,
+    USER_ACCOUNTS,
+    USER_FEED,
+)
+from authlens.session import materialize, materialize_as_table
+
+_TARGET_OF_FEED = {
+    USER_FEED: USER_ACCOUNTS,
+    LOGIN_FEED: LOGINS,
+    ALERT_FEED: ALERTS,
+    BLACKLIST_FEED: IP_BLACKLIST,
+}
+
+
+def validate_login_feed(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Say why each raw attempt would be refused, and write the refused ones to a quarantine."""
+    inputs = read_all(spark, data_dir, LOGIN_FEED, USER_ACCOUNTS)
+    judged = materialize(admission.judge_attempts(*inputs))
+    refused = saved(judged.where("reject_reason IS NOT NULL"), "validation_quarantine", store_dir)
+    log_counts(refused, "reject_reason")
+    return judged.select("attempt_id", "deliveries", "reject_reason")
+
+
+def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every row of the four feeds against the column rules of the table it is meant for."""
+    checked = {
+        feed.name: constraints.validate_rows(read(spark, data_dir, feed), target).selectExpr(
+            f"{feed.id_column} AS row_id", "reject_reason"
+        )
+        for feed, target in _TARGET_OF_FEED.items()
+    }
+    return stack_tagged("feed", checked)
+
+
+def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the values that would break a unique key."""
+    tables = (LOGIN_FEED, USER_ACCOUNTS, USER_FEED, IP_BLACKLIST, BLACKLIST_FEED)
+    return admission.key_clashes(*read_all(spark, data_dir, *tables))
+
+
+def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids of users and logins that rows point at but that do not exist."""
+    tables = (USER_ACCOUNTS, LOGINS, ALERTS, LOGIN_FEED, ALERT_FEED)
+    return admission.dangling_ids(*read_all(spark, data_dir, *tables))
+
+
+def with_log_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every login with a freshly computed integrity hash."""
+    return integrity.with_log_hash(read(spark, data_dir, LOGINS))
+
+
+def verify_log_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit every stored login against its integrity hash."""
+    verdicts = materialize_as_table(integrity.verify_log_hash(read(spark, data_dir, LOGINS)))
+    log_counts(verdicts, "verdict")
+    return verdicts
+
+
+def repeated_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find logins that the integrity hash cannot tell apart."""
+    return integrity.repeated_logins(read(spark, data_dir, LOGINS))
+
+
+def log_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the holes that deleted logins leave in the id sequence."""
+    return integrity.log_id_gaps(read(spark, data_dir, LOGINS))
+
+
+def daily_log_seals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Seal each day's logins with a chained digest, kept apart from the logins."""
+    return saved(integrity.daily_log_seals(read(spark, data_dir, LOGINS)), "log_seals", store_dir)
+
+
+def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per arrival day how far client clocks stray."""
+    return integrity.clock_skew_report(read(spark, data_dir, LOGIN_FEED))

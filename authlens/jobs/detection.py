@@ -1,0 +1,150 @@
+"""Raise alerts, list addresses, and check the rules against history."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from authlens.jobs.common import SNAPSHOT_TIME, open_store, read, read_all, saved
+from authlens.plans import backtests, detection, log_lines, screening
+from authlens.plans.admission import accepted_attempts, judge_attempts
+from authlens.rules import BRUTE_FORCE, LISTING, Rule
+from authlens.schema import (
+    ALERTS,
+    IP_BLACKLIST,
+    LOGIN_FEED,
+    LOGIN_LINES,
+    LOGIN_REVIEWS,
+    LOGINS,
+    STORE_TABLES,
+    USER_ACCOUNTS,
+)
+from authlens.workflows import alerting
+
+
+def detect_intrusions(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    brute_force: Rule = BRUTE_FORCE,
+    listing: Rule = LISTING,
+) -> DataFrame:
+    """Run the whole cascade for a batch of attempts: ingest, alert, and list addresses."""
+    store = open_store(spark, data_dir, store_dir, *STORE_TABLES)
+    feed = read(spark, data_dir, LOGIN_FEED)
+    return alerting.detect_intrusions(store, feed, brute_force, listing)
+
+
+def bruteforce_alerts(spark: SparkSession, data_dir: str, rule: Rule = BRUTE_FORCE) -> DataFrame:
+    """Replay the brute-force rule over all stored logins in event time."""
+    return detection.bruteforce_alerts(read(spark, data_dir, LOGINS), rule)
+
+
+def bruteforce_alerts_arrival(
+    spark: SparkSession, data_dir: str, rule: Rule = BRUTE_FORCE
+) -> DataFrame:
+    """Apply the brute-force rule to the feed on both clocks, and show where they differ."""
+    judged = judge_attempts(*read_all(spark, data_dir, LOGIN_FEED, USER_ACCOUNTS))
+    return detection.compare_clocks(accepted_attempts(judged), rule)
+
+
+def scan_failed_logins(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+    rule: Rule = BRUTE_FORCE,
+    skip_alerted: bool = False,
+) -> DataFrame:
+    """Append a medium alert for each user with five or more recent failures."""
+    store = open_store(spark, data_dir, store_dir, LOGINS, ALERTS)
+    return alerting.scan_failed_logins(store, as_of, rule, skip_alerted)
+
+
+def process_pending_logins(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Raise the alerts that unprocessed logins are missing, and mark them processed."""
+    return alerting.process_pending_logins(open_store(spark, data_dir, store_dir, LOGINS, ALERTS))
+
+
+def auto_blacklist(spark: SparkSession, data_dir: str, rule: Rule = LISTING) -> DataFrame:
+    """Apply the listing rule to the stored alerts."""
+    return detection.auto_blacklist(*read_all(spark, data_dir, ALERTS, LOGINS), rule)
+
+
+def rebuild_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Write a new alert table from the logins alone."""
+    alerts = detection.all_alerts(read(spark, data_dir, LOGINS), as_of)
+    return saved(alerts, "rebuilt_alerts", store_dir)
+
+
+def rebuild_blacklist(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Write a new blacklist from the logins alone."""
+    blacklist = detection.blacklist_from_logins(read(spark, data_dir, LOGINS))
+    return saved(blacklist, "rebuilt_blacklist", store_dir)
+
+
+def recent_failures(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The failures that count towards an alert at a given moment."""
+    return detection.recent_failures(read(spark, data_dir, LOGINS), as_of)
+
+
+def alerts_since(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The brute-force alerts that count towards a listing at a given moment."""
+    return detection.alerts_since(read(spark, data_dir, ALERTS), as_of)
+
+
+def current_watchlist(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Show which users and addresses are near or over a threshold at a given moment."""
+    return detection.current_watchlist(*read_all(spark, data_dir, LOGINS, ALERTS), as_of)
+
+
+def alerts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find attacked account names in raw log lines, names without an account included."""
+    return log_lines.attacked_names(*read_all(spark, data_dir, LOGIN_LINES, USER_ACCOUNTS))
+
+
+def scheduled_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test the scan as if it had run every five minutes."""
+    return backtests.scheduled_scans(read(spark, data_dir, LOGINS))
+
+
+def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find missed and unsupported brute-force alerts by replaying the rule."""
+    return backtests.reconcile_alerts(*read_all(spark, data_dir, LOGINS, ALERTS))
+
+
+def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a grid of thresholds and look-backs with the analysts' verdicts."""
+    return backtests.rule_threshold_sweep(*read_all(spark, data_dir, LOGINS, LOGIN_REVIEWS))
+
+
+def screen_logins(
+    spark: SparkSession, data_dir: str, mode: str = "mark", on: str = "listed"
+) -> DataFrame:
+    """Mark, keep or drop the logins that come from listed addresses."""
+    screened = screening.screen_logins(*read_all(spark, data_dir, LOGINS, IP_BLACKLIST), mode, on)
+    return screened.select("log_id", "user_id", "ip_address", "status", "listed", "after_listing")
+
+
+def blacklist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what blocking each listed address would have stopped, and whom it would lock out."""
+    return screening.blacklist_impact(*read_all(spark, data_dir, IP_BLACKLIST, LOGINS))
+
+
+def enforce_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay history with listed addresses blocked."""
+    return screening.enforce_blacklist(read(spark, data_dir, LOGINS))

@@ -1,0 +1,37 @@
+"""Approximate answers from compact summaries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from authlens.jobs.common import read, read_all, saved
+from authlens.operators.bloom import build_filter
+from authlens.plans import sketches
+from authlens.schema import IP_BLACKLIST, LOGINS
+
+
+def approx_daily_distinct(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Write a sketch per day, and estimate from those the users and addresses by day and week."""
+    daily = sketches.daily_sketches(read(spark, data_dir, LOGINS))
+    return sketches.daily_distinct(saved(daily, "daily_sketches", store_dir))
+
+
+def approx_heavy_ips(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
+    """Find the addresses behind a large share of all failures."""
+    return sketches.heavy_addresses(read(spark, data_dir, LOGINS), share)
+
+
+def approx_retry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate daily quantiles of the time between a user's failures."""
+    return sketches.retry_gaps(read(spark, data_dir, LOGINS))
+
+
+def approx_blacklist_filter(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Write a compact blacklist filter for gateways, and try it on every address seen."""
+    logins, blacklist = read_all(spark, data_dir, LOGINS, IP_BLACKLIST)
+    bloom = saved(build_filter(blacklist, "ip_address"), "blacklist_filter", store_dir)
+    return sketches.filter_trial(logins, blacklist, bloom)

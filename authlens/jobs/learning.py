@@ -1,0 +1,55 @@
+"""Train and apply the learned models."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from authlens.jobs.common import SNAPSHOT_TIME, log, read, read_all, saved
+from authlens.models import attack_classifier
+from authlens.models.address_clusters import cluster_addresses, cluster_centres
+from authlens.models.user_anomalies import score_account_days
+from authlens.models.volume_forecast import forecast_week
+from authlens.schema import LOGIN_REVIEWS, LOGINS
+from authlens.session import scratch_folder
+
+# The last stored week is held out, to measure the models on.
+HOLDOUT_START = SNAPSHOT_TIME - timedelta(weeks=1)
+
+
+def classify_attack_logins(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    split_at: datetime = HOLDOUT_START,
+) -> DataFrame:
+    """Learn from analysts' verdicts, save the model, and score every login with it."""
+    model_dir = model_dir or scratch_folder(spark, "attack-model")
+    logins, reviews = read_all(spark, data_dir, LOGINS, LOGIN_REVIEWS)
+    examples = attack_classifier.labelled_examples(logins, reviews, split_at)
+    attack_classifier.save_model(spark, attack_classifier.train(examples), model_dir)
+    scored = attack_classifier.score(attack_classifier.load_model(spark, model_dir), examples)
+    log.info("on held-out logins: %s", attack_classifier.held_out_quality(scored))
+    return scored.select("log_id", "subset", "score")
+
+
+def score_user_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each account's day by how far it departs from usual behaviour, without labels."""
+    return score_account_days(read(spark, data_dir, LOGINS))
+
+
+def cluster_ip_behaviour(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Group source addresses by behaviour, and write each group's centre and size."""
+    clustered = cluster_addresses(read(spark, data_dir, LOGINS))
+    saved(cluster_centres(clustered), "address_clusters", store_dir)
+    return clustered
+
+
+def forecast_hourly_logins(
+    spark: SparkSession, data_dir: str, start: datetime = HOLDOUT_START
+) -> DataFrame:
+    """Forecast a week of hourly successful logins from the weeks before it."""
+    return forecast_week(read(spark, data_dir, LOGINS), start)

@@ -1,0 +1,132 @@
+"""Run the streaming queries over recorded tables until all is handled, and return their tables.
+
+Queries that take rows in any order read the tables' files where they lie. The others get a replay
+in time order, in several ``deliveries`` with a restart after each.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from authlens.jobs.common import open_store, read, unpacked_logs
+from authlens.schema import ALERTS, IP_BLACKLIST, LOGIN_FEED, LOGINS, USER_ACCOUNTS, Table
+from authlens.sources.replay import replay
+from authlens.sources.store import Store
+from authlens.sources.tables import read_stream, table_path
+from authlens.sources.text_logs import follow_lines
+from authlens.streaming import anomalies, context, detection, ingest, monitor, panels
+
+Starter = Callable[..., StreamingQuery]
+
+DELIVERIES = 2
+
+
+def _drain(start: Starter, store: Store, data_dir: str, *tables: Table) -> None:
+    streams = (read_stream(store.spark, table, table_path(data_dir, table)) for table in tables)
+    start(store, *streams, every=None).awaitTermination()
+    store.refresh()
+
+
+def _replay(start: Starter, store: Store, data_dir: str, deliveries: int, *tables: Table) -> None:
+    recordings = {table: read(store.spark, data_dir, table) for table in tables}
+    inbox = f"{store.root}/_replays/{start.__name__}"
+    replay(recordings, inbox, partial(start, store, every=None), deliveries)
+    store.refresh()
+
+
+def monitor_logins_live(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Run the live system end to end: ingest, alert, list addresses and keep a summary."""
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS)
+    _replay(monitor.start_monitor, store, data_dir, deliveries, LOGIN_FEED)
+    return store.read(monitor.ATTEMPT_OUTCOMES)
+
+
+def stream_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Continuously validate, hash and append incoming attempts."""
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS)
+    _drain(ingest.start_ingest, store, data_dir, LOGIN_FEED)
+    return store.read(ingest.LIVE_LOGINS)
+
+
+def stream_screen_logins(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Decide on each incoming attempt whether the blacklist blocks it."""
+    store = open_store(spark, data_dir, store_dir, IP_BLACKLIST)
+    _drain(ingest.start_screening, store, data_dir, LOGIN_FEED)
+    return store.read(ingest.GATE_DECISIONS).drop("ingest_time")
+
+
+def stream_login_lines(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Keep daily statistics current from the text files in ``log_dir``, or the archived lines."""
+    store = open_store(spark, data_dir, store_dir)
+    lines = follow_lines(spark, log_dir or unpacked_logs(store, data_dir))
+    ingest.start_line_stats(store, lines, every=None).awaitTermination()
+    return store.refresh().read(ingest.LINE_STATS)
+
+
+def stream_bruteforce(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Raise a brute-force alert as each qualifying failure arrives."""
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS)
+    _replay(detection.start_bruteforce, store, data_dir, deliveries, LOGIN_FEED)
+    return store.read(detection.LIVE_ALERTS)
+
+
+def stream_blacklist(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """List an address, once, as its third brute-force alert in thirty minutes arrives."""
+    store = open_store(spark, data_dir, store_dir, LOGINS, IP_BLACKLIST)
+    _replay(detection.start_blacklist, store, data_dir, deliveries, ALERTS)
+    return store.read(detection.LIVE_LISTINGS)
+
+
+def stream_ip_bursts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Keep ten-minute failure counts per address, and set aside attempts that come too late."""
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS)
+    _replay(detection.start_ip_bursts, store, data_dir, deliveries, LOGIN_FEED)
+    return store.read(detection.IP_BURSTS)
+
+
+def stream_alert_context(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Pair live alerts with their logins and user names, whichever stream is ahead."""
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS)
+    _replay(context.start_alert_context, store, data_dir, deliveries, ALERTS, LOGINS)
+    return store.read(context.ALERT_CONTEXT)
+
+
+def stream_adaptive_anomalies(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Score arriving attempts against each account's evolving habits, and flag the outliers."""
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS)
+    _replay(anomalies.start_anomalies, store, data_dir, deliveries, LOGIN_FEED)
+    return store.read(anomalies.ATTEMPT_SCORES)
+
+
+def stream_dashboard(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Keep the monitoring page's data current as logins, alerts and listings arrive."""
+    store = open_store(spark, data_dir, store_dir)
+    _drain(panels.start_dashboard, store, data_dir, LOGINS, ALERTS, IP_BLACKLIST)
+    return panels.read_dashboard(store)
+
+
+def stream_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Keep the totals, the most failing user and the most failing address current."""
+    store = open_store(spark, data_dir, store_dir)
+    _drain(panels.start_summary, store, data_dir, LOGINS, ALERTS)
+    return panels.read_summary(store)

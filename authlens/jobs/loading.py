@@ -1,0 +1,129 @@
+"""Set up the store, load it, and move its data in and out."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from authlens.jobs.common import SNAPSHOT_TIME, log, open_store, read, read_all, unpacked_logs
+from authlens.operators import constraints
+from authlens.plans import log_lines
+from authlens.schema import (
+    ALERT_FEED,
+    ALERTS,
+    BLACKLIST_FEED,
+    IP_BLACKLIST,
+    LOGIN_FEED,
+    LOGIN_LINES,
+    LOGINS,
+    STORE_TABLES,
+    USER_ACCOUNTS,
+    USER_FEED,
+)
+from authlens.session import scratch_folder
+from authlens.sources.csv_export import EXPORTED_LOGINS, export_logins, read_export
+from authlens.sources.database import Database
+from authlens.sources.tables import table_path
+from authlens.workflows import catalog, loading
+
+
+def create_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Copy the four tables into a store, and publish them and the four views for SQL."""
+    # Read with the files' own schemas, so that the set-up can compare them with the declared ones.
+    sources = {table: spark.read.parquet(table_path(data_dir, table)) for table in STORE_TABLES}
+    catalog.set_up(open_store(spark, data_dir, store_dir), sources)
+    return catalog.published_names(spark)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str = LOGINS.name) -> DataFrame:
+    """Read one of the four stored tables under its declared schema."""
+    return read(spark, data_dir, {table.name: table for table in STORE_TABLES}[name])
+
+
+def load_users(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    unless_holding: int | None = None,
+) -> DataFrame:
+    """Add requested accounts with fresh ids, skipping names that are taken."""
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS)
+    return loading.load_users(store, read(spark, data_dir, USER_FEED), unless_holding)
+
+
+def ingest_logins(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Validate raw attempts, give them ids and an integrity hash, and append them as logins."""
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS)
+    report = loading.ingest_logins(store, read(spark, data_dir, LOGIN_FEED))
+    counts = (report.accepted, report.rejected, report.redelivered)
+    log.info("attempts accepted: %d, rejected: %d, redelivered: %d", *counts)
+    return report.appended
+
+
+def parse_login_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which login, or which fault, each archived log line holds, without loading any."""
+    return log_lines.parse_login_lines(*read_all(spark, data_dir, LOGIN_LINES, USER_ACCOUNTS))
+
+
+def load_login_lines(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Load the text files in ``log_dir``, or the archived lines, keeping bad lines aside."""
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS)
+    return loading.load_log_files(store, log_dir or unpacked_logs(store, data_dir))
+
+
+def apply_defaults(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Complete handed-in alerts with the defaults of the columns that they lack."""
+    return constraints.apply_defaults(read(spark, data_dir, ALERT_FEED), ALERTS, as_of)
+
+
+def assign_ids(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Number all handed-in alerts without gaps, going on from the largest stored id."""
+    store = open_store(spark, data_dir, store_dir, ALERTS)
+    return loading.with_fresh_ids(store, ALERTS, read(spark, data_dir, ALERT_FEED), ["report_id"])
+
+
+def append_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Validate handed-in alerts and append the new ones."""
+    store = open_store(spark, data_dir, store_dir, LOGINS, ALERTS)
+    return loading.append_alerts(store, read(spark, data_dir, ALERT_FEED), as_of)
+
+
+def merge_blacklist(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """List the proposed addresses that are absent, keeping existing entries as they are."""
+    store = open_store(spark, data_dir, store_dir, IP_BLACKLIST)
+    return loading.merge_blacklist(store, read(spark, data_dir, BLACKLIST_FEED), as_of)
+
+
+def project_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of every login that are shared with reporting tools."""
+    return read(spark, data_dir, LOGINS).select(*EXPORTED_LOGINS.columns)
+
+
+def export_logins_csv(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None
+) -> DataFrame:
+    """Export all logins as CSV files, and return the records as read back."""
+    export_dir = export_dir or scratch_folder(spark, "export")
+    export = export_logins(read(spark, data_dir, LOGINS), export_dir)
+    log.info("wrote %d logins to %s", export.rows, export.folder)
+    return read_export(spark, export_dir)
+
+
+def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all logins to the configured relational database, and read its table back."""
+    database = Database.from_settings(spark)
+    database.append(LOGINS, read(spark, data_dir, LOGINS))
+    return database.read(LOGINS)

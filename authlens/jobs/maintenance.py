@@ -1,0 +1,72 @@
+"""Delete, renumber and summarise stored rows. Each job returns what the store holds afterwards."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from authlens.jobs.common import log, open_store, read
+from authlens.operators.joins import stack_tagged
+from authlens.schema import (
+    ALERTS,
+    LOGIN_FEED,
+    LOGINS,
+    PURGE_REQUESTS,
+    USER_ACCOUNTS,
+    USER_ID_CHANGES,
+)
+from authlens.workflows import daily, maintenance
+
+
+def _login_links(logins: DataFrame, login_key: str, alerts: DataFrame) -> DataFrame:
+    """The ``log_id`` that each login and each alert carries."""
+    tables = {
+        LOGINS.name: logins.selectExpr(f"{login_key} AS row_id", "log_id"),
+        ALERTS.name: alerts.selectExpr("alert_id AS row_id", "log_id"),
+    }
+    return stack_tagged("table_name", tables)
+
+
+def purge_logins(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Delete the requested logins together with their alerts."""
+    store = open_store(spark, data_dir, store_dir, LOGINS, ALERTS)
+    report = maintenance.purge_logins(store, read(spark, data_dir, PURGE_REQUESTS))
+    log.info("deleted %d logins and %d alerts", report.deleted_logins, report.deleted_alerts)
+    return _login_links(store.read(LOGINS), "log_id", store.read(ALERTS))
+
+
+def purge_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Delete the requested accounts, refusing those that still have logins."""
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS)
+    return maintenance.purge_users(store, read(spark, data_dir, PURGE_REQUESTS))
+
+
+def rekey_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Give accounts new ids and carry the change through to their logins."""
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS)
+    before = store.read(LOGINS).selectExpr("log_id", "user_id AS old_user_id")
+    maintenance.rekey_users(store, read(spark, data_dir, USER_ID_CHANGES))
+    changed = (F.col("user_id") != F.col("old_user_id")).alias("changed")
+    return (
+        store.read(LOGINS)
+        .join(before, "log_id")
+        .join(store.read(USER_ACCOUNTS), "user_id", "left")
+        .select("log_id", "user_id", "username", changed, "log_hash")
+    )
+
+
+def renumber_logins(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Renumber all logins in time order and carry the new ids through to their alerts."""
+    store = open_store(spark, data_dir, store_dir, LOGINS, ALERTS)
+    maintenance.renumber_logins(store)
+    logins = store.read(LOGINS).join(store.read(maintenance.LOG_ID_MAPPING), "log_id")
+    return _login_links(logins, "old_log_id", store.read(ALERTS))
+
+
+def refresh_daily_stats(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Merge each day's arrivals, late attempts included, into the stored daily summary."""
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS)
+    daily.refresh_daily_summary(store, read(spark, data_dir, LOGIN_FEED))
+    return store.read(daily.DAILY_SUMMARY)

@@ -1,0 +1,139 @@
+"""Views, rankings, trends and the data behind the monitoring page."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from authlens.jobs.common import open_store, read, read_all, saved
+from authlens.plans import detection, summaries, trends, views
+from authlens.schema import ALERTS, IP_BLACKLIST, LOGINS, STORE_TABLES, USER_ACCOUNTS
+from authlens.workflows import catalog
+
+ALERTS_PER_ACCOUNT = """
+    SELECT username, alert_type, count(*) AS alerts,
+           count(DISTINCT ip_address) AS addresses, max(alert_time) AS last_alert
+    FROM vw_security_overview
+    WHERE severity = :severity
+    GROUP BY username, alert_type
+"""
+
+
+def security_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every login with its user's name and its alerts, newest first."""
+    return views.security_overview(*read_all(spark, data_dir, LOGINS, ALERTS, USER_ACCOUNTS))
+
+
+def fail_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each login, its user's attempts in the trailing ten minutes."""
+    return views.fail_trend(read(spark, data_dir, LOGINS))
+
+
+def fail_spike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each login, the size and failure rate of its user's last 51 logins."""
+    return views.fail_spike(read(spark, data_dir, LOGINS))
+
+
+def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins, failures, successes and failure rate per day, newest first."""
+    return views.daily_stats(read(spark, data_dir, LOGINS))
+
+
+def analyst_sql(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, severity: str = "high"
+) -> DataFrame:
+    """Count each account's alerts of one severity, in parameterised SQL over a published view."""
+    catalog.publish(open_store(spark, data_dir, store_dir, *STORE_TABLES))
+    return catalog.run_sql(spark, ALERTS_PER_ACCOUNT, {"severity": severity})
+
+
+def dashboard_snapshot(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Write the monitoring page's totals, newest alerts and blacklist."""
+    panels = summaries.dashboard_panels(*read_all(spark, data_dir, LOGINS, ALERTS, IP_BLACKLIST))
+    return saved(panels, summaries.DASHBOARD.name, store_dir)
+
+
+def security_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of totals, with the most failing user and the most failing address."""
+    return summaries.security_summary(*read_all(spark, data_dir, LOGINS, ALERTS, USER_ACCOUNTS))
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of logins, alerts and accounts."""
+    return summaries.table_counts(*read_all(spark, data_dir, LOGINS, ALERTS, USER_ACCOUNTS))
+
+
+def recent_alerts(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The newest alerts."""
+    return summaries.recent_alerts(read(spark, data_dir, ALERTS), count)
+
+
+def blacklist_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed address with its reason and date."""
+    return summaries.blacklist_listing(read(spark, data_dir, IP_BLACKLIST))
+
+
+def blacklist_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The set of listed addresses."""
+    return summaries.blacklist_ips(read(spark, data_dir, IP_BLACKLIST))
+
+
+def alerts_with_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alert with the user and address of its login."""
+    return detection.alerts_with_ip(*read_all(spark, data_dir, ALERTS, LOGINS))
+
+
+def failures_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all users by their failures."""
+    return summaries.ranked_users(read(spark, data_dir, LOGINS))
+
+
+def failures_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all addresses by their failures, and show which are listed."""
+    return summaries.ranked_addresses(*read_all(spark, data_dir, LOGINS, IP_BLACKLIST))
+
+
+def top_risky_users(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:
+    """The users with most failures."""
+    return summaries.top_risky_users(read(spark, data_dir, LOGINS), count)
+
+
+def top_bad_ips(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:
+    """The addresses with most failures."""
+    return summaries.top_bad_ips(read(spark, data_dir, LOGINS), count)
+
+
+def sample_users(spark: SparkSession, data_dir: str, count: int = 10, seed: int = 0) -> DataFrame:
+    """Draw a reproducible sample of accounts for a spot audit."""
+    return summaries.sample_users(read(spark, data_dir, USER_ACCOUNTS), count, seed)
+
+
+def fail_trend_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each login, the recent failures of its user and of its address."""
+    return trends.fail_trend_failures(read(spark, data_dir, LOGINS))
+
+
+def spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logins at which a user fails far more often than that user does overall."""
+    return trends.spike_flags(read(spark, data_dir, LOGINS))
+
+
+def hourly_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each hour's failures with the mean of the 24 hours before it."""
+    return trends.hourly_failure_spikes(read(spark, data_dir, LOGINS))
+
+
+def daily_top_offenders(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Each day's most failing users and addresses."""
+    return trends.daily_top_offenders(read(spark, data_dir, LOGINS), count)
+
+
+def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday-by-hour grid behind an activity heat map."""
+    return trends.weekly_activity(read(spark, data_dir, LOGINS))
+
+
+def alert_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count alerts by day, severity and type, with subtotals."""
+    return trends.alert_rollup(*read_all(spark, data_dir, ALERTS, LOGINS))

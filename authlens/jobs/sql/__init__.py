@@ -1,0 +1,28 @@
+"""What the jobs return, stated in plain SQL for DuckDB over views named after the input tables.
+
+The statements favour being obviously right over being fast, and share nothing with the Spark plans
+that the tests compare them with. ``<job>.sql`` states a job's result, and ``$name`` in it stands
+for the statement in ``parts/<name>.sql``.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+
+def statements() -> dict[str, str]:
+    """The complete statement of every job that has one, by job name."""
+    return {
+        entry.name.removesuffix(".sql"): _expanded(entry.read_text(encoding="utf-8"))
+        for entry in sorted(files(__name__).iterdir(), key=str)
+        if entry.name.endswith(".sql")
+    }
+
+
+def _expanded(text: str) -> str:
+    def part(match: re.Match) -> str:
+        source = files(__name__) / "parts" / f"{match[1]}.sql"
+        return _expanded(source.read_text(encoding="utf-8"))
+
+    return re.sub(r"\$([a-z_]+)", part, text)

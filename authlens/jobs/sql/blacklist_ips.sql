@@ -1,0 +1 @@
+SELECT DISTINCT ip_address FROM ip_blacklist

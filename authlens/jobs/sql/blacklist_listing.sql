@@ -1,0 +1 @@
+SELECT * EXCLUDE (ip_id) FROM ip_blacklist

@@ -1,0 +1 @@
+SELECT $daily_counts FROM logins GROUP BY day

@@ -1,0 +1 @@
+SELECT * EXCLUDE (processed, log_hash) FROM logins

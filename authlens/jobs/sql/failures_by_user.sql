@@ -1,0 +1 @@
+$ranked_users

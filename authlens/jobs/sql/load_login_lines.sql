@@ -1,0 +1 @@
+SELECT * EXCLUDE (line_id) FROM ($parsed_lines)

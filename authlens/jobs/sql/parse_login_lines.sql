@@ -1,0 +1 @@
+$parsed_lines

@@ -1,0 +1 @@
+$newest_alerts

@@ -1,0 +1 @@
+$overview

@@ -1,0 +1 @@
+$store_summary

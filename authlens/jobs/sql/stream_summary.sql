@@ -1,0 +1 @@
+SELECT * EXCLUDE (total_users) FROM ($store_summary)

@@ -1,0 +1 @@
+SELECT * REPLACE ($integrity_hash AS log_hash) FROM logins

@@ -1,0 +1,80 @@
+"""Investigate attacks: their patterns, their sources and targets, and the links between them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from authlens.jobs.common import read, read_all
+from authlens.plans import linkage, profiles, threats
+from authlens.schema import ALERTS, IP_BLACKLIST, LOGINS, USER_ACCOUNTS
+
+
+def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thin alerts to at most one notification per user and type in any thirty minutes."""
+    return threats.alert_notifications(*read_all(spark, data_dir, ALERTS, LOGINS))
+
+
+def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each user's failures into episodes, with their length, sources and alerts."""
+    return threats.attack_episodes(*read_all(spark, data_dir, LOGINS, ALERTS))
+
+
+def success_after_bruteforce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find successful logins that directly follow a run of failures."""
+    return threats.success_after_bruteforce(read(spark, data_dir, LOGINS))
+
+
+def password_spraying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find addresses that fail on many accounts within thirty minutes."""
+    return threats.password_spraying(*read_all(spark, data_dir, LOGINS, IP_BLACKLIST))
+
+
+def distributed_bruteforce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find accounts that are attacked from many addresses in one hour."""
+    return threats.distributed_bruteforce(*read_all(spark, data_dir, LOGINS, IP_BLACKLIST))
+
+
+def slow_bruteforce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find days on which an account fails often without tripping the brute-force rule."""
+    return threats.slow_bruteforce(read(spark, data_dir, LOGINS))
+
+
+def new_ip_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find successful logins from an address that is new to the account."""
+    return threats.new_ip_logins(read(spark, data_dir, LOGINS))
+
+
+def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every account by its logins, its alerts and its contact with listed addresses."""
+    inputs = read_all(spark, data_dir, USER_ACCOUNTS, LOGINS, ALERTS, IP_BLACKLIST)
+    return profiles.user_risk_profile(*inputs)
+
+
+def ip_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every source address, for deciding whether to list it."""
+    return profiles.ip_risk_profile(*read_all(spark, data_dir, LOGINS, ALERTS, IP_BLACKLIST))
+
+
+def subnet_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll failures up to /24 networks."""
+    return profiles.subnet_failures(*read_all(spark, data_dir, LOGINS, IP_BLACKLIST))
+
+
+def coordinated_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find pairs of addresses that work through much the same list of accounts."""
+    return linkage.coordinated_ips(read(spark, data_dir, LOGINS))
+
+
+def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link alerted accounts and attacking addresses into campaigns."""
+    return linkage.attack_campaigns(*read_all(spark, data_dir, ALERTS, LOGINS))
+
+
+def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each account's distance from a listed address through successful logins."""
+    return linkage.blacklist_exposure(*read_all(spark, data_dir, LOGINS, IP_BLACKLIST))
+
+
+def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank unlisted addresses by the suspicion that spreads to them from listed ones."""
+    return linkage.risk_propagation(*read_all(spark, data_dir, LOGINS, IP_BLACKLIST))
