@@ -78,6 +78,9 @@ def awkward_tables(seed=7):
     for row in logins[:250]:
         row.update(user_id=1, event_time=SNAPSHOT - timedelta(seconds=600), ip_address=ADDRESSES[0])
     for row in logins:
+        # One account is attacked only towards the end, which makes its failure rate spike.
+        if row["user_id"] == 2 and row["event_time"] < SNAPSHOT - timedelta(minutes=30):
+            row["status"] = "success"
         text = f"{row['user_id']}|{row['ip_address']}|{row['event_time']}|{row['status']}"
         digest = hashlib.sha256(text.encode()).hexdigest()
         row["log_hash"] = pick(digest, digest, digest, digest.upper(), "", None)

@@ -2,19 +2,20 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from importlib.resources import files
 from typing import NamedTuple
 
 import pytest
 
-from authlens.jobs import all_jobs
-from authlens.jobs.sql import statements
+from authlens.jobs import AREAS, all_jobs
+from authlens.jobs.statements import statement_of
 from authlens.schema import IP_BLACKLIST, LOGINS
 from tests import sequential
 from tests.awkward import awkward_tables
 from tests.helpers import bag, duck, records_of, write_tables
 
 JOBS = all_jobs()
-STATEMENTS = statements()
+STATEMENTS = {name: sql for name, job in JOBS.items() if (sql := statement_of(job))}
 SEQUENTIAL = ["enforce_blacklist", "blacklist_exposure", "risk_propagation"]
 
 SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -59,7 +60,9 @@ def runs(request, spark, sample_dir, tmp_path_factory):
 
 
 def test_every_statement_belongs_to_a_job():
-    assert STATEMENTS.keys() <= JOBS.keys()
+    folders = (files(f"authlens.jobs.{area}") for area in AREAS)
+    found = {entry.name for folder in folders for entry in folder.iterdir()}
+    assert {name for name in found if name.endswith(".sql")} == {f"{n}.sql" for n in STATEMENTS}
 
 
 @pytest.mark.parametrize("job", sorted(STATEMENTS))
