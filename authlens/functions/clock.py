@@ -1,9 +1,9 @@
 """Arithmetic on zoneless times that the session's time zone cannot disturb.
 
-``date_trunc``, ``date_format`` and ``unix_timestamp`` pass a zoneless time through the session's
-zone and so move times that daylight saving skips. Interval arithmetic does not. Times are counted
-from midnight of 1 January of year 1: counts are never negative, and minutes, hours and days start
-at their multiples.
+``date_trunc``, ``date_format`` and ``timestampdiff`` pass a zoneless time through the session's zone
+and so move times that daylight saving skips. Counting seconds and adding intervals do not. Times
+are counted from midnight of 1 January of year 1: counts are never negative, and minutes, hours and
+days start at their multiples.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
+EPOCH = datetime(1970, 1, 1)
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
@@ -26,9 +27,9 @@ def moment(time: datetime) -> Column:
 
 
 def seconds(time: Column | str) -> Column:
-    """The whole seconds from the origin to a time or date."""
+    """The seconds from the origin to a date, or to a time in whole seconds."""
     time = F.col(time) if isinstance(time, str) else time
-    return (time.cast("timestamp_ntz") - F.expr(_ORIGIN)).cast("bigint")
+    return F.unix_timestamp(time.cast("timestamp_ntz")) + seconds_at(EPOCH)
 
 
 def seconds_at(time: datetime) -> int:
@@ -53,7 +54,7 @@ def slot_start(time: Column | str, width: int) -> Column:
 
 def nearest_second(time: str) -> Column:
     """``time`` rounded half up to a whole second."""
-    return from_seconds(seconds(F.col(time) + F.expr("INTERVAL '0.5' SECOND")))
+    return from_seconds(F.expr(f"bigint({time} - {_ORIGIN} + INTERVAL '0.5' SECOND)"))
 
 
 def day_of(time: str) -> Column:

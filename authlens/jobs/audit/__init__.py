@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authlens.jobs.common import log_counts, read, read_all, saved
+from authlens.jobs.common import log_counts, open_store, read, read_all, saved
 from authlens.operators import constraints
 from authlens.operators.joins import stack_tagged
 from authlens.plans import admission, integrity
+from authlens.plans.integrity import LOG_SEALS
 from authlens.schema import (
     ALERT_FEED,
     ALERTS,
@@ -19,6 +20,9 @@ from authlens.schema import (
     USER_FEED,
 )
 from authlens.session import materialize, materialize_as_table
+from authlens.sources.store import Store
+
+SEAL_SECRET_SETTING = "spark.authlens.seal.secret"
 
 _TARGET_OF_FEED = {
     USER_FEED: USER_ACCOUNTS,
@@ -84,9 +88,31 @@ def log_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.log_id_gaps(read(spark, data_dir, LOGINS))
 
 
-def daily_log_seals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Seal each day's logins with a chained digest, kept apart from the logins."""
-    return saved(integrity.daily_log_seals(read(spark, data_dir, LOGINS)), "log_seals", store_dir)
+def daily_log_seals(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, seals_dir: str | None = None
+) -> DataFrame:
+    """Seal each day's logins with a chained digest, kept apart from the logins in ``seals_dir``."""
+    logins = open_store(spark, data_dir, store_dir, LOGINS).read(LOGINS)
+    return saved(integrity.daily_log_seals(logins, _secret(spark)), LOG_SEALS.name, seals_dir)
+
+
+def verify_log_seals(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, seals_dir: str | None = None
+) -> DataFrame:
+    """Say which days of a store have changed since they were sealed.
+
+    Without ``seals_dir``, the store is compared with the logins in ``data_dir`` that it began with.
+    """
+    if seals_dir:
+        seals = Store(spark, seals_dir).read(LOG_SEALS)
+    else:
+        seals = integrity.daily_log_seals(read(spark, data_dir, LOGINS), _secret(spark))
+    logins = open_store(spark, data_dir, store_dir, LOGINS).read(LOGINS)
+    return integrity.verify_seals(logins, seals, _secret(spark))
+
+
+def _secret(spark: SparkSession) -> str:
+    return spark.conf.get(SEAL_SECRET_SETTING, "")
 
 
 def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from authlens.sources.manifests import current_edition, has_edition, new_edition
 from authlens.sources.store import Replace, Store
 from authlens.sources.tables import read_table, table_path
 from authlens.sources.text_logs import write_lines
+from authlens.workflows.catalog import republish
 
 log = logging.getLogger("authlens.jobs")
 
@@ -35,6 +36,7 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None, *table
     store = Store(spark, store_dir or scratch_folder(spark, "store"))
     if missing := {table: table_path(data_dir, table) for table in tables if not store.has(table)}:
         store.attach(missing)
+    store.on_change(republish)
     return store
 
 

@@ -39,11 +39,20 @@ def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyst_sql(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, severity: str = "high"
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    statement: str | None = None,
+    parameters: dict | None = None,
 ) -> DataFrame:
-    """Count each account's alerts of one severity, in parameterised SQL over a published view."""
+    """Run a read-only statement with ``:name`` parameters over the published tables and views.
+
+    Without a statement, it counts each account's alerts of one ``severity``, by default high.
+    """
+    if statement is None:
+        statement, parameters = ALERTS_PER_ACCOUNT, {"severity": "high", **(parameters or {})}
     catalog.publish(open_store(spark, data_dir, store_dir, *STORE_TABLES))
-    return catalog.run_sql(spark, ALERTS_PER_ACCOUNT, {"severity": severity})
+    return catalog.run_sql(spark, statement, parameters)
 
 
 def dashboard_snapshot(

@@ -15,7 +15,7 @@ from authlens.functions.clock import DAY, HOUR, MINUTE, moment, seconds
 from authlens.functions.logins import failed, succeeded
 from authlens.functions.text import first_label
 from authlens.operators.joins import join_summary
-from authlens.operators.windows import Trailing, trailing_counts
+from authlens.operators.windows import Trailing, with_trailing_counts
 from authlens.plans.backtests import labels
 from authlens.session import materialize
 from authlens.sources.manifests import current_edition, new_edition
@@ -61,13 +61,12 @@ def with_features(logins: DataFrame) -> DataFrame:
     firsts = logins.groupBy(*pair).agg(
         F.min(now).alias("first_seen"), F.min(F.when(succeeded(), now)).alias("first_success")
     )
+    counted = with_trailing_counts(logins, {"user_id": of_user, "ip_address": of_address})
     described = (
-        join_summary(logins, firsts, pair)
+        join_summary(counted, firsts, pair)
         .withColumn("known_for", now - F.col("first_seen"))
         # A first success that still lies ahead gives 0, just like none at all.
         .withColumn("trusted_for", F.greatest(now - F.col("first_success"), F.lit(0)))
-        .join(trailing_counts(logins, ["user_id"], of_user), ["user_id", "event_time"])
-        .join(trailing_counts(logins, ["ip_address"], of_address), ["ip_address", "event_time"])
     )
     features = (
         F.when(outcome, F.expr(signal)).otherwise(0).cast("double")

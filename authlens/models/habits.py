@@ -4,33 +4,31 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.clock import day_of
+from authlens.functions.logins import failed
 from authlens.operators.joins import join_summary
 
 _HOURS_PER_BAND = 4
-# How likely a value of each trait is before anything is known about the account.
-_PRIORS = {"status": 0.5, "hours": _HOURS_PER_BAND / 24, "address": 0.05}
-_HABIT = ["user_id", "trait", "value"]
+_BAND = f"int(hour(event_time) div {_HOURS_PER_BAND})"
+_BANDS = [f"from_hour_{hour}" for hour in range(0, 24, _HOURS_PER_BAND)]
+COUNTS = ["attempts", "failures", *_BANDS]
 
-
-def _traits(attempts: DataFrame, clock: str) -> DataFrame:
-    """A row per attempt and trait. The trait ``any`` is the same for all, and so counts them."""
-    values = {
-        "any": F.lit(""),
-        "status": F.col("status"),
-        "hours": F.expr(f"string(hour(event_time) div {_HOURS_PER_BAND})"),
-        "address": F.col("ip_address"),
-    }
-    traits = (F.struct(F.lit(t).alias("trait"), v.alias("value")) for t, v in values.items())
-    return attempts.select("*", day_of(clock), F.inline(F.array(*traits)))
+# How likely an outcome, a band of hours and an address are before anything is known of an account.
+_STATUS_PRIOR = 0.5
+_BAND_PRIOR = 1 / len(_BANDS)
+_ADDRESS_PRIOR = 0.05
 
 
 def habit_counts(attempts: DataFrame, clock: str) -> DataFrame:
-    """How often each account was ``seen`` with each value of each trait, per day of ``clock``."""
-    return _traits(attempts, clock).groupBy(*_HABIT, "day").agg(F.count("*").alias("seen"))
+    """The ``COUNTS`` of each account and address, per day of ``clock``."""
+    return attempts.groupBy("user_id", "ip_address", day_of(clock)).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(failed()).alias("failures"),
+        *(F.expr(f"count_if({_BAND} = {index}) AS {name}") for index, name in enumerate(_BANDS)),
+    )
 
 
 @dataclass(frozen=True)
@@ -50,43 +48,43 @@ class HabitModel:
     min_baseline: float = 5.0
 
     def score(self, attempts: DataFrame, habits: DataFrame, clock: str) -> DataFrame:
-        """Add ``baseline_weight``, ``score`` and ``is_outlier`` to distinct attempts.
+        """Add ``baseline_weight``, ``score`` and ``is_outlier``.
 
         ``habits`` are the :func:`habit_counts` of the history and of ``attempts`` themselves. An
         attempt's own day never counts for it, so an attack cannot make itself look normal.
         """
-        traits = _traits(attempts, clock)
-        relevant = join_summary(habits, traits.select(*_HABIT).distinct(), _HABIT, "left_semi")
-
-        def weight(trait: str) -> Column:
-            return F.max(F.when(F.col("trait") == trait, F.col("weight")))
-
-        surprise = sum(
-            -F.log2((weight(trait) + prior) / (weight("any") + 1))
-            for trait, prior in _PRIORS.items()
+        dated = attempts.withColumn("today", day_of(clock))
+        account, pair = ["user_id"], ["user_id", "ip_address"]
+        of_account = self._baselines(dated, habits, account, COUNTS)
+        of_pair = self._baselines(dated, habits, pair, ["attempts"]).toDF(*pair, "today", "visits")
+        known = join_summary(dated, of_account, [*account, "today"], "left")
+        known = join_summary(known, of_pair, [*pair, "today"], "left")
+
+        weight, failures = F.col("attempts"), F.col("failures")
+        alike = (
+            F.when(failed(), failures).otherwise(weight - failures) + _STATUS_PRIOR,
+            F.array(*_BANDS)[F.expr(_BAND)] + _BAND_PRIOR,
+            F.col("visits") + _ADDRESS_PRIOR,
         )
+        surprise = sum(F.log2((weight + 1) / seen) for seen in alike)
         unusual = F.col("score") >= self.outlier_bits
         return (
-            traits.join(self._weights(relevant), [*_HABIT, "day"])
-            .groupBy(*attempts.columns)
-            .agg(weight("any").alias("baseline_weight"), surprise.alias("score"))
+            known.fillna(0.0, [*COUNTS, "visits"])
+            .select(*attempts.columns, weight.alias("baseline_weight"), surprise.alias("score"))
             .withColumn("is_outlier", unusual & (F.col("baseline_weight") >= self.min_baseline))
         )
 
-    def _weights(self, habits: DataFrame) -> DataFrame:
-        """Per habit and day, the faded ``weight`` of its sightings on the days before."""
-        daily = habits.groupBy(*_HABIT, "day").agg(F.sum("seen").alias("seen"))
-        remembered = (
-            Window.partitionBy(*_HABIT)
-            .orderBy(F.unix_date("day"))
-            .rangeBetween(-self.memory_days, -1)
-        )
-
-        def add_faded(total: Column, earlier: Column) -> Column:
-            age = F.date_diff("day", earlier["day"])
-            return total + earlier["seen"] * F.pow(0.5, age / self.half_life_days)
-
-        sightings = F.collect_list(F.struct("day", "seen")).over(remembered)
-        return daily.withColumn("sightings", sightings).select(
-            *_HABIT, "day", F.aggregate("sightings", F.lit(0.0), add_faded).alias("weight")
+    def _baselines(
+        self, dated: DataFrame, habits: DataFrame, keys: list[str], counts: list[str]
+    ) -> DataFrame:
+        """For each key and ``today`` in ``dated``, the faded sums of the days before it."""
+        daily = habits.groupBy(*keys, "day").agg(*(F.sum(name).alias(name) for name in counts))
+        age = F.date_diff("today", "day")
+        fading = F.pow(0.5, age / self.half_life_days)
+        # Both sides have one row per key and day, however busy the key.
+        return (
+            daily.join(dated.select(*keys, "today").distinct(), keys)
+            .where(age.between(1, self.memory_days))
+            .groupBy(*keys, "today")
+            .agg(*(F.sum(F.col(name) * fading).alias(name) for name in counts))
         )

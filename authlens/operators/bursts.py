@@ -7,16 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from authlens.functions.clock import seconds
+from authlens.functions.clock import seconds, slot
 from authlens.operators.joins import stack
 from authlens.operators.ordering import first_rows, running_totals
-from authlens.operators.windows import overlapping_spans
+from authlens.operators.salting import salt
+from authlens.operators.windows import salted_spans
 from authlens.rules import Rule
 
-_BEFORE_ALL_TIME = -(2**62)
+_BEFORE_ALL_TIME = -1
 
 
 def verdict(rule: Rule) -> str:
@@ -24,58 +25,65 @@ def verdict(rule: Rule) -> str:
     return f"fires_{rule.threshold}_in_{rule.lookback}"
 
 
-def _opening_verdicts(
-    events: DataFrame, key: str, rules: Sequence[Rule], time: str, tie: str
-) -> DataFrame:
-    """Decide ``rules`` for the first ``threshold`` events of every key and second.
-
-    Any further event of that second fires for certain, and adds nothing for later events, which
-    see a full threshold in that second already. So these few stand in for a flood of any size.
-    """
-    depth = max(rule.threshold for rule in rules)
-    opening = first_rows(events.select(key, time, tie), [key, time], [tie], depth).drop("position")
-    window = Window.partitionBy(key, "_span").orderBy("_second", tie)
-
-    def fires(rule: Rule) -> Column:
-        age = F.col("_second") - F.lag("_second", rule.threshold - 1).over(window)
-        return F.coalesce(age <= rule.lookback, F.lit(False))
-
-    verdicts = {verdict(rule): fires(rule) for rule in rules}
-    return (
-        overlapping_spans(opening, time, back=max(rule.lookback for rule in rules))
-        .withColumns(verdicts)
-        .where("_home")
-        .select(key, time, tie, *verdicts)
-    )
-
-
 def with_verdicts(
-    rows: DataFrame,
-    key: str,
+    events: DataFrame,
+    keys: Sequence[str],
     rules: Sequence[Rule],
     time: str = "event_time",
     tie: str = "log_id",
-    counts: Column | None = None,
 ) -> DataFrame:
-    """Add one boolean column per rule (see :func:`verdict`): whether the row fires it.
+    """Add one boolean column per rule (see :func:`verdict`): whether the event fires it.
 
-    The events are the rows that meet ``counts``, by default all. An event fires if, in (time, tie)
-    order, at least ``threshold`` events of its key, up to and including it, are at most
-    ``lookback`` seconds older than it.
+    An event fires if, in (time, tie) order, at least ``threshold`` events of its key, up to and
+    including it, are at most ``lookback`` seconds older than it. That takes no counting, only the
+    age of the event ``threshold - 1`` places back.
     """
-    is_event = F.lit(True) if counts is None else counts
-    decided = _opening_verdicts(rows.where(is_event), key, rules, time, tie).drop(key, time)
-    return rows.join(decided, tie, "left").withColumns(
-        {name: F.coalesce(name, is_event) for name in map(verdict, rules)}
+    depth = max(rule.threshold for rule in rules) - 1
+    lookbacks = [rule.lookback for rule in rules]
+
+    def ends_of_stretches(crowd: DataFrame, group: list[str]) -> DataFrame:
+        # In a stretch as long as the look-back, all but the first few events fire, and those few
+        # depend only on the last few before them. So these stand in for a flood of any size.
+        stretch = [*group, slot(F.col("_second"), min(lookbacks) + 1)]
+        own_salt = F.when(F.col("_home"), salt(tie)).alias("_own_salt")
+        rows = crowd.select(*group, "_second", tie, own_salt)
+        first, last = (
+            first_rows(rows, stretch, [way("_second"), way(tie)], depth) for way in (F.asc, F.desc)
+        )
+        return first.union(last).distinct()
+
+    window = Window.partitionBy(*keys, "_span", "_salt").orderBy("_second", tie)
+    earlier = {
+        f"_back_{places}": F.lag("_second", places).over(window)
+        for places in sorted({rule.threshold - 1 for rule in rules})
+    }
+    verdicts = (
+        f"(_second - _back_{rule.threshold - 1} <= {rule.lookback}) IS TRUE AS {verdict(rule)}"
+        for rule in rules
+    )
+    return (
+        salted_spans(events, keys, time, tie, max(lookbacks), ends_of_stretches)
+        .where("_salt IS DISTINCT FROM _own_salt")
+        .withColumns(earlier)
+        .where("_home")
+        .selectExpr(*events.columns, *verdicts)
     )
 
 
 def firings(
-    events: DataFrame, key: str, rule: Rule, time: str = "event_time", tie: str = "log_id"
+    events: DataFrame,
+    keys: Sequence[str],
+    rule: Rule,
+    time: str = "event_time",
+    tie: str = "log_id",
 ) -> DataFrame:
     """The events that fire ``rule``, in the sense of :func:`with_verdicts`."""
-    quiet = _opening_verdicts(events, key, [rule], time, tie).where(~F.col(verdict(rule)))
-    return events.join(quiet.select(tie), tie, "left_anti")
+    return with_verdicts(events, keys, [rule], time, tie).where(verdict(rule)).drop(verdict(rule))
+
+
+def latest_events(events: DataFrame, key: str, rule: Rule, time: str) -> DataFrame:
+    """All that ``rule`` needs to know of past events: each key's ``threshold`` latest times."""
+    return first_rows(events.select(key, time), [key], [F.desc(time)], rule.threshold)
 
 
 def first_firings(
@@ -84,12 +92,32 @@ def first_firings(
     rule: Rule,
     time: str = "event_time",
     tie: str = "log_id",
-    per: Sequence[Column] = (),
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """``time`` and ``tie`` of each key's first firing, or its first in each period ``per``."""
-    fired = _opening_verdicts(events, key, [rule], time, tie).where(verdict(rule))
-    first = fired.groupBy(key, *per).agg(F.min(F.struct(time, tie)).alias("_first"))
-    return first.select("*", "_first.*").drop("_first")
+    """``time`` and ``tie`` of each key's first firing.
+
+    The events of ``history`` never fire. They count from the start, whatever their time, until
+    they are too old.
+    """
+    # In any stretch as long as the look-back, a key has fired by its `threshold`-th event. Nothing
+    # behind that can matter, which leaves a key a few rows per stretch however busy it is.
+    stretch = slot(seconds(time), rule.lookback + 1)
+    opening = first_rows(events.select(key, time, tie), [key, stretch], [time, tie], rule.threshold)
+    now, by_key = F.col("_second"), Window.partitionBy(key)
+    too_old = by_key.orderBy(now).rangeBetween(Window.unboundedPreceding, -rule.lookback - 1)
+    counted = opening.withColumn("_second", seconds(time)).withColumn(
+        "_count", F.row_number().over(by_key.orderBy(now, tie)) - F.count("*").over(too_old)
+    )
+
+    count = F.col("_count")
+    if history is not None:
+        latest = latest_events(history, key, rule, time)
+        earlier = latest.groupBy(key).agg(F.collect_list(seconds(time)).alias("_earlier"))
+        counted = counted.join(earlier, key, "left")
+        still_counting = F.filter("_earlier", lambda second: second >= now - rule.lookback)
+        count += F.zeroifnull(F.array_size(still_counting))
+    fired = counted.where(count >= rule.threshold)
+    return fired.groupBy(key).agg(F.min(F.struct(time, tie)).alias("_at")).select(key, "_at.*")
 
 
 def arrival_firings(
@@ -111,21 +139,22 @@ def arrival_firings(
     Every event counts from its arrival until it expires, so the rule is a running sum of +1 and
     -1 markers, which takes linear work where a self-join would be quadratic in an attack's size.
     """
-    expiry = seconds(time) + rule.lookback + 1
-    counts_itself = expiry > seconds(clock)
-
-    def markers(events: DataFrame, second: Column, change: int) -> DataFrame:
-        return events.select(key, second.alias("_second"), F.lit(change).alias("_change"))
-
-    changes = [markers(arrivals.where(counts_itself), expiry, -1)]
+    events = arrivals.withColumn("_arrival", seconds(clock))
     if history is not None:
-        changes += [markers(history, F.lit(_BEFORE_ALL_TIME), 1), markers(history, expiry, -1)]
-    # These rows have no `tie`, which sorts them before the arrivals of their second.
-    background = stack(*changes).groupBy(key, "_second").agg(F.sum("_change").alias("_change"))
-    own = arrivals.withColumns({"_second": seconds(clock), "_change": counts_itself.cast("bigint")})
-
-    counted = running_totals(
-        stack(own, background), [key], ["_second", tie], {"_count": F.col("_change")}
+        latest = latest_events(history, key, rule, time)
+        events = stack(events, latest.withColumn("_arrival", F.lit(_BEFORE_ALL_TIME)))
+    markers = (
+        events.withColumn("_expiry", seconds(time) + (rule.lookback + 1))
+        .selectExpr("*", "explode(array(true, false)) AS _arrives")
+        .where("_arrives OR _expiry > _arrival")
+        .selectExpr(
+            *arrivals.columns,
+            "_arrives",
+            "if(_arrives, _arrival, _expiry) AS _second",
+            "if(_arrives, int(_expiry > _arrival), -1) AS _count",
+        )
     )
-    fires = F.col(tie).isNotNull() & (F.col("_count") >= rule.threshold)
+    expiries_first = ["_second", "_arrives", tie]
+    counted = running_totals(markers, [key], expiries_first, {"_count": F.col("_count")})
+    fires = f"_arrives AND _second > {_BEFORE_ALL_TIME} AND _count >= {rule.threshold}"
     return counted.where(fires).select(*arrivals.columns)

@@ -1,8 +1,7 @@
 """Operators that depend on row order, without sorting any key in a single task.
 
-Rows are range-partitioned on key and order together, which cuts a busy key into slices of ordinary
-size. Each slice is worked on alone, and only a few values cross from one slice to the next.
-``order`` must tell apart any two rows of a key, and keys must not be null.
+A busy key is cut into slices. Each slice is worked on alone, and only a few values cross from one
+slice to the next. ``order`` must tell apart any two rows of a key.
 """
 
 from __future__ import annotations
@@ -12,32 +11,29 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from authlens.operators.joins import stack
+from authlens.operators.slicing import Slicing
 from authlens.session import materialize
 
 Order = Sequence[Column | str]
 
 
-def _sliced(rows: DataFrame, order: Order) -> DataFrame:
-    # Range bounds are sampled anew for every plan, so the result must either be used exactly
-    # once or be materialized.
-    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-
-
 def numbered(rows: DataFrame, name: str, order: Order, after: int = 0) -> DataFrame:
     """Add the column ``name``, counting without gaps from ``after + 1`` in the given order."""
+    # Range bounds are sampled anew for every plan, so the partitions are materialized.
     ranked = materialize(
-        _sliced(rows, order)
+        rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     # One row per shuffle partition, whatever the size of the data.
-    slices = ranked.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect()
-    shifts = [0] * (1 + max((index for index, _, _ in slices), default=0))
-    for index, first_row, size in sorted(slices):
+    parts = ranked.groupBy("_part").agg(F.min("_row"), F.count("*")).collect()
+    shifts = [0] * (1 + max((index for index, _, _ in parts), default=0))
+    for index, first_row, size in sorted(parts):
         shifts[index] = after + 1 - first_row
         after += size
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_slice]")
-    return ranked.withColumn(name, F.col("_row") + shift).drop("_slice", "_row")
+    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_part]")
+    return ranked.withColumn(name, F.col("_row") + shift).drop("_part", "_row")
 
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
@@ -46,69 +42,67 @@ def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return top.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
-def first_rows(rows: DataFrame, keys: Order, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows of every key, with their ``position`` from 1.
+def first_rows(
+    rows: DataFrame, keys: Order, order: Order, count: int, position: str | None = None
+) -> DataFrame:
+    """The first ``count`` rows of every key, numbered from 1 in the column ``position`` if named.
 
     Spark applies the limit in each input partition before it shuffles, so a busy key is cheap.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    first = rows.withColumn("_number", number).where(f"_number <= {count}")
+    return first.withColumnRenamed("_number", position) if position else first.drop("_number")
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Add the sum of each of ``totals`` over a key's rows up to and including the current one."""
-    sliced = materialize(_sliced(rows.withColumns(dict(totals)), [*keys, *order]))
-    group = ["_slice", *keys]
+    """Add the sum of each of ``totals`` over a key's rows up to and including the current one.
+
+    ``rows`` is read several times and shuffled once; see :class:`Slicing`.
+    """
+    slicing, group = Slicing(rows, keys, order), [*keys, "_slice"]
+    valued = rows.withColumns(dict(totals))
 
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first key of a slice can have begun earlier: at most one row per shuffle partition.
-    carried = (
-        sliced.groupBy(*group)
+    before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
+    # One row per slice of a busy key: at most two for each of the cut points, which are limited.
+    carried = F.broadcast(
+        slicing.of_busy(valued)
+        .groupBy(*group)
         .agg(*(F.sum(name).alias(name) for name in totals))
-        .select(
-            *group,
-            F.count("*").over(earlier).alias("_earlier"),
-            F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)).alias("_carried"),
-        )
-        .where("_earlier > 0")
+        .select(*group, before.alias("_carried"))
     )
 
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.sum(name).over(so_far) + F.zeroifnull(f"_carried.{name}") for name in totals}
     return (
-        sliced.join(F.broadcast(carried), group, "left")
-        .withColumns(sums)
-        .drop("_slice", "_earlier", "_carried")
+        slicing.of_all(valued)
+        .withColumns({name: F.sum(name).over(so_far) for name in totals})
+        .join(carried, group, "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in totals})
+        .select(*valued.columns)
     )
 
 
 def over_recent_rows(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Order,
+    order: Sequence[str],
     preceding: int,
     measures: Callable[[WindowSpec], Mapping[str, Column]],
 ) -> DataFrame:
     """Add window columns that look back at most ``preceding`` rows within a key.
 
-    ``measures`` receives a partitioned, ordered window and returns the new columns by name. They
-    are right within a slice except on its first rows. Those are measured again in a second window,
-    where only the two ends of each of the key's slices meet.
+    ``measures`` receives a partitioned, ordered window and returns the new columns by name. Each
+    slice of a busy key borrows the last rows of the slice before it. ``rows`` is read several
+    times and shuffled once; see :class:`Slicing`.
     """
-    local = Window.partitionBy("_slice", *keys).orderBy(*order)
-    measured = _sliced(rows, [*keys, *order]).withColumns(
-        {
-            "_head": F.row_number().over(local) <= preceding,
-            "_tail": F.lead("_slice", preceding).over(local).isNull(),
-            **measures(local),
-        }
+    slicing, group = Slicing(rows, keys, order, min_rows=preceding), [*keys, "_slice"]
+    tails = first_rows(slicing.of_busy(rows), group, [F.desc(name) for name in order], preceding)
+    borrowed = tails.withColumns({"_slice": F.col("_slice") + 1, "_own": F.lit(False)})
+    return (
+        stack(slicing.of_all(rows).withColumn("_own", F.lit(True)), borrowed)
+        .withColumns(dict(measures(Window.partitionBy(*group).orderBy(*order))))
+        .where("_own")
+        .drop("_slice", "_own")
     )
-    interior = F.when(~F.col("_head") & ~F.col("_tail"), F.col("_slice"))
-    seams = Window.partitionBy(interior, *keys).orderBy(*order)
-    mended = {
-        name: F.when(F.col("_head"), measure).otherwise(F.col(name))
-        for name, measure in measures(seams).items()
-    }
-    return measured.withColumns(mended).drop("_slice", "_head", "_tail")

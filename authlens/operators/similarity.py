@@ -81,8 +81,8 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     """The items that can be shared, each with the number ``remaining`` in its set from it on."""
     popularity = members.groupBy("item").agg(F.count("*").alias("popularity"))
     shareable = join_summary(members, popularity.where("popularity > 1"), ["item"])
-    from_the_back = [F.desc("popularity"), F.desc("item")]
-    counted = running_totals(shareable, ["owner"], from_the_back, {"remaining": F.lit(1)})
+    shareable = materialize(shareable.withColumn("rarity", -F.col("popularity")))
+    counted = running_totals(shareable, ["owner"], ["rarity", "item"], {"remaining": F.lit(1)})
     return materialize(counted.select("item", "owner", "size", "remaining"))
 
 

@@ -1,18 +1,21 @@
-"""Trailing time windows and sessions, sized by the calendar instead of by traffic.
+"""Trailing time windows and sessions.
 
-Events are first counted per key and second, or per key and stretch of time. That aggregation
-combines before it shuffles, and what remains of a key has a fixed upper size however busy it is.
+A key's history is cut into spans of time, and a span that is still crowded is salted. What a task
+has to know of rows in other tasks is first reduced per second, or per stretch of time. That
+reduction combines before it shuffles, and the calendar limits its size however busy the key is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from authlens.functions.clock import HOUR, seconds, slot
+from authlens.operators.joins import stack
+from authlens.operators.salting import salt, salt_counts
 
 SPAN = 6 * HOUR
 
@@ -33,12 +36,37 @@ def overlapping_spans(
     looking ``back`` or ``ahead`` that many seconds; ``_home`` marks the original.
     """
     width = max(width, back, ahead)
-    second = F.col("_second")
-    spans = F.sequence(slot(second - ahead, width), slot(second + back, width))
+    spans = f"sequence((_second - {ahead}) div {width}, (_second + {back}) div {width})"
     return (
         rows.withColumn("_second", seconds(time))
-        .withColumn("_span", F.explode(spans))
-        .withColumn("_home", F.col("_span") == slot(second, width))
+        .withColumn("_span", F.expr(f"explode({spans})"))
+        .withColumn("_home", F.expr(f"_span = _second div {width}"))
+    )
+
+
+def salted_spans(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    tie: str,
+    back: int,
+    summarise: Callable[[DataFrame, list[str]], DataFrame],
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`overlapping_spans` with a ``_salt`` that spreads every crowded span over tasks.
+
+    The rows of such a span, which have ``_salts``, no longer all meet. Each salt is instead given
+    what ``summarise`` makes of them, per group of the columns that it is passed. The crowded spans
+    are found and summarised from ``source``, if that is a cheaper way to the same events.
+    """
+    group, spans = [*keys, "_span"], overlapping_spans(events, time, back=back)
+    basis = spans if source is None else overlapping_spans(source, time, back=back)
+    crowded = salt_counts(basis, group, tie)
+    rows = spans.join(crowded, group, "left").where("_home OR _salts IS NULL")
+    summaries = summarise(basis.join(crowded, group), [*group, "_salts"])
+    return stack(
+        rows.withColumn("_salt", salt(tie)),
+        summaries.selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt", "false AS _home"),
     )
 
 
@@ -52,21 +80,39 @@ def sum_between(value: str, window: WindowSpec, start: int, end: int) -> Column:
     return up_to(end) - up_to(start - 1)
 
 
-def trailing_counts(
-    events: DataFrame, keys: Sequence[str], counts: Mapping[str, Trailing], time: str = "event_time"
+def with_trailing_counts(
+    events: DataFrame,
+    counts_by_key: Mapping[str, Mapping[str, Trailing]],
+    time: str = "event_time",
+    tie: str = "log_id",
 ) -> DataFrame:
-    """One row per key and time in ``events`` with the named counts, all ties in time included."""
-    ticks = events.groupBy(*keys, time).agg(
-        *(F.count_if(count.condition).alias(name) for name, count in counts.items())
-    )
-    window = Window.partitionBy(*keys, "_span").orderBy("_second")
-    sums = {name: sum_between(name, window, -count.lookback, 0) for name, count in counts.items()}
-    return (
-        overlapping_spans(ticks, time, back=max(count.lookback for count in counts.values()))
-        .withColumns(sums)
-        .where("_home")
-        .select(*keys, time, *counts)
-    )
+    """Add the named counts over the events that share a key, all ties in time included."""
+
+    def with_counts(rows: DataFrame, key: str, counts: Mapping[str, Trailing]) -> DataFrame:
+        def per_second(crowd: DataFrame, group: list[str]) -> DataFrame:
+            totals = (F.count_if(count.condition).alias(name) for name, count in counts.items())
+            return crowd.groupBy(*group, "_second").agg(*totals)
+
+        # The rows of a crowded span weigh nothing, since its seconds are counted for them.
+        weights = {
+            name: F.coalesce(name, (count.condition & F.isnull("_salts")).cast("bigint"))
+            for name, count in counts.items()
+        }
+        window = Window.partitionBy(key, "_span", "_salt").orderBy("_second")
+        sums = {name: sum_between(name, window, -n.lookback, 0) for name, n in counts.items()}
+        reach = max(count.lookback for count in counts.values())
+        return (
+            salted_spans(rows, [key], time, tie, reach, per_second, source=events)
+            .withColumns(weights)
+            .withColumns(sums)
+            .where("_home")
+            .select(*rows.columns, *counts)
+        )
+
+    counted = events
+    for key, counts in counts_by_key.items():
+        counted = with_counts(counted, key, counts)
+    return counted
 
 
 def _cell(time: str, gap: int) -> Column:

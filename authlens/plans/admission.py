@@ -77,7 +77,7 @@ def winning_proposals(proposals: DataFrame, blacklist: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last("date_added"), "entry_id"]
     earliest = first_rows(proposals.withColumns(lower_case), ["ip_address"], order, 1)
     listed = blacklist.withColumns(lower_case)
-    return earliest.drop("position").join(listed, "ip_address", "left_anti")
+    return earliest.join(listed, "ip_address", "left_anti")
 
 
 def key_clashes(

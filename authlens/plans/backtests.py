@@ -24,7 +24,9 @@ def labels(reviews: DataFrame) -> DataFrame:
 
 def _replayed(logins: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every login with the verdict of each rule, which is false unless the login failed."""
-    return with_verdicts(logins, "user_id", rules, counts=failed())
+    judged = with_verdicts(logins.where(failed()), ["user_id"], rules)
+    quiet = {verdict(rule): F.lit(False) for rule in rules}
+    return stack(judged, logins.where(~failed()).withColumns(quiet))
 
 
 def scheduled_scans(

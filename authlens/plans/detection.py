@@ -11,7 +11,7 @@ from authlens.functions.clock import moment
 from authlens.functions.logins import failed
 from authlens.operators.bursts import arrival_firings, firings, first_firings
 from authlens.operators.joins import stack
-from authlens.operators.ordering import first_rows, numbered
+from authlens.operators.ordering import numbered
 from authlens.rules import (
     BRUTE_FORCE,
     BRUTE_FORCE_ALERT,
@@ -67,7 +67,7 @@ def bruteforce_alerts(logins: DataFrame, rule: Rule = BRUTE_FORCE) -> DataFrame:
     The address does not matter, and a success resets nothing. Failures of one second count in the
     order of their ids, so seven of them raise three alerts.
     """
-    return firings(logins.where(failed()), "user_id", rule).select(
+    return firings(logins.where(failed()), ["user_id"], rule).select(
         "log_id", "user_id", "ip_address", *_alert_columns(BRUTE_FORCE_ALERT, F.col("event_time"))
     )
 
@@ -96,9 +96,10 @@ def compare_clocks(attempts: DataFrame, rule: Rule = BRUTE_FORCE) -> DataFrame:
     """
     shown = ["attempt_id", "user_id", "ingest_time", "event_time"]
     failures = materialize(attempts.where(failed()).select(*shown, "status"))
+    on_event = firings(failures, ["user_id"], rule, tie="attempt_id")
     fired = stack(
         arrival_alerts(failures, rule).withColumn("_arrival", F.lit(True)),
-        firings(failures, "user_id", rule, tie="attempt_id").withColumn("_arrival", F.lit(False)),
+        on_event.withColumn("_arrival", F.lit(False)),
     )
     return fired.groupBy(*shown).agg(
         F.bool_or("_arrival").alias("on_arrival"), F.bool_or(~F.col("_arrival")).alias("on_event")
@@ -154,20 +155,9 @@ def new_listings(
 
     Both sets of alerts carry their login's ``ip_address``.
     """
-    unlisted = alerts.select("ip_address", "created_at", "alert_id").join(
-        blacklist.select("ip_address"), "ip_address", "left_anti"
-    )
-    fired = arrival_firings(
-        unlisted,
-        "ip_address",
-        rule,
-        clock="created_at",
-        time="created_at",
-        tie="alert_id",
-        history=earlier_alerts,
-    )
-    first = first_rows(fired, ["ip_address"], ["created_at", "alert_id"], 1)
-    return _as_listings(first, "alert_id")
+    first = first_firings(alerts, "ip_address", rule, "created_at", "alert_id", earlier_alerts)
+    unlisted = first.join(blacklist.select("ip_address"), "ip_address", "left_anti")
+    return _as_listings(unlisted, "alert_id")
 
 
 def current_watchlist(

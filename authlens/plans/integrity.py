@@ -8,12 +8,26 @@ from pyspark.sql import functions as F
 from authlens.functions.clock import day_of, nearest_second, seconds
 from authlens.functions.logins import integrity_hash
 from authlens.functions.text import first_label
-from authlens.operators.ordering import over_recent_rows, running_totals
+from authlens.operators.joins import stack
+from authlens.operators.ordering import running_totals
 from authlens.rules import BRUTE_FORCE, Rule
+from authlens.schema import Table
 from authlens.session import materialize
 
-_SEALED_COLUMNS = ("log_id", "user_id", "event_time", "ip_address", "status")
-_ID_BLOCK_BITS = 14
+LOG_SEALS = Table(
+    "log_seals",
+    {
+        "day": "date",
+        "logins": "bigint",
+        "first_log_id": "bigint",
+        "last_log_id": "bigint",
+        "previous_seal": "string",
+        "seal": "string",
+    },
+)
+
+# Each block holds at most 2^17 of the size before it; the last are the ids of either sign.
+_ID_BLOCK_BITS = (12, 29, 46, 63)
 
 
 def with_log_hash(logins: DataFrame) -> DataFrame:
@@ -43,45 +57,59 @@ def repeated_logins(logins: DataFrame) -> DataFrame:
 
 
 def log_id_gaps(logins: DataFrame) -> DataFrame:
-    """The holes in the id sequence, with the ids and times of the logins on either side."""
-    # Only the two ends of a run of consecutive ids can border on a hole.
-    block = Window.partitionBy(F.shiftright("log_id", _ID_BLOCK_BITS)).orderBy("log_id")
-    own = F.col("log_id")
-    run_ends = materialize(
-        logins.select(
-            "log_id",
-            "event_time",
-            (~(own - F.lag(own).over(block)).eqNullSafe(1)).alias("opens"),
-            (~(F.lead(own).over(block) - own).eqNullSafe(1)).alias("closes"),
-        ).where("opens OR closes")
+    """The holes in the id sequence, with the ids and times of the logins on either side.
+
+    Ids are compared within blocks, then blocks within larger blocks, and so on. No window holds
+    more than one block's direct members, and only the first step shuffles every login.
+    """
+    members = logins.select("log_id", "event_time", "log_id", "event_time").toDF(
+        "first_id", "first_time", "last_id", "last_time"
     )
-    login = F.struct("log_id", "event_time")
-    return (
-        over_recent_rows(run_ends, [], ["log_id"], 1, lambda w: {"last": F.lag(login).over(w)})
-        .where("opens AND last.log_id + 1 < log_id")
-        .selectExpr(
-            "last.log_id AS after_log_id",
-            "log_id AS before_log_id",
-            "log_id - 1 - last.log_id AS missing",
-            "last.event_time AS after_time",
-            "event_time AS before_time",
+    neighbours = []
+    for bits in _ID_BLOCK_BITS:
+        block = F.shiftright("first_id", bits)
+        window = Window.partitionBy(block).orderBy("first_id")
+        neighbours.append(
+            members.select(
+                F.lag("last_id").over(window).alias("after_log_id"),
+                F.col("first_id").alias("before_log_id"),
+                F.lag("last_time").over(window).alias("after_time"),
+                F.col("first_time").alias("before_time"),
+            )
         )
+        members = members.groupBy(block).agg(
+            F.min("first_id").alias("first_id"),
+            F.min_by("first_time", "first_id").alias("first_time"),
+            F.max("last_id").alias("last_id"),
+            F.max_by("last_time", "last_id").alias("last_time"),
+        )
+    across_zero = members.selectExpr(
+        "min(last_id)", "max(first_id)", "min_by(last_time, last_id)", "max_by(first_time, first_id)"
+    )
+    return (
+        stack(*neighbours)
+        .union(across_zero)
+        .where("try_add(after_log_id, 1) < before_log_id")
+        .withColumn("missing", F.expr("before_log_id - 1 - after_log_id"))
+        .select("after_log_id", "before_log_id", "missing", "after_time", "before_time")
     )
 
 
 def _daily_digests(logins: DataFrame, secret: str) -> DataFrame:
     """Per day, the extent of its logins and a digest of them that ignores row order.
 
-    The digest adds up the four 64-bit parts of each row's SHA-256, so it combines before the
+    The digest adds up four 64-bit words drawn from each row's SHA-256, so it combines before the
     shuffle and no task has to see a whole day.
     """
-    fields = F.to_json(F.array(F.lit(secret), *(F.col(c).cast("string") for c in _SEALED_COLUMNS)))
+    # The length marks where the address ends, whatever characters it holds.
+    fields = ("log_id", "user_id", seconds("event_time"), F.length("ip_address"), "ip_address")
+    row_hash = F.sha2(F.concat_ws("|", F.lit(secret), *fields, "status"), 256)
     parts = (
-        F.sum(F.conv(F.substring("_hash", start, 16), 16, 10).cast("decimal(28,0)")).cast("string")
-        for start in (1, 17, 33, 49)
+        F.sum(F.xxhash64(F.lit(word), "_hash").cast("decimal(28,0)")).cast("string")
+        for word in range(4)
     )
     return (
-        logins.select("log_id", day_of("event_time"), F.sha2(fields, 256).alias("_hash"))
+        logins.select("log_id", day_of("event_time"), row_hash.alias("_hash"))
         .groupBy("day")
         .agg(
             F.count("*").alias("logins"),
@@ -147,13 +175,15 @@ def clock_skew_report(feed: DataFrame, rule: Rule = BRUTE_FORCE) -> DataFrame:
         .withColumn("event_time", nearest_second("event_time"))
     )
     lag = (seconds("ingest_time") - seconds("event_time")).alias("lag")
-    histogram = attempts.groupBy(day_of("ingest_time"), lag).agg(
-        F.count("*").alias("n"),
-        F.count_if(day_of("event_time") != day_of("ingest_time")).alias("other_day"),
+    histogram = materialize(
+        attempts.groupBy(day_of("ingest_time"), lag).agg(
+            F.count("*").alias("n"),
+            F.count_if(day_of("event_time") != day_of("ingest_time")).alias("other_day"),
+        )
     )
     cumulative = running_totals(histogram, ["day"], ["lag"], {"within": F.col("n")})
     # One row per calendar day.
-    totals = F.broadcast(cumulative.groupBy("day").agg(F.sum("n").alias("attempts")))
+    totals = F.broadcast(histogram.groupBy("day").agg(F.sum("n").alias("attempts")))
 
     def attempts_with(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))

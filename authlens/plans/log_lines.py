@@ -85,7 +85,7 @@ def attacked_names(lines: DataFrame, users: DataFrame, rule: Rule = BRUTE_FORCE)
     )
     fires = F.col(verdict(rule))
     names = (
-        with_verdicts(failures, "name", [rule], tie="line_id")
+        with_verdicts(failures, ["name"], [rule], tie="line_id")
         .groupBy("name")
         .agg(
             F.count("*").alias("failures"),

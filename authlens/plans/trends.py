@@ -12,7 +12,7 @@ from authlens.functions.logins import failed
 from authlens.functions.ratios import percent
 from authlens.operators.joins import join_summary, stack
 from authlens.operators.ordering import first_rows
-from authlens.operators.windows import Trailing, trailing_counts
+from authlens.operators.windows import Trailing, with_trailing_counts
 from authlens.plans.views import with_recent_history
 from authlens.rules import BRUTE_FORCE
 from authlens.session import materialize
@@ -24,11 +24,9 @@ SPIKE_FACTOR = Fraction(3, 2)
 def fail_trend_failures(logins: DataFrame, lookback: int = BRUTE_FORCE.lookback) -> DataFrame:
     """At each login, the failures of the trailing ten minutes by its user and from its address."""
     recent = Trailing(failed(), lookback)
-    keys = {"user_failures_10min": "user_id", "address_failures_10min": "ip_address"}
-    counted = logins
-    for name, key in keys.items():
-        counted = counted.join(trailing_counts(logins, [key], {name: recent}), [key, "event_time"])
-    return counted.select("log_id", "user_id", "event_time", "status", *keys)
+    names = {"user_id": "user_failures_10min", "ip_address": "address_failures_10min"}
+    counted = with_trailing_counts(logins, {key: {name: recent} for key, name in names.items()})
+    return counted.select("log_id", "user_id", "event_time", "status", *names.values())
 
 
 def spike_flags(
@@ -98,7 +96,7 @@ def daily_top_offenders(logins: DataFrame, count: int = 10) -> DataFrame:
 
     def top(kind: str, key: str) -> DataFrame:
         counted = failures.groupBy("day", key).agg(F.count("*").alias("failures"))
-        return first_rows(counted, ["day"], [F.desc("failures"), key], count).select(
+        return first_rows(counted, ["day"], [F.desc("failures"), key], count, "position").select(
             "day",
             F.lit(kind).alias("kind"),
             "position",

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from authlens.functions.clock import day_of
 from authlens.functions.logins import failed, succeeded
 from authlens.functions.ratios import percent, rate
 from authlens.operators.ordering import over_recent_rows
-from authlens.operators.windows import Trailing, trailing_counts
+from authlens.operators.windows import Trailing, with_trailing_counts
 from authlens.rules import BRUTE_FORCE
 
 
@@ -30,19 +30,21 @@ def fail_trend(logins: DataFrame, lookback: int = BRUTE_FORCE.lookback) -> DataF
     Despite its name, ``rolling_fail_10min`` counts attempts of any status.
     """
     attempts = {"rolling_fail_10min": Trailing(F.lit(True), lookback)}
-    counts = trailing_counts(logins, ["user_id"], attempts)
-    return logins.select("user_id", "event_time", "status").join(counts, ["user_id", "event_time"])
+    counted = with_trailing_counts(logins, {"user_id": attempts})
+    return counted.select("user_id", "event_time", "status", *attempts)
 
 
 def with_recent_history(logins: DataFrame, preceding: int) -> DataFrame:
     """Add ``recent_logins`` and ``recent_failures``: a login and those of its user just before."""
 
     def measures(window: WindowSpec) -> dict[str, Column]:
+        # Two growing frames take one step per row; Spark would re-add a sliding one each time.
+        so_far, dropped_out = (
+            F.count_if("_failed").over(window.rowsBetween(Window.unboundedPreceding, end))
+            for end in (0, -preceding - 1)
+        )
         size = F.least(F.row_number().over(window), F.lit(preceding + 1))
-        return {
-            "recent_logins": size.cast("bigint"),
-            "recent_failures": F.count_if("_failed").over(window.rowsBetween(-preceding, 0)),
-        }
+        return {"recent_logins": size.cast("bigint"), "recent_failures": so_far - dropped_out}
 
     rows = logins.select("log_id", "user_id", "event_time", "status", failed().alias("_failed"))
     order = ["event_time", "log_id"]

@@ -17,6 +17,15 @@ class Rule:
         if self.threshold < 1 or self.lookback < 0:
             raise ValueError(f"{self} needs a positive threshold and a look-back of 0 or more")
 
+    def __str__(self) -> str:
+        return f"{self.threshold}/{self.lookback}"
+
+    @classmethod
+    def parse(cls, text: str) -> Rule:
+        """The rule written as ``threshold/lookback``, such as ``5/600``."""
+        threshold, lookback = text.split("/")
+        return cls(int(threshold), int(lookback))
+
     def horizon(self, now: datetime) -> datetime:
         """The time of the oldest event that still counts at ``now``."""
         return now - min(timedelta(seconds=self.lookback), now - datetime.min)

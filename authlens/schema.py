@@ -15,7 +15,8 @@ class Table:
     Attributes:
         columns: Spark type by column name, in order.
         id_column: The increasing id, if rows have one.
-        time_column: The column by whose date a store lays the table out.
+        time_column: The time by which readers ask for recent rows.
+        by_day: Whether a store partitions the table by the date of that time.
         checks: SQL conditions that make a row unfit, by reason, in order of precedence.
         defaults: Values of columns that an input lacks; ``RUN_TIME`` stands for the run's time.
     """
@@ -24,6 +25,7 @@ class Table:
     columns: Mapping[str, str]
     id_column: str | None = None
     time_column: str | None = None
+    by_day: bool = False
     checks: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
 
@@ -61,6 +63,7 @@ LOGINS = Table(
     },
     id_column="log_id",
     time_column="event_time",
+    by_day=True,
     checks={
         "missing_user": "user_id IS NULL",
         "negative_user": "user_id < 0",
@@ -85,6 +88,7 @@ ALERTS = Table(
     },
     id_column="alert_id",
     time_column="created_at",
+    by_day=True,
     checks={
         "missing_type": "alert_type IS NULL",
         "long_type": "length(alert_type) > 50",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -16,12 +17,16 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of the monitor compiles more classes than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # One account or address can hold a third of all rows, so a skewed join must be split even when
 # that costs the next step a shuffle.
 RUNTIME_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+_BORROWING_SETTINGS = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,13 +50,14 @@ def fill_settings(spark: SparkSession, settings: Mapping[str, str] = RUNTIME_SET
 
 @contextmanager
 def filled_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Like :func:`fill_settings`, for the length of a ``with`` block."""
-    filled = fill_settings(spark, settings)
-    try:
-        yield
-    finally:
-        for name in filled:
-            spark.conf.unset(name)
+    """Like :func:`fill_settings`, for the length of a ``with`` block, one thread at a time."""
+    with _BORROWING_SETTINGS:
+        filled = fill_settings(spark, settings)
+        try:
+            yield
+        finally:
+            for name in filled:
+                spark.conf.unset(name)
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -8,6 +8,7 @@ a stopped job leaves the last version intact, and replacing something deletes no
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -15,6 +16,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Elsewhere, writers of one process take turns.
+_PUBLISHING = threading.Lock()
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer published first; nothing of this write is visible."""
@@ -51,8 +55,9 @@ class Manifests:
         with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(content).encode())
         target = self._file(version)
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise ConcurrentWrite(f"version {version} in {self._folder} was written meanwhile")
+        with _PUBLISHING:
+            if self._files.exists(target) or not self._files.rename(draft, target):
+                raise ConcurrentWrite(f"version {version} in {self._folder} was written meanwhile")
 
     def qualified(self, path: str) -> str:
         """``path`` as a full URI, which means the same to every later reader."""

@@ -1,9 +1,9 @@
 """A set of Parquet tables that change together or not at all.
 
 A login, its alert and the listing that follows must appear at once, and a job that is stopped and
-run again must not repeat itself. Plain Parquet appends give neither. So each table is a list of
-folders, one per write and day, and a single manifest holds the lists of all tables. A store has
-one writer at a time and any number of readers.
+run again must not repeat itself. Plain Parquet appends give neither. So every write goes to a new
+folder, and a single manifest lists the folders of all tables. Of two writers that start from the
+same version, the second fails and can start over.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.functions.clock import moment, seconds, seconds_at
+from authlens.functions.clock import DAY, moment, seconds, seconds_at
 from authlens.schema import Table
 from authlens.session import fill_settings
 from authlens.sources.manifests import Manifests
@@ -55,7 +55,7 @@ Change = Append | Replace | Rewrite
 
 
 class _Folder(NamedTuple):
-    """Files of one table and what is known of their rows; ``None`` stands for unknown."""
+    """Files of one table, and a time and an id that none of their rows exceeds, where known."""
 
     path: str
     attached: bool = False
@@ -114,12 +114,14 @@ class Store:
         return self._scan(table, folders).where(wanted)
 
     def last_id(self, table: Table) -> int:
-        """The largest stored id, or 0 if the table is empty."""
+        """The id after which new rows are numbered: the largest written, or 0 if there is none."""
         folders = self._tables.get(table.name, [])
-        ids = [folder.last_id for folder in folders]
-        if attached := [folder for folder in folders if folder.attached]:
-            ids.append(self._scan(table, attached).agg(F.max(table.id_column)).first()[0])
-        return max((value for value in ids if value is not None), default=0)
+        for index, folder in enumerate(folders):
+            # Attached data is measured once; the next commit puts the answer on record.
+            if folder.last_id is None:
+                (largest,) = self._scan(table, [folder]).agg(F.max(table.id_column)).first()
+                folders[index] = folder._replace(last_id=largest)
+        return max((f.last_id for f in folders if f.last_id is not None), default=0)
 
     def attach(self, paths: Mapping[Table, str]) -> None:
         """Add existing Parquet data to tables without copying it. It is never written to."""
@@ -131,6 +133,14 @@ class Store:
 
     def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> None:
         """Write ``changes`` side by side and publish them together with the ``progress`` marks."""
+        changed = self._apply_all(changes)
+        self._publish({**self._tables, **changed}, {**self.progress, **(progress or {})})
+
+    def start_over(self, *contents: Replace) -> None:
+        """Make ``contents`` all that the store holds; other tables and marks are forgotten."""
+        self._publish(self._apply_all(contents), {})
+
+    def _apply_all(self, changes: Sequence[Change]) -> dict[str, list[_Folder]]:
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"a commit takes one change per table, got {names}")
@@ -139,8 +149,7 @@ class Store:
                 pool.submit(inheritable_thread_target(self.spark)(self._apply), change)
                 for change in changes
             ]
-        changed = {name: job.result() for name, job in zip(names, jobs)}
-        self._publish({**self._tables, **changed}, {**self.progress, **(progress or {})})
+        return {name: job.result() for name, job in zip(names, jobs)}
 
     def _apply(self, change: Change) -> list[_Folder]:
         """Write the files of one change, and return the table's new list of folders."""
@@ -150,34 +159,36 @@ class Store:
             return [*current, *self._write(table, change.rows)]
         if isinstance(change, Replace):
             return self._write(table, change.rows)
-        days = {day for (day,) in change.touching.select(_day(table)).distinct().collect()}
+        touched = change.touching.select(_day(table)).distinct().selectExpr("string(dated)")
+        days = {day for (day,) in touched.collect()}
         if not days:
             return current
-        kept = [folder for folder in current if not folder.attached and folder.day not in days]
-        stale = [folder for folder in current if folder.attached or folder.day in days]
+        kept = [folder for folder in current if folder.day and folder.day not in days]
+        stale = [folder for folder in current if not folder.day or folder.day in days]
         return [*kept, *self._write(table, change.change(self._scan(table, stale)))]
 
     def _write(self, table: Table, rows: DataFrame) -> list[_Folder]:
         name = f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        path, rows = f"{self.root}/{name}", conform(rows, table)
-        layout, facts = [], []
+        rows, layout, facts = conform(rows, table), [], [F.count("*").alias("rows")]
         if table.id_column:
             facts.append(F.max(table.id_column).alias("last_id"))
         if table.time_column:
             facts.append(seconds(F.max(table.time_column)).alias("last_second"))
-            rows, layout = rows.withColumn("dated", _day(table)), ["dated"]
-        # Rebalancing gathers a day into few files, yet spreads a heavy day over many tasks.
-        rows.hint("rebalance", *layout).write.partitionBy(layout).parquet(path)
-        if not facts:
-            return [_Folder(name)]
-
-        written = self.spark.read.schema(rows.schema).parquet(literal_path(path))
-        folders = []
-        for row in written.groupBy(*layout).agg(*facts).collect():
-            known = row.asDict()
-            day = known.pop("dated", None)
-            folders.append(_Folder(f"{name}/dated={day}" if day else name, day=day, **known))
-        return folders
+        if table.by_day:
+            # Rebalancing gathers a day into few files, yet spreads a heavy day over many tasks.
+            rows, layout = rows.select("*", _day(table)).hint("rebalance", "dated"), ["dated"]
+            facts.append(F.transform(F.collect_set("dated"), _name_and_end).alias("days"))
+
+        observation = Observation()
+        rows.observe(observation, *facts).write.partitionBy(layout).parquet(f"{self.root}/{name}")
+        written = observation.get
+        last_second, last_id = written.get("last_second"), written.get("last_id")
+        if not table.by_day:
+            return [_Folder(name, False, None, last_second, last_id)] if written["rows"] else []
+        return [
+            _Folder(f"{name}/dated={day}", False, day, min(end, last_second or 0), last_id)
+            for day, end in sorted(written["days"])
+        ]
 
     def _scan(self, table: Table, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
@@ -200,4 +211,9 @@ class Store:
 
 
 def _day(table: Table) -> Column:
-    return F.coalesce(F.col(table.time_column).cast("date").cast("string"), F.lit("undated"))
+    """The day under which a row is filed; rows without a time go under the first of all days."""
+    return F.expr(f"coalesce(date({table.time_column}), DATE '0001-01-01') AS dated")
+
+
+def _name_and_end(day: Column) -> Column:
+    return F.struct(day.cast("string"), seconds(day) + (DAY - 1))

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from authlens.models.habits import HabitModel, habit_counts
+from authlens.models.habits import COUNTS, HabitModel, habit_counts
 from authlens.operators.joins import stack
 from authlens.schema import ATTEMPT_COLUMNS, LOGIN_FEED, LOGINS, Table
 from authlens.session import materialize
@@ -18,7 +18,7 @@ from authlens.workflows.intake import Intake, admit_attempts, earliest
 SCORED_ATTEMPTS = Intake("attempt_scores", LOGIN_FEED)
 HABITS = Table(
     "account_habits",
-    {"user_id": "bigint", "trait": "string", "value": "string", "day": "date", "seen": "bigint"},
+    LOGINS.pick("user_id", "ip_address") | {"day": "date"} | dict.fromkeys(COUNTS, "bigint"),
     time_column="day",
 )
 ATTEMPT_SCORES = Table(

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from authlens.functions.clock import DAY, HOUR, seconds, seconds_at
+from authlens.functions.clock import DAY, EPOCH, HOUR, seconds, seconds_at
 from authlens.schema import ALERTS, LOGINS, USER_ACCOUNTS, Table
 from authlens.sources.store import Append, Change, Store
 from authlens.streaming.runner import commit_batches
@@ -26,7 +24,7 @@ _ZONE_SLACK = 2 * HOUR
 
 def _watermarked(stream: DataFrame, time: str, name: str, disorder: int) -> DataFrame:
     # A watermark needs an instant, and treats whatever is not after 1970 as late from the start.
-    since_1970 = F.greatest(seconds(time) - seconds_at(datetime(1970, 1, 1)), F.lit(1))
+    since_1970 = F.greatest(seconds(time) - seconds_at(EPOCH), F.lit(1))
     return stream.withColumn(name, F.timestamp_seconds(since_1970)).withWatermark(
         name, f"{disorder} seconds"
     )
@@ -61,4 +59,4 @@ def start_alert_context(
         return [Append(ALERT_CONTEXT, pairs.join(store.read(USER_ACCOUNTS), "user_id", "left"))]
 
     pairs = alerts.join(logins, matches).where(apart <= reach)
-    return commit_batches(pairs, store, ALERT_CONTEXT.name, step, every)
+    return commit_batches(pairs, store, ALERT_CONTEXT.name, step, every, stateful=True)

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from authlens.functions.clock import MINUTE, moment, seconds, slot_start
 from authlens.functions.logins import failed
+from authlens.operators.bursts import latest_events
 from authlens.operators.joins import join_summary, stack
-from authlens.operators.ordering import first_rows
 from authlens.plans.detection import arrival_alerts, new_listings, of_kind
 from authlens.rules import BRUTE_FORCE, LISTING, Rule
 from authlens.schema import ALERTS, ATTEMPT_COLUMNS, IP_BLACKLIST, LOGIN_FEED, LOGINS, Table
@@ -44,6 +44,7 @@ IP_BURSTS = Table(
     "ip_bursts",
     {**_SLOT, "failures": "bigint", "targeted_users": "bigint"},
     time_column="slot_start",
+    by_day=True,
 )
 SLOT_TARGETS = Table(
     "slot_targets", {**_SLOT, "user_id": "bigint", "failures": "bigint"}, time_column="slot_start"
@@ -60,7 +61,7 @@ def _remember(store: Store, memory: Table, arrivals: DataFrame, clock: str, rule
     events = stack(store.read(memory), arrivals.select(key, time))
     if now := arrivals.agg(F.max(clock)).first()[0]:
         events = events.where(F.col(time) >= moment(rule.horizon(now)))
-    return Replace(memory, first_rows(events, [key], [F.desc(time)], rule.threshold))
+    return Replace(memory, latest_events(events, key, rule, time))
 
 
 def start_bruteforce(

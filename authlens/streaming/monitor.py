@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from authlens.operators.joins import stack
-from authlens.plans.summaries import TALLY_KEYS, tallies
+from authlens.plans.summaries import TALLY_KEYS, leading_tallies, summary_of, tallies
 from authlens.rules import BRUTE_FORCE, LISTING, Rule
 from authlens.schema import ALERTS, LOGIN_FEED, LOGINS, Table
 from authlens.session import materialize
-from authlens.sources.store import Append, Change, Store
-from authlens.streaming.panels import LEADING_TALLIES, update_leaders
+from authlens.sources.store import Append, Change, Replace, Store
+from authlens.streaming.panels import LEADING_TALLIES
 from authlens.streaming.runner import commit_batches
 from authlens.workflows.alerting import cascade
 
@@ -21,7 +21,8 @@ ATTEMPT_OUTCOMES = Table(
     LOGIN_FEED.pick("attempt_id", "user_id", "ip_address")
     | {"alerted": "boolean", "lists_address": "boolean"},
 )
-BATCH_TALLIES = Table("batch_tallies", LEADING_TALLIES.columns)
+# The exact tallies of the users and addresses that could lead, and a total that no other exceeds.
+CONTENDERS = Table("contenders", {**LEADING_TALLIES.columns, "outsider_bound": "bigint"})
 
 
 def start_monitor(
@@ -29,35 +30,57 @@ def start_monitor(
     feed: DataFrame,
     brute_force: Rule = BRUTE_FORCE,
     listing: Rule = LISTING,
+    contenders: int = 1000,
     every: str | None = "5 seconds",
 ) -> StreamingQuery:
     """Apply a feed, delivered in arrival order, to the store's own tables.
 
-    A micro-batch's logins, alerts, listings and summary (see ``panels.read_summary``) become
-    visible together.
+    A micro-batch's logins, alerts, listings and summary (see :func:`read_summary`) become visible
+    together. The summary is exact; more ``contenders`` only make it recount less often.
     """
 
     def step(store: Store, batch: DataFrame) -> list[Change]:
         result = cascade(store, batch, brute_force, listing)
+        standings = _carried_forward(store, tallies(result.logins, result.alerts))
+        if standings is None:
+            standings = _recounted(store, result.logins, result.alerts, contenders)
         return [
             *result.changes,
             Append(ATTEMPT_OUTCOMES, result.attempt_outcomes()),
-            *_summary_changes(store, result.logins, result.alerts),
+            Replace(CONTENDERS, standings),
         ]
 
     return commit_batches(feed, store, "monitor", step, every)
 
 
-def _summary_changes(store: Store, logins: DataFrame, alerts: DataFrame) -> list[Change]:
-    """Add a batch to the summary, and with the first batch all that the store held before."""
-    if not store.has(BATCH_TALLIES):
-        logins, alerts = stack(store.read(LOGINS), logins), stack(store.read(ALERTS), alerts)
-    added = materialize(tallies(logins, alerts))
-    earlier = store.read(BATCH_TALLIES)
-    same_key = [earlier[key].eqNullSafe(added[key]) for key in TALLY_KEYS]
-    grown = (
-        stack(added, earlier.join(added, same_key, "left_semi"))
+def read_summary(store: Store) -> DataFrame:
+    """One row: the totals so far, the most failing user and the most failing address."""
+    return summary_of(leading_tallies(store.refresh().read(CONTENDERS)))
+
+
+def _recounted(store: Store, logins: DataFrame, alerts: DataFrame, count: int) -> DataFrame:
+    """The contenders among all stored rows and a batch."""
+    counted = tallies(stack(store.read(LOGINS), logins), stack(store.read(ALERTS), alerts))
+    last_place = F.max(F.expr(f"if(position = {count}, total, 0)")).over(Window.partitionBy("kind"))
+    return leading_tallies(counted, count).withColumn("outsider_bound", last_place)
+
+
+def _carried_forward(store: Store, added: DataFrame) -> DataFrame | None:
+    """The contenders after a batch, without reading history; ``None`` if an outsider may lead."""
+    if not store.has(CONTENDERS):
+        return None
+    merged = materialize(
+        stack(store.read(CONTENDERS), added)
         .groupBy(*TALLY_KEYS)
-        .agg(F.sum("total").alias("total"))
+        .agg(F.sum("total").alias("total"), F.max("outsider_bound").alias("old_bound"))
+    )
+    contends = F.col("old_bound").isNotNull()
+    largest_gain = F.max(F.when(contends, 0).otherwise(F.col("total")))
+    kinds = merged.groupBy("kind").agg(
+        F.max(F.when(contends, F.col("total")).otherwise(0)).alias("lead"),
+        (F.zeroifnull(F.max("old_bound")) + largest_gain).alias("outsider_bound"),
     )
-    return [Append(BATCH_TALLIES, added), update_leaders(store, grown)]
+    if not kinds.where("outsider_bound >= lead").isEmpty():
+        return None
+    # One row for each of the four kinds.
+    return merged.where(contends).join(F.broadcast(kinds), "kind")

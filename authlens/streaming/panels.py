@@ -55,22 +55,18 @@ def read_dashboard(store: Store) -> DataFrame:
     return stack(store.read(HEADLINE_PANELS), store.read(BLACKLIST_PANEL))
 
 
-def update_leaders(store: Store, grown: DataFrame) -> Change:
-    """Take in the tallies that have grown. None ever shrinks, so no other can take the lead."""
-    contenders = stack(store.read(LEADING_TALLIES), grown)
-    return Replace(LEADING_TALLIES, summaries.leading_tallies(contenders))
-
-
 def start_summary(
     store: Store, logins: DataFrame, alerts: DataFrame, every: str | None = "10 seconds"
 ) -> StreamingQuery:
     """Count two streams, in any order, into the summary that :func:`read_summary` returns."""
 
     def step(store: Store, grown: DataFrame) -> list[Change]:
-        return [update_leaders(store, grown)]
+        # No tally ever shrinks, so only one that has grown can take the lead.
+        contenders = stack(store.read(LEADING_TALLIES), grown)
+        return [Replace(LEADING_TALLIES, summaries.leading_tallies(contenders))]
 
     counts = summaries.tallies(logins, alerts)
-    return commit_batches(counts, store, "summary", step, every, output_mode="update")
+    return commit_batches(counts, store, "summary", step, every, "update", stateful=True)
 
 
 def read_summary(store: Store) -> DataFrame:

@@ -16,12 +16,16 @@ log = logging.getLogger(__name__)
 
 Step = Callable[[Store, DataFrame], Sequence[Change]]
 
-# Keyed state can outgrow an executor's heap.
 _STATE_SETTINGS = {
+    # Keyed state can outgrow an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One state store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # No output waits for a watermark, so expired state can go when the next rows arrive.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -32,17 +36,19 @@ def commit_batches(
     step: Step,
     every: str | None,
     output_mode: str = "append",
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Commit the changes that ``step`` derives from the store and each micro-batch.
 
     The batch's number is part of the commit, so a batch that Spark repeats after a stop is skipped.
+    The batches of a ``stateful`` stream are computed exactly once, skipped or not, because that is
+    when Spark saves their state.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Reads the source once for all of the step's actions, and lets upstream state commit
-        # even when the batch is skipped.
-        batch = materialize(batch)
+        if stateful:
+            batch = materialize(batch)
         mark = f"{name}/{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         current = Store(spark, store.root)
         while current.progress.get(mark, -1) < batch_id:
@@ -54,5 +60,5 @@ def commit_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
-    with filled_settings(store.spark, _STATE_SETTINGS):
+    with filled_settings(store.spark, _STATE_SETTINGS if stateful else {}):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")

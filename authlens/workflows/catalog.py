@@ -13,6 +13,9 @@ from authlens.schema import ALERTS, LOGINS, STORE_TABLES, USER_ACCOUNTS, Table
 from authlens.sources.store import Replace, Store
 from authlens.sources.tables import conform
 
+# The session setting that records which store the published names stand for.
+_PUBLISHED_STORE = "spark.authlens.publishedStore"
+
 VIEWS = {
     "vw_security_overview": (views.security_overview, (LOGINS, ALERTS, USER_ACCOUNTS)),
     "vw_fail_trend": (views.fail_trend, (LOGINS,)),
@@ -26,7 +29,7 @@ def set_up(store: Store, sources: Mapping[Table, DataFrame]) -> None:
 
     A missing or mistyped column is refused before anything is written.
     """
-    store.commit(*[Replace(table, conform(sources[table], table)) for table in STORE_TABLES])
+    store.start_over(*[Replace(table, conform(sources[table], table)) for table in STORE_TABLES])
     publish(store)
 
 
@@ -37,7 +40,14 @@ def publish(store: Store) -> None:
         rows.createOrReplaceTempView(table.name)
     for name, (view, inputs) in VIEWS.items():
         view(*(tables[table] for table in inputs)).createOrReplaceTempView(name)
-    store.on_change(publish)
+    store.spark.conf.set(_PUBLISHED_STORE, store.root)
+    store.on_change(republish)
+
+
+def republish(store: Store) -> None:
+    """Bring the published names up to date, if it is ``store`` that they stand for."""
+    if store.spark.conf.get(_PUBLISHED_STORE, None) == store.root:
+        publish(store)
 
 
 def published_names(spark: SparkSession) -> DataFrame:

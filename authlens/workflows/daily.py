@@ -20,7 +20,9 @@ DAILY_COLUMNS = {
     "successes": "bigint",
     "failure_rate_percent": "double",
 }
-DAILY_SUMMARY = Table("daily_summary", {**DAILY_COLUMNS, "new_logins": "bigint"}, time_column="day")
+DAILY_SUMMARY = Table(
+    "daily_summary", {**DAILY_COLUMNS, "new_logins": "bigint"}, time_column="day", by_day=True
+)
 
 
 def add_daily_counts(table: Table, counts: DataFrame) -> Rewrite:
