@@ -1,9 +1,12 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
-from authlens.session import build_session
+from authlens.operators.salting import MIN_ROWS_SETTING
+from authlens.session import SHARED_FOLDER_SETTING, build_session
+from authlens.sources.manifests import Manifests
 from authlens.sources.store import Store
 
 
@@ -13,8 +16,11 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # Tiny inputs would otherwise end up in one partition, and no seam would be tested.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        # Likewise, no key would count as busy.
+        MIN_ROWS_SETTING: "16",
         # A zone whose skipped hour lies inside the test data; no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
+        SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -53,3 +59,24 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Make a coming publication fail, as if the job were stopped just before or just after it."""
+    publish = Manifests.publish
+
+    def arm(after_publishing=False, skip=0):
+        calls = count()
+
+        def stopping(*arguments):
+            stops = next(calls) == skip
+            if after_publishing or not stops:
+                publish(*arguments)
+            if stops:
+                raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(Manifests, "publish", stopping)
+        return pytest.raises(Exception, match="stopped by the test")
+
+    return arm
