@@ -51,11 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
     """A sub-command per job, whose arguments are the parameters of the job's function."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output", metavar="FOLDER", help="write the result to a new folder")
-    common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print instead")
+    common.add_argument("--show", type=int, default=20, metavar="ROWS", help="or print this many")
     common.add_argument("--master", help="the Spark master, unless spark-submit names it")
-    common.add_argument(
-        "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE"
-    )
+    common.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
 
     parser = argparse.ArgumentParser("authlens", description="Login-security analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)

@@ -1,9 +1,9 @@
 """Arithmetic on zoneless times that the session's time zone cannot disturb.
 
-``date_trunc``, ``date_format`` and ``timestampdiff`` pass a zoneless time through the session's zone
-and so move times that daylight saving skips. Counting seconds and adding intervals do not. Times
-are counted from midnight of 1 January of year 1: counts are never negative, and minutes, hours and
-days start at their multiples.
+``date_trunc``, ``date_format`` and ``timestampdiff`` pass a zoneless time through the session's
+zone and so move times that daylight saving skips. Counting seconds and adding intervals do not.
+Times are counted from midnight of 1 January of year 1: counts are never negative, and minutes,
+hours and days start at their multiples.
 """
 
 from __future__ import annotations
@@ -26,6 +26,11 @@ def moment(time: datetime) -> Column:
     return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
 
 
+def before(time: datetime, count: int) -> datetime:
+    """The time ``count`` seconds earlier, or the origin if there is no such time."""
+    return time - min(timedelta(seconds=count), time - datetime.min)
+
+
 def seconds(time: Column | str) -> Column:
     """The seconds from the origin to a date, or to a time in whole seconds."""
     time = F.col(time) if isinstance(time, str) else time

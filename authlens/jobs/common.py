@@ -41,7 +41,7 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None, *table
 
 
 def saved(rows: DataFrame, name: str, store_dir: str | None) -> DataFrame:
-    """Make ``rows`` the table ``name`` of a store, replacing an earlier result, and read it back."""
+    """Make ``rows`` the table ``name`` of a store, replacing any earlier one, and read it back."""
     spark, table = rows.sparkSession, Table(name, dict(rows.dtypes))
     store = Store(spark, store_dir or scratch_folder(spark, "store"))
     store.commit(Replace(table, rows))

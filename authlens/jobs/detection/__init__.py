@@ -127,6 +127,11 @@ def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.reconcile_alerts(*read_all(spark, data_dir, LOGINS, ALERTS))
 
 
+def detection_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per day how many attacks got an alert, and how long after they began."""
+    return backtests.detection_delays(*read_all(spark, data_dir, LOGINS, ALERTS))
+
+
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a grid of thresholds and look-backs with the analysts' verdicts."""
     return backtests.rule_threshold_sweep(*read_all(spark, data_dir, LOGINS, LOGIN_REVIEWS))
@@ -145,6 +150,14 @@ def blacklist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.blacklist_impact(*read_all(spark, data_dir, IP_BLACKLIST, LOGINS))
 
 
+def stale_listings(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, quiet_days: int = 14
+) -> DataFrame:
+    """Find old listings whose addresses have stopped failing, as candidates for lifting."""
+    blacklist, logins = read_all(spark, data_dir, IP_BLACKLIST, LOGINS)
+    return screening.stale_listings(blacklist, logins, as_of, quiet_days)
+
+
 def enforce_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay history with listed addresses blocked."""
     return screening.enforce_blacklist(read(spark, data_dir, LOGINS))

@@ -74,7 +74,9 @@ def load_login_lines(
     return loading.load_log_files(store, log_dir or unpacked_logs(store, data_dir))
 
 
-def apply_defaults(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def apply_defaults(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Complete handed-in alerts with the defaults of the columns that they lack."""
     return constraints.apply_defaults(read(spark, data_dir, ALERT_FEED), ALERTS, as_of)
 

@@ -44,6 +44,11 @@ def new_ip_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return threats.new_ip_logins(read(spark, data_dir, LOGINS))
 
 
+def dormant_account_logins(spark: SparkSession, data_dir: str, idle_days: int = 14) -> DataFrame:
+    """Find successful logins on accounts that had long been idle."""
+    return threats.dormant_account_logins(read(spark, data_dir, LOGINS), idle_days)
+
+
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every account by its logins, its alerts and its contact with listed addresses."""
     inputs = read_all(spark, data_dir, USER_ACCOUNTS, LOGINS, ALERTS, IP_BLACKLIST)

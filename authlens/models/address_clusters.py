@@ -28,10 +28,11 @@ def _standardised(addresses: DataFrame) -> Column:
     return array_to_vector(F.array(*scaled)).alias("features")
 
 
-def cluster_addresses(logins: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
+def cluster_addresses(logins: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
     """Every address with its counts and the ``cluster_id`` that k-means gives it.
 
     Most addresses behave exactly alike, so the model is fitted on distinct points with weights.
+    The few gateways and scanners can capture a start's centres, so the best of several is kept.
     """
     addresses = materialize(
         logins.groupBy("ip_address").agg(
@@ -44,10 +45,10 @@ def cluster_addresses(logins: DataFrame, clusters: int = 5, seed: int = 0) -> Da
         return addresses.withColumn("cluster_id", F.lit(0))
     features = _standardised(addresses)
     points = addresses.groupBy("logins", "users_tried", "failures").count()
-    k_means = KMeans(
-        k=clusters, seed=seed, maxIter=100, weightCol="count", predictionCol="cluster_id"
-    )
-    model = k_means.fit(materialize(points.select(features, "count")))
+    points = materialize(points.select(features, "count"))
+    k_means = KMeans(k=clusters, maxIter=100, weightCol="count", predictionCol="cluster_id")
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(starts))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     return model.transform(addresses.select("*", features)).drop("features")
 
 

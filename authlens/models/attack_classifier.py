@@ -17,7 +17,7 @@ from authlens.functions.text import first_label
 from authlens.operators.joins import join_summary
 from authlens.operators.windows import Trailing, with_trailing_counts
 from authlens.plans.backtests import labels
-from authlens.session import materialize
+from authlens.session import materialize, materialize_as_table
 from authlens.sources.manifests import current_edition, new_edition
 
 # What is known about a login when it happens. Each signal enters the model twice, once for
@@ -45,8 +45,8 @@ class Quality(NamedTuple):
     auc: float | None
 
 
-def with_features(logins: DataFrame) -> DataFrame:
-    """Add the vector ``features``, which draws on no login with a later event time."""
+def describe(logins: DataFrame) -> DataFrame:
+    """What was known at each login. It draws on no login with a later event time."""
     of_user = {
         "user_failures_10min": Trailing(failed(), 10 * MINUTE),
         "user_failures_day": Trailing(failed(), DAY),
@@ -62,18 +62,16 @@ def with_features(logins: DataFrame) -> DataFrame:
         F.min(now).alias("first_seen"), F.min(F.when(succeeded(), now)).alias("first_success")
     )
     counted = with_trailing_counts(logins, {"user_id": of_user, "ip_address": of_address})
-    described = (
-        join_summary(counted, firsts, pair)
-        .withColumn("known_for", now - F.col("first_seen"))
+    return join_summary(counted, firsts, pair).select(
+        "log_id",
+        "event_time",
+        failed().alias("failed"),
+        (now - F.col("first_seen")).alias("known_for"),
         # A first success that still lies ahead gives 0, just like none at all.
-        .withColumn("trusted_for", F.greatest(now - F.col("first_success"), F.lit(0)))
+        F.greatest(now - F.col("first_success"), F.lit(0)).alias("trusted_for"),
+        *of_user,
+        *of_address,
     )
-    features = (
-        F.when(outcome, F.expr(signal)).otherwise(0).cast("double")
-        for outcome in (failed(), ~failed())
-        for signal in _SIGNALS
-    )
-    return described.select(*logins.columns, array_to_vector(F.array(*features)).alias("features"))
 
 
 def labelled_examples(logins: DataFrame, reviews: DataFrame, split_at: datetime) -> DataFrame:
@@ -82,16 +80,19 @@ def labelled_examples(logins: DataFrame, reviews: DataFrame, split_at: datetime)
         "unlabelled": F.col("is_attack").isNull(),
         "train": F.col("event_time") < moment(split_at),
     }
-    return materialize(
-        with_features(logins)
+    examples = materialize_as_table(
+        describe(logins)
         .join(labels(reviews), "log_id", "left")
-        .select(
-            "log_id",
-            first_label(subsets, "test").alias("subset"),
-            F.col("is_attack").cast("double").alias("label"),
-            "features",
-        )
+        .withColumn("subset", first_label(subsets, "test"))
+        .drop("event_time")
+    )
+    features = (
+        F.expr(f"double(if({outcome}, {signal}, 0))")
+        for outcome in ("failed", "NOT failed")
+        for signal in _SIGNALS
     )
+    label, vector = F.col("is_attack").cast("double"), array_to_vector(F.array(*features))
+    return examples.select("log_id", "subset", label.alias("label"), vector.alias("features"))
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
@@ -101,7 +102,8 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
     blank = array_to_vector(F.array_repeat(F.lit(0.0), 2 * len(_SIGNALS)))
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.expr("double(id)"), blank)
     training = examples.where("subset = 'train'").select("label", "features").union(prior)
-    return LogisticRegression(regParam=0.003, maxIter=30).fit(training.hint("rebalance"))
+    training = materialize(training.hint("rebalance"))
+    return LogisticRegression(regParam=0.003, maxIter=30).fit(training)
 
 
 def save_model(spark: SparkSession, model: LogisticRegressionModel, root: str) -> None:

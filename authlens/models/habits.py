@@ -55,7 +55,8 @@ class HabitModel:
         """
         dated = attempts.withColumn("today", day_of(clock))
         account, pair = ["user_id"], ["user_id", "ip_address"]
-        of_account = self._baselines(dated, habits, account, COUNTS)
+        daily = habits.groupBy("user_id", "day").agg(*(F.sum(name).alias(name) for name in COUNTS))
+        of_account = self._baselines(dated, daily, account, COUNTS)
         of_pair = self._baselines(dated, habits, pair, ["attempts"]).toDF(*pair, "today", "visits")
         known = join_summary(dated, of_account, [*account, "today"], "left")
         known = join_summary(known, of_pair, [*pair, "today"], "left")
@@ -78,12 +79,11 @@ class HabitModel:
         self, dated: DataFrame, habits: DataFrame, keys: list[str], counts: list[str]
     ) -> DataFrame:
         """For each key and ``today`` in ``dated``, the faded sums of the days before it."""
-        daily = habits.groupBy(*keys, "day").agg(*(F.sum(name).alias(name) for name in counts))
         age = F.date_diff("today", "day")
         fading = F.pow(0.5, age / self.half_life_days)
-        # Both sides have one row per key and day, however busy the key.
+        # Both sides are counted per day already, so a busy key has no more rows than any other.
         return (
-            daily.join(dated.select(*keys, "today").distinct(), keys)
+            habits.join(dated.select(*keys, "today").distinct(), keys)
             .where(age.between(1, self.memory_days))
             .groupBy(*keys, "today")
             .agg(*(F.sum(F.col(name) * fading).alias(name) for name in counts))

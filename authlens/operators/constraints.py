@@ -59,7 +59,7 @@ def unique_violations(
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Each non-null ``missing_id`` that ``child`` holds and ``parent`` lacks, with its row count."""
+    """Each non-null ``missing_id`` that ``child`` holds and ``parent`` lacks, and how often."""
     held = child.dropna(subset=key).groupBy(key).agg(F.count("*").alias("child_rows"))
     return held.join(parent.select(key), key, "left_anti").withColumnRenamed(key, "missing_id")
 

@@ -74,7 +74,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame, member: str, group: st
     bridges = materialize_as_table(join_summary(links, shared, [group], "left_semi"))
 
     def spread(reached: DataFrame, via: str, to: str) -> DataFrame:
-        return join_summary(bridges, reached, [via]).groupBy(to).agg(F.min("source").alias("source"))
+        offers = join_summary(bridges, reached, [via])
+        return offers.groupBy(to).agg(F.min("source").alias("source"))
 
     seeds = links.join(sources.select(group), group, "left_semi")
     found = seeds.groupBy(member).agg(F.min(group).alias("source"))

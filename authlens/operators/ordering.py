@@ -64,6 +64,14 @@ def running_totals(
     slicing, group = Slicing(rows, keys, order), [*keys, "_slice"]
     valued = rows.withColumns(dict(totals))
 
+    def sums_within(group: Sequence[str]) -> dict[str, Column]:
+        window = Window.partitionBy(*group).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(name).over(so_far) for name in totals}
+
+    if not slicing.is_needed():
+        return valued.withColumns(sums_within(keys))
+
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
     # One row per slice of a busy key: at most two for each of the cut points, which are limited.
@@ -73,11 +81,9 @@ def running_totals(
         .agg(*(F.sum(name).alias(name) for name in totals))
         .select(*group, before.alias("_carried"))
     )
-
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         slicing.of_all(valued)
-        .withColumns({name: F.sum(name).over(so_far) for name in totals})
+        .withColumns(sums_within(group))
         .join(carried, group, "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in totals})
         .select(*valued.columns)

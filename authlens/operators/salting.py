@@ -29,13 +29,14 @@ def sampling_stride(spark: SparkSession) -> int:
     return max(1, _min_rows(spark) // SAMPLES_PER_PIECE)
 
 
-def salt_counts(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+def salt_counts(rows: DataFrame, keys: Sequence[str], row_id: str, leeway: float = 1) -> DataFrame:
     """The number of ``_salts`` for each busy group, as a broadcast table of limited size.
 
     Every salt needs its own copy of a summary of the group. The number is therefore a square
-    root, which keeps both the copies and the rows per salt in bounds.
+    root, which keeps both the copies and the rows per salt in bounds. Where summaries are large,
+    ``leeway`` lets a group grow that many times larger before it is salted.
     """
-    stride, min_rows = sampling_stride(rows.sparkSession), _min_rows(rows.sparkSession)
+    stride, min_rows = sampling_stride(rows.sparkSession), leeway * _min_rows(rows.sparkSession)
     return F.broadcast(
         rows.where(f"pmod(xxhash64({row_id}), {stride}) = 0")
         .groupBy(*keys)

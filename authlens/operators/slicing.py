@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlens.operators.salting import SAMPLES_PER_PIECE, sampling_stride
+from authlens.session import materialize
 
 # Slices are hashed into partitions, and several small ones even out better than one large one.
 _SLICES_PER_PARTITION = 4
@@ -44,29 +45,44 @@ class Slicing:
             .orderBy("_draw", *keys, "_at")
             .limit(budget)
         )
-        self._keys = list(keys)
+        self._keys, self._order, self._most_cuts = list(keys), order, most_cuts
         # The limit on the sample leaves at most `most_cuts` cut points among all keys together.
-        self._cuts = F.broadcast(
+        self._cuts = (
             sample.groupBy(*keys)
             .agg(F.expr("sort_array(collect_set(_at)) AS _points"))
             .where(f"size(_points) >= {step}")
             .selectExpr(*keys, f"filter(_points, (_at, _i) -> (_i + 1) % {step} = 0) AS _cuts")
+            .selectExpr(*keys, *(f"_cuts.{name} AS _cut_{name}" for name in order))
         )
-        # Counts the cut points before a row by halving, in steps that Spark can compile.
-        self._search = [
-            F.expr(f"_slice + if(get(_cuts, _slice + {2**bit - 1}) < {place}, {2**bit}, 0)")
-            for bit in reversed(range(most_cuts.bit_length()))
-        ]
+
+    def is_needed(self) -> bool:
+        """Find the cut points now rather than as part of a plan, and say whether there are any."""
+        self._cuts = materialize(self._cuts)
+        counts = self._cuts.selectExpr(f"size(_cut_{self._order[0]})").collect()
+        self._most_cuts = max((count for (count,) in counts), default=0)
+        return self._most_cuts > 0
 
     def of_all(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, which counts from 0 within a key and is 0 throughout an ordinary key."""
-        return self._located(rows.join(self._cuts, self._keys, "left"))
+        return self._located(rows, "left")
 
     def of_busy(self, rows: DataFrame) -> DataFrame:
         """Only the rows of busy keys, with their ``_slice``."""
-        return self._located(rows.join(self._cuts, self._keys))
+        return self._located(rows, "inner")
+
+    def _located(self, rows: DataFrame, how: str) -> DataFrame:
+        located = rows.join(F.broadcast(self._cuts), self._keys, how).withColumn("_slice", F.lit(0))
+        # Finds the number of cut points before a row bit by bit, in steps that Spark can compile.
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            behind = _behind_cut(f"_slice | {2**bit - 1}", self._order)
+            located = located.withColumn("_slice", F.expr(f"_slice | if({behind}, {2**bit}, 0)"))
+        return located.selectExpr(*rows.columns, "_slice")
+
 
-    def _located(self, rows: DataFrame) -> DataFrame:
-        for step in (F.lit(0), *self._search):
-            rows = rows.withColumn("_slice", step)
-        return rows.drop("_cuts")
+def _behind_cut(index: str, order: Sequence[str]) -> str:
+    """SQL for whether a row comes after the cut point with that index."""
+    name, *tie_breakers = order
+    cut = f"get(_cut_{name}, {index})"
+    if not tie_breakers:
+        return f"{name} > {cut}"
+    return f"if({name} = {cut}, {_behind_cut(index, tie_breakers)}, {name} > {cut})"

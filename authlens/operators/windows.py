@@ -18,6 +18,8 @@ from authlens.operators.joins import stack
 from authlens.operators.salting import salt, salt_counts
 
 SPAN = 6 * HOUR
+# So that on average at most a quarter of the rows are copied into the next span.
+_LOOKBACKS_PER_SPAN = 4
 
 
 class Trailing(NamedTuple):
@@ -59,9 +61,11 @@ def salted_spans(
     what ``summarise`` makes of them, per group of the columns that it is passed. The crowded spans
     are found and summarised from ``source``, if that is a cheaper way to the same events.
     """
-    group, spans = [*keys, "_span"], overlapping_spans(events, time, back=back)
-    basis = spans if source is None else overlapping_spans(source, time, back=back)
-    crowded = salt_counts(basis, group, tie)
+    group, width = [*keys, "_span"], max(SPAN, _LOOKBACKS_PER_SPAN * back)
+    basis = spans = overlapping_spans(events, time, back=back, width=width)
+    if source is not None and source is not events:
+        basis = overlapping_spans(source, time, back=back, width=width)
+    crowded = salt_counts(basis, group, tie, leeway=width / SPAN)
     rows = spans.join(crowded, group, "left").where("_home OR _salts IS NULL")
     summaries = summarise(basis.join(crowded, group), [*group, "_salts"])
     return stack(

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authlens.functions.clock import DAY, MINUTE, from_seconds, seconds, slot
+from authlens.functions.clock import DAY, MINUTE, day_of, from_seconds, seconds, slot
 from authlens.functions.logins import failed
 from authlens.functions.text import first_label
 from authlens.operators.bursts import verdict, with_verdicts
 from authlens.operators.joins import stack
+from authlens.operators.windows import with_session_start
 from authlens.plans.detection import of_kind
 from authlens.rules import BRUTE_FORCE, Rule
 
@@ -60,6 +61,29 @@ def reconcile_alerts(logins: DataFrame, alerts: DataFrame, rule: Rule = BRUTE_FO
     )
 
 
+def detection_delays(logins: DataFrame, alerts: DataFrame, rule: Rule = BRUTE_FORCE) -> DataFrame:
+    """Per day, how many attack episodes began, how many got an alert, and after how many seconds.
+
+    An episode is a run of at least ``threshold`` failures with no pause above ``lookback``.
+    """
+    first_alerts = alerts.groupBy("log_id").agg(F.min("created_at").alias("created_at"))
+    delay = seconds(F.min("created_at")) - seconds("started_at")
+    return (
+        with_session_start(logins.where(failed()), ["user_id"], rule.lookback)
+        .join(first_alerts, "log_id", "left")
+        .groupBy("user_id", "started_at")
+        .agg(F.count("*").alias("failures"), delay.alias("delay"))
+        .where(F.col("failures") >= rule.threshold)
+        .groupBy(day_of("started_at"))
+        .agg(
+            F.count("*").alias("episodes"),
+            F.count("delay").alias("alerted_episodes"),
+            F.avg("delay").alias("mean_delay"),
+            F.max("delay").alias("max_delay"),
+        )
+    )
+
+
 def rule_threshold_sweep(
     logins: DataFrame,
     reviews: DataFrame,

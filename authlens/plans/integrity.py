@@ -84,7 +84,10 @@ def log_id_gaps(logins: DataFrame) -> DataFrame:
             F.max_by("last_time", "last_id").alias("last_time"),
         )
     across_zero = members.selectExpr(
-        "min(last_id)", "max(first_id)", "min_by(last_time, last_id)", "max_by(first_time, first_id)"
+        "min(last_id)",
+        "max(first_id)",
+        "min_by(last_time, last_id)",
+        "max_by(first_time, first_id)",
     )
     return (
         stack(*neighbours)

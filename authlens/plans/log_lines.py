@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from authlens.functions.logins import failed
 from authlens.functions.text import first_label, name_key
 from authlens.operators.bursts import verdict, with_verdicts
-from authlens.operators.joins import flag_matches
+from authlens.operators.joins import flag_matches, join_summary
 from authlens.rules import BRUTE_FORCE, Rule
 from authlens.schema import LOGINS
 from authlens.session import materialize
@@ -57,15 +57,16 @@ def parse_login_lines(lines: DataFrame, users: DataFrame) -> DataFrame:
 
     User names match regardless of case and accents.
     """
-    accounts = users.groupBy(name_key("username").alias("_name")).agg(
-        F.min("user_id").alias("user_id")
-    )
-    judged = (
-        split_lines(lines)
-        .withColumn("_name", name_key("username"))
-        .join(accounts, "_name", "left")
-        .withColumn("reject_reason", line_fault("format", "time", "address", "status", "user"))
+    fields = split_lines(lines)
+    # Comparing names this way is slow, so it is done once per spelling instead of once per line.
+    spellings = fields.select("username").distinct().withColumn("_name", name_key("username"))
+    accounts = (
+        spellings.join(users.select("user_id", name_key("username").alias("_name")), "_name")
+        .groupBy("username")
+        .agg(F.min("user_id").alias("user_id"))
     )
+    fault = line_fault("format", "time", "address", "status", "user")
+    judged = join_summary(fields, accounts, ["username"], "left").withColumn("reject_reason", fault)
     login = (
         F.when(F.col("reject_reason").isNull(), F.col(name)).alias(name)
         for name in ("user_id", "event_time", "ip_address", "status")

@@ -20,7 +20,8 @@ def security_overview(logins: DataFrame, alerts: DataFrame, users: DataFrame) ->
         logins.join(users, "user_id")
         .select("log_id", "username", "ip_address", "event_time", "status")
         .join(raised, "log_id", "left")
-        .orderBy(F.desc("event_time"))
+        # The id lets the sort spread a flood within one second over tasks.
+        .orderBy(F.desc("event_time"), F.desc("log_id"))
     )
 
 

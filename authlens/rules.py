@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
+
+from authlens.functions.clock import before
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class Rule:
 
     def horizon(self, now: datetime) -> datetime:
         """The time of the oldest event that still counts at ``now``."""
-        return now - min(timedelta(seconds=self.lookback), now - datetime.min)
+        return before(now, self.lookback)
 
 
 @dataclass(frozen=True)

@@ -21,9 +21,13 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# One account or address can hold a third of all rows, so a skewed join must be split even when
-# that costs the next step a shuffle.
-RUNTIME_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+RUNTIME_SETTINGS = {
+    # One account or address can hold a third of all rows, so a skewed join must be split even when
+    # that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, and the rows of one attack compress very well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 _BORROWING_SETTINGS = threading.RLock()
 

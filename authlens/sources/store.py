@@ -9,9 +9,11 @@ same version, the second fails and can start over.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from math import log10
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,9 @@ from authlens.session import fill_settings
 from authlens.sources.manifests import Manifests
 from authlens.sources.tables import conform, empty_table, literal_path
 
+FOLDERS_PER_PILE = 16
+_SMALL_FOLDER_ROWS = 10**8
+
 
 class Append(NamedTuple):
     """Add rows to a table."""
@@ -55,10 +60,11 @@ Change = Append | Replace | Rewrite
 
 
 class _Folder(NamedTuple):
-    """Files of one table, and a time and an id that none of their rows exceeds, where known."""
+    """Files of one table, with upper bounds on their rows' number, time and id where known."""
 
     path: str
     attached: bool = False
+    rows: int | None = None
     day: str | None = None
     last_second: int | None = None
     last_id: int | None = None
@@ -156,7 +162,10 @@ class Store:
         table = change.table
         current = self._tables.get(table.name, [])
         if isinstance(change, Append):
-            return [*current, *self._write(table, change.rows)]
+            rows, small = conform(change.rows, table), _piled_up(current)
+            if small:
+                rows = rows.union(self._scan(table, small)).hint("rebalance")
+            return [*(f for f in current if f not in small), *self._write(table, rows)]
         if isinstance(change, Replace):
             return self._write(table, change.rows)
         touched = change.touching.select(_day(table)).distinct().selectExpr("string(dated)")
@@ -182,12 +191,14 @@ class Store:
         observation = Observation()
         rows.observe(observation, *facts).write.partitionBy(layout).parquet(f"{self.root}/{name}")
         written = observation.get
-        last_second, last_id = written.get("last_second"), written.get("last_id")
+        days = sorted(written.pop("days", []))
+        whole = _Folder(name, **written)
         if not table.by_day:
-            return [_Folder(name, False, None, last_second, last_id)] if written["rows"] else []
+            return [whole] if whole.rows else []
+        latest = whole.last_second or 0
         return [
-            _Folder(f"{name}/dated={day}", False, day, min(end, last_second or 0), last_id)
-            for day, end in sorted(written["days"])
+            whole._replace(path=f"{name}/dated={day}", day=day, last_second=min(end, latest))
+            for day, end in days
         ]
 
     def _scan(self, table: Table, folders: Sequence[_Folder]) -> DataFrame:
@@ -210,6 +221,18 @@ class Store:
             listener(self)
 
 
+def _piled_up(folders: Sequence[_Folder]) -> list[_Folder]:
+    """The small folders that the next append takes in, so that a stream does not leave millions.
+
+    Only folders of similar size are merged, which copies a row just a few times in all.
+    """
+    piles = defaultdict(list)
+    for folder in folders:
+        if not folder.attached and folder.rows < _SMALL_FOLDER_ROWS:
+            piles[folder.day, int(log10(folder.rows))].append(folder)
+    return [folder for pile in piles.values() if len(pile) >= FOLDERS_PER_PILE for folder in pile]
+
+
 def _day(table: Table) -> Column:
     """The day under which a row is filed; rows without a time go under the first of all days."""
     return F.expr(f"coalesce(date({table.time_column}), DATE '0001-01-01') AS dated")

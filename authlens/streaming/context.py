@@ -1,4 +1,9 @@
-"""Pair live alerts with their logins, whichever of the two streams is ahead."""
+"""Pair live alerts with their logins, whichever of the two streams is ahead.
+
+A join of the two streams would put every login into keyed state for the few that get an alert, and
+its watermark would drop the logins of clients whose clocks are days behind. So logins are appended
+to a narrow table, and only the alerts that are still without a login are carried along.
+"""
 
 from __future__ import annotations
 
@@ -6,57 +11,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from authlens.functions.clock import DAY, EPOCH, HOUR, seconds, seconds_at
+from authlens.functions.clock import DAY, before, moment, seconds
+from authlens.operators.joins import stack, stack_tagged
 from authlens.schema import ALERTS, LOGINS, USER_ACCOUNTS, Table
-from authlens.sources.store import Append, Change, Store
+from authlens.session import materialize
+from authlens.sources.store import Append, Change, Replace, Store
 from authlens.streaming.runner import commit_batches
 
+WAITING_ALERTS = Table(
+    "waiting_alerts", ALERTS.pick("alert_id", "alert_type", "severity", "created_at", "log_id")
+)
+SEEN_LOGINS = Table(
+    "seen_logins",
+    LOGINS.pick("log_id", "user_id", "ip_address", "event_time"),
+    id_column="log_id",
+    time_column="event_time",
+)
 ALERT_CONTEXT = Table(
     "alert_context",
-    ALERTS.pick("alert_id", "alert_type", "severity", "created_at", "log_id")
-    | USER_ACCOUNTS.pick("username")
-    | LOGINS.pick("ip_address", "event_time"),
+    {**WAITING_ALERTS.columns, "username": "string", **LOGINS.pick("ip_address", "event_time")},
 )
 
-# Adding an interval to an instant follows daylight saving, so state is kept a little longer.
-_ZONE_SLACK = 2 * HOUR
-
-
-def _watermarked(stream: DataFrame, time: str, name: str, disorder: int) -> DataFrame:
-    # A watermark needs an instant, and treats whatever is not after 1970 as late from the start.
-    since_1970 = F.greatest(seconds(time) - seconds_at(EPOCH), F.lit(1))
-    return stream.withColumn(name, F.timestamp_seconds(since_1970)).withWatermark(
-        name, f"{disorder} seconds"
-    )
-
 
 def start_alert_context(
     store: Store,
     alerts: DataFrame,
     logins: DataFrame,
     reach: int = DAY,
-    disorder: int = HOUR,
-    every: str | None = "1 second",
+    disorder: int = 7 * DAY,
+    every: str | None = "10 seconds",
 ) -> StreamingQuery:
     """Append each alert with its login and user name as soon as both have arrived.
 
-    The two times may be ``reach`` seconds apart, and each stream may be ``disorder`` seconds out of
-    its own time order. Together these bound how long a row waits in the join's state.
+    The two times may be ``reach`` seconds apart. An alert is given up once a whole micro-batch of
+    logins is more than ``disorder`` seconds past the last time that could match it.
     """
-    alerts = alerts.dropna(subset=["log_id", "created_at"]).drop("description")
-    alerts = _watermarked(alerts, "created_at", "alert_instant", disorder)
-    logins = logins.selectExpr("log_id AS login_id", "user_id", "ip_address", "event_time")
-    logins = _watermarked(logins, "event_time", "login_instant", disorder)
-
-    wait = f"INTERVAL {reach + _ZONE_SLACK} SECONDS"
-    matches = F.expr(
-        "log_id = login_id"
-        f" AND login_instant >= alert_instant - {wait} AND login_instant <= alert_instant + {wait}"
-    )
-    apart = F.abs(seconds("created_at") - seconds("event_time"))
-
-    def step(store: Store, pairs: DataFrame) -> list[Change]:
-        return [Append(ALERT_CONTEXT, pairs.join(store.read(USER_ACCOUNTS), "user_id", "left"))]
-
-    pairs = alerts.join(logins, matches).where(apart <= reach)
-    return commit_batches(pairs, store, ALERT_CONTEXT.name, step, every, stateful=True)
+    streams = {
+        "alerts": alerts.dropna(subset=["log_id", "created_at"]).select(*WAITING_ALERTS.columns),
+        "logins": logins.select(*SEEN_LOGINS.columns),
+    }
+    in_reach = F.abs(seconds("created_at") - seconds("event_time")) <= reach
+
+    def step(store: Store, batch: DataFrame) -> list[Change]:
+        new_alerts = batch.where("source = 'alerts'").select(*WAITING_ALERTS.columns)
+        new_logins = known = batch.where("source = 'logins'").select(*SEEN_LOGINS.columns)
+        first_wanted, first_alert, first_login = batch.selectExpr(
+            "min(if(source = 'alerts', log_id, NULL))", "min(created_at)", "min(event_time)"
+        ).first()
+        if first_alert:
+            since = before(first_alert, reach)
+            known = stack(known, store.read(SEEN_LOGINS, since=since, after_id=first_wanted - 1))
+
+        waiting = stack(store.read(WAITING_ALERTS), new_alerts)
+        pairs = materialize(waiting.join(known, "log_id"))
+        waiting = waiting.join(pairs.select("alert_id"), "alert_id", "left_anti")
+        if first_login:
+            cut_off = moment(before(first_login, reach + disorder))
+            waiting = waiting.where(F.col("created_at") >= cut_off)
+        named = pairs.where(in_reach).join(store.read(USER_ACCOUNTS), "user_id", "left")
+        return [
+            Append(ALERT_CONTEXT, named),
+            Append(SEEN_LOGINS, new_logins),
+            Replace(WAITING_ALERTS, waiting),
+        ]
+
+    return commit_batches(stack_tagged("source", streams), store, ALERT_CONTEXT.name, step, every)

@@ -22,10 +22,6 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One state store per partition of a join instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # No output waits for a watermark, so expired state can go when the next rows arrive.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -14,7 +14,9 @@ from authlens.operators.ordering import numbered
 from authlens.schema import ALERTS, LOGINS, USER_ACCOUNTS, USER_ID_CHANGES, Table
 from authlens.session import materialize, materialize_as_table
 from authlens.sources.store import Append, Replace, Rewrite, Store
+from authlens.workflows.intake import Intake, unseen
 
+ID_CHANGES = Intake("user_id_changes", USER_ID_CHANGES)
 REFUSED_ID_CHANGES = Table(
     "refused_id_changes",
     {**USER_ID_CHANGES.pick("old_user_id", "new_user_id"), "reject_reason": "string"},
@@ -59,9 +61,10 @@ def purge_users(store: Store, requests: DataFrame) -> DataFrame:
 def rekey_users(store: Store, changes: DataFrame) -> None:
     """Give accounts new ids and carry them through to their logins; unsafe changes are set aside.
 
-    ``log_hash`` stays as it was stamped, so an audit shows which logins were changed.
+    ``log_hash`` stays as it was stamped, so an audit shows which logins were changed. A request is
+    judged only once; otherwise a rerun would apply those whose new id has become free meanwhile.
     """
-    ids = ("old_user_id", "new_user_id")
+    ids, changes = ("old_user_id", "new_user_id"), unseen(store, ID_CHANGES.receipts, changes)
     users, logins = store.read(USER_ACCOUNTS), store.read(LOGINS)
     judged = materialize_as_table(judge_key_changes(changes, users, "user_id", *ids))
     mapping = judged.where("reject_reason IS NULL")
@@ -74,6 +77,7 @@ def rekey_users(store: Store, changes: DataFrame) -> None:
         Replace(USER_ACCOUNTS, rekeyed(users)),
         Rewrite(LOGINS, rekeyed, touching=moved),
         Append(REFUSED_ID_CHANGES, judged.where("reject_reason IS NOT NULL")),
+        Append(ID_CHANGES.receipts, changes),
     )
 
 
@@ -86,8 +90,3 @@ def renumber_logins(store: Store) -> None:
     mapping = logins.select(*LOG_ID_MAPPING.columns)
     alerts = store.read(ALERTS).withColumnsRenamed(old_id).join(mapping, "old_log_id", "left")
     store.commit(Replace(LOGINS, logins), Replace(ALERTS, alerts), Replace(LOG_ID_MAPPING, mapping))
-
-
-def compact(store: Store, *tables: Table) -> None:
-    """Rewrite tables that many small commits have scattered into one folder per day."""
-    store.commit(*(Replace(table, store.read(table)) for table in tables))

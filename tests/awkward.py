@@ -112,8 +112,9 @@ def awkward_tables(seed=7):
 
     note = one_of(None, "seen", 'said "no",\nthen left')
     severity = one_of("high", "high", "medium", "low", None)
-    listed = [ADDRESSES[2], ADDRESSES[3], "2001:DB8::A", "", "203.0.113.9"]
+    listed = [ADDRESSES[2], ADDRESSES[3], "2001:DB8::A", "", "203.0.113.9", "203.0.113.10"]
     dates = [SNAPSHOT - timedelta(seconds=1500), None, SNAPSHOT, SNAPSHOT + timedelta(seconds=300)]
+    dates += [SNAPSHOT - timedelta(days=14), SNAPSHOT - timedelta(days=14, seconds=1)]
     changes = [(1, 101), (1, 101), (2, 102), (2, 103), (3, 104), (8, 104), (4, 5), (5, 105), (6, 6)]
     changes += [(7, None), (7, 107), (None, 107), (BIG, 2 * BIG)]
 
@@ -127,7 +128,7 @@ def awkward_tables(seed=7):
             schema.ALERTS, 500, maybe(log_id), one_of(*TYPES), severity, note, maybe(stored_time)
         ),
         schema.IP_BLACKLIST: listed_as(
-            schema.IP_BLACKLIST, zip(ids(5), listed, ["manual", None] * 3, [*dates, SNAPSHOT])
+            schema.IP_BLACKLIST, zip(ids(6), listed, ["manual", None] * 3, dates)
         ),
         schema.LOGIN_FEED: feed + draw.choices(feed, k=80),
         schema.LOGIN_LINES: rows(schema.LOGIN_LINES, 600, line),

@@ -2,10 +2,12 @@
 
 import random
 
+import hypothesis
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import strategies
 
 from authlens.operators.bursts import arrival_firings, first_firings, verdict, with_verdicts
+from authlens.operators.salting import MIN_ROWS_SETTING
 from authlens.rules import Rule
 from authlens.schema import LOGIN_FEED, LOGINS
 from tests.helpers import at, attempt, frame, login, rows_of, values_of
@@ -28,12 +30,14 @@ def check_verdicts(spark, logins, rules):
 
 
 @pytest.mark.parametrize("rules", [RULES[:1], RULES[1:2], RULES[2:3], RULES], ids=str)
-def test_verdicts_match_counting(spark, rules):
+@pytest.mark.parametrize("min_rows", ["1", "16", "1000000"])
+def test_verdicts_match_counting(spark, settings, rules, min_rows):
+    settings({MIN_ROWS_SETTING: min_rows})
     check_verdicts(spark, random_logins(1), rules)
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(
+@hypothesis.settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@hypothesis.given(
     ticks=strategies.lists(strategies.integers(-40, 40), min_size=40, max_size=90),
     rule=strategies.builds(Rule, strategies.integers(2, 6), strategies.integers(0, 8)),
 )

@@ -100,7 +100,7 @@ def test_screening_modes(spark, mode, on, kept):
 
 def taking_turns():
     """Thirty addresses guess at one account in turn; each one's block delays the next listing."""
-    return [login(20 * a + n, 1200 * a + 60 * n, 1, f"bot{a}") for a in range(30) for n in range(20)]
+    return [login(n, 60 * n, 1, f"bot{n // 20}") for n in range(600)]
 
 
 def near_the_threshold(seed):

@@ -29,7 +29,7 @@ class Result(NamedTuple):
 
 
 class Runs:
-    """The jobs' results on one folder. Small jobs mostly wait on the planner, so several run at once."""
+    """The jobs' results on one folder. Small jobs mostly wait on planning, so they overlap."""
 
     def __init__(self, spark, kind, folder, names, pool):
         self.kind, self.folder = kind, folder

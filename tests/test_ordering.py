@@ -64,8 +64,8 @@ def test_looking_back_crosses_slices(spark, preceding):
 def test_a_third_of_all_rows_in_one_second_is_cut_evenly(spark, settings, partitions):
     settings({"spark.sql.shuffle.partitions": partitions, MIN_ROWS_SETTING: "100"})
     total = 90_000
-    rows = spark.range(total).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS key", "0 AS second")
-    sliced = Slicing(rows, ["key"], ["second", "id"]).of_all(rows)
+    rows = spark.range(total).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS key", "0 AS tick")
+    sliced = Slicing(rows, ["key"], ["tick", "id"]).of_all(rows)
     sizes = rows_of(sliced.groupBy("key", "_slice").agg(F.count("*"), F.min("id"), F.max("id")))
 
     assert max(size for _, _, size, _, _ in sizes) < total / partitions / 2

@@ -39,5 +39,6 @@ def test_a_single_process_gets_a_folder_of_its_own():
 def test_only_unset_settings_are_filled_and_only_for_a_while(spark, settings):
     settings({"made.up.given": "user"})
     with session.filled_settings(spark, {"made.up.given": "ours", "made.up.unset": "ours"}):
-        assert (spark.conf.get("made.up.given"), spark.conf.get("made.up.unset")) == ("user", "ours")
+        assert spark.conf.get("made.up.given") == "user"
+        assert spark.conf.get("made.up.unset") == "ours"
     assert spark.conf.get("made.up.unset", None) is None

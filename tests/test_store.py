@@ -49,11 +49,26 @@ def test_a_rewrite_leaves_the_files_of_other_days(store):
     fill(store, {ALERTS: [alert(1, 1, 0), alert(2, 1, DAY), alert(3, 1, DAY), alert(4, 1, None)]})
     before = set(store.read(ALERTS).inputFiles())
     doomed = F.col("alert_id").isin(2, 4)
-    store.commit(Rewrite(ALERTS, lambda rows: rows.where(~doomed), store.read(ALERTS).where(doomed)))
+    touching = store.read(ALERTS).where(doomed)
+    store.commit(Rewrite(ALERTS, lambda rows: rows.where(~doomed), touching))
     assert values_of(store.read(ALERTS), "alert_id") == [1, 3]
     assert len(before & set(store.read(ALERTS).inputFiles())) == 1
 
 
+@pytest.mark.parametrize("table, record", [(USER_ACCOUNTS, user), (LOGINS, lambda n: login(n, n))])
+def test_small_appends_are_merged_as_they_pile_up(spark, store, monkeypatch, table, record):
+    monkeypatch.setattr("authlens.sources.store.FOLDERS_PER_PILE", 3)
+    fill(store, {table: map(record, range(100))})
+    bulk = set(store.read(table).inputFiles())
+    for n in range(100, 105):
+        store.commit(Append(table, frame(spark, table, [record(n)])))
+
+    files = set(store.read(table).inputFiles())
+    assert bulk < files and len({Path(file).parent for file in files}) == 3
+    assert values_of(store.read(table), table.id_column) == list(range(105))
+    assert values_of(store.read(table, after_id=102), table.id_column) == [103, 104]
+
+
 def test_attached_data_is_never_written_to(spark, store, tmp_path):
     source = Path(table_path(write_tables(tmp_path / "in", {LOGINS: failures_at(0, 1)}), LOGINS))
     original = source.read_bytes()

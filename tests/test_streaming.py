@@ -108,6 +108,16 @@ def test_alerts_meet_their_logins_whichever_stream_is_ahead(store, inbox):
     assert pairs == [(1, "user1"), (3, None), (4, "user1")]
 
 
+def test_an_alert_waits_for_a_late_login_but_not_for_ever(store, inbox):
+    run = inbox(context.start_alert_context, ALERTS, LOGINS, disorder=2 * DAY)
+    run([alert(1, 1, 0), alert(2, 2, 0)], [login(8, 3 * DAY)])
+    run([], [login(1, 0)])
+    assert values_of(store.read(context.WAITING_ALERTS), "alert_id") == [2]
+    run([], [login(9, 3 * DAY + 1)])
+    assert store.read(context.WAITING_ALERTS).isEmpty()
+    assert values_of(store.read(context.ALERT_CONTEXT), "alert_id") == [1]
+
+
 def test_line_statistics_count_no_file_twice(spark, store, tmp_path, stop_once):
     logs = tmp_path / "logs"
     logs.mkdir()

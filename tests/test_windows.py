@@ -18,7 +18,8 @@ from tests.traffic import random_logins, second_of
 
 
 @pytest.mark.parametrize("lookback", [0, 600, 2 * DAY])
-def test_trailing_counts_match_counting(spark, lookback):
+def test_trailing_counts_match_counting(spark, settings, lookback):
+    settings({MIN_ROWS_SETTING: "1" if lookback > DAY else "16"})
     logins = random_logins(1)
 
     def within_reach(row, key):

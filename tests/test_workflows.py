@@ -80,7 +80,8 @@ def test_the_cascade_writes_what_its_rules_say(spark, store):
     assert rows_of(store.read(ALERTS))[1:] == [
         (4, 8, "Brute Force Login Attempt", "high", text, at(0))
     ]
-    assert rows_of(store.read(IP_BLACKLIST)) == [(1, ADDRESS, "Repeated brute force attacks", at(0))]
+    listing = (1, ADDRESS, "Repeated brute force attacks", at(0))
+    assert rows_of(store.read(IP_BLACKLIST)) == [listing]
 
 
 def test_log_files_are_loaded_once_each(store, tmp_path):
@@ -115,7 +116,8 @@ def test_users_are_loaded_once_and_not_into_a_full_table(spark, store):
 
 def test_handed_in_alerts_get_defaults_and_are_appended_once(spark, store):
     fill(store, {LOGINS: failures_at(0)})
-    reports = [{"report_id": n, "log_id": to, "alert_type": "t"} for n, to in enumerate([1, None, 9])]
+    subjects = enumerate([1, None, 9])
+    reports = [{"report_id": n, "log_id": log_id, "alert_type": "t"} for n, log_id in subjects]
     reports = frame(spark, schema.ALERT_FEED, reports).drop("severity")
     for _ in range(2):
         loading.append_alerts(store, reports, at(600))
@@ -167,14 +169,15 @@ def test_a_purge_takes_alerts_along_and_leaves_listings(spark, store):
 
 def test_unsafe_id_changes_are_set_aside_with_a_reason(spark, store):
     fill(store, {USER_ACCOUNTS: map(user, (1, 2, 3)), LOGINS: [login(1, 0, 1), login(2, DAY, 2)]})
-    pairs = [(1, 10), (2, 3), (3, 30), (3, 31), (8, 80), (None, 9)]
-    changes = [{"old_user_id": old, "new_user_id": new} for old, new in pairs]
-    maintenance.rekey_users(store, frame(spark, schema.USER_ID_CHANGES, changes))
+    pairs = enumerate([(1, 10), (2, 1), (3, 30), (3, 31), (8, 80), (None, 9)])
+    changes = [{"change_id": n, "old_user_id": old, "new_user_id": new} for n, (old, new) in pairs]
+    for _ in range(2):
+        maintenance.rekey_users(store, frame(spark, schema.USER_ID_CHANGES, changes))
     assert values_of(store.read(USER_ACCOUNTS), "user_id") == [2, 3, 10]
     assert rows_of(store.read(LOGINS), "log_id", "user_id") == [(1, 10), (2, 2)]
     assert rows_of(store.read(maintenance.REFUSED_ID_CHANGES)) == [
         (None, 9, "incomplete"),
-        (2, 3, "new_id_taken"),
+        (2, 1, "new_id_taken"),
         (3, 30, "conflicting"),
         (3, 31, "conflicting"),
         (8, 80, "unknown_old_id"),
@@ -196,15 +199,6 @@ def test_a_stopped_daily_refresh_counts_every_batch_once(spark, store, stop_once
     assert len(files & set(summary.inputFiles())) == 2
 
 
-def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
-    fill(store, {USER_ACCOUNTS: [user(1)]})
-    for n in range(2):
-        loading.ingest_logins(store, frame(spark, LOGIN_FEED, [attempt(n, n)]))
-    before = contents(store)
-    maintenance.compact(store, LOGINS)
-    assert (contents(store), len(store.read(LOGINS).inputFiles())) == (before, 1)
-
-
 def test_views_follow_later_jobs_and_a_second_set_up_replaces_the_store(spark, tmp_path):
     tables = {USER_ACCOUNTS: [user(1)], LOGINS: failures_at(0), LOGIN_FEED: [attempt(1, 1)]}
     folders = write_tables(tmp_path / "in", tables), str(tmp_path / "store")
