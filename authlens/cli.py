@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import get_args, get_type_hints
@@ -41,6 +42,9 @@ def watch(
     store, feed = Store(spark, store_dir), read_stream(spark, LOGIN_FEED, feed_dir)
     query = start_monitor(store, feed, brute_force, listing, every=None if once else every)
     try:
+        # Waiting here rather than inside the JVM lets Ctrl-C through cleanly.
+        while query.isActive:
+            time.sleep(1)
         query.awaitTermination()
     except KeyboardInterrupt:
         query.stop()

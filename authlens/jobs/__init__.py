@@ -1,7 +1,8 @@
 """Ready-to-run jobs. Each takes ``(spark, data_dir)`` and returns its result as a DataFrame.
 
 ``data_dir`` holds one ``<table>.parquet`` per input table and is only ever read. Jobs that write
-also take ``store_dir``; without it they use a new store under the session's shared folder.
+also take ``store_dir``; without it they use a new store under the session's shared folder. Jobs
+that only read accept a store as their ``data_dir`` too.
 """
 
 from __future__ import annotations

@@ -35,7 +35,10 @@ _TARGET_OF_FEED = {
 def validate_login_feed(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Say why each raw attempt would be refused, and write the refused ones to a quarantine."""
+    """Say why each raw attempt would be refused, and write the refused ones to a quarantine.
+
+    A trial before loading: no login is stored.
+    """
     inputs = read_all(spark, data_dir, LOGIN_FEED, USER_ACCOUNTS)
     judged = materialize(admission.judge_attempts(*inputs))
     refused = saved(judged.where("reject_reason IS NOT NULL"), "validation_quarantine", store_dir)
@@ -55,7 +58,10 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the values that would break a unique key."""
+    """Report the values that would break a unique key.
+
+    It covers attempt ids, user names and blacklist addresses, stored and incoming together.
+    """
     tables = (LOGIN_FEED, USER_ACCOUNTS, USER_FEED, IP_BLACKLIST, BLACKLIST_FEED)
     return admission.key_clashes(*read_all(spark, data_dir, *tables))
 
@@ -72,19 +78,28 @@ def with_log_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_log_hash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit every stored login against its integrity hash."""
+    """Audit every stored login against its integrity hash.
+
+    A mismatch means that the row or its hash was edited after it was stored.
+    """
     verdicts = materialize_as_table(integrity.verify_log_hash(read(spark, data_dir, LOGINS)))
     log_counts(verdicts, "verdict")
     return verdicts
 
 
 def repeated_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find logins that the integrity hash cannot tell apart."""
+    """Find logins that the integrity hash cannot tell apart.
+
+    They are replays, double inserts, or bursts within one second.
+    """
     return integrity.repeated_logins(read(spark, data_dir, LOGINS))
 
 
 def log_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes that deleted logins leave in the id sequence."""
+    """List the holes that deleted logins leave in the id sequence.
+
+    A row's hash goes with it, so the ids are the only trace of a deletion.
+    """
     return integrity.log_id_gaps(read(spark, data_dir, LOGINS))
 
 
@@ -116,5 +131,8 @@ def _secret(spark: SparkSession) -> str:
 
 
 def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per arrival day how far client clocks stray."""
+    """Measure per arrival day how far client clocks stray.
+
+    Attempts that lag by more than the look-back never count towards an alert.
+    """
     return integrity.clock_skew_report(read(spark, data_dir, LOGIN_FEED))

@@ -23,12 +23,18 @@ SNAPSHOT_TIME = datetime(2025, 3, 29)
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One input table."""
-    return read_table(spark, table, table_path(data_dir, table))
+    return read_all(spark, data_dir, table)[0]
 
 
 def read_all(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Several input tables, in the order given."""
-    return [read(spark, data_dir, table) for table in tables]
+    """Several input tables, in the order given, from a folder of tables or from a store."""
+    store = Store(spark, data_dir)
+    return [
+        store.read(table)
+        if store.has(table)
+        else read_table(spark, table, table_path(data_dir, table))
+        for table in tables
+    ]
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None, *tables: Table) -> Store:

@@ -30,21 +30,31 @@ def detect_intrusions(
     brute_force: Rule = BRUTE_FORCE,
     listing: Rule = LISTING,
 ) -> DataFrame:
-    """Run the whole cascade for a batch of attempts: ingest, alert, and list addresses."""
+    """Run the whole cascade for a batch of attempts: ingest, alert, and list addresses.
+
+    Stored history counts, so an attack that began before the batch is still caught. Returns the new
+    alerts, and whether each put its address on the blacklist.
+    """
     store = open_store(spark, data_dir, store_dir, *STORE_TABLES)
     feed = read(spark, data_dir, LOGIN_FEED)
     return alerting.detect_intrusions(store, feed, brute_force, listing)
 
 
 def bruteforce_alerts(spark: SparkSession, data_dir: str, rule: Rule = BRUTE_FORCE) -> DataFrame:
-    """Replay the brute-force rule over all stored logins in event time."""
+    """Replay the brute-force rule over all stored logins in event time.
+
+    Returns an alert for each failure that is at least its user's fifth in ten minutes.
+    """
     return detection.bruteforce_alerts(read(spark, data_dir, LOGINS), rule)
 
 
 def bruteforce_alerts_arrival(
     spark: SparkSession, data_dir: str, rule: Rule = BRUTE_FORCE
 ) -> DataFrame:
-    """Apply the brute-force rule to the feed on both clocks, and show where they differ."""
+    """Apply the brute-force rule to the feed on both clocks, and show where they differ.
+
+    Clients set their own event times, and an attacker who scatters them slips past event time.
+    """
     judged = judge_attempts(*read_all(spark, data_dir, LOGIN_FEED, USER_ACCOUNTS))
     return detection.compare_clocks(accepted_attempts(judged), rule)
 
@@ -57,7 +67,11 @@ def scan_failed_logins(
     rule: Rule = BRUTE_FORCE,
     skip_alerted: bool = False,
 ) -> DataFrame:
-    """Append a medium alert for each user with five or more recent failures."""
+    """Append a medium alert for each user with five or more recent failures.
+
+    This is the check that an analyst runs on demand. A second scan alerts again, unless it is told
+    to ``skip_alerted`` logins. Returns the new alerts.
+    """
     store = open_store(spark, data_dir, store_dir, LOGINS, ALERTS)
     return alerting.scan_failed_logins(store, as_of, rule, skip_alerted)
 
@@ -65,12 +79,18 @@ def scan_failed_logins(
 def process_pending_logins(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Raise the alerts that unprocessed logins are missing, and mark them processed."""
+    """Raise the alerts that unprocessed logins are missing, and mark them processed.
+
+    It catches up on logins that were loaded without running the rules.
+    """
     return alerting.process_pending_logins(open_store(spark, data_dir, store_dir, LOGINS, ALERTS))
 
 
 def auto_blacklist(spark: SparkSession, data_dir: str, rule: Rule = LISTING) -> DataFrame:
-    """Apply the listing rule to the stored alerts."""
+    """Apply the listing rule to the stored alerts.
+
+    Returns each address that had three brute-force alerts within thirty minutes, and since when.
+    """
     return detection.auto_blacklist(*read_all(spark, data_dir, ALERTS, LOGINS), rule)
 
 
@@ -80,7 +100,10 @@ def rebuild_alerts(
     store_dir: str | None = None,
     as_of: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
-    """Write a new alert table from the logins alone."""
+    """Write a new alert table from the logins alone.
+
+    It holds a replay of the rule and one scan, for when the stored alerts are lost or in doubt.
+    """
     alerts = detection.all_alerts(read(spark, data_dir, LOGINS), as_of)
     return saved(alerts, "rebuilt_alerts", store_dir)
 
@@ -88,7 +111,10 @@ def rebuild_alerts(
 def rebuild_blacklist(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Write a new blacklist from the logins alone."""
+    """Write a new blacklist from the logins alone.
+
+    Both rules are replayed, for when the stored blacklist is lost or in doubt.
+    """
     blacklist = detection.blacklist_from_logins(read(spark, data_dir, LOGINS))
     return saved(blacklist, "rebuilt_blacklist", store_dir)
 
@@ -118,7 +144,10 @@ def alerts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back-test the scan as if it had run every five minutes."""
+    """Back-test the scan as if it had run every five minutes.
+
+    It shows what a schedule would have reported before anyone sets one up.
+    """
     return backtests.scheduled_scans(read(spark, data_dir, LOGINS))
 
 
@@ -133,7 +162,10 @@ def detection_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare a grid of thresholds and look-backs with the analysts' verdicts."""
+    """Compare a grid of thresholds and look-backs with the analysts' verdicts.
+
+    For tuning the brute-force rule: each row weighs alert volume against attacks missed.
+    """
     return backtests.rule_threshold_sweep(*read_all(spark, data_dir, LOGINS, LOGIN_REVIEWS))
 
 
@@ -159,5 +191,9 @@ def stale_listings(
 
 
 def enforce_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay history with listed addresses blocked."""
+    """Replay history with listed addresses blocked.
+
+    Blocked logins raise no alerts, which changes what else gets listed. Returns each address that
+    would have been listed, and how many of its logins would have been refused.
+    """
     return screening.enforce_blacklist(read(spark, data_dir, LOGINS))

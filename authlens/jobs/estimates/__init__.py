@@ -13,25 +13,37 @@ from authlens.schema import IP_BLACKLIST, LOGINS
 def approx_daily_distinct(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Write a sketch per day, and estimate from those the users and addresses by day and week."""
+    """Write a sketch per day, and estimate from those the users and addresses by day and week.
+
+    The sketches answer for any range of days without the logins.
+    """
     daily = sketches.daily_sketches(read(spark, data_dir, LOGINS))
     return sketches.daily_distinct(saved(daily, "daily_sketches", store_dir))
 
 
 def approx_heavy_ips(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find the addresses behind a large share of all failures."""
+    """Find the addresses behind a large share of all failures.
+
+    The summary has a fixed size, however many addresses an attacker rotates through.
+    """
     return sketches.heavy_addresses(read(spark, data_dir, LOGINS), share)
 
 
 def approx_retry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily quantiles of the time between a user's failures."""
+    """Estimate daily quantiles of the time between a user's failures.
+
+    They show whether the rule's look-back is long enough to see a retry.
+    """
     return sketches.retry_gaps(read(spark, data_dir, LOGINS))
 
 
 def approx_blacklist_filter(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Write a compact blacklist filter for gateways, and try it on every address seen."""
+    """Write a compact blacklist filter for gateways, and try it on every address seen.
+
+    The filter never misses a listed address, and wrongly flags well under 1% of the others.
+    """
     logins, blacklist = read_all(spark, data_dir, LOGINS, IP_BLACKLIST)
     bloom = saved(build_filter(blacklist, "ip_address"), "blacklist_filter", store_dir)
     return sketches.filter_trial(logins, blacklist, bloom)

@@ -24,7 +24,10 @@ def classify_attack_logins(
     model_dir: str | None = None,
     split_at: datetime = HOLDOUT_START,
 ) -> DataFrame:
-    """Learn from analysts' verdicts, save the model, and score every login with it."""
+    """Learn from analysts' verdicts, save the model, and score every login with it.
+
+    Verdicts on logins from ``split_at`` on are held out, and the model's quality on them is logged.
+    """
     model_dir = model_dir or scratch_folder(spark, "attack-model")
     logins, reviews = read_all(spark, data_dir, LOGINS, LOGIN_REVIEWS)
     examples = attack_classifier.labelled_examples(logins, reviews, split_at)
@@ -42,7 +45,10 @@ def score_user_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_ip_behaviour(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Group source addresses by behaviour, and write each group's centre and size."""
+    """Group source addresses by behaviour, and write each group's centre and size.
+
+    The groups tell homes and office gateways from sprayers and guessers.
+    """
     clustered = cluster_addresses(read(spark, data_dir, LOGINS))
     saved(cluster_centres(clustered), "address_clusters", store_dir)
     return clustered
@@ -51,5 +57,8 @@ def cluster_ip_behaviour(
 def forecast_hourly_logins(
     spark: SparkSession, data_dir: str, start: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Forecast a week of hourly successful logins from the weeks before it."""
+    """Forecast a week of hourly successful logins from the weeks before it.
+
+    An hour far below its forecast suggests an outage, and one far above it a surge.
+    """
     return forecast_week(read(spark, data_dir, LOGINS), start)

@@ -23,10 +23,15 @@ from authlens.streaming import anomalies, context, detection, ingest, monitor, p
 Starter = Callable[..., StreamingQuery]
 
 DELIVERIES = 2
+# Where order does not matter, a backlog is worked off in steps that a stop does not undo.
+_MOST_BYTES_PER_BATCH = 2**40
 
 
 def _drain(start: Starter, store: Store, data_dir: str, *tables: Table) -> None:
-    streams = (read_stream(store.spark, table, table_path(data_dir, table)) for table in tables)
+    streams = (
+        read_stream(store.spark, table, table_path(data_dir, table), _MOST_BYTES_PER_BATCH)
+        for table in tables
+    )
     start(store, *streams, every=None).awaitTermination()
     store.refresh()
 
@@ -41,14 +46,20 @@ def _replay(start: Starter, store: Store, data_dir: str, deliveries: int, *table
 def monitor_logins_live(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Run the live system end to end: ingest, alert, list addresses and keep a summary."""
+    """Run the live system end to end: ingest, alert, list addresses and keep a summary.
+
+    Returns each accepted attempt, whether it raised an alert, and whether that listed its address.
+    """
     store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS)
     _replay(monitor.start_monitor, store, data_dir, deliveries, LOGIN_FEED)
     return store.read(monitor.ATTEMPT_OUTCOMES)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Continuously validate, hash and append incoming attempts."""
+    """Continuously validate, hash and append incoming attempts.
+
+    A redelivery is dropped however late it comes. Returns the table written so far.
+    """
     store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS)
     _drain(ingest.start_ingest, store, data_dir, LOGIN_FEED)
     return store.read(ingest.LIVE_LOGINS)
@@ -57,7 +68,10 @@ def stream_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def stream_screen_logins(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Decide on each incoming attempt whether the blacklist blocks it."""
+    """Decide on each incoming attempt whether the blacklist blocks it.
+
+    New listings take effect from the next micro-batch on, without a restart.
+    """
     store = open_store(spark, data_dir, store_dir, IP_BLACKLIST)
     _drain(ingest.start_screening, store, data_dir, LOGIN_FEED)
     return store.read(ingest.GATE_DECISIONS).drop("ingest_time")
@@ -68,7 +82,7 @@ def stream_login_lines(
 ) -> DataFrame:
     """Keep daily statistics current from the text files in ``log_dir``, or the archived lines."""
     store = open_store(spark, data_dir, store_dir)
-    lines = follow_lines(spark, log_dir or unpacked_logs(store, data_dir))
+    lines = follow_lines(spark, log_dir or unpacked_logs(store, data_dir), _MOST_BYTES_PER_BATCH)
     ingest.start_line_stats(store, lines, every=None).awaitTermination()
     return store.refresh().read(ingest.LINE_STATS)
 
@@ -112,7 +126,10 @@ def stream_alert_context(
 def stream_adaptive_anomalies(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Score arriving attempts against each account's evolving habits, and flag the outliers."""
+    """Score arriving attempts against each account's evolving habits, and flag the outliers.
+
+    The score is the surprise, in bits, at the attempt's outcome, time of day and address.
+    """
     store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS)
     _replay(anomalies.start_anomalies, store, data_dir, deliveries, LOGIN_FEED)
     return store.read(anomalies.ATTEMPT_SCORES)

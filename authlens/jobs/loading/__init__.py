@@ -29,7 +29,11 @@ from authlens.workflows import catalog, loading
 
 
 def create_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Copy the four tables into a store, and publish them and the four views for SQL."""
+    """Copy the four tables into a store, and publish them and the four views for SQL.
+
+    Whatever the store held before is replaced. Returns the size of every published name, as a check
+    that nothing was lost.
+    """
     # Read with the files' own schemas, so that the set-up can compare them with the declared ones.
     sources = {table: spark.read.parquet(table_path(data_dir, table)) for table in STORE_TABLES}
     catalog.set_up(open_store(spark, data_dir, store_dir), sources)
@@ -47,13 +51,21 @@ def load_users(
     store_dir: str | None = None,
     unless_holding: int | None = None,
 ) -> DataFrame:
-    """Add requested accounts with fresh ids, skipping names that are taken."""
+    """Add requested accounts with fresh ids, skipping names that are taken.
+
+    Names that differ only in case or accents are the same name. Returns each request's outcome.
+    With ``unless_holding``, a store that has that many accounts is left alone.
+    """
     store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS)
     return loading.load_users(store, read(spark, data_dir, USER_FEED), unless_holding)
 
 
 def ingest_logins(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Validate raw attempts, give them ids and an integrity hash, and append them as logins."""
+    """Validate raw attempts, give them ids and an integrity hash, and append them as logins.
+
+    Unfit attempts go to a quarantine and redeliveries are dropped, so the job is safe to run again.
+    Returns the appended logins.
+    """
     store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS)
     report = loading.ingest_logins(store, read(spark, data_dir, LOGIN_FEED))
     counts = (report.accepted, report.rejected, report.redelivered)
@@ -69,7 +81,10 @@ def parse_login_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_login_lines(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, log_dir: str | None = None
 ) -> DataFrame:
-    """Load the text files in ``log_dir``, or the archived lines, keeping bad lines aside."""
+    """Load the text files in ``log_dir``, or the archived lines, keeping bad lines aside.
+
+    Each file is loaded once. Returns every new line with its login, or the reason for refusing it.
+    """
     store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS)
     return loading.load_log_files(store, log_dir or unpacked_logs(store, data_dir))
 
@@ -93,7 +108,11 @@ def append_alerts(
     store_dir: str | None = None,
     as_of: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
-    """Validate handed-in alerts and append the new ones."""
+    """Validate handed-in alerts and append the new ones.
+
+    Other tools and analysts report the same finding more than once, so a login keeps one alert per
+    type. Returns each report's outcome.
+    """
     store = open_store(spark, data_dir, store_dir, LOGINS, ALERTS)
     return loading.append_alerts(store, read(spark, data_dir, ALERT_FEED), as_of)
 
@@ -104,7 +123,10 @@ def merge_blacklist(
     store_dir: str | None = None,
     as_of: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
-    """List the proposed addresses that are absent, keeping existing entries as they are."""
+    """List the proposed addresses that are absent, keeping existing entries as they are.
+
+    Of several proposals for an address the earliest wins. Returns the merged blacklist.
+    """
     store = open_store(spark, data_dir, store_dir, IP_BLACKLIST)
     return loading.merge_blacklist(store, read(spark, data_dir, BLACKLIST_FEED), as_of)
 
@@ -117,7 +139,11 @@ def project_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_logins_csv(
     spark: SparkSession, data_dir: str, export_dir: str | None = None
 ) -> DataFrame:
-    """Export all logins as CSV files, and return the records as read back."""
+    """Export all logins as CSV files, and return the records as read back.
+
+    Each export goes to a new folder under ``export_dir`` and replaces the last once it is complete,
+    so a reporting tool never loads half of one.
+    """
     export_dir = export_dir or scratch_folder(spark, "export")
     export = export_logins(read(spark, data_dir, LOGINS), export_dir)
     log.info("wrote %d logins to %s", export.rows, export.folder)
@@ -125,7 +151,11 @@ def export_logins_csv(
 
 
 def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all logins to the configured relational database, and read its table back."""
+    """Append all logins to the configured relational database, and read its table back.
+
+    The connection comes from the ``spark.authlens.jdbc`` settings. Logins whose id the table holds
+    are skipped, so the job is safe to run again.
+    """
     database = Database.from_settings(spark)
     database.append(LOGINS, read(spark, data_dir, LOGINS))
     return database.read(LOGINS)

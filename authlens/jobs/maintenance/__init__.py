@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.jobs.common import log, open_store, read
-from authlens.operators.joins import stack_tagged
+from authlens.operators.joins import flag_matches, stack_tagged
 from authlens.schema import (
     ALERTS,
     LOGIN_FEED,
@@ -42,21 +42,24 @@ def purge_users(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 
 def rekey_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Give accounts new ids and carry the change through to their logins."""
+    """Give accounts new ids and carry the change through to their logins.
+
+    Changes that would make two accounts share an id are set aside. Returns every login afterwards.
+    """
     store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS)
-    before = store.read(LOGINS).selectExpr("log_id", "user_id AS old_user_id")
+    before = store.read(USER_ACCOUNTS)
     maintenance.rekey_users(store, read(spark, data_dir, USER_ID_CHANGES))
-    changed = (F.col("user_id") != F.col("old_user_id")).alias("changed")
-    return (
-        store.read(LOGINS)
-        .join(before, "log_id")
-        .join(store.read(USER_ACCOUNTS), "user_id", "left")
-        .select("log_id", "user_id", "username", changed, "log_hash")
-    )
+    accounts = flag_matches(store.read(USER_ACCOUNTS), before, ["user_id"], "kept_id")
+    changed = F.expr("kept_id IS FALSE AS changed")
+    logins = store.read(LOGINS).join(accounts, "user_id", "left")
+    return logins.select("log_id", "user_id", "username", changed, "log_hash")
 
 
 def renumber_logins(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Renumber all logins in time order and carry the new ids through to their alerts."""
+    """Renumber all logins in time order and carry the new ids through to their alerts.
+
+    For use after merging stores. The mapping from old to new ids is kept as a table.
+    """
     store = open_store(spark, data_dir, store_dir, LOGINS, ALERTS)
     maintenance.renumber_logins(store)
     logins = store.read(LOGINS).join(store.read(maintenance.LOG_ID_MAPPING), "log_id")
@@ -66,7 +69,10 @@ def renumber_logins(spark: SparkSession, data_dir: str, store_dir: str | None =
 def refresh_daily_stats(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Merge each day's arrivals, late attempts included, into the stored daily summary."""
+    """Merge each day's arrivals, late attempts included, into the stored daily summary.
+
+    Only the days that a batch touches are rewritten, and the logins are not read again.
+    """
     store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS)
     daily.refresh_daily_summary(store, read(spark, data_dir, LOGIN_FEED))
     return store.read(daily.DAILY_SUMMARY)

@@ -24,12 +24,18 @@ def security_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fail_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At each login, its user's attempts in the trailing ten minutes."""
+    """At each login, its user's attempts in the trailing ten minutes.
+
+    Despite its name, ``rolling_fail_10min`` counts any status; see ``fail_trend_failures``.
+    """
     return views.fail_trend(read(spark, data_dir, LOGINS))
 
 
 def fail_spike(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At each login, the size and failure rate of its user's last 51 logins."""
+    """At each login, the size and failure rate of its user's last 51 logins.
+
+    It compares nothing; ``spike_flags`` picks out the logins at which the rate stands out.
+    """
     return views.fail_spike(read(spark, data_dir, LOGINS))
 
 
@@ -58,7 +64,10 @@ def analyst_sql(
 def dashboard_snapshot(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Write the monitoring page's totals, newest alerts and blacklist."""
+    """Write the monitoring page's totals, newest alerts and blacklist.
+
+    The panels are one table that replaces the last snapshot, so a page never shows a mix of two.
+    """
     panels = summaries.dashboard_panels(*read_all(spark, data_dir, LOGINS, ALERTS, IP_BLACKLIST))
     return saved(panels, summaries.DASHBOARD.name, store_dir)
 
@@ -124,12 +133,18 @@ def fail_trend_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logins at which a user fails far more often than that user does overall."""
+    """The logins at which a user fails far more often than that user does overall.
+
+    Each user is their own baseline, so a clumsy typist is not flagged all the time.
+    """
     return trends.spike_flags(read(spark, data_dir, LOGINS))
 
 
 def hourly_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each hour's failures with the mean of the 24 hours before it."""
+    """Compare each hour's failures with the mean of the 24 hours before it.
+
+    This shows system-wide attacks that stay below every single account's threshold.
+    """
     return trends.hourly_failure_spikes(read(spark, data_dir, LOGINS))
 
 

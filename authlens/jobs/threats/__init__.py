@@ -10,7 +10,10 @@ from authlens.schema import ALERTS, IP_BLACKLIST, LOGINS, USER_ACCOUNTS
 
 
 def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin alerts to at most one notification per user and type in any thirty minutes."""
+    """Thin alerts to at most one notification per user and type in any thirty minutes.
+
+    One attack raises an alert per failure, far more than anyone on call can read.
+    """
     return threats.alert_notifications(*read_all(spark, data_dir, ALERTS, LOGINS))
 
 
@@ -20,17 +23,26 @@ def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def success_after_bruteforce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find successful logins that directly follow a run of failures."""
+    """Find successful logins that directly follow a run of failures.
+
+    These are the likely break-ins, above all where the address is not a familiar one.
+    """
     return threats.success_after_bruteforce(read(spark, data_dir, LOGINS))
 
 
 def password_spraying(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find addresses that fail on many accounts within thirty minutes."""
+    """Find addresses that fail on many accounts within thirty minutes.
+
+    One guess per account never trips the brute-force rule.
+    """
     return threats.password_spraying(*read_all(spark, data_dir, LOGINS, IP_BLACKLIST))
 
 
 def distributed_bruteforce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that are attacked from many addresses in one hour."""
+    """Find accounts that are attacked from many addresses in one hour.
+
+    A few guesses per address never get any of them listed.
+    """
     return threats.distributed_bruteforce(*read_all(spark, data_dir, LOGINS, IP_BLACKLIST))
 
 
@@ -61,22 +73,34 @@ def ip_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subnet_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll failures up to /24 networks."""
+    """Roll failures up to /24 networks.
+
+    This shows attackers who spread over neighbouring addresses.
+    """
     return profiles.subnet_failures(*read_all(spark, data_dir, LOGINS, IP_BLACKLIST))
 
 
 def coordinated_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of addresses that work through much the same list of accounts."""
+    """Find pairs of addresses that work through much the same list of accounts.
+
+    A shared list of targets points to a shared operator.
+    """
     return linkage.coordinated_ips(read(spark, data_dir, LOGINS))
 
 
 def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link alerted accounts and attacking addresses into campaigns."""
+    """Link alerted accounts and attacking addresses into campaigns.
+
+    A campaign is all that chains of brute-force alerts connect, to be handled as one incident.
+    """
     return linkage.attack_campaigns(*read_all(spark, data_dir, ALERTS, LOGINS))
 
 
 def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each account's distance from a listed address through successful logins."""
+    """Measure each account's distance from a listed address through successful logins.
+
+    It shows how far a break-in could have spread over shared machines, and whom to reset first.
+    """
     return linkage.blacklist_exposure(*read_all(spark, data_dir, LOGINS, IP_BLACKLIST))
 
 

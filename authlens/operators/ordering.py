@@ -26,6 +26,9 @@ def numbered(rows: DataFrame, name: str, order: Order, after: int = 0) -> DataFr
         .sortWithinPartitions(*order)
         .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
+    if ranked.rdd.getNumPartitions() == 1:
+        return ranked.withColumn(name, F.col("_row") + (after + 1)).drop("_part", "_row")
+
     # One row per shuffle partition, whatever the size of the data.
     parts = ranked.groupBy("_part").agg(F.min("_row"), F.count("*")).collect()
     shifts = [0] * (1 + max((index for index, _, _ in parts), default=0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from authlens.functions.clock import nearest_second
 from authlens.functions.text import first_label, name_key
 from authlens.operators.constraints import orphans, unique_violations, validate_rows
-from authlens.operators.joins import flag_matches, stack_tagged
+from authlens.operators.joins import flag_matches, join_summary, stack_tagged
 from authlens.operators.ordering import first_rows
 from authlens.schema import ALERTS, LOGINS, USER_ACCOUNTS
 
@@ -60,6 +60,10 @@ def judge_reports(reports: DataFrame, alerts: DataFrame, logins: DataFrame) -> D
     checked = validate_rows(reports, ALERTS)
     valid = checked.where("reject_reason IS NULL")
     firsts = valid.groupBy(*subject).agg(F.min("report_id").alias("report_id"))
+    # Narrowing the stored tables first spares them a shuffle whenever the reports are few.
+    named = reports.select("log_id").distinct()
+    logins = logins.join(named, "log_id", "left_semi")
+    alerts = join_summary(alerts, named, ["log_id"], "left_semi")
     flagged = flag_matches(checked, logins, ["log_id"], "_has_login")
     flagged = flag_matches(flagged, alerts.select(*subject).distinct(), subject, "_stored")
     flagged = flag_matches(flagged, firsts, ["report_id"], "_first")

@@ -56,8 +56,11 @@ class Manifests:
             stream.write(json.dumps(content).encode())
         target = self._file(version)
         with _PUBLISHING:
-            if self._files.exists(target) or not self._files.rename(draft, target):
-                raise ConcurrentWrite(f"version {version} in {self._folder} was written meanwhile")
+            if not self._files.exists(target) and self._files.rename(draft, target):
+                return
+        if not self._files.exists(target):
+            raise OSError(f"cannot write version {version} in {self._folder}")
+        raise ConcurrentWrite(f"version {version} in {self._folder} was written meanwhile")
 
     def qualified(self, path: str) -> str:
         """``path`` as a full URI, which means the same to every later reader."""

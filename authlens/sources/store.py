@@ -2,32 +2,26 @@
 
 A login, its alert and the listing that follows must appear at once, and a job that is stopped and
 run again must not repeat itself. Plain Parquet appends give neither. So every write goes to a new
-folder, and a single manifest lists the folders of all tables. Of two writers that start from the
-same version, the second fails and can start over.
+folder, and a single manifest lists the folders of all tables.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from math import log10
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.functions.clock import DAY, moment, seconds, seconds_at
+from authlens.functions.clock import moment, seconds_at
 from authlens.schema import Table
 from authlens.session import fill_settings
-from authlens.sources.manifests import Manifests
-from authlens.sources.tables import conform, empty_table, literal_path
-
-FOLDERS_PER_PILE = 16
-_SMALL_FOLDER_ROWS = 10**8
+from authlens.sources.folders import Folder, days_of, piled_up, read_folders, write_folders
+from authlens.sources.manifests import ConcurrentWrite, Manifests
+from authlens.sources.tables import conform
 
 
 class Append(NamedTuple):
@@ -57,21 +51,15 @@ class Rewrite(NamedTuple):
 
 
 Change = Append | Replace | Rewrite
-
-
-class _Folder(NamedTuple):
-    """Files of one table, with upper bounds on their rows' number, time and id where known."""
-
-    path: str
-    attached: bool = False
-    rows: int | None = None
-    day: str | None = None
-    last_second: int | None = None
-    last_id: int | None = None
+_Contents = dict[str, list[Folder]]
 
 
 class Store:
-    """The tables under ``root``, as of the moment it was opened, refreshed or last written."""
+    """The tables under ``root``, as of the moment it was opened, refreshed or last written.
+
+    Several jobs may share a store. A commit raises :class:`ConcurrentWrite` if another has changed
+    a table that this one read or writes.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         fill_settings(spark)
@@ -79,7 +67,8 @@ class Store:
         self.root = root.rstrip("/")
         self.version = 0
         self.progress: dict[str, int] = {}
-        self._tables: dict[str, list[_Folder]] = {}
+        self._tables: _Contents = {}
+        self._relied_on: set[str] = set()
         self._listeners: list[Callable[[Store], None]] = []
         self._manifests = Manifests(spark, root)
         self.refresh()
@@ -90,7 +79,7 @@ class Store:
         if version != self.version:
             manifest = self._manifests.read(version)
             tables = {
-                name: [_Folder(**folder) for folder in folders]
+                name: [Folder(**folder) for folder in folders]
                 for name, folders in manifest["tables"].items()
             }
             self._move_to(version, tables, manifest["progress"])
@@ -105,11 +94,15 @@ class Store:
         """Whether ``table`` was ever written or attached."""
         return table.name in self._tables
 
+    def is_up_to_date(self, derived: Table, source: Table) -> bool:
+        """Whether ``derived`` was written with or after the last change to ``source``."""
+        return self.has(derived) and self._changed_in(derived.name) >= self._changed_in(source.name)
+
     def read(
         self, table: Table, *, since: datetime | None = None, after_id: int | None = None
     ) -> DataFrame:
         """The table, or its rows from a time on or above an id; older files are not opened."""
-        folders, wanted = self._tables.get(table.name, []), F.lit(True)
+        folders, wanted = self._folders(table), F.lit(True)
         if since is not None:
             first = seconds_at(since)
             folders = [f for f in folders if f.last_second is None or f.last_second >= first]
@@ -121,7 +114,7 @@ class Store:
 
     def last_id(self, table: Table) -> int:
         """The id after which new rows are numbered: the largest written, or 0 if there is none."""
-        folders = self._tables.get(table.name, [])
+        folders = self._folders(table)
         for index, folder in enumerate(folders):
             # Attached data is measured once; the next commit puts the answer on record.
             if folder.last_id is None:
@@ -131,112 +124,78 @@ class Store:
 
     def attach(self, paths: Mapping[Table, str]) -> None:
         """Add existing Parquet data to tables without copying it. It is never written to."""
-        tables = dict(self._tables)
+        attached = {}
         for table, path in paths.items():
-            folder = _Folder(self._manifests.qualified(path), attached=True)
-            tables[table.name] = [*tables.get(table.name, []), folder]
-        self._publish(tables, self.progress)
+            folder = Folder(self._manifests.qualified(path), attached=True)
+            attached[table.name] = [*self._folders(table), folder]
+        self._update(attached, {})
 
     def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> None:
         """Write ``changes`` side by side and publish them together with the ``progress`` marks."""
-        changed = self._apply_all(changes)
-        self._publish({**self._tables, **changed}, {**self.progress, **(progress or {})})
+        self._update(self._write_all(changes), progress or {})
 
     def start_over(self, *contents: Replace) -> None:
         """Make ``contents`` all that the store holds; other tables and marks are forgotten."""
-        self._publish(self._apply_all(contents), {})
+        self._publish(self._write_all(contents), {})
+
+    def _folders(self, table: Table) -> list[Folder]:
+        self._relied_on.add(table.name)
+        return self._tables.get(table.name, [])
+
+    def _scan(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
+        return read_folders(self.spark, self.root, table, folders)
 
-    def _apply_all(self, changes: Sequence[Change]) -> dict[str, list[_Folder]]:
+    def _changed_in(self, name: str) -> int:
+        return self.progress.get(f"changed/{name}", 0)
+
+    def _write_all(self, changes: Sequence[Change]) -> _Contents:
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"a commit takes one change per table, got {names}")
         with ThreadPoolExecutor() as pool:
             jobs = [
-                pool.submit(inheritable_thread_target(self.spark)(self._apply), change)
+                pool.submit(inheritable_thread_target(self.spark)(self._write), change)
                 for change in changes
             ]
         return {name: job.result() for name, job in zip(names, jobs)}
 
-    def _apply(self, change: Change) -> list[_Folder]:
+    def _write(self, change: Change) -> list[Folder]:
         """Write the files of one change, and return the table's new list of folders."""
-        table = change.table
-        current = self._tables.get(table.name, [])
-        if isinstance(change, Append):
-            rows, small = conform(change.rows, table), _piled_up(current)
-            if small:
-                rows = rows.union(self._scan(table, small)).hint("rebalance")
-            return [*(f for f in current if f not in small), *self._write(table, rows)]
+        table, current = change.table, self._folders(change.table)
         if isinstance(change, Replace):
-            return self._write(table, change.rows)
-        touched = change.touching.select(_day(table)).distinct().selectExpr("string(dated)")
-        days = {day for (day,) in touched.collect()}
-        if not days:
+            outdated, rows = current, change.rows
+        elif isinstance(change, Append):
+            outdated, rows = piled_up(current), change.rows
+            if outdated:
+                rows = conform(rows, table).union(self._scan(table, outdated)).hint("rebalance")
+        elif days := days_of(table, change.touching):
+            outdated = [folder for folder in current if not folder.day or folder.day in days]
+            rows = change.change(self._scan(table, outdated))
+        else:
             return current
-        kept = [folder for folder in current if folder.day and folder.day not in days]
-        stale = [folder for folder in current if not folder.day or folder.day in days]
-        return [*kept, *self._write(table, change.change(self._scan(table, stale)))]
-
-    def _write(self, table: Table, rows: DataFrame) -> list[_Folder]:
-        name = f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows, layout, facts = conform(rows, table), [], [F.count("*").alias("rows")]
-        if table.id_column:
-            facts.append(F.max(table.id_column).alias("last_id"))
-        if table.time_column:
-            facts.append(seconds(F.max(table.time_column)).alias("last_second"))
-        if table.by_day:
-            # Rebalancing gathers a day into few files, yet spreads a heavy day over many tasks.
-            rows, layout = rows.select("*", _day(table)).hint("rebalance", "dated"), ["dated"]
-            facts.append(F.transform(F.collect_set("dated"), _name_and_end).alias("days"))
-
-        observation = Observation()
-        rows.observe(observation, *facts).write.partitionBy(layout).parquet(f"{self.root}/{name}")
-        written = observation.get
-        days = sorted(written.pop("days", []))
-        whole = _Folder(name, **written)
-        if not table.by_day:
-            return [whole] if whole.rows else []
-        latest = whole.last_second or 0
-        return [
-            whole._replace(path=f"{name}/dated={day}", day=day, last_second=min(end, latest))
-            for day, end in days
-        ]
-
-    def _scan(self, table: Table, folders: Sequence[_Folder]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, table)
-        paths = (f.path if f.attached else f"{self.root}/{f.path}" for f in folders)
-        files = self.spark.read.schema(table.ddl).parquet(*map(literal_path, paths))
-        return files.select(*table.columns)
-
-    def _publish(self, tables: dict[str, list[_Folder]], progress: dict[str, int]) -> None:
+        kept = [folder for folder in current if folder not in outdated]
+        return kept + write_folders(self.root, table, rows)
+
+    def _update(self, written: _Contents, progress: Mapping[str, int]) -> None:
+        basis = {name: self._changed_in(name) for name in self._relied_on}
+        while True:
+            try:
+                return self._publish({**self._tables, **written}, {**self.progress, **progress})
+            except ConcurrentWrite:
+                self.refresh()
+                if any(self._changed_in(name) != version for name, version in basis.items()):
+                    raise
+
+    def _publish(self, tables: _Contents, progress: dict[str, int]) -> None:
+        version = self.version + 1
+        changed = (name for name, folders in tables.items() if folders != self._tables.get(name))
+        progress = progress | {f"changed/{name}": version for name in changed}
         listed = {name: [f._asdict() for f in folders] for name, folders in tables.items()}
-        self._manifests.publish(self.version + 1, {"tables": listed, "progress": progress})
-        self._move_to(self.version + 1, tables, progress)
+        self._manifests.publish(version, {"tables": listed, "progress": progress})
+        self._move_to(version, tables, progress)
 
-    def _move_to(
-        self, version: int, tables: dict[str, list[_Folder]], progress: dict[str, int]
-    ) -> None:
+    def _move_to(self, version: int, tables: _Contents, progress: dict[str, int]) -> None:
         self.version, self._tables, self.progress = version, tables, progress
         for listener in self._listeners:
             listener(self)
-
-
-def _piled_up(folders: Sequence[_Folder]) -> list[_Folder]:
-    """The small folders that the next append takes in, so that a stream does not leave millions.
-
-    Only folders of similar size are merged, which copies a row just a few times in all.
-    """
-    piles = defaultdict(list)
-    for folder in folders:
-        if not folder.attached and folder.rows < _SMALL_FOLDER_ROWS:
-            piles[folder.day, int(log10(folder.rows))].append(folder)
-    return [folder for pile in piles.values() if len(pile) >= FOLDERS_PER_PILE for folder in pile]
-
-
-def _day(table: Table) -> Column:
-    """The day under which a row is filed; rows without a time go under the first of all days."""
-    return F.expr(f"coalesce(date({table.time_column}), DATE '0001-01-01') AS dated")
-
-
-def _name_and_end(day: Column) -> Column:
-    return F.struct(day.cast("string"), seconds(day) + (DAY - 1))
+        self._relied_on = set()

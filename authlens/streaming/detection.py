@@ -23,6 +23,7 @@ from authlens.sources.store import Append, Change, Replace, Rewrite, Store
 from authlens.streaming.runner import commit_batches
 from authlens.workflows.alerting import with_stored_login
 from authlens.workflows.intake import Intake, admit_attempts, earliest
+from authlens.workflows.loading import with_fresh_ids
 
 ALERTED_ATTEMPTS = Intake("live_alerts", LOGIN_FEED)
 LIVE_ALERTS = Table(
@@ -84,13 +85,18 @@ def start_bruteforce(
 def start_blacklist(
     store: Store, alerts: DataFrame, rule: Rule = LISTING, every: str | None = "1 second"
 ) -> StreamingQuery:
-    """List an address, once, as the brute-force alert arrives that takes it to the threshold."""
+    """List an address, once, as the brute-force alert arrives that takes it to the threshold.
+
+    The entry goes into the store's blacklist, and with the alert's id into ``LIVE_LISTINGS``.
+    """
 
     def step(store: Store, batch: DataFrame) -> list[Change]:
         placed = materialize(with_stored_login(store, batch))
-        listed = stack(store.read(IP_BLACKLIST), store.read(LIVE_LISTINGS))
+        listed = new_listings(placed, store.read(RECENT_ALERTS), store.read(IP_BLACKLIST), rule)
+        listings = with_fresh_ids(store, IP_BLACKLIST, listed, ["date_added", "alert_id"])
         return [
-            Append(LIVE_LISTINGS, new_listings(placed, store.read(RECENT_ALERTS), listed, rule)),
+            Append(IP_BLACKLIST, listings),
+            Append(LIVE_LISTINGS, listings),
             _remember(store, RECENT_ALERTS, placed, "created_at", rule),
         ]
 

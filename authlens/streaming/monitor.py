@@ -12,6 +12,7 @@ from authlens.rules import BRUTE_FORCE, LISTING, Rule
 from authlens.schema import ALERTS, LOGIN_FEED, LOGINS, Table
 from authlens.session import materialize
 from authlens.sources.store import Append, Change, Replace, Store
+from authlens.sources.tables import empty_table
 from authlens.streaming.panels import LEADING_TALLIES
 from authlens.streaming.runner import commit_batches
 from authlens.workflows.alerting import cascade
@@ -66,11 +67,17 @@ def _recounted(store: Store, logins: DataFrame, alerts: DataFrame, count: int) -
 
 
 def _carried_forward(store: Store, added: DataFrame) -> DataFrame | None:
-    """The contenders after a batch, without reading history; ``None`` if an outsider may lead."""
-    if not store.has(CONTENDERS):
+    """The contenders after a batch, without reading old logins; ``None`` if that is not safe."""
+    if not store.is_up_to_date(CONTENDERS, LOGINS):
         return None
+    earlier = store.read(CONTENDERS)
+    if not store.is_up_to_date(CONTENDERS, ALERTS):
+        # Scans and analysts add alerts all the time, and counting those alone is cheap.
+        alerts = tallies(empty_table(store.spark, LOGINS), store.read(ALERTS))
+        earlier = stack(earlier.where("kind != 'alerts'"), alerts).fillna(0, "outsider_bound")
+
     merged = materialize(
-        stack(store.read(CONTENDERS), added)
+        stack(earlier, added)
         .groupBy(*TALLY_KEYS)
         .agg(F.sum("total").alias("total"), F.max("outsider_bound").alias("old_bound"))
     )

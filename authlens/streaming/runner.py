@@ -51,8 +51,7 @@ def commit_batches(
             try:
                 current.commit(*step(current, batch), progress={mark: batch_id})
             except ConcurrentWrite:
-                log.info("%s: the store changed during batch %d; redoing it", name, batch_id)
-                current.refresh()
+                log.info("%s: its tables changed during batch %d; redoing it", name, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)

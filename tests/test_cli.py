@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,12 @@ def test_the_help_describes_every_job():
     assert all(name in text for name in all_jobs())
 
 
+def test_the_job_list_is_current():
+    listing = (Path(__file__).parent.parent / "JOBS.md").read_text(encoding="utf-8")
+    for name, job in all_jobs().items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0].replace('``', '`')}" in listing
+
+
 def test_options_are_read_by_their_types():
     line = "scan_failed_logins in --as-of 2025-01-02T03:04 --rule 3/60 --skip-alerted"
     given = build_parser().parse_args(line.split())
@@ -30,6 +37,12 @@ def test_a_result_is_written_but_never_over_an_earlier_one(spark, tmp_path):
         main(line)
 
 
+def test_a_report_can_read_a_store(store, capsys):
+    fill(store, {LOGINS: failures_at(0, 1)})
+    main(["top_bad_ips", store.root])
+    assert "|192.0.2.1|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_watching_a_feed_prints_the_summary(store, tmp_path, capsys):
     fill(store, {USER_ACCOUNTS: [user(1)]})
     deliver(tmp_path / "feed", LOGIN_FEED, [attempt(n, 0) for n in range(6)])

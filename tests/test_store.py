@@ -37,6 +37,17 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert values_of(other.refresh().read(USER_ACCOUNTS), "user_id") == [1]
 
 
+def test_writers_conflict_only_over_tables_that_they_use(spark, store):
+    unrelated, dependent = Store(spark, store.root), Store(spark, store.root)
+    dependent.read(USER_ACCOUNTS)
+    fill(store, {USER_ACCOUNTS: [user(1)]})
+    fill(unrelated, {ALERTS: [alert(1, None, 0)]})
+    with pytest.raises(ConcurrentWrite):
+        fill(dependent, {LOGINS: failures_at(0)})
+    sizes = [store.refresh().read(table).count() for table in (USER_ACCOUNTS, ALERTS, LOGINS)]
+    assert sizes == [1, 1, 0]
+
+
 def test_recent_rows_are_read_without_opening_older_days(spark, store):
     fill(store, {LOGINS: failures_at(0, DAY, 2 * DAY, 2 * DAY + 1)})
     store.commit(Append(LOGINS, frame(spark, LOGINS, [login(9, 0)])))
@@ -57,7 +68,7 @@ def test_a_rewrite_leaves_the_files_of_other_days(store):
 
 @pytest.mark.parametrize("table, record", [(USER_ACCOUNTS, user), (LOGINS, lambda n: login(n, n))])
 def test_small_appends_are_merged_as_they_pile_up(spark, store, monkeypatch, table, record):
-    monkeypatch.setattr("authlens.sources.store.FOLDERS_PER_PILE", 3)
+    monkeypatch.setattr("authlens.sources.folders.FOLDERS_PER_PILE", 3)
     fill(store, {table: map(record, range(100))})
     bulk = set(store.read(table).inputFiles())
     for n in range(100, 105):

@@ -4,10 +4,12 @@ import pytest
 
 from authlens.functions.clock import DAY
 from authlens.models.habits import HabitModel
-from authlens.schema import ALERTS, IP_BLACKLIST, LOGIN_FEED, LOGINS, USER_ACCOUNTS
+from authlens.schema import ALERTS, IP_BLACKLIST, LOGIN_FEED, LOGINS, PURGE_REQUESTS, USER_ACCOUNTS
 from authlens.sources.tables import read_stream
 from authlens.sources.text_logs import follow_lines
 from authlens.streaming import anomalies, context, detection, ingest, monitor, panels
+from authlens.workflows.alerting import scan_failed_logins
+from authlens.workflows.maintenance import purge_logins
 from tests.helpers import (
     ADDRESS,
     alert,
@@ -16,6 +18,7 @@ from tests.helpers import (
     deliver,
     failures_at,
     fill,
+    frame,
     login,
     rows_of,
     user,
@@ -71,6 +74,7 @@ def test_an_address_is_listed_once_however_long_the_pause(store, inbox):
     run([alert(n, 1, 99 * DAY) for n in (6, 7, 8)])
     listings = rows_of(store.read(detection.LIVE_LISTINGS), "ip_address", "alert_id", "date_added")
     assert listings == [(ADDRESS, 4, at(1800))]
+    assert rows_of(store.read(IP_BLACKLIST), "ip_id", "ip_address") == [(1, ADDRESS)]
 
 
 def test_screening_sees_new_listings_without_a_restart(spark, store, tmp_path):
@@ -175,6 +179,29 @@ def test_the_monitor_keeps_store_and_summary_exact(store, inbox):
     assert rows_of(store.read(IP_BLACKLIST), "ip_address", "date_added") == [(ADDRESS, at(5))]
 
 
+def test_the_summary_takes_in_what_other_jobs_change(spark, store, inbox):
+    run = inbox(monitor.start_monitor, LOGIN_FEED)
+    run([attempt(n, 0) for n in range(5)])
+    scan_failed_logins(store, at(0))
+    run([attempt(5, DAY, 2, "b")])
+    assert rows_of(monitor.read_summary(store)) == [(6, 2, "User 1", ADDRESS)]
+
+    purge_logins(store, frame(spark, PURGE_REQUESTS, [{"log_id": n} for n in range(1, 6)]))
+    run([attempt(6, DAY, status="success")])
+    assert rows_of(monitor.read_summary(store)) == [(2, 0, "User 2", "b")]
+
+
+def test_two_streams_share_a_store(spark, store, tmp_path):
+    fill(store, {USER_ACCOUNTS: [user(1)]})
+    deliver(tmp_path / "feed", LOGIN_FEED, [attempt(1, 0), attempt(2, 0)])
+    feed = read_stream(spark, LOGIN_FEED, str(tmp_path / "feed"))
+    queries = [start(store, feed, None) for start in (ingest.start_ingest, ingest.start_screening)]
+    for query in queries:
+        query.awaitTermination()
+    for table in (ingest.LIVE_LOGINS, ingest.GATE_DECISIONS):
+        assert values_of(store.refresh().read(table), "attempt_id") == [1, 2]
+
+
 def test_a_new_habit_stops_being_an_outlier(store, inbox):
     fill(store, {LOGINS: [login(n, -n * DAY, status="success") for n in range(1, 40)]})
     run = inbox(anomalies.start_anomalies, LOGIN_FEED, model=HabitModel(outlier_bits=12))
