@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.logins import failed
-from authlens.session import materialize
+from authlens.session import materialize, side_by_side
 
 _COORDINATES = {
     "log_logins": "ln(logins)",
@@ -46,9 +46,13 @@ def cluster_addresses(logins: DataFrame, clusters: int = 5, starts: int = 3) ->
     features = _standardised(addresses)
     points = addresses.groupBy("logins", "users_tried", "failures").count()
     points = materialize(points.select(features, "count"))
-    k_means = KMeans(k=clusters, maxIter=100, weightCol="count", predictionCol="cluster_id")
-    fits = (k_means.setSeed(seed).fit(points) for seed in range(starts))
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+
+    def fit(seed: int) -> KMeansModel:
+        columns = {"weightCol": "count", "predictionCol": "cluster_id"}
+        return KMeans(k=clusters, seed=seed, maxIter=100, **columns).fit(points)
+
+    models = side_by_side(logins.sparkSession, fit, range(starts))
+    model = min(models, key=lambda model: model.summary.trainingCost)
     return model.transform(addresses.select("*", features)).drop("features")
 
 

@@ -1,6 +1,6 @@
 """Threshold rules ("n events of one key within s seconds") on the event and the arrival clock.
 
-``tie`` names a unique id, which also orders the events of one second. Times are whole seconds.
+Times are whole seconds. ``tie`` names a unique integer id, which orders the events of one second.
 """
 
 from __future__ import annotations
@@ -44,13 +44,13 @@ def with_verdicts(
     def ends_of_stretches(crowd: DataFrame, group: list[str]) -> DataFrame:
         # In a stretch as long as the look-back, all but the first few events fire, and those few
         # depend only on the last few before them. So these stand in for a flood of any size.
-        stretch = [*group, slot(F.col("_second"), min(lookbacks) + 1)]
+        stretch = slot(F.col("_second"), min(lookbacks) + 1)
         own_salt = F.when(F.col("_home"), salt(tie)).alias("_own_salt")
-        rows = crowd.select(*group, "_second", tie, own_salt)
-        first, last = (
-            first_rows(rows, stretch, [way("_second"), way(tie)], depth) for way in (F.asc, F.desc)
-        )
-        return first.union(last).distinct()
+        # Flipping all bits reverses the order, so one pass finds both ends.
+        flips = F.expr("explode(array(0L, -1L)) AS _flip")
+        order = [F.col(name).bitwiseXOR(F.col("_flip")) for name in ("_second", tie)]
+        rows = crowd.select(*group, "_second", tie, own_salt, flips)
+        return first_rows(rows, [*group, stretch, "_flip"], order, depth).drop("_flip").distinct()
 
     window = Window.partitionBy(*keys, "_span", "_salt").orderBy("_second", tie)
     earlier = {
@@ -63,6 +63,7 @@ def with_verdicts(
     )
     return (
         salted_spans(events, keys, time, tie, max(lookbacks), ends_of_stretches)
+        # A stand-in must not count a second time in the salt that holds the event itself.
         .where("_salt IS DISTINCT FROM _own_salt")
         .withColumns(earlier)
         .where("_home")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from authlens.functions.clock import DAY, MINUTE, day_of, from_seconds, seconds, slot
 from authlens.functions.logins import failed
 from authlens.functions.text import first_label
-from authlens.operators.bursts import verdict, with_verdicts
+from authlens.operators.bursts import verdict
 from authlens.operators.joins import stack
 from authlens.operators.windows import with_session_start
-from authlens.plans.detection import of_kind
+from authlens.plans.detection import of_kind, replayed
 from authlens.rules import BRUTE_FORCE, Rule
 
 
@@ -23,13 +23,6 @@ def labels(reviews: DataFrame) -> DataFrame:
     return decided.groupBy("log_id").agg(F.max_by("is_attack", "review_id").alias("is_attack"))
 
 
-def _replayed(logins: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Every login with the verdict of each rule, which is false unless the login failed."""
-    judged = with_verdicts(logins.where(failed()), ["user_id"], rules)
-    quiet = {verdict(rule): F.lit(False) for rule in rules}
-    return stack(judged, logins.where(~failed()).withColumns(quiet))
-
-
 def scheduled_scans(
     logins: DataFrame, rule: Rule = BRUTE_FORCE, every: int = 5 * MINUTE
 ) -> DataFrame:
@@ -53,7 +46,7 @@ def reconcile_alerts(logins: DataFrame, alerts: DataFrame, rule: Rule = BRUTE_FO
     fires, has_alert = F.col(verdict(rule)), F.col("stored_alerts") > 0
     finding = first_label({"confirmed": fires & has_alert, "missed": fires}, "unsupported")
     return (
-        _replayed(logins, [rule])
+        replayed(logins, [rule])
         .join(stored, "log_id", "left")
         .fillna(0, "stored_alerts")
         .where(fires | has_alert)
@@ -93,7 +86,7 @@ def rule_threshold_sweep(
     """Alert volume and agreement with analysts for a grid of rules, all from a single replay."""
     rules = [Rule(threshold, lookback) for threshold in thresholds for lookback in lookbacks]
     per_user = (
-        _replayed(logins, rules)
+        replayed(logins, rules)
         .join(labels(reviews), "log_id", "left")
         .groupBy("user_id", "is_attack")
         .agg(F.count("*").alias("logins"), *(F.count_if(v).alias(v) for v in map(verdict, rules)))

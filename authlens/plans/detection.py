@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,13 @@ from pyspark.sql import functions as F
 
 from authlens.functions.clock import moment
 from authlens.functions.logins import failed
-from authlens.operators.bursts import arrival_firings, firings, first_firings
+from authlens.operators.bursts import (
+    arrival_firings,
+    firings,
+    first_firings,
+    verdict,
+    with_verdicts,
+)
 from authlens.operators.joins import stack
 from authlens.operators.ordering import numbered
 from authlens.rules import (
@@ -25,7 +32,8 @@ from authlens.schema import ALERTS, IP_BLACKLIST
 from authlens.session import materialize
 
 
-def _alert_columns(kind: AlertKind, created_at: Column) -> list[Column]:
+def alert_columns(kind: AlertKind, created_at: Column) -> list[Column]:
+    """The columns that make an alert of ``kind`` out of a row with a ``user_id``."""
     before, after = kind.description.split("%d")
     return [
         F.lit(kind.alert_type).alias("alert_type"),
@@ -68,10 +76,17 @@ def bruteforce_alerts(logins: DataFrame, rule: Rule = BRUTE_FORCE) -> DataFrame:
     order of their ids, so seven of them raise three alerts.
     """
     return firings(logins.where(failed()), ["user_id"], rule).select(
-        "log_id", "user_id", "ip_address", *_alert_columns(BRUTE_FORCE_ALERT, F.col("event_time"))
+        "log_id", "user_id", "ip_address", *alert_columns(BRUTE_FORCE_ALERT, F.col("event_time"))
     )
 
 
+def replayed(logins: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Every login with the ``verdict`` of each rule, which is false unless the login failed."""
+    judged = with_verdicts(logins.where(failed()), ["user_id"], rules)
+    quiet = {verdict(rule): F.lit(False) for rule in rules}
+    return stack(judged, logins.where(~failed()).withColumns(quiet))
+
+
 def arrival_alerts(
     attempts: DataFrame, rule: Rule = BRUTE_FORCE, earlier_failures: DataFrame | None = None
 ) -> DataFrame:
@@ -85,7 +100,7 @@ def arrival_alerts(
         tie="attempt_id",
         history=earlier_failures,
     )
-    return fired.select("*", *_alert_columns(BRUTE_FORCE_ALERT, F.col("ingest_time")))
+    return fired.select("*", *alert_columns(BRUTE_FORCE_ALERT, F.col("ingest_time")))
 
 
 def compare_clocks(attempts: DataFrame, rule: Rule = BRUTE_FORCE) -> DataFrame:
@@ -113,7 +128,7 @@ def scan_alerts(logins: DataFrame, as_of: datetime, rule: Rule = BRUTE_FORCE) ->
         .groupBy("user_id")
         .agg(F.max("log_id").alias("log_id"), F.count("*").alias("failures"))
         .where(F.col("failures") >= rule.threshold)
-        .select("log_id", *_alert_columns(SCAN_ALERT, moment(as_of)))
+        .select("log_id", *alert_columns(SCAN_ALERT, moment(as_of)))
     )
 
 
@@ -180,7 +195,10 @@ def current_watchlist(
         )
 
     failures = recent_failures(logins, as_of, brute_force)
-    raised = alerts_with_ip(alerts_since(alerts, as_of, listing), logins)
+    recent = alerts_since(alerts, as_of, listing)
+    # Recent alerts point at recent ids, and a bound on the id lets the scan skip all older logins.
+    first_id = recent.agg(F.min("log_id")).scalar()
+    raised = alerts_with_ip(recent, logins.where(F.col("log_id") >= first_id))
     return stack(
         standing("user", failures, "user_id", "event_time", brute_force),
         standing("address", raised, "ip_address", "created_at", listing),

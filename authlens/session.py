@@ -5,11 +5,17 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Read once, when the session starts.
@@ -71,15 +77,12 @@ def is_single_process(spark: SparkSession) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not is_single_process(spark):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="authlens-")
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and not is_single_process(spark):
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="authlens-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -103,3 +106,11 @@ def materialize_as_table(frame: DataFrame, path: str | None = None) -> DataFrame
     path = path or scratch_folder(spark, "step")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
+    """Run independent actions at once, so that a small one does not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        # Each thread keeps the caller's job group, through which a stream cancels its jobs.
+        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in inputs]
+    return [job.result() for job in jobs]

@@ -45,7 +45,7 @@ def export_logins(logins: DataFrame, root: str) -> Export:
 
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
-    """The records of the current export. Addresses are never null, so an empty field is empty."""
+    """The records of the current export. Nothing in it is null, so an empty field is empty text."""
     reader = spark.read.schema(EXPORTED_LOGINS.ddl).options(**_DIALECT, mode="FAILFAST")
     records = reader.csv(literal_path(current_edition(spark, root)), multiLine=True)
-    return records.fillna("", "ip_address")
+    return records.fillna("")

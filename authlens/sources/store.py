@@ -8,17 +8,15 @@ folder, and a single manifest lists the folders of all tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.functions.clock import moment, seconds_at
 from authlens.schema import Table
-from authlens.session import fill_settings
+from authlens.session import fill_settings, side_by_side
 from authlens.sources.folders import Folder, days_of, piled_up, read_folders, write_folders
 from authlens.sources.manifests import ConcurrentWrite, Manifests
 from authlens.sources.tables import conform
@@ -152,12 +150,7 @@ class Store:
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"a commit takes one change per table, got {names}")
-        with ThreadPoolExecutor() as pool:
-            jobs = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write), change)
-                for change in changes
-            ]
-        return {name: job.result() for name, job in zip(names, jobs)}
+        return dict(zip(names, side_by_side(self.spark, self._write, changes)))
 
     def _write(self, change: Change) -> list[Folder]:
         """Write the files of one change, and return the table's new list of folders."""

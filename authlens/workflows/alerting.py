@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from authlens.functions.logins import failed
 from authlens.functions.text import first_label
+from authlens.operators.bursts import verdict
 from authlens.operators.joins import flag_matches
 from authlens.operators.ordering import numbered
 from authlens.plans import detection
-from authlens.rules import BRUTE_FORCE, LISTING, SCAN_ALERT, Rule
+from authlens.rules import BRUTE_FORCE, BRUTE_FORCE_ALERT, LISTING, SCAN_ALERT, Rule
 from authlens.schema import ALERTS, IP_BLACKLIST, LOGINS
 from authlens.session import materialize
 from authlens.sources.store import Append, Change, Rewrite, Store
@@ -114,20 +115,23 @@ def process_pending_logins(store: Store, rule: Rule = BRUTE_FORCE) -> DataFrame:
     Returns each with its ``outcome``: quiet, known (it had its alert) or alerted.
     """
     is_pending = F.expr("processed IS NULL OR processed = 0")
-    pending = store.read(LOGINS).where(is_pending).select("log_id", "event_time")
-    start = earliest(pending, "event_time")
-
-    due = detection.bruteforce_alerts(store.read(LOGINS, since=rule.horizon(start)), rule)
+    start = earliest(store.read(LOGINS).where(is_pending), "event_time")
+    pending = (
+        detection.replayed(store.read(LOGINS, since=rule.horizon(start)), [rule])
+        .where(is_pending)
+        .select("log_id", "user_id", "event_time", verdict(rule))
+    )
     known = detection.of_kind(store.read(ALERTS)).select("log_id").distinct()
-    outcomes = {"quiet": F.col("alert_type").isNull(), "known": F.col("known")}
-    judged = flag_matches(pending.join(due, "log_id", "left"), known, ["log_id"], "known")
+    outcomes = {"quiet": ~F.col(verdict(rule)), "known": F.col("known")}
+    judged = flag_matches(pending, known, ["log_id"], "known")
     judged = materialize(judged.withColumn("outcome", first_label(outcomes, "alerted")))
 
     def marked(logins: DataFrame) -> DataFrame:
         done = F.when(is_pending, 1).otherwise(F.col("processed"))
         return logins.withColumn("processed", done.cast("tinyint"))
 
-    alerts = with_fresh_ids(store, ALERTS, judged.where("outcome = 'alerted'"), ["log_id"])
+    due = with_fresh_ids(store, ALERTS, judged.where("outcome = 'alerted'"), ["log_id"])
+    alerts = due.select("*", *detection.alert_columns(BRUTE_FORCE_ALERT, F.col("event_time")))
     store.commit(Append(ALERTS, alerts), Rewrite(LOGINS, marked, touching=judged))
     after = store.read(LOGINS, since=start).select("log_id", "processed")
     return judged.select("log_id", "outcome").join(after, "log_id")

@@ -30,7 +30,8 @@ def add_daily_counts(table: Table, counts: DataFrame) -> Rewrite:
     sums = [F.sum(name).alias(name) for name in counts.columns if name != "day"]
 
     def merged(stored: DataFrame) -> DataFrame:
-        return with_failure_rate(stack(stored, counts).groupBy("day").agg(*sums))
+        # At most two rows per calendar day, which are not worth a shuffle.
+        return with_failure_rate(stack(stored, counts).coalesce(1).groupBy("day").agg(*sums))
 
     return Rewrite(table, merged, touching=counts)
 
@@ -46,11 +47,12 @@ def refresh_daily_summary(store: Store, feed: DataFrame) -> None:
         start = with_failure_rate(days).withColumn("new_logins", F.lit(0).cast("bigint"))
         store.commit(Replace(DAILY_SUMMARY, start))
 
+    # The whole feed is reduced in one pass, to a row per day of arrival and day of event.
     counts = materialize(
         accepted_attempts(judge_attempts(feed, store.read(USER_ACCOUNTS)))
         .groupBy(F.col("ingest_time").cast("date").alias("arrived"), day_of("event_time"))
         .agg(*status_counts(), F.count("*").alias("new_logins"))
-    )
+    ).coalesce(1)
     for (arrived,) in sorted(counts.select("arrived").distinct().collect()):
         mark = f"{DAILY_SUMMARY.name}/{arrived}"
         if mark not in store.progress:

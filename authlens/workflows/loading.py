@@ -75,9 +75,9 @@ def load_log_files(store: Store, folder: str) -> DataFrame:
     loaded = store.read(LOADED_LOG_FILES)
     new_files = materialize(log_files(store.spark, folder).join(loaded, "path", "left_anti"))
     lines = read_lines(store.spark, [path for (path,) in new_files.collect()])
-    parsed = parse_login_lines(lines, store.read(USER_ACCOUNTS))
     # Lines may repeat, and a flood of copies can only be spread over tasks if they differ.
-    parsed = materialize(parsed.withColumn("_copy", F.monotonically_increasing_id()))
+    lines = lines.withColumn("_copy", F.monotonically_increasing_id())
+    parsed = materialize(parse_login_lines(lines, store.read(USER_ACCOUNTS)))
 
     good = parsed.where("reject_reason IS NULL").drop("line", "reject_reason")
     order = ["event_time", "user_id", "ip_address", "status", "_copy"]

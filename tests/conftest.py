@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from authlens.operators.salting import MIN_ROWS_SETTING
-from authlens.session import SHARED_FOLDER_SETTING, build_session
+from authlens.session import build_session
 from authlens.sources.manifests import Manifests
 from authlens.sources.store import Store
 
@@ -20,9 +20,10 @@ def spark(tmp_path_factory):
         MIN_ROWS_SETTING: "16",
         # A zone whose skipped hour lies inside the test data; no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
-        SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # Tiny jobs are over before the JVM's optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -1,6 +1,7 @@
 """Row-at-a-time versions of the jobs that SQL cannot state, to compare the Spark plans with."""
 
 from collections import Counter, defaultdict
+from math import log2
 
 
 def in_order(logins):
@@ -61,6 +62,24 @@ def risk_propagation(logins, blacklist):
     return [(address, len(targets[address]), risk[address]) for address in targets.keys() - listed]
 
 
+def surprise(attempt, history):
+    """The bits of surprise at an attempt, given ``(day, attempt)`` pairs of all accounts."""
+    ages = (((attempt["ingest_time"].date() - day).days, row) for day, row in history)
+    recent = ((age, row) for age, row in ages if 0 < age <= 90)
+    own = [(age, row) for age, row in recent if row["user_id"] == attempt["user_id"]]
+
+    def weight(trait):
+        return sum(0.5 ** (age / 14) for age, row in own if trait(row) == trait(attempt))
+
+    traits = [
+        (lambda row: row["status"], 1 / 2),
+        (lambda row: row["event_time"].hour // 4, 1 / 6),
+        (lambda row: row["ip_address"], 1 / 20),
+    ]
+    total = weight(lambda row: None)
+    return sum(log2((total + 1) / (weight(trait) + prior)) for trait, prior in traits)
+
+
 def area_under_roc(scored):
     """The chance that a true example outscores a false one, from ``(score, label)`` pairs."""
     counts = Counter(scored)

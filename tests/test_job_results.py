@@ -54,7 +54,7 @@ def runs(request, spark, sample_dir, tmp_path_factory):
         folder = write_tables(tmp_path_factory.mktemp(kind), contents)
     chosen = (getattr(item, "callspec", None) for item in request.session.items)
     names = {call.params["job"] for call in chosen if call and call.params.get("runs") == kind}
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield Runs(spark, kind, folder, sorted(names), pool)
         pool.shutdown(cancel_futures=True)
 

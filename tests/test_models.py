@@ -6,19 +6,23 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from authlens.jobs import learning
+from authlens.jobs import learning, live
 from authlens.jobs.learning import HOLDOUT_START
 from authlens.models.attack_classifier import describe, load_model
+from authlens.models.habits import HabitModel, habit_counts
 from authlens.models.volume_forecast import forecast_week
 from authlens.schema import LOGIN_REVIEWS, LOGINS
 from tests.awkward import SNAPSHOT, awkward_tables
-from tests.helpers import frame, records_of, rows_of
-from tests.sequential import area_under_roc
+from tests.helpers import frame, records_of, rows_of, write_tables
+from tests.planted import planted_tables
+from tests.sequential import area_under_roc, surprise
 
 
-@pytest.fixture(scope="module")
-def folder(sample_dir):
-    return sample_dir("sf0.1")
+@pytest.fixture(scope="module", params=["sample", "planted"])
+def folder(request, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir("sf0.1")
+    return write_tables(tmp_path_factory.mktemp("planted"), planted_tables())
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +102,22 @@ def test_the_forecast_does_not_see_its_own_week(spark):
         for rows in (logins, past)
     )
     assert with_future == without
+
+
+def test_attacks_are_the_surprising_attempts(spark, folder, labels):
+    logins = spark.read.parquet(f"{folder}/logins.parquet")
+    scored = HabitModel().score(logins, habit_counts(logins, "event_time"), "event_time")
+    scores = dict(rows_of(scored, "log_id", "score"))
+    judged = [(scores[log_id], label) for log_id, label in labels.items() if log_id in scores]
+    assert area_under_roc(judged) >= 0.8
+
+
+def test_streamed_scores_match_a_row_by_row_version(spark, tmp_path):
+    tables = awkward_tables()
+    result = live.stream_adaptive_anomalies(spark, write_tables(tmp_path, tables), deliveries=3)
+    attempts = [row.asDict() for row in result.collect()]
+    history = [(row["event_time"].date(), row) for row in tables[LOGINS]]
+    history += [(row["ingest_time"].date(), row) for row in attempts]
+    assert len(attempts) == len({row["attempt_id"] for row in attempts}) > 500
+    expected = [surprise(row, history) for row in attempts]
+    assert [row["score"] for row in attempts] == pytest.approx(expected)

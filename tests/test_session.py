@@ -9,18 +9,28 @@ from tests.helpers import values_of
 
 def without_a_shared_folder(master):
     """A stand-in for a session, since a process cannot start a second one."""
-    spark = Mock()
-    spark.conf.get.return_value = spark.sparkContext.getCheckpointDir.return_value = None
-    spark.sparkContext.master = master
+    spark, folders = Mock(), [None]
+    spark.conf.get.return_value = None
+    spark.sparkContext = Mock(
+        master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1]
+    )
     return spark
 
 
-@pytest.mark.parametrize("keep", [session.materialize, session.materialize_as_table])
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, keep):
-    folder = Path(spark.conf.get(session.SHARED_FOLDER_SETTING))
-    before = set(folder.rglob("part-*"))
-    kept = keep(spark.range(3))
-    assert set(folder.rglob("part-*")) - before
+def test_the_folder_that_the_session_names_is_used():
+    spark = without_a_shared_folder("yarn")
+    spark.conf.get.side_effect = {session.SHARED_FOLDER_SETTING: "hdfs:///shared/"}.get
+    assert session.scratch_folder(spark, "step").startswith("hdfs:///shared/authlens/step-")
+
+
+def test_intermediate_results_are_kept_as_files_in_the_shared_folder(spark):
+    table = session.materialize_as_table(spark.range(3))
+    assert all(session.shared_folder(spark) in path for path in table.inputFiles())
+
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.iterdir())
+    kept = session.materialize(table)
+    assert set(checkpoints.iterdir()) - before
     assert values_of(kept, "id") == [0, 1, 2]
 
 
@@ -33,7 +43,7 @@ def test_a_cluster_gets_no_local_temporary_folder(master):
 def test_a_single_process_gets_a_folder_of_its_own():
     spark = without_a_shared_folder("local[2]")
     folder = session.shared_folder(spark)
-    spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    assert Path(folder).is_dir() and session.shared_folder(spark) == folder
 
 
 def test_only_unset_settings_are_filled_and_only_for_a_while(spark, settings):

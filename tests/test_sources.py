@@ -20,7 +20,7 @@ def odd_logins(spark):
     """Wide ids, odd text, nulls, and times in the skipped and the repeated hour."""
     times = (600, 20_563_200)
     records = (login(2**62 + n, times[n % 2], n, text) for n, text in enumerate(ODD_TEXT))
-    return frame(spark, LOGINS, [*records, login(1, 0, processed=1, log_hash="")])
+    return frame(spark, LOGINS, [*records, login(1, 0, status="", processed=1, log_hash="")])
 
 
 def files_of(export):
@@ -62,6 +62,20 @@ def test_a_database_returns_what_was_appended_once(spark):
     assert rows_of(embedded.read(LOGINS)) == rows_of(logins)
 
 
+def test_an_append_resumes_after_a_task_that_committed_and_was_lost(spark, monkeypatch):
+    logins, embedded, write = odd_logins(spark), Database.embedded(spark), Database._write
+    embedded.append(LOGINS, logins.limit(0))
+
+    def write_a_part_twice(self, table, rows):
+        monkeypatch.setattr(Database, "_write", write)
+        write(self, table, rows.where("user_id < 5"))
+        write(self, table, rows.coalesce(1))
+
+    monkeypatch.setattr(Database, "_write", write_a_part_twice)
+    embedded.append(LOGINS, logins)
+    assert rows_of(embedded.read(LOGINS)) == rows_of(logins)
+
+
 def test_an_unreachable_database_fails_clearly_and_keeps_its_password(spark, settings):
     settings({f"{database.SETTINGS_PREFIX}url": "jdbc:nothing:logins?password=made-up"})
     with pytest.raises(DatabaseUnavailable, match="cannot reach") as failure:

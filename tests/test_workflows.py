@@ -154,7 +154,8 @@ def test_pending_logins_are_marked_together_with_their_alerts(store, stop_once):
     outcomes = rows_of(alerting.process_pending_logins(store))
     assert outcomes == [(4, "quiet", 1), (5, "known", 1), (6, "alerted", 1)]
     assert alerting.process_pending_logins(store).isEmpty()
-    assert rows_of(store.read(ALERTS), "alert_id", "log_id") == [(1, 5), (2, 6)]
+    alerts = rows_of(store.read(ALERTS), "alert_id", "log_id", "severity", "created_at")
+    assert alerts == [(1, 5, "high", at(5)), (2, 6, "high", at(6))]
 
 
 def test_a_purge_takes_alerts_along_and_leaves_listings(spark, store):
