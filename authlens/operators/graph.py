@@ -16,22 +16,28 @@ from authlens.session import materialize_as_table, scratch_folder
 
 
 def with_component(links: DataFrame, member: str, group: str, name: str) -> DataFrame:
-    """Add the column ``name``: the smallest member connected to the link by any chain of links.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which shorten a chain geometrically.
-    """
+    """Add the column ``name``: the smallest member connected to the link by any chain of links."""
     smallest = links.groupBy(group).agg(F.min(member).alias("parent"))
-    edges = materialize_as_table(
+    edges = (
         join_summary(links, smallest, [group])
         .select(F.col(member).alias("node"), "parent")
         .where("node > parent")
         .distinct()
     )
+    roots = component_roots(edges).toDF(member, name)
+    return links.join(roots, member, "left").withColumn(name, F.coalesce(name, member))
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Turn edges with ``node > parent`` into one edge from each node to its component's smallest.
+
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014), which shorten a chain geometrically.
+    """
+    edges = materialize_as_table(edges.select("node", "parent"))
     while not _is_forest_of_stars(edges):
         edges = materialize_as_table(_small_star(_large_star(edges)))
-    roots = edges.select(F.col("node").alias(member), F.col("parent").alias(name))
-    return links.join(roots, member, "left").withColumn(name, F.coalesce(name, member))
+    return edges
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:

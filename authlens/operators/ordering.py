@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from authlens.operators.joins import stack
@@ -21,12 +21,14 @@ Order = Sequence[Column | str]
 def numbered(rows: DataFrame, name: str, order: Order, after: int = 0) -> DataFrame:
     """Add the column ``name``, counting without gaps from ``after + 1`` in the given order."""
     # Range bounds are sampled anew for every plan, so the partitions are materialized.
+    seen = Observation()
     ranked = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        .observe(seen, F.max("_part").alias("last_part"))
     )
-    if ranked.rdd.getNumPartitions() == 1:
+    if not seen.get["last_part"]:
         return ranked.withColumn(name, F.col("_row") + (after + 1)).drop("_part", "_row")
 
     # One row per shuffle partition, whatever the size of the data.
