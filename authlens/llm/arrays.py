@@ -32,6 +32,27 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of keys that are not negative, several times faster if they are small."""
+    index_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
+        return np.argsort(keys, kind="stable")
+    packed = keys.astype(np.int64) << index_bits | np.arange(len(keys))
+    packed.sort()
+    return packed & ((1 << index_bits) - 1)
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in order, and where each of ``hashes`` is among them."""
+    order = sort_order(hashes >> (len(hashes).bit_length() + 1))
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        return np.unique(hashes, return_inverse=True)
+    opens, places = opens_run(ordered), np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return ordered[opens], places
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

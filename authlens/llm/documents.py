@@ -1,12 +1,10 @@
-"""What the operators on documents share: word sizes, row identity, folds and training samples."""
+"""What the operators on documents share: word counts, folds and row identity."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authlens.llm.steps import step_table
-
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -32,22 +30,3 @@ def identity(docs: DataFrame) -> list[Column]:
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_EVERY_ID)).alias("place")
     unique = docs.groupBy(place).count().where("count > 1").isEmpty()
     return [place, (F.lit(0).cast("long") if unique else F.xxhash64("text")).alias("variant")]
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The distinct (``text``, ``label``) of at most ``max_examples`` labelled ids, drawn by hash.
-
-    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, and ids with both, teach
-    nothing. Copies of a text count once, so that no group of them can dominate a model.
-    """
-    agreed = (
-        labels.where(F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("highest"))
-        .where("label = highest")
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-    )
-    drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    text = F.coalesce("text", F.lit("")).alias("text")
-    return step_table(examples.select(text, "label").distinct())

@@ -7,19 +7,29 @@ toxic) and ``embeddings.parquet`` (vec_id, embedding, label). Every function tak
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from authlens.llm.documents import fold
 from authlens.llm.embedding_duplicates import embedding_duplicates
+from authlens.llm.language_model import fit_language_model, score_documents
 from authlens.llm.line_chunks import deduplicate_lines
 from authlens.llm.mixing import mix_sources
 from authlens.llm.nearest_neighbours import nearest_neighbours
+from authlens.llm.packing import pack_documents
+from authlens.llm.quality import fit_quality, score_quality
+from authlens.llm.repeated_strings import remove_repeated_strings
 from authlens.llm.simhash import near_duplicate_groups
+from authlens.llm.toxicity import fit_toxicity, score_toxicity
 from authlens.session import fill_settings
 
 # The weights that repeat over the sources in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
+TOXICITY_THRESHOLD, QUALITY_THRESHOLD = 0.5, 0.3
+TOKENIZER_FILE, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,11 +38,66 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of the labels, without the fifth of the ids that is held out."""
+    labels = read(spark, data_dir, "labels").where(~_held_out(5, 0))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _held_out(folds: int, which: int) -> Column:
+    return fold(folds).eqNullSafe(which).alias("held_out")
+
+
+def _with_prediction(scored: DataFrame, threshold: float, *details: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(5, 0), "score", predicted, *details)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, with its significant passages."""
+    docs = read(spark, data_dir, "documents")
+    model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _with_prediction(score_toxicity(docs, model), TOXICITY_THRESHOLD, "evidence", "passages")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = read(spark, data_dir, "documents")
+    model = fit_quality(docs, training_labels(spark, data_dir, "quality"))
+    return _with_prediction(score_quality(docs, model), QUALITY_THRESHOLD)
+
+
+def pieces_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` packed into sequences; the tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
+    leading = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pieces.select(*leading, "sequence_id", "offset", "row_id", "relevance", "ids")
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with a checksum for its ids."""
+    return pieces_of(read(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every vector whose id is divisible by 50."""
     return nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is covered by 50-byte strings of earlier documents."""
+    return remove_repeated_strings(read(spark, data_dir, "documents"), length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group among those of its label with a cosine of 0.93 or more."""
     return embedding_duplicates(read(spark, data_dir, "embeddings"), threshold=0.93)
@@ -50,6 +115,16 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("document.doc_id", "*").drop("document")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of six sevenths of the corpus."""
+    docs, held_out = read(spark, data_dir, "documents"), _held_out(7, 2)
+    model = fit_language_model(docs.where(~held_out))
+    trained_on = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out, "n_tokens", "n_known", trained_on, "base_score", "score", "perplexity"
+    )
+
+
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and its group among those at most four bits apart."""
     docs = read(spark, data_dir, "documents")

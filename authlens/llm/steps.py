@@ -1,11 +1,18 @@
-"""Intermediate tables that keep an operator's use of scratch disk low."""
+"""What passes between an operator's steps: tables in the shared folder, and bounded values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pickle
+from collections.abc import Callable
+from typing import Generic, TypeVar
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from authlens.session import filled_settings, materialize_as_table, scratch_folder
 
+T = TypeVar("T")
+
 _WHILE_WRITING = {
     # Once a step is on shared storage nothing can need its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -44,3 +51,18 @@ class LoopTable:
         spark = self.rows.sparkSession
         path = spark._jvm.org.apache.hadoop.fs.Path(own_path)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+class Shared(Generic[T]):
+    """A broadcast value of bounded size, which each worker builds once and keeps between tasks."""
+
+    def __init__(self, spark: SparkSession, build: Callable[[], T]):
+        self._broadcast = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+
+    @property
+    def value(self) -> T:
+        kept = self._broadcast.value
+        if "value" not in kept:
+            kept["value"] = pickle.loads(kept["recipe"])()
+            del kept["recipe"]
+        return kept["value"]

@@ -12,10 +12,11 @@ import xxhash
 
 from authlens.llm.arrays import Batches, runs, scramble
 
-# Translation tables that mark the bytes of a word: all but white space, or else only ASCII letters
-# and digits and the characters beyond ASCII.
+# Translation tables that give each byte a class; a word is a run of one class other than 0. Letters
+# are the ASCII letters and digits and all characters beyond ASCII.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 LETTERS = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
+LETTERS_OR_SYMBOLS = bytes(map(sum, zip(NOT_SPACE, LETTERS)))
 
 _ROW_WEIGHT = 256
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -47,15 +48,14 @@ class Texts:
     def __len__(self) -> int:
         return len(self.sizes)
 
-    def marks(self, table: bytes) -> np.ndarray:
-        """Whether each byte is one that ``table`` marks."""
-        return np.frombuffer(self.data.translate(table), bool)
-
     def words(self, table: bytes = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
-        """Where each maximal run of marked bytes starts and ends."""
-        inside = self.marks(table)
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        return edges[0::2] + 1, edges[1::2] + 1
+        """Where each word starts and ends."""
+        classes = np.frombuffer(self.data.translate(table), np.uint8)
+        edges = np.flatnonzero(classes[1:] != classes[:-1])
+        if max(table) == 1:
+            return edges[0::2] + 1, edges[1::2] + 1
+        opening = np.flatnonzero(classes[edges + 1])
+        return edges[opening] + 1, edges[opening + 1] + 1
 
     def counts(self, positions: np.ndarray) -> np.ndarray:
         """How many of the ascending ``positions`` lie in each text."""
@@ -90,11 +90,27 @@ class Texts:
         return map(self.data.__getitem__, map(slice, memoryview(starts), memoryview(ends)))
 
 
+def ngram_hashes(owners: np.ndarray, words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every run of ``n`` words that lies within one text."""
+    hashes = words
+    for later in range(1, n):
+        hashes = scramble(hashes[:-1] * 3 + words[later:])
+    whole = owners[: len(hashes)] == owners[n - 1 :]
+    return owners[n - 1 :][whole], hashes[whole]
+
+
+def terms_of(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Each hash as one of ``2 ** bits`` terms."""
+    return (hashes >> (64 - bits)).view(np.int64)
+
+
 def term_counts(
     owners: np.ndarray, hashes: np.ndarray, bits: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (text, term) pairs in order, and their counts; a term is a hash's top bits."""
-    pairs = np.sort(owners << bits | (hashes >> (64 - bits)).view(np.int64))
+    """The distinct (text, term) pairs in order, and how often each occurs."""
+    pairs = owners << bits | terms_of(hashes, bits)
+    pairs = pairs.astype(np.min_scalar_type(pairs.max(initial=1 << 16)))
+    pairs.sort()
     starts, counts = runs(pairs)
-    distinct = pairs[starts]
+    distinct = pairs[starts].astype(np.int64)
     return distinct >> bits, distinct & ((1 << bits) - 1), counts
