@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 DOCUMENTS = "doc_id long, text string, source string"
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
@@ -43,3 +44,14 @@ def with_clashing_columns(frame):
     """Add columns named like those that the operators use inside."""
     names = "score place variant node row document size rank shard bucket count lines block spans"
     return frame.selectExpr("*", *(f"'own' AS {name}" for name in names.split()), "1 AS `a.b`")
+
+
+def components(ids, linked):
+    """By trying all pairs of rows: each row's component, and the smallest id in it."""
+    groups = list(range(len(ids)))
+    for one, other in combinations(range(len(ids)), 2):
+        if groups[one] != groups[other] and linked(one, other):
+            groups = [groups[one] if group == groups[other] else group for group in groups]
+    named = sorted((name, group) for name, group in zip(ids, groups) if name is not None)
+    names = {group: name for name, group in reversed(named)}
+    return groups, [names.get(group) for group in groups]
