@@ -101,6 +101,7 @@ def over_recent_rows(
     order: Sequence[str],
     preceding: int,
     measures: Callable[[WindowSpec], Mapping[str, Column]],
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """Add window columns that look back at most ``preceding`` rows within a key.
 
@@ -108,7 +109,7 @@ def over_recent_rows(
     slice of a busy key borrows the last rows of the slice before it. ``rows`` is read several
     times and shuffled once; see :class:`Slicing`.
     """
-    slicing, group = Slicing(rows, keys, order, min_rows=preceding), [*keys, "_slice"]
+    slicing, group = Slicing(rows, keys, order, preceding, sampled), [*keys, "_slice"]
     tails = first_rows(slicing.of_busy(rows), group, [F.desc(name) for name in order], preceding)
     borrowed = tails.withColumns({"_slice": F.col("_slice") + 1, "_own": F.lit(False)})
     return (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.operators.salting import SAMPLES_PER_PIECE, sampling_stride
@@ -20,16 +20,27 @@ _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 2**15
 
 
+def in_sample(spark: SparkSession, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Whether a row is among those from which cut points are chosen."""
+    return F.xxhash64(*keys, *order) % sampling_stride(spark) == 0
+
+
 class Slicing:
     """Where the busy keys of ``rows`` are cut.
 
     ``order`` names the ascending columns that tell any two rows of a key apart. Every slice but a
     key's last has at least ``min_rows`` rows. Counting and sampling read those columns twice, so
-    ``rows`` should be a table or a materialized frame.
+    ``rows`` should be a table or a materialized frame; a caller that has kept the rows which are
+    :func:`in_sample` passes them as ``sampled``, and saves both reads.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        min_rows: int = 1,
+        sampled: DataFrame | None = None,
     ) -> None:
         spark = rows.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,7 +49,11 @@ class Slicing:
         budget = most_cuts * step
 
         place, draw = f"struct({', '.join(order)})", f"xxhash64({', '.join([*keys, *order])})"
-        stride = rows.selectExpr(f"greatest(count(*) div {budget} + 1, {sampling_stride(spark)})")
+        thinning, least = f"(count(*) div {budget} + 1)", sampling_stride(spark)
+        if sampled is None:
+            stride = rows.selectExpr(f"greatest({thinning}, {least})")
+        else:
+            rows, stride = sampled, sampled.selectExpr(f"{thinning} * {least}")
         sample = (
             rows.selectExpr(*keys, f"{place} AS _at", f"{draw} AS _draw")
             .where(F.pmod("_draw", stride.scalar()) == 0)

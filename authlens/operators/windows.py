@@ -54,12 +54,14 @@ def salted_spans(
     back: int,
     summarise: Callable[[DataFrame, list[str]], DataFrame],
     source: DataFrame | None = None,
+    own: str = "true",
 ) -> DataFrame:
     """:func:`overlapping_spans` with a ``_salt`` that spreads every crowded span over tasks.
 
     The rows of such a span, which have ``_salts``, no longer all meet. Each salt is instead given
     what ``summarise`` makes of them, per group of the columns that it is passed. The crowded spans
-    are found and summarised from ``source``, if that is a cheaper way to the same events.
+    are found and summarised from ``source``, if that is a cheaper way to the same events. It may
+    hold other keys too, which the condition ``own`` then rules out.
     """
     group, width = [*keys, "_span"], max(SPAN, _LOOKBACKS_PER_SPAN * back)
     basis = spans = overlapping_spans(events, time, back=back, width=width)
@@ -68,9 +70,9 @@ def salted_spans(
     crowded = salt_counts(basis, group, tie, leeway=width / SPAN)
     rows = spans.join(crowded, group, "left").where("_home OR _salts IS NULL")
     summaries = summarise(basis.join(crowded, group), [*group, "_salts"])
+    salts = f"explode(if({own}, sequence(0, _salts - 1), NULL)) AS _salt"
     return stack(
-        rows.withColumn("_salt", salt(tie)),
-        summaries.selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt", "false AS _home"),
+        rows.withColumn("_salt", salt(tie)), summaries.selectExpr("*", salts, "false AS _home")
     )
 
 
@@ -90,7 +92,18 @@ def with_trailing_counts(
     time: str = "event_time",
     tie: str = "log_id",
 ) -> DataFrame:
-    """Add the named counts over the events that share a key, all ties in time included."""
+    """Add the named counts over the events that share a key, all ties in time included.
+
+    Several keys are written into one ``_subject`` column, so that Spark finds and summarises their
+    crowded spans in the same passes over ``events``.
+    """
+    subjects = {key: F.col(key) for key in counts_by_key}
+    source, owns = None, dict.fromkeys(subjects, "true")
+    if len(subjects) > 1:
+        for index, key in enumerate(subjects):
+            subjects[key] = F.concat_ws(":", F.lit(index), key)
+            owns[key] = f"substring_index(_subject, ':', 1) = '{index}'"
+        source = events.withColumn("_subject", F.explode(F.array(*subjects.values())))
 
     def with_counts(rows: DataFrame, key: str, counts: Mapping[str, Trailing]) -> DataFrame:
         def per_second(crowd: DataFrame, group: list[str]) -> DataFrame:
@@ -102,11 +115,12 @@ def with_trailing_counts(
             name: F.coalesce(name, (count.condition & F.isnull("_salts")).cast("bigint"))
             for name, count in counts.items()
         }
-        window = Window.partitionBy(key, "_span", "_salt").orderBy("_second")
+        window = Window.partitionBy("_subject", "_span", "_salt").orderBy("_second")
         sums = {name: sum_between(name, window, -n.lookback, 0) for name, n in counts.items()}
         reach = max(count.lookback for count in counts.values())
+        keyed = rows.withColumn("_subject", subjects[key])
         return (
-            salted_spans(rows, [key], time, tie, reach, per_second, source=events)
+            salted_spans(keyed, ["_subject"], time, tie, reach, per_second, source, owns[key])
             .withColumns(weights)
             .withColumns(sums)
             .where("_home")

@@ -12,10 +12,11 @@ from authlens.functions.logins import failed
 from authlens.functions.ratios import percent
 from authlens.operators.joins import join_summary, stack
 from authlens.operators.ordering import first_rows
+from authlens.operators.slicing import in_sample
 from authlens.operators.windows import Trailing, with_trailing_counts
 from authlens.plans.views import with_recent_history
 from authlens.rules import BRUTE_FORCE
-from authlens.session import materialize
+from authlens.session import materialize, materialize_as_table
 
 HOURS_PER_WEEK = 7 * 24
 SPIKE_FACTOR = Fraction(3, 2)
@@ -33,15 +34,24 @@ def spike_flags(
     logins: DataFrame, factor: Fraction = SPIKE_FACTOR, min_logins: int = 10, preceding: int = 50
 ) -> DataFrame:
     """The logins at which a user's recent failure rate exceeds ``factor`` times the overall one."""
-    overall = logins.groupBy("user_id").agg(
-        F.count("*").alias("logins"), F.count_if(failed()).alias("failures")
+    # One pass gives both each user's totals and the sample by which busy users are sliced.
+    order = ["event_time", "log_id"]
+    sample = F.when(in_sample(logins.sparkSession, ["user_id"], order), F.struct(*order))
+    counted = materialize_as_table(
+        logins.groupBy("user_id", sample.alias("sample")).agg(
+            F.count("*").alias("logins"), F.count_if(failed()).alias("failures")
+        )
+    )
+    sampled = counted.dropna(subset="sample").select("user_id", "sample.*")
+    overall = counted.groupBy("user_id").agg(
+        F.sum("logins").alias("logins"), F.sum("failures").alias("failures")
     )
     # Cross-multiplied, so that the comparison is exact.
     recent = F.col("recent_failures") * F.col("logins") * factor.denominator
     usual = F.col("failures") * F.col("recent_logins") * factor.numerator
-    history = with_recent_history(logins, preceding).where(F.col("recent_logins") >= min_logins)
+    history = with_recent_history(logins, preceding, sampled)
     return (
-        join_summary(history, overall, ["user_id"])
+        join_summary(history.where(F.col("recent_logins") >= min_logins), overall, ["user_id"])
         .where(recent > usual)
         .selectExpr(
             "log_id",

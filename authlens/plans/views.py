@@ -13,12 +13,18 @@ from authlens.operators.windows import Trailing, with_trailing_counts
 from authlens.rules import BRUTE_FORCE
 
 
+def named_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
+    """Every login whose user exists, with the user's name in place of the id."""
+    return logins.join(users, "user_id").select(
+        "log_id", "username", "ip_address", "event_time", "status"
+    )
+
+
 def security_overview(logins: DataFrame, alerts: DataFrame, users: DataFrame) -> DataFrame:
     """Every login with its user's name, once per alert or once without any, newest first."""
     raised = alerts.selectExpr("log_id", "alert_type", "severity", "created_at AS alert_time")
     return (
-        logins.join(users, "user_id")
-        .select("log_id", "username", "ip_address", "event_time", "status")
+        named_logins(logins, users)
         .join(raised, "log_id", "left")
         # The id lets the sort spread a flood within one second over tasks.
         .orderBy(F.desc("event_time"), F.desc("log_id"))
@@ -35,7 +41,9 @@ def fail_trend(logins: DataFrame, lookback: int = BRUTE_FORCE.lookback) -> DataF
     return counted.select("user_id", "event_time", "status", *attempts)
 
 
-def with_recent_history(logins: DataFrame, preceding: int) -> DataFrame:
+def with_recent_history(
+    logins: DataFrame, preceding: int, sampled: DataFrame | None = None
+) -> DataFrame:
     """Add ``recent_logins`` and ``recent_failures``: a login and those of its user just before."""
 
     def measures(window: WindowSpec) -> dict[str, Column]:
@@ -49,7 +57,7 @@ def with_recent_history(logins: DataFrame, preceding: int) -> DataFrame:
 
     rows = logins.select("log_id", "user_id", "event_time", "status", failed().alias("_failed"))
     order = ["event_time", "log_id"]
-    return over_recent_rows(rows, ["user_id"], order, preceding, measures).drop("_failed")
+    return over_recent_rows(rows, ["user_id"], order, preceding, measures, sampled).drop("_failed")
 
 
 def fail_spike(logins: DataFrame, preceding: int = 50) -> DataFrame:
