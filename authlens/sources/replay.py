@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from authlens.functions.clock import seconds
 from authlens.schema import Table
 from authlens.sources.manifests import current_edition, has_edition, new_edition
-from authlens.sources.tables import literal_path
+from authlens.sources.tables import file_stream, literal_path
 
 
 def replay(
@@ -37,7 +37,7 @@ def replay(
     for delivered in range(1, deliveries + 1):
         so_far = f"delivery={{{','.join(map(str, range(delivered)))}}}"
         streams = (
-            spark.readStream.schema(table.ddl).parquet(f"{folder}/{table.name}/{so_far}")
+            file_stream(spark).schema(table.ddl).parquet(f"{folder}/{table.name}/{so_far}")
             for table in recordings
         )
         start(*streams).awaitTermination()

@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from authlens.schema import Table
 from authlens.session import fill_settings
@@ -51,6 +52,12 @@ def read_table(
     return spark.read.load(path, file_format, table.ddl, **options)
 
 
+def file_stream(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those a week older than the last."""
+    limit = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
 def read_stream(
     spark: SparkSession, table: Table, path: str, max_bytes: int | None = None
 ) -> DataFrame:
@@ -59,8 +66,7 @@ def read_stream(
     Leave the limit out where arrival order matters: files that are written together have no order.
     """
     fill_settings(spark)
-    options = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
     # A stream needs a folder or a pattern, and this pattern lets `path` be one file as well.
     parent, _, name = path.rstrip("/").rpartition("/")
     pattern = f"{literal_path(parent) or '.'}/{{{literal_path(name)}}}"
-    return spark.readStream.load(pattern, "parquet", table.ddl, **options)
+    return file_stream(spark, max_bytes).load(pattern, "parquet", table.ddl)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authlens.sources.tables import literal_path
+from authlens.sources.tables import file_stream, literal_path
 
 
 def log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,8 +21,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def follow_lines(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """A stream of every ``line`` of the files that appear in ``folder``."""
-    options = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
-    return spark.readStream.options(**options).text(literal_path(folder)).toDF("line")
+    return file_stream(spark, max_bytes).text(literal_path(folder)).toDF("line")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

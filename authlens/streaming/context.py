@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from authlens.functions.clock import DAY, before, moment, seconds
+from authlens.functions.clock import DAY, before, seconds
 from authlens.operators.joins import stack, stack_tagged
 from authlens.schema import ALERTS, LOGINS, USER_ACCOUNTS, Table
 from authlens.session import materialize
@@ -38,13 +38,12 @@ def start_alert_context(
     alerts: DataFrame,
     logins: DataFrame,
     reach: int = DAY,
-    disorder: int = 7 * DAY,
     every: str | None = "10 seconds",
 ) -> StreamingQuery:
     """Append each alert with its login and user name as soon as both have arrived.
 
-    The two times may be ``reach`` seconds apart. An alert is given up once a whole micro-batch of
-    logins is more than ``disorder`` seconds past the last time that could match it.
+    The two times may be ``reach`` seconds apart. An alert waits for its login however late that
+    comes; every stored alert has one, so the waiting table drains by itself.
     """
     streams = {
         "alerts": alerts.dropna(subset=["log_id", "created_at"]).select(*WAITING_ALERTS.columns),
@@ -55,8 +54,8 @@ def start_alert_context(
     def step(store: Store, batch: DataFrame) -> list[Change]:
         new_alerts = batch.where("source = 'alerts'").select(*WAITING_ALERTS.columns)
         new_logins = known = batch.where("source = 'logins'").select(*SEEN_LOGINS.columns)
-        first_wanted, first_alert, first_login = batch.selectExpr(
-            "min(if(source = 'alerts', log_id, NULL))", "min(created_at)", "min(event_time)"
+        first_wanted, first_alert = batch.selectExpr(
+            "min(if(source = 'alerts', log_id, NULL))", "min(created_at)"
         ).first()
         if first_alert:
             since = before(first_alert, reach)
@@ -65,9 +64,6 @@ def start_alert_context(
         waiting = stack(store.read(WAITING_ALERTS), new_alerts)
         pairs = materialize(waiting.join(known, "log_id"))
         waiting = waiting.join(pairs.select("alert_id"), "alert_id", "left_anti")
-        if first_login:
-            cut_off = moment(before(first_login, reach + disorder))
-            waiting = waiting.where(F.col("created_at") >= cut_off)
         named = pairs.where(in_reach).join(store.read(USER_ACCOUNTS), "user_id", "left")
         return [
             Append(ALERT_CONTEXT, named),
