@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from authlens.functions.clock import day_of
 from authlens.jobs.common import log_counts, open_store, read, read_all, saved
 from authlens.operators import constraints
 from authlens.operators.joins import stack_tagged
@@ -14,13 +17,14 @@ from authlens.schema import (
     ALERTS,
     BLACKLIST_FEED,
     IP_BLACKLIST,
+    LOGIN_BACKUP,
     LOGIN_FEED,
     LOGINS,
     USER_ACCOUNTS,
     USER_FEED,
 )
-from authlens.session import materialize, materialize_as_table
-from authlens.sources.store import Store
+from authlens.session import materialize, materialize_as_table, scratch_folder
+from authlens.sources.store import Append, Store
 
 SEAL_SECRET_SETTING = "spark.authlens.seal.secret"
 
@@ -104,11 +108,19 @@ def log_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_log_seals(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, seals_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    seals_dir: str | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Seal each day's logins with a chained digest, kept apart from the logins in ``seals_dir``."""
+    """Seal each day's logins with a chained digest, kept apart from the logins in ``seals_dir``.
+
+    Recorded seals never change, so sealing again hides nothing. With ``as_of``, only the days that
+    had ended by then are sealed.
+    """
     logins = open_store(spark, data_dir, store_dir, LOGINS).read(LOGINS)
-    return saved(integrity.daily_log_seals(logins, _secret(spark)), LOG_SEALS.name, seals_dir)
+    return _sealed(logins.where(day_of("event_time") < as_of.date()) if as_of else logins, seals_dir)
 
 
 def verify_log_seals(
@@ -116,16 +128,25 @@ def verify_log_seals(
 ) -> DataFrame:
     """Say which days of a store have changed since they were sealed.
 
-    Without ``seals_dir``, the store is compared with the logins in ``data_dir`` that it began with.
+    Without ``seals_dir``, the seals are taken from the backup of the logins in ``data_dir``.
     """
     if seals_dir:
         seals = Store(spark, seals_dir).read(LOG_SEALS)
     else:
-        seals = integrity.daily_log_seals(read(spark, data_dir, LOGINS), _secret(spark))
+        seals = _sealed(read(spark, data_dir, LOGIN_BACKUP), None)
     logins = open_store(spark, data_dir, store_dir, LOGINS).read(LOGINS)
     return integrity.verify_seals(logins, seals, _secret(spark))
 
 
+def _sealed(logins: DataFrame, seals_dir: str | None) -> DataFrame:
+    """All seals in ``seals_dir``, after those of new days have been added."""
+    spark = logins.sparkSession
+    seals = Store(spark, seals_dir or scratch_folder(spark, "seals"))
+    new = integrity.daily_log_seals(logins, _secret(spark), seals.read(LOG_SEALS))
+    seals.commit(Append(LOG_SEALS, new))
+    return seals.read(LOG_SEALS)
+
+
 def _secret(spark: SparkSession) -> str:
     return spark.conf.get(SEAL_SECRET_SETTING, "")
 

@@ -127,12 +127,18 @@ def _seal(previous_seal: Column, digest: Column) -> Column:
     return F.sha2(F.concat_ws("|", previous_seal, digest), 256)
 
 
-def daily_log_seals(logins: DataFrame, secret: str = "") -> DataFrame:
+def daily_log_seals(
+    logins: DataFrame, secret: str = "", recorded: DataFrame | None = None
+) -> DataFrame:
     """A seal per day that covers its logins and the seal before it.
 
     Unlike the row hashes, seals expose deleted rows and edits whose hash was recomputed. With a
-    ``secret``, only its holders can work out changes that would leave a seal intact.
+    ``secret``, only its holders can work out changes that would leave a seal intact. Given the
+    ``recorded`` seals, only later days are sealed, and their chain goes on from the last of those.
     """
+    first = F.lit(None).cast("string")
+    if recorded is not None and (last := recorded.orderBy(F.desc("day")).first()):
+        logins, first = logins.where(day_of("event_time") > last.day), F.lit(last.seal)
 
     def extend(seals: Column, day: Column) -> Column:
         return F.array_append(seals, _seal(F.element_at(seals, -1), day["digest"]))
@@ -145,24 +151,28 @@ def daily_log_seals(logins: DataFrame, secret: str = "") -> DataFrame:
     return (
         _daily_digests(logins, secret)
         .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("days"))
-        .withColumn("seals", F.aggregate("days", F.array(F.lit(None).cast("string")), extend))
+        .withColumn("seals", F.aggregate("days", F.array(first), extend))
         .select(F.inline(F.transform("days", with_seals)))
         .drop("digest")
     )
 
 
 def verify_seals(logins: DataFrame, seals: DataFrame, secret: str = "") -> DataFrame:
-    """Each day's ``verdict`` against earlier seals: intact, altered, emptied or unsealed.
+    """Each day's ``verdict`` against earlier seals: intact, altered, emptied, unsealed or unlinked.
 
-    A day is checked against the previous seal on record, so one altered day taints no other.
+    A day is checked against the previous seal on record, so one altered day taints no other. It
+    is unlinked if that is not the seal of the day before it, because a seal was removed or replaced.
     """
+    # One row per calendar day.
+    seals = seals.withColumn("seal_before", F.lag("seal").over(Window.orderBy("day")))
     days = seals.join(_daily_digests(logins, secret).select("day", "digest"), "day", "full")
     verdicts = {
         "unsealed": F.col("seal").isNull(),
         "emptied": F.col("digest").isNull(),
-        "intact": F.col("seal") == _seal(F.col("previous_seal"), F.col("digest")),
+        "altered": F.col("seal") != _seal(F.col("previous_seal"), F.col("digest")),
+        "unlinked": F.expr("NOT previous_seal <=> seal_before"),
     }
-    return days.select("day", first_label(verdicts, "altered").alias("verdict"))
+    return days.select("day", first_label(verdicts, "intact").alias("verdict"))
 
 
 def clock_skew_report(feed: DataFrame, rule: Rule = BRUTE_FORCE) -> DataFrame:

@@ -164,3 +164,10 @@ LOGIN_REVIEWS = Table(
     {"review_id": "bigint", "log_id": "bigint", "is_attack": "boolean"},
     id_column="review_id",
 )
+
+# A trusted earlier copy of the logins, without their hashes.
+LOGIN_BACKUP = Table(
+    "login_backup",
+    LOGINS.pick("log_id", "user_id", "event_time", "ip_address", "status"),
+    id_column="log_id",
+)

@@ -70,10 +70,10 @@ def fill(store, contents):
     store.commit(*(Replace(t, frame(store.spark, t, records)) for t, records in contents.items()))
 
 
-def write_tables(folder, contents):
-    """Write a folder of input tables, empty except for ``{table: records}``."""
+def write_tables(folder, contents, but=()):
+    """Write a folder of all input tables ``but`` some, empty except for ``{table: records}``."""
     Path(folder).mkdir(exist_ok=True)
-    for table in INPUT_TABLES:
+    for table in set(INPUT_TABLES).difference(but):
         pq.write_table(_arrow(table, contents.get(table, [])), f"{folder}/{table.name}.parquet")
     return str(folder)
 
@@ -83,7 +83,7 @@ def deliver(folder, table, records):
     folder.mkdir(exist_ok=True)
     name = f"{uuid.uuid4().hex}.parquet"
     pq.write_table(_arrow(table, records), folder / f"_{name}")
-    (folder / f"_{name}").rename(folder / name)
+    return (folder / f"_{name}").rename(folder / name)
 
 
 def records_of(folder, table):

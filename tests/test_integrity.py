@@ -5,7 +5,7 @@ import pytest
 from authlens.functions.clock import DAY
 from authlens.jobs import audit, maintenance
 from authlens.plans.integrity import daily_log_seals, log_id_gaps, verify_seals
-from authlens.schema import LOGINS, PURGE_REQUESTS
+from authlens.schema import LOGIN_BACKUP, LOGINS, PURGE_REQUESTS
 from tests.helpers import at, frame, login, rows_of, values_of, write_tables
 
 HISTORY = [login(1, 0), login(2, DAY), login(3, DAY, 2, "a|b"), login(4, 5 * DAY, 1, "")]
@@ -59,11 +59,26 @@ def test_verification_names_only_the_days_that_changed(spark):
     assert verdicts == ["emptied", "altered", "intact", "unsealed"]
 
 
-def test_written_seals_expose_a_later_purge(spark, tmp_path):
-    tables = write_tables(tmp_path / "in", {LOGINS: HISTORY, PURGE_REQUESTS: [{"log_id": 2}]})
+def test_a_day_that_goes_together_with_its_seal_breaks_the_chain(spark):
+    seals = daily_log_seals(frame(spark, LOGINS, HISTORY)).where("first_log_id != 2")
+    found = verify_seals(frame(spark, LOGINS, HISTORY[::3]), seals)
+    assert [verdict for _, verdict in rows_of(found)] == ["intact", "unlinked"]
+
+
+def test_sealing_day_by_day_gives_the_same_chain(spark, tmp_path):
+    tables, seals = write_tables(tmp_path / "in", {LOGINS: HISTORY}), str(tmp_path / "seals")
+    assert audit.daily_log_seals(spark, tables, seals_dir=seals, as_of=at(DAY)).count() == 1
+    whole = daily_log_seals(frame(spark, LOGINS, HISTORY))
+    assert rows_of(audit.daily_log_seals(spark, tables, seals_dir=seals)) == rows_of(whole)
+
+
+def test_written_seals_expose_a_later_purge_even_after_sealing_again(spark, tmp_path):
+    inputs = {LOGINS: HISTORY, LOGIN_BACKUP: HISTORY, PURGE_REQUESTS: [{"log_id": 2}]}
+    tables = write_tables(tmp_path / "in", inputs)
     folders = tables, str(tmp_path / "store"), str(tmp_path / "seals")
     audit.daily_log_seals(spark, *folders)
     maintenance.purge_logins(spark, *folders[:2])
+    audit.daily_log_seals(spark, *folders)
     for given in (folders, folders[:2]):
         verdicts = values_of(audit.verify_log_seals(spark, *given), "verdict")
         assert verdicts == ["altered", "intact", "intact"]
