@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +56,24 @@ class HabitModel:
         attempt's own day never counts for it, so an attack cannot make itself look normal.
         """
         dated = attempts.withColumn("today", day_of(clock))
-        account, pair = ["user_id"], ["user_id", "ip_address"]
-        daily = habits.groupBy("user_id", "day").agg(*(F.sum(name).alias(name) for name in COUNTS))
-        of_account = self._baselines(dated, daily, account, COUNTS)
-        of_pair = self._baselines(dated, habits, pair, ["attempts"]).toDF(*pair, "today", "visits")
-        known = join_summary(dated, of_account, [*account, "today"], "left")
-        known = join_summary(known, of_pair, [*pair, "today"], "left")
+
+        def with_days(counts: DataFrame, keys: list[str]) -> DataFrame:
+            # Both sides are counted per day already, so a busy key has no more rows than any other.
+            return counts.join(dated.select(*keys, "today").distinct(), keys)
+
+        return self.score_against(attempts, *self._baselines(habits, with_days), clock)
+
+    def baselines_on(self, habits: DataFrame, today: date) -> tuple[DataFrame, DataFrame]:
+        """The baselines of all accounts, and of all their addresses, that hold throughout a day."""
+        return self._baselines(habits, lambda counts, _: counts.withColumn("today", F.lit(today)))
+
+    def score_against(
+        self, attempts: DataFrame, of_account: DataFrame, of_address: DataFrame, clock: str
+    ) -> DataFrame:
+        """:meth:`score`, given the baselines of the attempts' days."""
+        dated = attempts.withColumn("today", day_of(clock))
+        known = join_summary(dated, of_account, ["user_id", "today"], "left")
+        known = join_summary(known, of_address, ["user_id", "ip_address", "today"], "left")
 
         weight, failures = F.col("attempts"), F.col("failures")
         alike = (
@@ -76,15 +90,20 @@ class HabitModel:
         )
 
     def _baselines(
-        self, dated: DataFrame, habits: DataFrame, keys: list[str], counts: list[str]
-    ) -> DataFrame:
-        """For each key and ``today`` in ``dated``, the faded sums of the days before it."""
+        self, habits: DataFrame, with_days: Callable[[DataFrame, list[str]], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """For each key and ``today`` that ``with_days`` adds, the faded sums of the days before."""
         age = F.date_diff("today", "day")
         fading = F.pow(0.5, age / self.half_life_days)
-        # Both sides are counted per day already, so a busy key has no more rows than any other.
-        return (
-            habits.join(dated.select(*keys, "today").distinct(), keys)
-            .where(age.between(1, self.memory_days))
-            .groupBy(*keys, "today")
-            .agg(*(F.sum(F.col(name) * fading).alias(name) for name in counts))
-        )
+
+        def faded(counts: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+            return (
+                with_days(counts, keys)
+                .where(age.between(1, self.memory_days))
+                .groupBy(*keys, "today")
+                .agg(*(F.sum(F.col(name) * fading).alias(name) for name in names))
+            )
+
+        daily = habits.groupBy("user_id", "day").agg(*(F.sum(name).alias(name) for name in COUNTS))
+        visits = habits.withColumnRenamed("attempts", "visits")
+        return faded(daily, ["user_id"], COUNTS), faded(visits, ["user_id", "ip_address"], ["visits"])

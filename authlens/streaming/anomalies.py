@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from authlens.models.habits import COUNTS, HabitModel, habit_counts
 from authlens.operators.joins import stack
 from authlens.schema import ATTEMPT_COLUMNS, LOGIN_FEED, LOGINS, Table
 from authlens.session import materialize
-from authlens.sources.store import Append, Change, Store
+from authlens.sources.store import Append, Change, Replace, Store
 from authlens.streaming.runner import commit_batches
-from authlens.workflows.intake import Intake, admit_attempts, earliest
+from authlens.workflows.intake import Intake, admit_attempts
 
 SCORED_ATTEMPTS = Intake("attempt_scores", LOGIN_FEED)
 HABITS = Table(
@@ -21,6 +22,13 @@ HABITS = Table(
     LOGINS.pick("user_id", "ip_address") | {"day": "date"} | dict.fromkeys(COUNTS, "bigint"),
     time_column="day",
 )
+# The baselines of the latest day on which anything arrived.
+ACCOUNT_BASELINES = Table(
+    "account_baselines", {"user_id": "bigint", "today": "date"} | dict.fromkeys(COUNTS, "double")
+)
+ADDRESS_BASELINES = Table(
+    "address_baselines", LOGINS.pick("user_id", "ip_address") | {"today": "date", "visits": "double"}
+)
 ATTEMPT_SCORES = Table(
     "attempt_scores",
     ATTEMPT_COLUMNS | {"baseline_weight": "double", "score": "double", "is_outlier": "boolean"},
@@ -50,14 +58,28 @@ def start_anomalies(
         admission = admit_attempts(store, SCORED_ATTEMPTS, batch)
         attempts = admission.accepted
         learned = materialize(habit_counts(attempts, "ingest_time"))
-        oldest = earliest(learned, "day") - timedelta(days=model.memory_days)
-        habits = stack(store.read(HABITS, since=oldest), learned)
-        scores = materialize(model.score(attempts, habits, "ingest_time"))
+        scores, baselines = _scored(store, model, attempts, learned)
         return [
             Append(ATTEMPT_SCORES, scores),
             Append(ANOMALY_ALERTS, scores.where("is_outlier")),
             Append(HABITS, learned),
+            *baselines,
             *admission.changes,
         ]
 
     return commit_batches(feed, store, ATTEMPT_SCORES.name, step, every)
+
+
+def _scored(
+    store: Store, model: HabitModel, attempts: DataFrame, learned: DataFrame
+) -> tuple[DataFrame, list[Change]]:
+    """Score by the stored baselines; only a batch that begins a day reads habits and renews them."""
+    tables = ACCOUNT_BASELINES, ADDRESS_BASELINES
+    first, last = learned.agg(F.min("day"), F.max("day")).first()
+    stored = store.read(ACCOUNT_BASELINES).first()
+    if first is None or stored and first == last == stored.today:
+        return materialize(model.score_against(attempts, *map(store.read, tables), "ingest_time")), []
+    oldest = datetime.combine(first, time()) - timedelta(days=model.memory_days)
+    habits = stack(store.read(HABITS, since=oldest), learned)
+    renewed = list(map(Replace, tables, model.baselines_on(habits, last)))
+    return materialize(model.score(attempts, habits, "ingest_time")), renewed
