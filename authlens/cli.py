@@ -1,4 +1,4 @@
-"""The ``authlens`` command: run any job, or watch a feed until stopped."""
+"""The ``authlens`` command: run any job, or operate a store."""
 
 from __future__ import annotations
 
@@ -6,20 +6,14 @@ import argparse
 import inspect
 import json
 import logging
-import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import get_args, get_type_hints
 
-from pyspark.sql import DataFrame, SparkSession
-
+from authlens.commands import COMMANDS
 from authlens.jobs import all_jobs
-from authlens.rules import BRUTE_FORCE, LISTING, Rule
-from authlens.schema import LOGIN_FEED
+from authlens.rules import Rule
 from authlens.session import build_session
-from authlens.sources.store import Store
-from authlens.sources.tables import read_stream
-from authlens.streaming.monitor import read_summary, start_monitor
 
 # How to read an option's value, and how to show it in the help, where its type cannot do both.
 _READERS = {
@@ -29,28 +23,6 @@ _READERS = {
 }
 
 
-def watch(
-    spark: SparkSession,
-    store_dir: str,
-    feed_dir: str,
-    brute_force: Rule = BRUTE_FORCE,
-    listing: Rule = LISTING,
-    every: str = "5 seconds",
-    once: bool = False,
-) -> DataFrame:
-    """Apply the attempts that appear in a folder to a store until stopped, then summarise."""
-    store, feed = Store(spark, store_dir), read_stream(spark, LOGIN_FEED, feed_dir)
-    query = start_monitor(store, feed, brute_force, listing, every=None if once else every)
-    try:
-        # Waiting here rather than inside the JVM lets Ctrl-C through cleanly.
-        while query.isActive:
-            time.sleep(1)
-        query.awaitTermination()
-    except KeyboardInterrupt:
-        query.stop()
-    return read_summary(store)
-
-
 def build_parser() -> argparse.ArgumentParser:
     """A sub-command per job, whose arguments are the parameters of the job's function."""
     common = argparse.ArgumentParser(add_help=False)
@@ -61,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser("authlens", description="Login-security analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in {"watch": watch, **all_jobs()}.items():
+    for name, job in ({command.__name__: command for command in COMMANDS} | all_jobs()).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=about)
@@ -91,12 +63,12 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in parameters:
         name, default = parameter.name, parameter.default
         option, kind = f"--{name.replace('_', '-')}", (get_args(hints[name]) or [hints[name]])[0]
+        reader, form = _READERS.get(kind, (kind, None))
         if default is parameter.empty:
-            command.add_argument(name)
+            command.add_argument(name, type=reader)
         elif kind is bool:
             command.add_argument(option, action="store_true")
         else:
-            reader, form = _READERS.get(kind, (kind, None))
             about = None if default is None else f"default: {default}"
             command.add_argument(option, type=reader, default=default, metavar=form, help=about)
 

@@ -13,7 +13,6 @@ from authlens.sources.manifests import current_edition, has_edition, new_edition
 from authlens.sources.store import Replace, Store
 from authlens.sources.tables import read_table, table_path
 from authlens.sources.text_logs import write_lines
-from authlens.workflows.catalog import republish
 
 log = logging.getLogger("authlens.jobs")
 
@@ -21,20 +20,23 @@ log = logging.getLogger("authlens.jobs")
 SNAPSHOT_TIME = datetime(2025, 3, 29)
 
 
-def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """One input table."""
-    return read_all(spark, data_dir, table)[0]
+def read(
+    spark: SparkSession, data_dir: str, table: Table, since: datetime | None = None
+) -> DataFrame:
+    """One input table. ``since`` says that older rows are not needed, so a store may skip them."""
+    return _read(Store(spark, data_dir), table, since)
 
 
 def read_all(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Several input tables, in the order given, from a folder of tables or from a store."""
     store = Store(spark, data_dir)
-    return [
-        store.read(table)
-        if store.has(table)
-        else read_table(spark, table, table_path(data_dir, table))
-        for table in tables
-    ]
+    return [_read(store, table) for table in tables]
+
+
+def _read(store: Store, table: Table, since: datetime | None = None) -> DataFrame:
+    if store.has(table):
+        return store.read(table, since=since)
+    return read_table(store.spark, table, table_path(store.root, table))
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None, *tables: Table) -> Store:
@@ -42,7 +44,6 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None, *table
     store = Store(spark, store_dir or scratch_folder(spark, "store"))
     if missing := {table: table_path(data_dir, table) for table in tables if not store.has(table)}:
         store.attach(missing)
-    store.on_change(republish)
     return store
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from authlens.jobs.common import SNAPSHOT_TIME, open_store, read, read_all, saved
 from authlens.plans import backtests, detection, log_lines, screening
@@ -123,19 +124,26 @@ def recent_failures(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The failures that count towards an alert at a given moment."""
-    return detection.recent_failures(read(spark, data_dir, LOGINS), as_of)
+    logins = read(spark, data_dir, LOGINS, since=BRUTE_FORCE.horizon(as_of))
+    return detection.recent_failures(logins, as_of)
 
 
 def alerts_since(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The brute-force alerts that count towards a listing at a given moment."""
-    return detection.alerts_since(read(spark, data_dir, ALERTS), as_of)
+    alerts = read(spark, data_dir, ALERTS, since=LISTING.horizon(as_of))
+    return detection.alerts_since(alerts, as_of)
 
 
 def current_watchlist(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Show which users and addresses are near or over a threshold at a given moment."""
-    return detection.current_watchlist(*read_all(spark, data_dir, LOGINS, ALERTS), as_of)
+    logins = read(spark, data_dir, LOGINS, since=BRUTE_FORCE.horizon(as_of))
+    alerts = alerts_since(spark, data_dir, as_of)
+    # Recent alerts point at recent ids, and a bound on the id lets the scan skip all older logins.
+    alerted = F.col("log_id") >= alerts.agg(F.min("log_id")).scalar()
+    raised = detection.alerts_with_ip(alerts, read(spark, data_dir, LOGINS).where(alerted))
+    return detection.current_watchlist(detection.recent_failures(logins, as_of), raised)
 
 
 def alerts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,10 +55,11 @@ def cluster_ip_behaviour(
 
 
 def forecast_hourly_logins(
-    spark: SparkSession, data_dir: str, start: datetime = HOLDOUT_START
+    spark: SparkSession, data_dir: str, start: datetime = HOLDOUT_START, history_weeks: int = 3
 ) -> DataFrame:
     """Forecast a week of hourly successful logins from the weeks before it.
 
     An hour far below its forecast suggests an outage, and one far above it a surge.
     """
-    return forecast_week(read(spark, data_dir, LOGINS), start)
+    logins = read(spark, data_dir, LOGINS, since=start - timedelta(weeks=history_weeks))
+    return forecast_week(logins, start, history_weeks)

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from authlens.jobs.common import open_store, read, unpacked_logs
+from authlens.plans.summaries import address_totals
 from authlens.schema import ALERTS, IP_BLACKLIST, LOGIN_FEED, LOGINS, USER_ACCOUNTS, Table
 from authlens.sources.replay import replay
 from authlens.sources.store import Store
 from authlens.sources.tables import read_stream, table_path
 from authlens.sources.text_logs import follow_lines
-from authlens.streaming import anomalies, context, detection, ingest, monitor, panels
+from authlens.streaming import anomalies, context, detection, ingest, monitor, panels, stages
 
 Starter = Callable[..., StreamingQuery]
 
@@ -55,14 +56,30 @@ def monitor_logins_live(
     return store.read(monitor.ATTEMPT_OUTCOMES)
 
 
+def stream_into_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Keep the store current with separate streams for ingesting, alerting and listing.
+
+    Each follows what the one before it appended, and the monitoring page's data is published last.
+    Returns each address's logins and alerts afterwards, and when it was listed.
+    """
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS, ALERTS, IP_BLACKLIST)
+    _replay(ingest.start_ingest, store, data_dir, deliveries, LOGIN_FEED)
+    for start in (stages.start_alerting, stages.start_listing, stages.start_dashboard_refresh):
+        _drain(start, store, data_dir)
+    return address_totals(*map(store.read, (LOGINS, ALERTS, IP_BLACKLIST)))
+
+
 def stream_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Continuously validate, hash and append incoming attempts.
 
-    A redelivery is dropped however late it comes. Returns the table written so far.
+    They go into the store's login table, and a redelivery is dropped however late it comes. Returns
+    the attempts taken so far.
     """
     store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS)
     _drain(ingest.start_ingest, store, data_dir, LOGIN_FEED)
-    return store.read(ingest.LIVE_LOGINS)
+    return store.read(ingest.LIVE_LOGINS).drop("log_id", "position")
 
 
 def stream_screen_logins(
@@ -90,8 +107,14 @@ def stream_login_lines(
 def stream_bruteforce(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Raise a brute-force alert as each qualifying failure arrives."""
+    """Raise a brute-force alert as each qualifying failure arrives.
+
+    On a store that ``stream_ingest`` feeds, it follows those logins and adds to the store's alerts.
+    """
     store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS)
+    if store.has(ingest.LIVE_LOGINS):
+        _drain(stages.start_alerting, store, data_dir)
+        return store.read(stages.RAISED_ALERTS).select(*detection.LIVE_ALERTS.columns)
     _replay(detection.start_bruteforce, store, data_dir, deliveries, LOGIN_FEED)
     return store.read(detection.LIVE_ALERTS)
 
@@ -99,9 +122,15 @@ def stream_bruteforce(
 def stream_blacklist(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """List an address, once, as its third brute-force alert in thirty minutes arrives."""
+    """List an address, once, as its third brute-force alert in thirty minutes arrives.
+
+    On a store to which ``stream_bruteforce`` adds alerts, it follows those.
+    """
     store = open_store(spark, data_dir, store_dir, LOGINS, IP_BLACKLIST)
-    _replay(detection.start_blacklist, store, data_dir, deliveries, ALERTS)
+    if store.has(stages.RAISED_ALERTS):
+        _drain(stages.start_listing, store, data_dir)
+    else:
+        _replay(detection.start_blacklist, store, data_dir, deliveries, ALERTS)
     return store.read(detection.LIVE_LISTINGS)
 
 

@@ -141,8 +141,8 @@ def export_logins_csv(
 ) -> DataFrame:
     """Export all logins as CSV files, and return the records as read back.
 
-    Each export goes to a new folder under ``export_dir`` and replaces the last once it is complete,
-    so a reporting tool never loads half of one.
+    An export replaces the last one in ``<export_dir>/current`` only once it is complete, so a
+    reporting tool never loads half of one.
     """
     export_dir = export_dir or scratch_folder(spark, "export")
     export = export_logins(read(spark, data_dir, LOGINS), export_dir)

@@ -9,6 +9,7 @@ from authlens.jobs.common import log, open_store, read
 from authlens.operators.joins import flag_matches, stack_tagged
 from authlens.schema import (
     ALERTS,
+    LOGIN_BACKUP,
     LOGIN_FEED,
     LOGINS,
     PURGE_REQUESTS,
@@ -41,6 +42,16 @@ def purge_users(spark: SparkSession, data_dir: str, store_dir: str | None = None
     return maintenance.purge_users(store, read(spark, data_dir, PURGE_REQUESTS))
 
 
+def restore_logins(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Repair tampered logins from a backup: undo edits and put back deleted rows.
+
+    Logins that are newer than the backup stay. Returns every login afterwards, with what was done.
+    """
+    store = open_store(spark, data_dir, store_dir, USER_ACCOUNTS, LOGINS)
+    actions = maintenance.restore_logins(store, read(spark, data_dir, LOGIN_BACKUP))
+    return store.read(LOGINS).drop("processed").join(actions, "log_id")
+
+
 def rekey_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give accounts new ids and carry the change through to their logins.
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authlens.jobs.common import open_store, read, read_all, saved
+from authlens.jobs.common import open_store, read, read_all
 from authlens.plans import detection, summaries, trends, views
 from authlens.schema import ALERTS, IP_BLACKLIST, LOGINS, STORE_TABLES, USER_ACCOUNTS
+from authlens.session import scratch_folder
+from authlens.sources.publishing import publish_table
+from authlens.streaming.stages import dashboard_root
 from authlens.workflows import catalog
 
 ALERTS_PER_ACCOUNT = """
@@ -66,10 +69,11 @@ def dashboard_snapshot(
 ) -> DataFrame:
     """Write the monitoring page's totals, newest alerts and blacklist.
 
-    The panels are one table that replaces the last snapshot, so a page never shows a mix of two.
+    The panels are one table that replaces the last snapshot in ``<store_dir>/dashboard/current``,
+    so a page never shows a mix of two.
     """
     panels = summaries.dashboard_panels(*read_all(spark, data_dir, LOGINS, ALERTS, IP_BLACKLIST))
-    return saved(panels, summaries.DASHBOARD.name, store_dir)
+    return publish_table(panels, dashboard_root(store_dir or scratch_folder(spark, "store")))
 
 
 def security_summary(spark: SparkSession, data_dir: str) -> DataFrame:

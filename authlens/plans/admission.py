@@ -17,6 +17,8 @@ def judge_attempts(feed: DataFrame, users: DataFrame) -> DataFrame:
     """Each attempt once, unchanged, with its ``deliveries`` and a ``reject_reason`` if unfit."""
     # Redeliveries are exact copies.
     attempts = feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries"))
+    # Narrowing the accounts first spares them a shuffle whenever the attempts are few.
+    users = users.join(feed.select("user_id").distinct(), "user_id", "left_semi")
     checked = flag_matches(validate_rows(attempts, LOGINS), users, ["user_id"], "_known")
     reason = F.coalesce("reject_reason", F.when(~F.col("_known"), "unknown_user"))
     return checked.withColumn("reject_reason", reason).drop("_known")

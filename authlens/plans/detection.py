@@ -176,13 +176,12 @@ def new_listings(
 
 
 def current_watchlist(
-    logins: DataFrame,
-    alerts: DataFrame,
-    as_of: datetime,
-    brute_force: Rule = BRUTE_FORCE,
-    listing: Rule = LISTING,
+    failures: DataFrame, raised: DataFrame, brute_force: Rule = BRUTE_FORCE, listing: Rule = LISTING
 ) -> DataFrame:
-    """How near each user is to an alert, and each address to a listing, at ``as_of``."""
+    """How near each user is to an alert, and each address to a listing.
+
+    Takes the failures and the alerts, with their addresses, that count at the moment in question.
+    """
 
     def standing(kind: str, events: DataFrame, key: str, time: str, rule: Rule) -> DataFrame:
         counted = events.groupBy(key).agg(F.count("*").alias("hits"), F.max(time).alias("latest"))
@@ -194,11 +193,6 @@ def current_watchlist(
             (F.col("hits") >= rule.threshold).alias("reached"),
         )
 
-    failures = recent_failures(logins, as_of, brute_force)
-    recent = alerts_since(alerts, as_of, listing)
-    # Recent alerts point at recent ids, and a bound on the id lets the scan skip all older logins.
-    first_id = recent.agg(F.min("log_id")).scalar()
-    raised = alerts_with_ip(recent, logins.where(F.col("log_id") >= first_id))
     return stack(
         standing("user", failures, "user_id", "event_time", brute_force),
         standing("address", raised, "ip_address", "created_at", listing),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.schema import LOGINS, Table
-from authlens.sources.manifests import current_edition, new_edition
+from authlens.sources.publishing import publication, published_folder
 from authlens.sources.tables import literal_path
 
 EXPORTED_LOGINS = Table(
@@ -33,19 +33,16 @@ class Export(NamedTuple):
 
 
 def export_logins(logins: DataFrame, root: str) -> Export:
-    """Write logins as CSV files with CRLF line ends, replacing the earlier export under ``root``.
-
-    The files go to a new sub-folder, which becomes the current export once it is complete.
-    """
+    """Write logins as CSV files with CRLF line ends, replacing the export in ``<root>/current``."""
     written = Observation()
     records = logins.select(*EXPORTED_LOGINS.columns).observe(written, F.count("*").alias("rows"))
-    with new_edition(logins.sparkSession, root) as folder:
+    with publication(logins.sparkSession, root) as folder:
         records.write.options(**_DIALECT).csv(folder, lineSep="\r\n")
-    return Export(folder, written.get["rows"])
+    return Export(published_folder(root), written.get["rows"])
 
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
     """The records of the current export. Nothing in it is null, so an empty field is empty text."""
     reader = spark.read.schema(EXPORTED_LOGINS.ddl).options(**_DIALECT, mode="FAILFAST")
-    records = reader.csv(literal_path(current_edition(spark, root)), multiLine=True)
+    records = reader.csv(literal_path(published_folder(root)), multiLine=True)
     return records.fillna("")

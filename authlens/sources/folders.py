@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.functions.clock import DAY, seconds
+from authlens.operators.joins import stack
 from authlens.schema import Table
 from authlens.sources.tables import conform, empty_table, literal_path
 
@@ -35,7 +36,7 @@ class Folder(NamedTuple):
 
 def write_folders(root: str, table: Table, rows: DataFrame) -> list[Folder]:
     """Write ``rows`` to a new place under ``root``, by day if the table asks for it."""
-    name = f"{table.name}/{uuid.uuid4().hex}"
+    name = f"{table.name}/written={uuid.uuid4().hex}"
     path, rows, written = f"{root}/{name}", conform(rows, table), Observation()
     bounds = [F.count("*").alias("rows")]
     if table.id_column:
@@ -65,11 +66,25 @@ def write_folders(root: str, table: Table, rows: DataFrame) -> list[Folder]:
 def read_folders(
     spark: SparkSession, root: str, table: Table, folders: Sequence[Folder]
 ) -> DataFrame:
-    """The rows of ``folders`` under the table's declared schema."""
-    if not folders:
-        return empty_table(spark, table)
-    paths = (folder.path if folder.attached else f"{root}/{folder.path}" for folder in folders)
-    return spark.read.schema(table.ddl).parquet(*map(literal_path, paths)).select(*table.columns)
+    """The rows of ``folders`` under the table's declared schema.
+
+    A table that is filed by day also has the partition column ``dated``, by which Spark prunes.
+    """
+
+    def paths(chosen: Sequence[Folder]) -> list[str]:
+        return [literal_path(f.path if f.attached else f"{root}/{f.path}") for f in chosen]
+
+    filed, loose = [f for f in folders if f.day], [f for f in folders if not f.day]
+    parts = []
+    if filed:
+        reader = spark.read.schema(f"{table.ddl}, written string, dated date")
+        rows = reader.option("basePath", f"{root}/{table.name}").parquet(*paths(filed))
+        parts.append(rows.select(*table.columns, "dated"))
+    if loose or not filed:
+        reader = spark.read.schema(table.ddl)
+        rows = reader.parquet(*paths(loose)) if loose else empty_table(spark, table)
+        parts.append(rows.select(*table.columns, *([_dated(table)] if table.by_day else [])))
+    return stack(*parts)
 
 
 def days_of(table: Table, rows: DataFrame) -> set[str]:

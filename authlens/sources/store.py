@@ -51,6 +51,8 @@ class Rewrite(NamedTuple):
 Change = Append | Replace | Rewrite
 _Contents = dict[str, list[Folder]]
 
+_LISTENERS: dict[tuple[str, str], Callable[[], None]] = {}
+
 
 class Store:
     """The tables under ``root``, as of the moment it was opened, refreshed or last written.
@@ -67,7 +69,6 @@ class Store:
         self.progress: dict[str, int] = {}
         self._tables: _Contents = {}
         self._relied_on: set[str] = set()
-        self._listeners: list[Callable[[Store], None]] = []
         self._manifests = Manifests(spark, root)
         self.refresh()
 
@@ -83,10 +84,14 @@ class Store:
             self._move_to(version, tables, manifest["progress"])
         return self
 
-    def on_change(self, listener: Callable[[Store], None]) -> None:
-        """Call ``listener`` whenever this object moves to a new version."""
-        if listener not in self._listeners:
-            self._listeners.append(listener)
+    @property
+    def uri(self) -> str:
+        """The root, written in the same way by everyone who opens this store."""
+        return self._manifests.qualified(self.root)
+
+    def on_commit(self, listener: Callable[[], None]) -> None:
+        """Call ``listener`` after every commit to this store in this application, streams' too."""
+        _LISTENERS[self.spark.sparkContext.applicationId, self.uri] = listener
 
     def has(self, table: Table) -> bool:
         """Whether ``table`` was ever written or attached."""
@@ -97,21 +102,33 @@ class Store:
         return self.has(derived) and self._changed_in(derived.name) >= self._changed_in(source.name)
 
     def read(
-        self, table: Table, *, since: datetime | None = None, after_id: int | None = None
+        self,
+        table: Table,
+        *,
+        since: datetime | None = None,
+        after_id: int | None = None,
+        dated: bool = False,
     ) -> DataFrame:
-        """The table, or its rows from a time on or above an id; older files are not opened."""
+        """The table, or its rows from a time on or above an id; older files are not opened.
+
+        With ``dated``, a table that is filed by day keeps its partition column of that name.
+        """
         folders, wanted = self._folders(table), F.lit(True)
         if since is not None:
+            # Parquet skips nothing by a zoneless time, and a stream needs less than whole days.
             first = seconds_at(since)
             folders = [f for f in folders if f.last_second is None or f.last_second >= first]
             wanted &= F.col(table.time_column) >= moment(since)
+            if table.by_day:
+                wanted &= F.col("dated") >= moment(since).cast("date")
         if after_id is not None:
             folders = [f for f in folders if f.last_id is None or f.last_id > after_id]
             wanted &= F.col(table.id_column) > after_id
-        return self._scan(table, folders).where(wanted)
+        rows = read_folders(self.spark, self.root, table, folders).where(wanted)
+        return rows if dated else rows.drop("dated")
 
     def last_id(self, table: Table) -> int:
-        """The id after which new rows are numbered: the largest written, or 0 if there is none."""
+        """The id after which new rows are numbered: the largest stored, or 0 if there is none."""
         folders = self._folders(table)
         for index, folder in enumerate(folders):
             # Attached data is measured once; the next commit puts the answer on record.
@@ -141,7 +158,7 @@ class Store:
         return self._tables.get(table.name, [])
 
     def _scan(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
-        return read_folders(self.spark, self.root, table, folders)
+        return read_folders(self.spark, self.root, table, folders).drop("dated")
 
     def _changed_in(self, name: str) -> int:
         return self.progress.get(f"changed/{name}", 0)
@@ -167,6 +184,10 @@ class Store:
         else:
             return current
         kept = [folder for folder in current if folder not in outdated]
+        if isinstance(change, Rewrite) and table.id_column and kept:
+            # The days of one write share their bound, which may have been a rewritten row's id.
+            (largest,) = self._scan(table, kept).agg(F.max(table.id_column)).first()
+            kept = [folder._replace(last_id=min(folder.last_id, largest)) for folder in kept]
         return kept + write_folders(self.root, table, rows)
 
     def _update(self, written: _Contents, progress: Mapping[str, int]) -> None:
@@ -186,9 +207,9 @@ class Store:
         listed = {name: [f._asdict() for f in folders] for name, folders in tables.items()}
         self._manifests.publish(version, {"tables": listed, "progress": progress})
         self._move_to(version, tables, progress)
+        if listener := _LISTENERS.get((self.spark.sparkContext.applicationId, self.uri)):
+            listener()
 
     def _move_to(self, version: int, tables: _Contents, progress: dict[str, int]) -> None:
         self.version, self._tables, self.progress = version, tables, progress
-        for listener in self._listeners:
-            listener(self)
         self._relied_on = set()

@@ -12,16 +12,19 @@ from authlens.plans.views import status_counts
 from authlens.schema import ATTEMPT_COLUMNS, IP_BLACKLIST, LOGIN_FEED, LOGINS, Table
 from authlens.session import materialize
 from authlens.sources.store import Append, Change, Store
-from authlens.streaming.runner import commit_batches
+from authlens.streaming.runner import commit_batches, journal_entries
 from authlens.workflows.daily import DAILY_COLUMNS, add_daily_counts
-from authlens.workflows.intake import Intake, admit_attempts, unseen
-from authlens.workflows.loading import stamped
+from authlens.workflows.intake import admit_attempts, unseen
+from authlens.workflows.loading import ARRIVAL_ORDER, ATTEMPTS, stamped, with_fresh_ids
 
 _GATE_INPUT = LOGIN_FEED.pick("attempt_id", "ingest_time", "ip_address")
 
-LIVE_ATTEMPTS = Intake("live_logins", LOGIN_FEED)
+# The journal of streamed logins, which keeps the arrival times that the login table lacks.
 LIVE_LOGINS = Table(
-    "live_logins", ATTEMPT_COLUMNS | LOGINS.pick("processed", "log_hash"), time_column="ingest_time"
+    "live_logins",
+    ATTEMPT_COLUMNS | LOGINS.pick("processed", "log_hash", "log_id") | {"position": "bigint"},
+    id_column="position",
+    time_column="ingest_time",
 )
 GATE_DECISIONS = Table(
     "gate_decisions",
@@ -34,11 +37,13 @@ SKIPPED_LINES = Table("skipped_lines", {"line": "string", "reject_reason": "stri
 
 
 def start_ingest(store: Store, feed: DataFrame, every: str | None = "1 second") -> StreamingQuery:
-    """Validate, hash and append attempts in whatever order they come; quarantine the unfit."""
+    """Append attempts, in whatever order they come, to the store's logins; quarantine the unfit."""
 
     def step(store: Store, batch: DataFrame) -> list[Change]:
-        admission = admit_attempts(store, LIVE_ATTEMPTS, batch)
-        return [Append(LIVE_LOGINS, stamped(admission.accepted)), *admission.changes]
+        admission = admit_attempts(store, ATTEMPTS, batch)
+        logins = stamped(with_fresh_ids(store, LOGINS, admission.accepted, ARRIVAL_ORDER))
+        entries = journal_entries(store, LIVE_LOGINS, LOGINS, logins)
+        return [Append(LOGINS, logins), entries, *admission.changes]
 
     return commit_batches(feed, store, LIVE_LOGINS.name, step, every)
 

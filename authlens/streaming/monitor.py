@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,7 @@ from authlens.operators.joins import stack
 from authlens.plans.summaries import TALLY_KEYS, leading_tallies, summary_of, tallies
 from authlens.rules import BRUTE_FORCE, LISTING, Rule
 from authlens.schema import ALERTS, LOGIN_FEED, LOGINS, Table
-from authlens.session import materialize
+from authlens.session import materialize, materialize_as_table
 from authlens.sources.store import Append, Change, Replace, Store
 from authlens.sources.tables import empty_table
 from authlens.streaming.panels import LEADING_TALLIES
@@ -22,8 +22,11 @@ ATTEMPT_OUTCOMES = Table(
     LOGIN_FEED.pick("attempt_id", "user_id", "ip_address")
     | {"alerted": "boolean", "lists_address": "boolean"},
 )
-# The exact tallies of the users and addresses that could lead, and a total that no other exceeds.
-CONTENDERS = Table("contenders", {**LEADING_TALLIES.columns, "outsider_bound": "bigint"})
+# What each batch added to the failures of each user and address, and the leader of each kind.
+FAILURE_TALLIES = Table("failure_tallies", LEADING_TALLIES.columns)
+MONITOR_LEADERS = Table("monitor_leaders", LEADING_TALLIES.columns)
+
+_PER_KEY = "kind IN ('user', 'address')"
 
 
 def start_monitor(
@@ -31,24 +34,22 @@ def start_monitor(
     feed: DataFrame,
     brute_force: Rule = BRUTE_FORCE,
     listing: Rule = LISTING,
-    contenders: int = 1000,
     every: str | None = "5 seconds",
 ) -> StreamingQuery:
     """Apply a feed, delivered in arrival order, to the store's own tables.
 
     A micro-batch's logins, alerts, listings and summary (see :func:`read_summary`) become visible
-    together. The summary is exact; more ``contenders`` only make it recount less often.
+    together. The summary is exact. Stored logins are counted on the first batch, and again only if
+    another job has changed them.
     """
 
     def step(store: Store, batch: DataFrame) -> list[Change]:
         result = cascade(store, batch, brute_force, listing)
-        standings = _carried_forward(store, tallies(result.logins, result.alerts))
-        if standings is None:
-            standings = _recounted(store, result.logins, result.alerts, contenders)
+        summarise = _counted_on if store.is_up_to_date(MONITOR_LEADERS, LOGINS) else _recounted
         return [
             *result.changes,
             Append(ATTEMPT_OUTCOMES, result.attempt_outcomes()),
-            Replace(CONTENDERS, standings),
+            *summarise(store, result.logins, result.alerts),
         ]
 
     return commit_batches(feed, store, "monitor", step, every)
@@ -56,38 +57,36 @@ def start_monitor(
 
 def read_summary(store: Store) -> DataFrame:
     """One row: the totals so far, the most failing user and the most failing address."""
-    return summary_of(leading_tallies(store.refresh().read(CONTENDERS)))
+    return summary_of(store.refresh().read(MONITOR_LEADERS))
 
 
-def _recounted(store: Store, logins: DataFrame, alerts: DataFrame, count: int) -> DataFrame:
-    """The contenders among all stored rows and a batch."""
-    counted = tallies(stack(store.read(LOGINS), logins), stack(store.read(ALERTS), alerts))
-    last_place = F.max(F.expr(f"if(position = {count}, total, 0)")).over(Window.partitionBy("kind"))
-    return leading_tallies(counted, count).withColumn("outsider_bound", last_place)
+def _recounted(store: Store, logins: DataFrame, alerts: DataFrame) -> list[Change]:
+    counted = materialize(
+        tallies(stack(store.read(LOGINS), logins), stack(store.read(ALERTS), alerts))
+    )
+    return [
+        Replace(FAILURE_TALLIES, counted.where(_PER_KEY)),
+        Replace(MONITOR_LEADERS, leading_tallies(counted)),
+    ]
 
 
-def _carried_forward(store: Store, added: DataFrame) -> DataFrame | None:
-    """The contenders after a batch, without reading old logins; ``None`` if that is not safe."""
-    if not store.is_up_to_date(CONTENDERS, LOGINS):
-        return None
-    earlier = store.read(CONTENDERS)
-    if not store.is_up_to_date(CONTENDERS, ALERTS):
+def _counted_on(store: Store, logins: DataFrame, alerts: DataFrame) -> list[Change]:
+    added, leaders = materialize_as_table(tallies(logins, alerts)), store.read(MONITOR_LEADERS)
+    if not store.is_up_to_date(MONITOR_LEADERS, ALERTS):
         # Scans and analysts add alerts all the time, and counting those alone is cheap.
-        alerts = tallies(empty_table(store.spark, LOGINS), store.read(ALERTS))
-        earlier = stack(earlier.where("kind != 'alerts'"), alerts).fillna(0, "outsider_bound")
-
-    merged = materialize(
-        stack(earlier, added)
+        stored = tallies(empty_table(store.spark, LOGINS), store.read(ALERTS))
+        leaders = stack(leaders.where("kind != 'alerts'"), stored)
+
+    key = {"key": F.struct(*TALLY_KEYS)}
+    earlier = store.read(FAILURE_TALLIES).withColumns(key)
+    earlier = earlier.join(added.withColumns(key), "key", "left_semi")
+    grown = (
+        stack(added, earlier, leaders.where(f"NOT {_PER_KEY}"))
         .groupBy(*TALLY_KEYS)
-        .agg(F.sum("total").alias("total"), F.max("outsider_bound").alias("old_bound"))
-    )
-    contends = F.col("old_bound").isNotNull()
-    largest_gain = F.max(F.when(contends, 0).otherwise(F.col("total")))
-    kinds = merged.groupBy("kind").agg(
-        F.max(F.when(contends, F.col("total")).otherwise(0)).alias("lead"),
-        (F.zeroifnull(F.max("old_bound")) + largest_gain).alias("outsider_bound"),
+        .agg(F.sum("total").alias("total"))
     )
-    if not kinds.where("outsider_bound >= lead").isEmpty():
-        return None
-    # One row for each of the four kinds.
-    return merged.where(contends).join(F.broadcast(kinds), "kind")
+    # No tally shrinks, so only one that has grown can take the lead.
+    return [
+        Append(FAILURE_TALLIES, added.where(_PER_KEY)),
+        Replace(MONITOR_LEADERS, leading_tallies(stack(leaders, grown))),
+    ]

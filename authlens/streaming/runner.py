@@ -6,11 +6,13 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from authlens.session import filled_settings, materialize
+from authlens.schema import Table
+from authlens.session import filled_settings, materialize, scratch_folder
 from authlens.sources.manifests import ConcurrentWrite
-from authlens.sources.store import Change, Store
+from authlens.sources.store import Append, Change, Store
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +55,53 @@ def commit_batches(
             except ConcurrentWrite:
                 log.info("%s: its tables changed during batch %d; redoing it", name, batch_id)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**_trigger(every))
     with filled_settings(store.spark, _STATE_SETTINGS if stateful else {}):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
+
+
+def journal_entries(store: Store, journal: Table, table: Table, rows: DataFrame) -> Append:
+    """Put ``rows``, which have just been given the next ids of ``table``, on record for followers.
+
+    A journal counts its own ``position``, since the ids of purged rows may be given out again.
+    """
+    shift = store.last_id(journal) - store.last_id(table)
+    return Append(journal, rows.withColumn("position", F.col(table.id_column) + shift))
+
+
+def follow_journal(
+    store: Store,
+    journal: Table,
+    name: str,
+    step: Callable[[Store, Store, DataFrame], Sequence[Change]],
+    every: str | None,
+) -> StreamingQuery:
+    """Commit the changes that ``step`` derives from the new entries of a journal, each entry once.
+
+    ``step`` gets the store, a second view of it, and the entries. What it reads through that view
+    does not hold up its commit, so the stage before it can go on appending meanwhile.
+    """
+    mark = f"{name}/{journal.name}"
+
+    def catch_up(past: Store) -> None:
+        current, last = Store(past.spark, past.root), past.last_id(journal)
+        while (done := current.progress.get(mark, 0)) < last:
+            try:
+                changes = step(current, past, past.read(journal, after_id=done))
+                current.commit(*changes, progress={mark: last})
+            except ConcurrentWrite:
+                log.info("%s: its tables changed after entry %d; redoing it", name, done)
+
+    return on_every_tick(store, catch_up, every)
+
+
+def on_every_tick(store: Store, action: Callable[[Store], None], every: str | None) -> StreamingQuery:
+    """Call ``action`` with the store as it then is. The ticks carry no state worth resuming."""
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(lambda tick, _: action(Store(tick.sparkSession, store.root)))
+    place = scratch_folder(store.spark, "ticks")
+    return writer.trigger(**_trigger(every)).start(checkpointLocation=place)
+
+
+def _trigger(every: str | None) -> dict[str, str | bool]:
+    return {"processingTime": every} if every else {"availableNow": True}

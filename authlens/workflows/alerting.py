@@ -8,19 +8,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from authlens.functions.clock import seconds, slot
 from authlens.functions.logins import failed
 from authlens.functions.text import first_label
-from authlens.operators.bursts import verdict
-from authlens.operators.joins import flag_matches
+from authlens.operators.joins import flag_matches, join_summary
 from authlens.operators.ordering import numbered
 from authlens.plans import detection
 from authlens.rules import BRUTE_FORCE, BRUTE_FORCE_ALERT, LISTING, SCAN_ALERT, Rule
 from authlens.schema import ALERTS, IP_BLACKLIST, LOGINS
-from authlens.session import materialize
+from authlens.session import materialize, materialize_as_table
 from authlens.sources.store import Append, Change, Rewrite, Store
 from authlens.sources.tables import empty_table
 from authlens.workflows.intake import admit_attempts, earliest
-from authlens.workflows.loading import ATTEMPTS, stamped, with_fresh_ids
+from authlens.workflows.loading import ARRIVAL_ORDER, ATTEMPTS, stamped, with_fresh_ids
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,8 @@ def cascade(
     their look-back from the batch's first arrival.
     """
     admission = admit_attempts(store, ATTEMPTS, feed)
-    logins = with_fresh_ids(store, LOGINS, admission.accepted, ["ingest_time", "attempt_id"])
-    start = earliest(logins, "ingest_time")
+    logins = with_fresh_ids(store, LOGINS, admission.accepted, ARRIVAL_ORDER)
+    start = admission.start
 
     failures = store.read(LOGINS, since=brute_force.horizon(start)).where(failed())
     raised = detection.arrival_alerts(logins, brute_force, failures)
@@ -115,15 +115,21 @@ def process_pending_logins(store: Store, rule: Rule = BRUTE_FORCE) -> DataFrame:
     Returns each with its ``outcome``: quiet, known (it had its alert) or alerted.
     """
     is_pending = F.expr("processed IS NULL OR processed = 0")
-    start = earliest(store.read(LOGINS).where(is_pending), "event_time")
-    pending = (
-        detection.replayed(store.read(LOGINS, since=rule.horizon(start)), [rule])
-        .where(is_pending)
-        .select("log_id", "user_id", "event_time", verdict(rule))
+    pending = materialize_as_table(
+        store.read(LOGINS).where(is_pending).select("log_id", "user_id", "event_time", "status")
     )
-    known = detection.of_kind(store.read(ALERTS)).select("log_id").distinct()
-    outcomes = {"quiet": ~F.col(verdict(rule)), "known": F.col("known")}
-    judged = flag_matches(pending, known, ["log_id"], "known")
+    start = earliest(pending, "event_time")
+    # Whether a failure fires depends on its user's failures in its cell and the one before.
+    cell = slot(seconds("event_time"), rule.lookback + 1)
+    needed = pending.where(failed()).select("user_id", F.explode(F.array(cell - 1, cell)).alias("cell"))
+    failures = store.read(LOGINS, since=rule.horizon(start)).where(failed()).withColumn("cell", cell)
+    nearby = join_summary(failures, needed.distinct(), ["user_id", "cell"], "left_semi")
+    fired = detection.bruteforce_alerts(materialize_as_table(nearby.drop("log_hash")), rule)
+
+    known = detection.of_kind(store.read(ALERTS)).join(pending, "log_id", "left_semi")
+    outcomes = {"quiet": ~F.col("fired"), "known": F.col("known")}
+    judged = flag_matches(pending, fired, ["log_id"], "fired")
+    judged = flag_matches(judged, known.select("log_id").distinct(), ["log_id"], "known")
     judged = materialize(judged.withColumn("outcome", first_label(outcomes, "alerted")))
 
     def marked(logins: DataFrame) -> DataFrame:

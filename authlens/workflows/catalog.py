@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import re
+import threading
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.operators.joins import stack_tagged
 from authlens.plans import views
 from authlens.schema import ALERTS, LOGINS, STORE_TABLES, USER_ACCOUNTS, Table
+from authlens.session import side_by_side
+from authlens.sources.publishing import publication
 from authlens.sources.store import Replace, Store
 from authlens.sources.tables import conform
 
-# The session setting that records which store the published names stand for.
+# The session setting that records which version of which store the published names stand for.
 _PUBLISHED_STORE = "spark.authlens.publishedStore"
+_RENEWING = threading.Lock()
+
+_INSPECTION = re.compile(r"\s*(DESC|DESCRIBE|EXPLAIN|SHOW)\s", re.IGNORECASE)
+_TOKEN = re.compile(
+    r"""(?P<comment>--[^\n]*|/\*.*?\*/)|'(\\.|[^'\\])*'|"(\\.|[^"\\])*"|`[^`]*`|\w+|\S""", re.DOTALL
+)
+# The plan nodes behind reflect, java_method, try_reflect and TRANSFORM, however they are spelled.
+_ESCAPE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransformation)"')
 
 VIEWS = {
     "vw_security_overview": (views.security_overview, (LOGINS, ALERTS, USER_ACCOUNTS)),
@@ -34,20 +47,40 @@ def set_up(store: Store, sources: Mapping[Table, DataFrame]) -> None:
 
 
 def publish(store: Store) -> None:
-    """Name the tables and the views for SQL. The names follow every later change to ``store``."""
-    tables = {table: store.read(table) for table in STORE_TABLES}
+    """Name the tables and the views for SQL. The names follow every later change to ``store``.
+
+    ``logins_by_day`` and ``alerts_by_day`` add the column ``dated``; a filter on it skips other days.
+    """
+    spark, tables = store.spark, {table: store.read(table) for table in STORE_TABLES}
     for table, rows in tables.items():
         rows.createOrReplaceTempView(table.name)
+        if table.by_day:
+            store.read(table, dated=True).createOrReplaceTempView(f"{table.name}_by_day")
     for name, (view, inputs) in VIEWS.items():
         view(*(tables[table] for table in inputs)).createOrReplaceTempView(name)
-    store.spark.conf.set(_PUBLISHED_STORE, store.root)
-    store.on_change(republish)
+    spark.conf.set(_PUBLISHED_STORE, f"{store.version} {store.uri}")
+    store.on_commit(partial(refresh_names, spark))
+
+
+def refresh_names(spark: SparkSession) -> None:
+    """Bring the published names up to date with their store, whichever process has changed it."""
+    with _RENEWING:
+        version, _, root = spark.conf.get(_PUBLISHED_STORE, "").partition(" ")
+        if root and (store := Store(spark, root)).version != int(version):
+            publish(store)
+
+
+def export_views(store: Store, root: str) -> dict[str, int]:
+    """Publish all views, from one version of the store, as Parquet; returns their numbers of rows."""
 
+    def write(name: str) -> int:
+        (view, inputs), written = VIEWS[name], Observation()
+        rows = view(*map(store.read, inputs)).observe(written, F.count("*").alias("rows"))
+        rows.write.parquet(f"{folder}/{name}")
+        return written.get["rows"]
 
-def republish(store: Store) -> None:
-    """Bring the published names up to date, if it is ``store`` that they stand for."""
-    if store.spark.conf.get(_PUBLISHED_STORE, None) == store.root:
-        publish(store)
+    with publication(store.spark, root) as folder:
+        return dict(zip(VIEWS, side_by_side(store.spark, write, VIEWS)))
 
 
 def published_names(spark: SparkSession) -> DataFrame:
@@ -70,7 +103,16 @@ def run_sql(
 ) -> DataFrame:
     """Run a read-only statement with ``:name`` or ``?`` parameters, which are only ever values.
 
-    The statement runs as a subquery, so anything but a query fails to parse.
+    ``DESCRIBE``, ``EXPLAIN`` and ``SHOW`` run as they are. Anything else runs as a subquery, where
+    only a query parses, and is refused if it would call into the JVM or start a program.
     """
-    query = statement.strip().removesuffix(";")
-    return spark.sql(f"SELECT * FROM (\n{query}\n)", parameters)
+    refresh_names(spark)
+    tokens = [match for match in _TOKEN.finditer(statement) if not match["comment"]]
+    while tokens and tokens[-1][0] == ";":
+        statement = statement[: tokens.pop().start()]
+    if _INSPECTION.match(statement):
+        return spark.sql(statement, parameters)
+    result = spark.sql(f"SELECT * FROM (\n{statement}\n)", parameters)
+    if _ESCAPE.search(result._jdf.queryExecution().analyzed().toJSON()):
+        raise PermissionError("a statement may neither call JVM methods nor run scripts")
+    return result

@@ -9,9 +9,11 @@ from authlens.functions.clock import day_of
 from authlens.operators.joins import stack
 from authlens.plans.admission import accepted_attempts, judge_attempts
 from authlens.plans.views import status_counts, with_failure_rate
-from authlens.schema import LOGINS, USER_ACCOUNTS, Table
-from authlens.session import materialize
-from authlens.sources.store import Replace, Rewrite, Store
+from authlens.schema import LOGIN_FEED, LOGINS, USER_ACCOUNTS, Table
+from authlens.session import materialize, materialize_as_table
+from authlens.sources.store import Append, Replace, Rewrite, Store
+from authlens.workflows.intake import Intake, unseen
+from authlens.workflows.loading import ATTEMPTS
 
 DAILY_COLUMNS = {
     "day": "date",
@@ -23,6 +25,8 @@ DAILY_COLUMNS = {
 DAILY_SUMMARY = Table(
     "daily_summary", {**DAILY_COLUMNS, "new_logins": "bigint"}, time_column="day", by_day=True
 )
+# The attempts that the summary holds.
+SUMMARISED = Intake(DAILY_SUMMARY.name, LOGIN_FEED).receipts
 
 
 def add_daily_counts(table: Table, counts: DataFrame) -> Rewrite:
@@ -37,24 +41,32 @@ def add_daily_counts(table: Table, counts: DataFrame) -> Rewrite:
 
 
 def refresh_daily_summary(store: Store, feed: DataFrame) -> None:
-    """Merge whole arrival days of ``feed`` into the summary, starting it from the stored logins.
+    """Merge ``feed`` into the summary, one commit per arrival day, starting from the stored logins.
 
-    An attempt counts on the day of its event time, however late it came. Each arrival day is one
-    commit and is merged only once, so hand in a day when it is complete.
+    An attempt counts once, on the day of its event time, however late and however often it is handed
+    in. So a day may be merged at noon and again when it is complete.
     """
     if not store.has(DAILY_SUMMARY):
         days = store.read(LOGINS).groupBy(day_of("event_time")).agg(*status_counts())
         start = with_failure_rate(days).withColumn("new_logins", F.lit(0).cast("bigint"))
-        store.commit(Replace(DAILY_SUMMARY, start))
+        refused = store.read(ATTEMPTS.quarantine)
+        ingested = store.read(ATTEMPTS.receipts).join(refused, "attempt_id", "left_anti")
+        store.commit(Replace(DAILY_SUMMARY, start), Replace(SUMMARISED, ingested))
 
+    judged = judge_attempts(unseen(store, SUMMARISED, feed), store.read(USER_ACCOUNTS))
+    arrived = F.col("ingest_time").cast("date").alias("arrived")
+    accepted = materialize_as_table(
+        accepted_attempts(judged)
+        .select(*SUMMARISED.columns, "status", arrived, day_of("event_time"))
+        .sortWithinPartitions("arrived")
+    )
     # The whole feed is reduced in one pass, to a row per day of arrival and day of event.
     counts = materialize(
-        accepted_attempts(judge_attempts(feed, store.read(USER_ACCOUNTS)))
-        .groupBy(F.col("ingest_time").cast("date").alias("arrived"), day_of("event_time"))
-        .agg(*status_counts(), F.count("*").alias("new_logins"))
+        accepted.groupBy("arrived", "day").agg(*status_counts(), F.count("*").alias("new_logins"))
     ).coalesce(1)
-    for (arrived,) in sorted(counts.select("arrived").distinct().collect()):
-        mark = f"{DAILY_SUMMARY.name}/{arrived}"
-        if mark not in store.progress:
-            batch = counts.where(F.col("arrived") == arrived).drop("arrived")
-            store.commit(add_daily_counts(DAILY_SUMMARY, batch), progress={mark: 1})
+    for (day,) in sorted(counts.select("arrived").distinct().collect()):
+        on_day = F.col("arrived") == day
+        store.commit(
+            add_daily_counts(DAILY_SUMMARY, counts.where(on_day).drop("arrived")),
+            Append(SUMMARISED, accepted.where(on_day)),
+        )

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from authlens.plans.admission import accepted_attempts, judge_attempts
 from authlens.schema import USER_ACCOUNTS, Table
 from authlens.session import materialize
-from authlens.sources.store import Append, Change, Store
+from authlens.sources.store import Append, Change, Replace, Store
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,14 @@ class Intake:
         refused = judged.where("reject_reason IS NOT NULL")
         return [Append(self.receipts, judged), Append(self.quarantine, refused)]
 
+    def quarantined(self, store: Store) -> DataFrame:
+        """The refused rows as they were delivered, for another try."""
+        return store.read(self.quarantine).drop("reject_reason")
+
+    def resettle(self, judged: DataFrame) -> list[Change]:
+        """Leave in quarantine only those of its rows that still have a ``reject_reason``."""
+        return [Replace(self.quarantine, judged.where("reject_reason IS NOT NULL"))]
+
 
 def earliest(rows: DataFrame, time: str) -> datetime:
     """From when on a batch needs history: its first ``time``, or never if it has no rows."""
@@ -60,9 +69,15 @@ def unseen(store: Store, record: Table, rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Admission:
-    """A batch of attempts that has been judged, and the changes that put this on record."""
+    """A batch of attempts that has been judged, and the changes that would put this on record.
+
+    ``start`` is the first arrival of an accepted attempt, or never if there is none.
+    """
 
     judged: DataFrame
+    handled: int
+    rejected: int
+    start: datetime
     changes: list[Change]
 
     @property
@@ -72,6 +87,26 @@ class Admission:
 
 def admit_attempts(store: Store, intake: Intake, feed: DataFrame) -> Admission:
     """Judge the attempts in ``feed`` that ``intake`` has not handled, against the stored users."""
-    fresh = unseen(store, intake.receipts, feed)
-    judged = materialize(judge_attempts(fresh, store.read(USER_ACCOUNTS)))
-    return Admission(judged, intake.settle(judged))
+    return _admission(store, unseen(store, intake.receipts, feed), intake.settle)
+
+
+def readmit_attempts(store: Store, intake: Intake) -> Admission:
+    """Judge the attempts in the quarantine of ``intake`` again."""
+    return _admission(store, intake.quarantined(store), intake.resettle)
+
+
+def _admission(
+    store: Store, attempts: DataFrame, settle: Callable[[DataFrame], list[Change]]
+) -> Admission:
+    seen = Observation()
+    judged = materialize(
+        judge_attempts(attempts, store.read(USER_ACCOUNTS)).observe(
+            seen,
+            F.count("*").alias("handled"),
+            F.count("reject_reason").alias("rejected"),
+            F.expr("string(min(if(reject_reason IS NULL, ingest_time, NULL))) AS start"),
+        )
+    )
+    found = seen.get
+    start = datetime.fromisoformat(found["start"]) if found["start"] else datetime.max
+    return Admission(judged, found["handled"], found["rejected"], start, settle(judged))

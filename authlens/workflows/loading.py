@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -26,9 +27,11 @@ from authlens.schema import (
     Table,
 )
 from authlens.session import materialize
-from authlens.sources.store import Append, Store
+from authlens.sources.store import Append, Change, Store
 from authlens.sources.text_logs import log_files, read_lines
-from authlens.workflows.intake import Intake, admit_attempts, unseen
+from authlens.workflows.intake import Admission, Intake, admit_attempts, readmit_attempts, unseen
+
+ARRIVAL_ORDER = ["ingest_time", "attempt_id"]
 
 ATTEMPTS = Intake("login_feed", LOGIN_FEED)
 SIGNUPS = Intake("user_feed", USER_FEED)
@@ -40,9 +43,10 @@ REJECTED_LINES = Table("rejected_lines", {"line": "string", "reject_reason": "st
 
 
 class IngestReport(NamedTuple):
-    """The logins that an ingest appended, and what became of the feed's rows."""
+    """The logins that an ingest appended, the attempt behind each, and what became of the feed's rows."""
 
     appended: DataFrame
+    origins: DataFrame
     accepted: int
     rejected: int
     redelivered: int
@@ -61,13 +65,21 @@ def stamped(logins: DataFrame) -> DataFrame:
 def ingest_logins(store: Store, feed: DataFrame) -> IngestReport:
     """Append the fit attempts of ``feed`` in arrival order, and quarantine the others."""
     admission = admit_attempts(store, ATTEMPTS, feed)
+    return _ingest(store, admission, redelivered=feed.count() - admission.handled)
+
+
+def retry_logins(store: Store) -> IngestReport:
+    """Append the quarantined attempts that have become fit; the others stay, with today's reason."""
+    return _ingest(store, readmit_attempts(store, ATTEMPTS), redelivered=0)
+
+
+def _ingest(store: Store, admission: Admission, redelivered: int) -> IngestReport:
     last_id = store.last_id(LOGINS)
-    logins = numbered(admission.accepted, "log_id", ["ingest_time", "attempt_id"], after=last_id)
+    logins = numbered(admission.accepted, "log_id", ARRIVAL_ORDER, after=last_id)
     store.commit(Append(LOGINS, stamped(logins)), *admission.changes)
-
-    handled, rejected = admission.judged.agg(F.count("*"), F.count("reject_reason")).first()
-    appended = store.read(LOGINS, after_id=last_id)
-    return IngestReport(appended, handled - rejected, rejected, feed.count() - handled)
+    appended, origins = store.read(LOGINS, after_id=last_id), logins.select("log_id", "attempt_id")
+    accepted = admission.handled - admission.rejected
+    return IngestReport(appended, origins, accepted, admission.rejected, redelivered)
 
 
 def load_log_files(store: Store, folder: str) -> DataFrame:
@@ -108,14 +120,25 @@ def load_users(store: Store, signups: DataFrame, unless_holding: int | None = No
 
 def append_alerts(store: Store, reports: DataFrame, as_of: datetime) -> DataFrame:
     """Append the valid and new ones among handed-in alerts; returns each report's outcome."""
-    reports = apply_defaults(unseen(store, REPORTS.receipts, reports), ALERTS, as_of)
+    return _append_alerts(store, unseen(store, REPORTS.receipts, reports), as_of, REPORTS.settle)
+
+
+def retry_alerts(store: Store, as_of: datetime) -> DataFrame:
+    """Judge the quarantined reports again, as their logins may have come; returns the outcomes."""
+    return _append_alerts(store, REPORTS.quarantined(store), as_of, REPORTS.resettle)
+
+
+def _append_alerts(
+    store: Store, reports: DataFrame, as_of: datetime, settle: Callable[[DataFrame], list[Change]]
+) -> DataFrame:
+    reports = apply_defaults(reports, ALERTS, as_of)
     judged = judge_reports(reports, store.read(ALERTS), store.read(LOGINS))
     unfit = F.when(F.col("outcome").isin("invalid", "orphan"), F.col("outcome"))
     judged = materialize(judged.withColumn("reject_reason", unfit))
 
     new = judged.where("outcome = 'added'").withColumn("severity", F.lower("severity"))
     added = with_fresh_ids(store, ALERTS, new, ["report_id"])
-    store.commit(Append(ALERTS, added), *REPORTS.settle(judged))
+    store.commit(Append(ALERTS, added), *settle(judged))
     return stack(
         added.select("report_id", "outcome", "alert_id", "severity", "created_at"),
         judged.where("outcome != 'added'").select("report_id", "outcome"),

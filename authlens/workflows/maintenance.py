@@ -1,4 +1,4 @@
-"""Delete and renumber stored rows while keeping every foreign key intact."""
+"""Delete, restore and renumber stored rows while keeping every foreign key intact."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from authlens.functions.text import first_label
 from authlens.operators.constraints import judge_key_changes, rekey
-from authlens.operators.joins import flag_matches
+from authlens.operators.joins import flag_matches, stack
 from authlens.operators.ordering import numbered
-from authlens.schema import ALERTS, LOGINS, USER_ACCOUNTS, USER_ID_CHANGES, Table
+from authlens.plans.integrity import with_log_hash
+from authlens.schema import ALERTS, LOGIN_BACKUP, LOGINS, USER_ACCOUNTS, USER_ID_CHANGES, Table
 from authlens.session import materialize, materialize_as_table
 from authlens.sources.store import Append, Replace, Rewrite, Store
 from authlens.workflows.intake import Intake, unseen
@@ -22,6 +23,8 @@ REFUSED_ID_CHANGES = Table(
     {**USER_ID_CHANGES.pick("old_user_id", "new_user_id"), "reject_reason": "string"},
 )
 LOG_ID_MAPPING = Table("log_id_mapping", {"old_log_id": "bigint", "log_id": "bigint"})
+OVERWRITTEN_LOGINS = Table("overwritten_logins", LOGINS.columns)
+UNRESTORABLE_LOGINS = Table("unrestorable_logins", LOGIN_BACKUP.columns, id_column="log_id")
 
 
 class PurgeReport(NamedTuple):
@@ -58,6 +61,46 @@ def purge_users(store: Store, requests: DataFrame) -> DataFrame:
     return flag_matches(judged, store.read(USER_ACCOUNTS), ["user_id"], "still_present")
 
 
+def restore_logins(store: Store, backup: DataFrame) -> DataFrame:
+    """Undo edits and deletions from a trusted backup; returns each login's ``action``.
+
+    A login is kept, reverted (see ``changed_columns``), reinserted, or unverified if the backup lacks
+    it. Overwritten versions are kept as evidence, and backup rows without an account are set aside.
+    """
+    fields = [name for name in LOGIN_BACKUP.columns if name != "log_id"]
+    backup = flag_matches(backup, store.read(USER_ACCOUNTS), ["user_id"], "has_account")
+    trusted = backup.where("has_account").select("log_id", F.struct(*fields).alias("trusted"))
+    stored = store.read(LOGINS).select("log_id", F.struct("*").alias("stored"))
+
+    differing = (F.when(F.col(f"stored.{name}") != F.col(f"trusted.{name}"), name) for name in fields)
+    actions = {
+        "reinserted": F.isnull("stored"),
+        "unverified": F.isnull("trusted"),
+        "kept": F.isnull("changed_columns"),
+    }
+    needs_repair = F.col("action").isin("reverted", "reinserted")
+    judged = materialize_as_table(
+        stored.join(trusted, "log_id", "full")
+        .withColumn("changed_columns", F.nullif(F.concat_ws(",", *differing), F.lit("")))
+        .withColumn("action", first_label(actions, "reverted"))
+        .withColumns({side: F.when(needs_repair, F.col(side)) for side in ("stored", "trusted")})
+    )
+    overwritten = judged.where("action = 'reverted'").select("stored.*")
+    processed = F.expr("if(action = 'reverted', stored.processed, 0Y) AS processed")
+    restored = with_log_hash(judged.where(needs_repair).select("log_id", "trusted.*", processed))
+
+    def repaired(logins: DataFrame) -> DataFrame:
+        return stack(logins.join(overwritten, "log_id", "left_anti"), restored)
+
+    set_aside = backup.where("NOT has_account")
+    store.commit(
+        Rewrite(LOGINS, repaired, touching=stack(overwritten, restored)),
+        Append(OVERWRITTEN_LOGINS, overwritten),
+        Append(UNRESTORABLE_LOGINS, unseen(store, UNRESTORABLE_LOGINS, set_aside)),
+    )
+    return judged.select("log_id", "action", "changed_columns")
+
+
 def rekey_users(store: Store, changes: DataFrame) -> None:
     """Give accounts new ids and carry them through to their logins; unsafe changes are set aside.
 

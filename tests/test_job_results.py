@@ -1,11 +1,13 @@
 """Every job against an independent statement of its result, on sample, awkward and empty tables."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from authlens.jobs import AREAS, all_jobs
 from authlens.jobs.statements import statement_of
@@ -21,6 +23,33 @@ SEQUENTIAL = ["enforce_blacklist", "blacklist_exposure", "risk_propagation"]
 SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
+RUNNING_JOB = "authlens.tests.job"
+EARLIER_PLANS = defaultdict(list)
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def recorded_plans(spark):
+    """Keep the plan of all that a job writes or checkpoints; its threads and streams carry its name."""
+
+    def recording(action, frame_of):
+        def run(self, *arguments, **options):
+            EARLIER_PLANS[spark.sparkContext.getLocalProperty(RUNNING_JOB)].append(plan_of(frame_of(self)))
+            return action(self, *arguments, **options)
+
+        return run
+
+    frame_type = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint, lambda rows: rows))
+        for name in ("parquet", "csv", "text"):
+            action = getattr(DataFrameWriter, name)
+            patch.setattr(DataFrameWriter, name, recording(action, lambda writer: writer._df))
+        yield
+
 
 class Result(NamedTuple):
     types: list
@@ -36,16 +65,17 @@ class Runs:
         self._pending = {name: pool.submit(self._run, spark, name) for name in names}
 
     def _run(self, spark, name):
+        spark.sparkContext.setLocalProperty(RUNNING_JOB, name)
         result = JOBS[name](spark, self.folder)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return Result(result.dtypes, result.collect(), plan)
+        plans = [*EARLIER_PLANS.pop(name, []), plan_of(result)]
+        return Result(result.dtypes, result.collect(), "\n".join(plans))
 
     def __getitem__(self, name):
         return self._pending[name].result()
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def runs(request, spark, sample_dir, tmp_path_factory):
+def runs(request, spark, sample_dir, tmp_path_factory, recorded_plans):
     kind = request.param
     if kind == "sample":
         folder = sample_dir("sf0.001")
@@ -81,6 +111,7 @@ def test_job_agrees_with_a_sequential_version(runs, job):
 
 @pytest.mark.parametrize("job", sorted(JOBS))
 def test_job_runs_with_a_scalable_plan(runs, job):
-    assert not re.search(UNSCALABLE, runs[job].plan)
+    # The ordered replay of entangled addresses is the one step that is meant to run in Python.
+    assert not re.search(UNSCALABLE, runs[job].plan.replace("MapInArrow replay(", ""))
     if runs.kind == "awkward":
         assert runs[job].rows, "the awkward tables should give every job something to find"

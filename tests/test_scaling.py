@@ -5,10 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from authlens.functions.clock import DAY
 from authlens.jobs import all_jobs
+from authlens.operators.constraints import rekey
 from authlens.operators.joins import join_summary
 from authlens.operators.salting import MIN_ROWS_SETTING
-from authlens.plans import detection, trends, views
+from authlens.plans import admission, detection, screening, trends, views
+from authlens.schema import ALERTS, IP_BLACKLIST, LOGINS, USER_ACCOUNTS
+from tests import sequential
+from tests.helpers import alert, at, bag, fill, frame, login, user
+from tests.traffic import random_logins
 
 PARTITIONS = 16
 ROWS = 120_000
@@ -71,6 +77,91 @@ def test_a_join_to_an_aggregate_can_be_split(spark, like_a_cluster):
     assert largest_task(join_summary(logins, totals, ["user_id"])) < ROWS / 6
 
 
+def accounts(spark):
+    return spark.range(9000).selectExpr("id AS user_id", "string(id) AS username", "-id AS new_id")
+
+
+JOINS = {
+    "overview": lambda spark, logins: views.named_logins(logins, accounts(spark)),
+    "screening": lambda spark, logins: screening.screen_logins(
+        logins, frame(spark, IP_BLACKLIST, [{"ip_address": str(n)} for n in range(900)])
+    ),
+    "admission": lambda spark, logins: admission.judge_attempts(logins, accounts(spark)),
+    "rekeying": lambda spark, logins: rekey(
+        logins, "user_id", accounts(spark).withColumnRenamed("user_id", "old_id"), "old_id", "new_id"
+    ),
+}
+
+
+@pytest.mark.parametrize("join", JOINS)
+def test_joins_on_a_busy_key_are_split(spark, like_a_cluster, join):
+    assert largest_task(JOINS[join](spark, skewed_logins(spark, SHAPES["one second"]))) < ROWS / 6
+
+
+def scans_of(result, table):
+    """Run a query, and return how many files each of its scans of ``table`` opened."""
+    result.collect()
+    opened, nodes = {}, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind.startswith("Reused"):
+            nodes.append(node.child())
+        elif kind == "FileSourceScanExec" and f"/{table.name}" in node.relation().inputFiles()[0]:
+            opened[node.id()] = node.metrics().apply("numFiles").value()
+        for below in (node.children(), node.subqueries()):
+            nodes += [below.apply(index) for index in range(below.size())]
+    return list(opened.values())
+
+
+def test_recent_queries_open_only_the_recent_days_of_a_store(spark, store):
+    days = range(29)
+    logins = [login(n, n * DAY, status=("success", "failure")[n % 2]) for n in days]
+    alerts = [alert(n, n, n * DAY) for n in days]
+    fill(store, {USER_ACCOUNTS: [user(1)], LOGINS: logins, ALERTS: alerts, IP_BLACKLIST: []})
+
+    def opened(job, table, **options):
+        return min(scans_of(all_jobs()[job](spark, store.root, **options), table))
+
+    now = at(27 * DAY + 300)
+    assert opened("recent_failures", LOGINS, as_of=now) == opened("alerts_since", ALERTS, as_of=now) == 2
+    assert [opened("current_watchlist", table, as_of=now) for table in (LOGINS, ALERTS)] == [2, 2]
+    assert opened("forecast_hourly_logins", LOGINS, start=now, history_weeks=1) == 9
+    statement = "SELECT * FROM logins_by_day WHERE dated = '2025-03-20'"
+    assert opened("analyst_sql", LOGINS, store_dir=store.root, statement=statement) == 1
+
+
+@pytest.mark.parametrize("plan", [trends.fail_trend_failures, trends.spike_flags])
+def test_trends_read_the_logins_at_most_three_times(store, plan):
+    fill(store, {LOGINS: random_logins(1)})
+    # Reads that are done before the plan is handed back do not show in it.
+    beforehand = plan is trends.spike_flags
+    assert beforehand + len(scans_of(plan(store.read(LOGINS)), LOGINS)) <= 3
+
+
+@pytest.mark.parametrize("job, column", [("security_overview", "event_time"), ("daily_stats", "day")])
+def test_views_come_newest_first(spark, sample_dir, job, column):
+    values = [row[column] for row in all_jobs()[job](spark, sample_dir("sf0.001")).collect()]
+    assert values == sorted(values, reverse=True)
+
+
+def test_addresses_that_take_turns_need_no_pass_each(spark):
+    logins = [login(n, 130 * n, 1, f"10.0.{n // 7 // 256}.{n // 7 % 256}") for n in range(500 * 7)]
+    logins += [row | {"log_id": -1 - n} for n, row in enumerate(random_logins(2))]
+    context = spark.sparkContext
+    context.setJobGroup("turns", "")
+    try:
+        found = screening.enforce_blacklist(frame(spark, LOGINS, logins)).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert bag(found) == bag(sequential.enforce_blacklist(logins))
+    assert len(context.statusTracker().getJobIdsForGroup("turns")) < 300
+
+
 @pytest.mark.parametrize(
     "job, pushed",
     [

@@ -10,7 +10,7 @@ from authlens.sources.csv_export import EXPORTED_LOGINS, export_logins, read_exp
 from authlens.sources.database import Database, DatabaseUnavailable
 from authlens.sources.tables import SchemaMismatch, conform, read_table
 from tests.awkward import ADDRESSES
-from tests.helpers import failures_at, frame, login, rows_of
+from tests.helpers import failures_at, frame, login, rows_of, values_of
 
 HEADER = b"log_id,user_id,event_time,ip_address,status\r\n"
 ODD_TEXT = [*ADDRESSES, "two\nlines", "cr\r\nlf", "back\\slash\\", '"', "  ", "NULL", "#1"]
@@ -47,6 +47,20 @@ def test_an_export_reads_back_exactly(spark, tmp_path):
     assert rows_of(read_export(spark, str(tmp_path))) == rows_of(logins, *EXPORTED_LOGINS.columns)
 
 
+def test_any_reader_finds_each_login_once_after_two_exports(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("someone else's")
+    for times in [(0,), (0, 1)]:
+        export_logins(frame(spark, LOGINS, failures_at(*times)), str(tmp_path))
+    assert values_of(spark.read.csv(str(tmp_path / "current"), header=True), "log_id") == ["1", "2"]
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_folder_that_is_no_export_is_left_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        export_logins(frame(spark, LOGINS, []), str(tmp_path))
+
+
 def test_an_empty_export_has_a_header_and_replaces_the_last(spark, tmp_path):
     export_logins(frame(spark, LOGINS, failures_at(0)), str(tmp_path))
     export = export_logins(frame(spark, LOGINS, []), str(tmp_path))

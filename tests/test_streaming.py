@@ -5,10 +5,12 @@ import pytest
 from authlens.functions.clock import DAY
 from authlens.models.habits import HabitModel
 from authlens.schema import ALERTS, IP_BLACKLIST, LOGIN_FEED, LOGINS, PURGE_REQUESTS, USER_ACCOUNTS
+from authlens.sources.store import Store
 from authlens.sources.tables import read_stream
 from authlens.sources.text_logs import follow_lines
 from authlens.streaming import anomalies, context, detection, ingest, monitor, panels
 from authlens.workflows.alerting import scan_failed_logins
+from authlens.workflows.loading import ATTEMPTS
 from authlens.workflows.maintenance import purge_logins
 from tests.helpers import (
     ADDRESS,
@@ -44,6 +46,20 @@ def inbox(spark, store, tmp_path):
     return following
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """The files of every table that any store hands out from now on."""
+    files, read = [], Store.read
+
+    def recording(*arguments, **options):
+        rows = read(*arguments, **options)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Store, "read", recording)
+    return files
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_ingest_takes_each_attempt_once(store, inbox, stop_once, after_publishing):
     run = inbox(ingest.start_ingest, LOGIN_FEED)
@@ -53,7 +69,7 @@ def test_ingest_takes_each_attempt_once(store, inbox, stop_once, after_publishin
     run([attempt(3, 400 * DAY)])
     run([*first, attempt(4, -DAY)])
     assert values_of(store.read(ingest.LIVE_LOGINS), "attempt_id") == [1, 3, 4]
-    assert values_of(store.read(ingest.LIVE_ATTEMPTS.quarantine), "reject_reason") == ["bad_status"]
+    assert values_of(store.read(ATTEMPTS.quarantine), "reject_reason") == ["bad_status"]
 
 
 def test_brute_force_is_remembered_across_restarts(store, inbox):
@@ -112,14 +128,15 @@ def test_alerts_meet_their_logins_whichever_stream_is_ahead(store, inbox):
     assert pairs == [(1, "user1"), (3, None), (4, "user1")]
 
 
-def test_an_alert_waits_for_a_late_login_but_not_for_ever(store, inbox):
-    run = inbox(context.start_alert_context, ALERTS, LOGINS, disorder=2 * DAY)
+def test_an_alert_waits_for_its_login_whatever_other_clocks_say(store, inbox):
+    run = inbox(context.start_alert_context, ALERTS, LOGINS)
     run([alert(1, 1, 0), alert(2, 2, 0)], [login(8, 3 * DAY)])
     run([], [login(1, 0)])
+    run([], [login(9, 900 * DAY)])
     assert values_of(store.read(context.WAITING_ALERTS), "alert_id") == [2]
-    run([], [login(9, 3 * DAY + 1)])
+    run([], [login(2, 0)])
     assert store.read(context.WAITING_ALERTS).isEmpty()
-    assert values_of(store.read(context.ALERT_CONTEXT), "alert_id") == [1]
+    assert values_of(store.read(context.ALERT_CONTEXT), "alert_id") == [1, 2]
 
 
 def test_line_statistics_count_no_file_twice(spark, store, tmp_path, stop_once):
@@ -163,15 +180,13 @@ def test_the_summary_counts_a_repeated_batch_once(store, inbox, stop_once):
 
 
 def test_the_monitor_keeps_store_and_summary_exact(store, inbox):
-    run = inbox(monitor.start_monitor, LOGIN_FEED, contenders=2)
+    run = inbox(monitor.start_monitor, LOGIN_FEED)
     others = [attempt(7, 0, 2, "b"), attempt(8, 0, 3, "c"), attempt(9, 0, 4)]
     run([*(attempt(n, 0) for n in range(1, 7)), *others])
     assert rows_of(monitor.read_summary(store)) == [(8, 2, "User 1", ADDRESS)]
 
-    # User 3 is no contender, and cannot have caught up yet.
     run([attempt(10, 5), *(attempt(n, 5, 3, "c") for n in range(11, 14))])
     assert rows_of(monitor.read_summary(store)) == [(12, 3, "User 1", ADDRESS)]
-    assert values_of(store.read(monitor.CONTENDERS).dropna(subset="user_id"), "user_id") == [1, 2]
 
     run([attempt(n, DAY, 3, "c") for n in range(14, 18)])
     assert rows_of(monitor.read_summary(store)) == [(16, 3, "User 3", "c")]
@@ -179,6 +194,14 @@ def test_the_monitor_keeps_store_and_summary_exact(store, inbox):
     assert rows_of(store.read(IP_BLACKLIST), "ip_address", "date_added") == [(ADDRESS, at(5))]
 
 
+def test_bursts_from_fresh_addresses_never_make_the_monitor_read_old_logins(store, inbox, files_read):
+    run = inbox(monitor.start_monitor, LOGIN_FEED)
+    for burst, address in enumerate("cab"):
+        run([attempt(5 * burst + n, 3600 * burst, 3 - burst, address) for n in range(5)])
+    assert rows_of(monitor.read_summary(store)) == [(15, 3, "User 1", "a")]
+    assert not [path for path in files_read if "/logins/" in path]
+
+
 def test_the_summary_takes_in_what_other_jobs_change(spark, store, inbox):
     run = inbox(monitor.start_monitor, LOGIN_FEED)
     run([attempt(n, 0) for n in range(5)])
@@ -202,7 +225,7 @@ def test_two_streams_share_a_store(spark, store, tmp_path):
         assert values_of(store.refresh().read(table), "attempt_id") == [1, 2]
 
 
-def test_a_new_habit_stops_being_an_outlier(store, inbox):
+def test_a_new_habit_stops_being_an_outlier(store, inbox, files_read):
     fill(store, {LOGINS: [login(n, -n * DAY, status="success") for n in range(1, 40)]})
     run = inbox(anomalies.start_anomalies, LOGIN_FEED, model=HabitModel(outlier_bits=12))
 
@@ -210,7 +233,10 @@ def test_a_new_habit_stops_being_an_outlier(store, inbox):
         return attempt(attempt_id, day * DAY + DAY // 2, 1, "198.51.100.9", "success")
 
     run([attempt(1, 0, status="success"), abroad(2, 0), abroad(3, 0), attempt(4, 0, 2)])
-    run([abroad(5, 0), abroad(6, 1)])
+    files_read.clear()
+    run([abroad(5, 0)])
+    assert not [path for path in files_read if anomalies.HABITS.name in path]
+    run([abroad(6, 1)])
     scores = dict(rows_of(store.read(anomalies.ATTEMPT_SCORES), "attempt_id", "score"))
     assert scores[1] < scores[6] < scores[2] == pytest.approx(scores[5])
     assert values_of(store.read(anomalies.ANOMALY_ALERTS), "attempt_id") == [2, 3, 5]

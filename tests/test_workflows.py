@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import ParseException
 
-from authlens import schema
+from authlens import commands, schema
 from authlens.functions.clock import DAY
 from authlens.jobs import loading as loading_jobs
 from authlens.jobs.reports import analyst_sql
@@ -228,3 +228,65 @@ def test_analysts_can_only_read_and_parameters_are_only_values(spark, tmp_path):
     for change in ("DROP VIEW logins", "INSERT INTO logins SELECT * FROM logins", "SET a = b"):
         with pytest.raises(ParseException):
             catalog.run_sql(spark, change)
+
+    for look in ("DESCRIBE logins", "show tables;", "EXPLAIN SELECT * FROM alerts", "SELECT 1; -- x"):
+        assert catalog.run_sql(spark, look).collect()
+    assert rows_of(catalog.run_sql(spark, "SELECT '; -- java_method(';")) == [("; -- java_method(",)]
+    for call in ("java_method", "reflect", "try_reflect", "IDENTIFIER('java_' || 'method')"):
+        with pytest.raises(PermissionError):
+            catalog.run_sql(spark, f"SELECT (SELECT {call}('java.lang.Math', 'abs', 1))")
+    with pytest.raises(PermissionError):
+        catalog.run_sql(spark, "SELECT TRANSFORM(log_id) USING 'cat' FROM logins")
+
+
+def test_the_daily_summary_counts_each_attempt_once_however_it_is_handed_in(spark, store):
+    fill(store, {USER_ACCOUNTS: [user(1)], LOGINS: failures_at(0)})
+    day = [attempt(n, n) for n in range(4)]
+    loading.ingest_logins(store, frame(spark, LOGIN_FEED, day[:1]))
+    for count in (2, 4, 4):
+        daily.refresh_daily_summary(store, frame(spark, LOGIN_FEED, day[:count]))
+        assert values_of(store.read(daily.DAILY_SUMMARY), "total_logins") == [1 + count]
+
+
+@pytest.mark.parametrize("apart", [0, DAY])
+def test_ids_go_on_from_the_largest_that_a_purge_leaves(spark, store, apart):
+    fill(store, {USER_ACCOUNTS: [user(1)], LOGINS: [login(1, 0), login(50, apart)]})
+    maintenance.purge_logins(store, frame(spark, schema.PURGE_REQUESTS, [{"log_id": 50}]))
+    report = loading.ingest_logins(store, frame(spark, LOGIN_FEED, [attempt(1, 0)]))
+    assert values_of(report.appended, "log_id") == [2]
+
+
+def test_refused_attempts_and_alerts_are_released_once_when_their_parents_exist(spark, store):
+    fill(store, {USER_ACCOUNTS: [user(1)]})
+    loading.ingest_logins(store, frame(spark, LOGIN_FEED, [attempt(1, 0, 2), attempt(2, 0, 3)]))
+    reports = [{"report_id": n, "log_id": n, "alert_type": "Manual"} for n in (1, 2)]
+    loading.append_alerts(store, frame(spark, schema.ALERT_FEED, reports), at(0))
+    signup = {"signup_id": 1, "username": "kim", "password_hash": "made-up"}
+    loading.load_users(store, frame(spark, schema.USER_FEED, [signup]))
+
+    for released in ([(1, 2)], []):
+        assert rows_of(commands.retry_logins(spark, store.root), "log_id", "user_id") == released
+        commands.retry_alerts(spark, store.root, at(9))
+    assert values_of(verify_log_hash(store.refresh().read(LOGINS)), "verdict") == ["ok"]
+    assert rows_of(store.read(ALERTS), "log_id", "created_at") == [(1, at(9))]
+    assert values_of(store.read(loading.ATTEMPTS.quarantine), "attempt_id") == [2]
+    assert values_of(store.read(loading.REPORTS.quarantine), "report_id") == [2]
+
+
+def test_a_restore_keeps_evidence_and_changes_nothing_the_second_time(spark, store):
+    fill(store, {USER_ACCOUNTS: [user(1)], LOGINS: [login(1, DAY, processed=1), login(4, 0)]})
+    backup = frame(spark, schema.LOGIN_BACKUP, [login(1, 0), login(2, 2 * DAY), login(3, 0, 9)])
+    for actions in (["reverted", "reinserted", "unverified"], ["kept", "kept", "unverified"]):
+        assert [row[1] for row in rows_of(maintenance.restore_logins(store, backup))] == actions
+        stored = rows_of(store.read(LOGINS), "log_id", "event_time", "processed")
+        assert stored == [(1, at(0), 1), (2, at(2 * DAY), 0), (4, at(0), None)]
+        assert values_of(store.read(maintenance.OVERWRITTEN_LOGINS), "event_time") == [at(DAY)]
+        assert values_of(store.read(maintenance.UNRESTORABLE_LOGINS), "log_id") == [3]
+
+
+def test_published_views_are_replaced_at_their_fixed_places(spark, store, tmp_path):
+    for count in (3, 0):
+        fill(store, {USER_ACCOUNTS: [user(1)], LOGINS: failures_at(*range(0, count * DAY, DAY))})
+        published = commands.publish_views(spark, store.root, str(tmp_path / "out"))
+        found = [(n, spark.read.parquet(f"{tmp_path}/out/current/{n}").count()) for n in catalog.VIEWS]
+        assert rows_of(published) == sorted(found) == sorted((name, count) for name in catalog.VIEWS)
