@@ -60,8 +60,9 @@ def keep(
 ) -> DataFrame:
     """Keep one stream running on a store until stopped, then count the store's rows.
 
-    ``ingest``, ``alerting``, ``listing`` and ``dashboard`` feed one another. A stream with one input
-    follows the files in ``input_dir``; one with several, a ``<table>.parquet`` in it for each.
+    ``ingest``, ``alerting``, ``listing`` and ``dashboard`` feed one another. A stream with one
+    input follows the files in ``input_dir``; one with several, a ``<table>.parquet`` in it for
+    each.
     """
     if stream not in STREAMS:
         raise ValueError(f"the streams are {', '.join(STREAMS)}")
@@ -89,7 +90,7 @@ def retry_alerts(spark: SparkSession, store_dir: str, as_of: datetime) -> DataFr
 
 
 def publish_views(spark: SparkSession, store_dir: str, target_dir: str) -> DataFrame:
-    """Publish the four views as Parquet in ``<target_dir>/current/<view>``, and count their rows."""
+    """Publish the four views as Parquet in ``<target_dir>/current``, and count their rows."""
     counts = catalog.export_views(Store(spark, store_dir), target_dir)
     return spark.createDataFrame(list(counts.items()), "view_name string, row_count bigint")
 

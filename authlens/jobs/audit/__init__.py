@@ -120,7 +120,9 @@ def daily_log_seals(
     had ended by then are sealed.
     """
     logins = open_store(spark, data_dir, store_dir, LOGINS).read(LOGINS)
-    return _sealed(logins.where(day_of("event_time") < as_of.date()) if as_of else logins, seals_dir)
+    if as_of:
+        logins = logins.where(day_of("event_time") < as_of.date())
+    return _sealed(logins, seals_dir)
 
 
 def verify_log_seals(

@@ -106,4 +106,5 @@ class HabitModel:
 
         daily = habits.groupBy("user_id", "day").agg(*(F.sum(name).alias(name) for name in COUNTS))
         visits = habits.withColumnRenamed("attempts", "visits")
-        return faded(daily, ["user_id"], COUNTS), faded(visits, ["user_id", "ip_address"], ["visits"])
+        of_account = faded(daily, ["user_id"], COUNTS)
+        return of_account, faded(visits, ["user_id", "ip_address"], ["visits"])

@@ -161,7 +161,8 @@ def verify_seals(logins: DataFrame, seals: DataFrame, secret: str = "") -> DataF
     """Each day's ``verdict`` against earlier seals: intact, altered, emptied, unsealed or unlinked.
 
     A day is checked against the previous seal on record, so one altered day taints no other. It
-    is unlinked if that is not the seal of the day before it, because a seal was removed or replaced.
+    is unlinked if that is not the seal of the day before it, because a seal was removed or
+    replaced.
     """
     # One row per calendar day.
     seals = seals.withColumn("seal_before", F.lag("seal").over(Window.orderBy("day")))

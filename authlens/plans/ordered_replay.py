@@ -22,8 +22,9 @@ def listings_in_order(
 ) -> DataFrame:
     """Each address that is ``in_doubt`` and gets listed, with the login it is ``listed_by``.
 
-    ``needs`` names the (``user_id``, ``cell``) on whose failures each such address depends. Addresses
-    that no chain of those connects cannot affect each other, and are replayed in different tasks.
+    ``needs`` names the (``user_id``, ``cell``) on whose failures each such address depends.
+    Addresses that no chain of those connects cannot affect each other, and are replayed in
+    different tasks.
     """
     needs = materialize_as_table(needs.withColumn("need", F.struct("user_id", "cell")))
     groups = with_component(needs, "ip_address", "need", "group").select("user_id", "cell", "group")
@@ -45,11 +46,11 @@ def listings_in_order(
 
 
 def _listing_rows(brute_force: Rule, listing: Rule) -> Callable:
-    """A filter over ordered failures. It refers to nothing in this package, so it travels by value."""
+    """A filter over ordered failures, which executors can run without this package."""
     by_user, by_address = ((rule.threshold, rule.lookback) for rule in (brute_force, listing))
 
     def fires(recent: OrderedDict, key: object, now: int, threshold: int, lookback: int) -> bool:
-        """Keep the latest ``threshold`` times of the keys seen within the look-back, and no more."""
+        """Keeps only the latest ``threshold`` times of the keys seen within the look-back."""
         times = recent.pop(key, None) or deque(maxlen=threshold)
         times.append(now)
         recent[key] = times

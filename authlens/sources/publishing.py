@@ -1,8 +1,8 @@
 """Publish files at a fixed place, for tools that know nothing of stores and manifests.
 
-Readers are pointed at ``<root>/current``. A publication is written to a hidden folder and renamed to
-that place when it is complete, so they never find half of one or a mix of two. The one before it is
-kept under ``<root>/_earlier``, and nothing else under ``root`` is touched.
+Readers are pointed at ``<root>/current``. A publication is written to a hidden folder and renamed
+to that place when it is complete, so they never find half of one or a mix of two. The one before it
+is kept under ``<root>/_earlier``, and nothing else under ``root`` is touched.
 """
 
 from __future__ import annotations

@@ -53,7 +53,7 @@ def read_table(
 
 
 def file_stream(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark skips those a week older than the last."""
+    """A reader of every new file; by default Spark skips those a week older than the last."""
     limit = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
     return spark.readStream.options(maxFileAge="36500d", **limit)
 

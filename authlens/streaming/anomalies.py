@@ -27,7 +27,9 @@ ACCOUNT_BASELINES = Table(
     "account_baselines", {"user_id": "bigint", "today": "date"} | dict.fromkeys(COUNTS, "double")
 )
 ADDRESS_BASELINES = Table(
-    "address_baselines", LOGINS.pick("user_id", "ip_address") | {"today": "date", "visits": "double"}
+    "address_baselines", LOGINS.pick("user_id", "ip_address") | {
+        "today": "date", "visits": "double"
+    }
 )
 ATTEMPT_SCORES = Table(
     "attempt_scores",
@@ -73,12 +75,13 @@ def start_anomalies(
 def _scored(
     store: Store, model: HabitModel, attempts: DataFrame, learned: DataFrame
 ) -> tuple[DataFrame, list[Change]]:
-    """Score by the stored baselines; only a batch that begins a day reads habits and renews them."""
+    """Score by the stored baselines; only a batch that begins a day renews them from habits."""
     tables = ACCOUNT_BASELINES, ADDRESS_BASELINES
     first, last = learned.agg(F.min("day"), F.max("day")).first()
     stored = store.read(ACCOUNT_BASELINES).first()
     if first is None or stored and first == last == stored.today:
-        return materialize(model.score_against(attempts, *map(store.read, tables), "ingest_time")), []
+        scores = model.score_against(attempts, *map(store.read, tables), "ingest_time")
+        return materialize(scores), []
     oldest = datetime.combine(first, time()) - timedelta(days=model.memory_days)
     habits = stack(store.read(HABITS, since=oldest), learned)
     renewed = list(map(Replace, tables, model.baselines_on(habits, last)))

@@ -55,7 +55,8 @@ def commit_batches(
             except ConcurrentWrite:
                 log.info("%s: its tables changed during batch %d; redoing it", name, batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**_trigger(every))
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
+    writer = writer.trigger(**_trigger(every))
     with filled_settings(store.spark, _STATE_SETTINGS if stateful else {}):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
 
@@ -95,10 +96,14 @@ def follow_journal(
     return on_every_tick(store, catch_up, every)
 
 
-def on_every_tick(store: Store, action: Callable[[Store], None], every: str | None) -> StreamingQuery:
+def on_every_tick(
+    store: Store, action: Callable[[Store], None], every: str | None
+) -> StreamingQuery:
     """Call ``action`` with the store as it then is. The ticks carry no state worth resuming."""
     ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    writer = ticks.writeStream.foreachBatch(lambda tick, _: action(Store(tick.sparkSession, store.root)))
+    writer = ticks.writeStream.foreachBatch(
+        lambda tick, _: action(Store(tick.sparkSession, store.root))
+    )
     place = scratch_folder(store.spark, "ticks")
     return writer.trigger(**_trigger(every)).start(checkpointLocation=place)
 

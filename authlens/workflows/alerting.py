@@ -121,9 +121,10 @@ def process_pending_logins(store: Store, rule: Rule = BRUTE_FORCE) -> DataFrame:
     start = earliest(pending, "event_time")
     # Whether a failure fires depends on its user's failures in its cell and the one before.
     cell = slot(seconds("event_time"), rule.lookback + 1)
-    needed = pending.where(failed()).select("user_id", F.explode(F.array(cell - 1, cell)).alias("cell"))
-    failures = store.read(LOGINS, since=rule.horizon(start)).where(failed()).withColumn("cell", cell)
-    nearby = join_summary(failures, needed.distinct(), ["user_id", "cell"], "left_semi")
+    cells = F.explode(F.array(cell - 1, cell)).alias("cell")
+    needed = pending.where(failed()).select("user_id", cells).distinct()
+    recent = store.read(LOGINS, since=rule.horizon(start)).withColumn("cell", cell)
+    nearby = join_summary(recent.where(failed()), needed, ["user_id", "cell"], "left_semi")
     fired = detection.bruteforce_alerts(materialize_as_table(nearby.drop("log_hash")), rule)
 
     known = detection.of_kind(store.read(ALERTS)).join(pending, "log_id", "left_semi")

@@ -49,7 +49,8 @@ def set_up(store: Store, sources: Mapping[Table, DataFrame]) -> None:
 def publish(store: Store) -> None:
     """Name the tables and the views for SQL. The names follow every later change to ``store``.
 
-    ``logins_by_day`` and ``alerts_by_day`` add the column ``dated``; a filter on it skips other days.
+    ``logins_by_day`` and ``alerts_by_day`` add the column ``dated``; a filter on it skips other
+    days.
     """
     spark, tables = store.spark, {table: store.read(table) for table in STORE_TABLES}
     for table, rows in tables.items():
@@ -71,7 +72,7 @@ def refresh_names(spark: SparkSession) -> None:
 
 
 def export_views(store: Store, root: str) -> dict[str, int]:
-    """Publish all views, from one version of the store, as Parquet; returns their numbers of rows."""
+    """Publish all views, from one version of the store, as Parquet; returns their sizes."""
 
     def write(name: str) -> int:
         (view, inputs), written = VIEWS[name], Observation()

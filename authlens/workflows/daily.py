@@ -43,8 +43,8 @@ def add_daily_counts(table: Table, counts: DataFrame) -> Rewrite:
 def refresh_daily_summary(store: Store, feed: DataFrame) -> None:
     """Merge ``feed`` into the summary, one commit per arrival day, starting from the stored logins.
 
-    An attempt counts once, on the day of its event time, however late and however often it is handed
-    in. So a day may be merged at noon and again when it is complete.
+    An attempt counts once, on the day of its event time, however late and however often it is
+    handed in. So a day may be merged at noon and again when it is complete.
     """
     if not store.has(DAILY_SUMMARY):
         days = store.read(LOGINS).groupBy(day_of("event_time")).agg(*status_counts())

@@ -43,7 +43,7 @@ REJECTED_LINES = Table("rejected_lines", {"line": "string", "reject_reason": "st
 
 
 class IngestReport(NamedTuple):
-    """The logins that an ingest appended, the attempt behind each, and what became of the feed's rows."""
+    """The appended logins, the attempt behind each, and what became of the feed's rows."""
 
     appended: DataFrame
     origins: DataFrame
@@ -69,7 +69,7 @@ def ingest_logins(store: Store, feed: DataFrame) -> IngestReport:
 
 
 def retry_logins(store: Store) -> IngestReport:
-    """Append the quarantined attempts that have become fit; the others stay, with today's reason."""
+    """Append the quarantined attempts that have become fit; the others stay there."""
     return _ingest(store, readmit_attempts(store, ATTEMPTS), redelivered=0)
 
 

@@ -64,15 +64,18 @@ def purge_users(store: Store, requests: DataFrame) -> DataFrame:
 def restore_logins(store: Store, backup: DataFrame) -> DataFrame:
     """Undo edits and deletions from a trusted backup; returns each login's ``action``.
 
-    A login is kept, reverted (see ``changed_columns``), reinserted, or unverified if the backup lacks
-    it. Overwritten versions are kept as evidence, and backup rows without an account are set aside.
+    A login is kept, reverted (see ``changed_columns``), reinserted, or unverified if the backup
+    lacks it. Overwritten versions are kept as evidence, and backup rows without an account are set
+    aside.
     """
     fields = [name for name in LOGIN_BACKUP.columns if name != "log_id"]
     backup = flag_matches(backup, store.read(USER_ACCOUNTS), ["user_id"], "has_account")
     trusted = backup.where("has_account").select("log_id", F.struct(*fields).alias("trusted"))
     stored = store.read(LOGINS).select("log_id", F.struct("*").alias("stored"))
 
-    differing = (F.when(F.col(f"stored.{name}") != F.col(f"trusted.{name}"), name) for name in fields)
+    differing = (
+        F.when(F.col(f"stored.{name}") != F.col(f"trusted.{name}"), name) for name in fields
+    )
     actions = {
         "reinserted": F.isnull("stored"),
         "unverified": F.isnull("trusted"),

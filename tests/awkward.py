@@ -121,8 +121,8 @@ def awkward_tables(seed=7):
     def listed_as(table, tuples):
         return [dict(zip(table.columns, values)) for values in tuples]
 
-    edits = [{}] * 6 + [{"user_id": 8}, {"user_id": 2, "status": "success"}, {"event_time": SNAPSHOT}]
-    edits += [{"ip_address": "2001:DB8::A"}, {"event_time": datetime(2024, 1, 1)}]
+    edits = [{}] * 6 + [{"user_id": 8}, {"user_id": 2, "status": "success"}, {"ip_address": "::A"}]
+    edits += [{"event_time": SNAPSHOT}, {"event_time": datetime(2024, 1, 1)}]
     backup = [row | edits[index % len(edits)] for index, row in enumerate(logins[::2])]
     backup += [row | {"log_id": 3 * BIG + index} for index, row in enumerate(backup[:20])]
 

@@ -33,11 +33,12 @@ def plan_of(frame):
 
 @pytest.fixture(scope="module")
 def recorded_plans(spark):
-    """Keep the plan of all that a job writes or checkpoints; its threads and streams carry its name."""
+    """Keep the plan of all that a job writes or checkpoints, in its threads and streams too."""
 
     def recording(action, frame_of):
         def run(self, *arguments, **options):
-            EARLIER_PLANS[spark.sparkContext.getLocalProperty(RUNNING_JOB)].append(plan_of(frame_of(self)))
+            job = spark.sparkContext.getLocalProperty(RUNNING_JOB)
+            EARLIER_PLANS[job].append(plan_of(frame_of(self)))
             return action(self, *arguments, **options)
 
         return run

@@ -88,7 +88,7 @@ JOINS = {
     ),
     "admission": lambda spark, logins: admission.judge_attempts(logins, accounts(spark)),
     "rekeying": lambda spark, logins: rekey(
-        logins, "user_id", accounts(spark).withColumnRenamed("user_id", "old_id"), "old_id", "new_id"
+        logins, "user_id", accounts(spark).toDF("old_id", "name", "new_id"), "old_id", "new_id"
     ),
 }
 
@@ -128,7 +128,8 @@ def test_recent_queries_open_only_the_recent_days_of_a_store(spark, store):
         return min(scans_of(all_jobs()[job](spark, store.root, **options), table))
 
     now = at(27 * DAY + 300)
-    assert opened("recent_failures", LOGINS, as_of=now) == opened("alerts_since", ALERTS, as_of=now) == 2
+    assert opened("recent_failures", LOGINS, as_of=now) == 2
+    assert opened("alerts_since", ALERTS, as_of=now) == 2
     assert [opened("current_watchlist", table, as_of=now) for table in (LOGINS, ALERTS)] == [2, 2]
     assert opened("forecast_hourly_logins", LOGINS, start=now, history_weeks=1) == 9
     statement = "SELECT * FROM logins_by_day WHERE dated = '2025-03-20'"
@@ -143,7 +144,9 @@ def test_trends_read_the_logins_at_most_three_times(store, plan):
     assert beforehand + len(scans_of(plan(store.read(LOGINS)), LOGINS)) <= 3
 
 
-@pytest.mark.parametrize("job, column", [("security_overview", "event_time"), ("daily_stats", "day")])
+@pytest.mark.parametrize(
+    "job, column", [("security_overview", "event_time"), ("daily_stats", "day")]
+)
 def test_views_come_newest_first(spark, sample_dir, job, column):
     values = [row[column] for row in all_jobs()[job](spark, sample_dir("sf0.001")).collect()]
     assert values == sorted(values, reverse=True)

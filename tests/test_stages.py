@@ -13,17 +13,30 @@ from authlens.schema import ALERTS, LOGIN_FEED, LOGINS, PURGE_REQUESTS, STORE_TA
 from authlens.sources.store import Store
 from authlens.workflows import alerting, catalog, maintenance
 from tests.awkward import SNAPSHOT, awkward_tables
-from tests.helpers import attempt, deliver, fill, frame, login, rows_of, user, values_of, write_tables
-
-
-def test_chained_streams_leave_the_store_that_the_whole_cascade_does(spark, store, tmp_path, stop_once):
+from tests.helpers import (
+    attempt,
+    deliver,
+    fill,
+    frame,
+    login,
+    rows_of,
+    user,
+    values_of,
+    write_tables,
+)
+
+
+def test_chained_streams_leave_the_store_that_the_whole_cascade_does(
+    spark, store, tmp_path, stop_once
+):
     tables, whole = awkward_tables(), Store(spark, str(tmp_path / "whole"))
     for each in (whole, store):
         fill(each, {table: tables[table] for table in STORE_TABLES})
     alerting.detect_intrusions(whole, frame(spark, LOGIN_FEED, tables[LOGIN_FEED]))
 
     folders, cut = (str(tmp_path), store.root), SNAPSHOT + timedelta(seconds=1500)
-    for feed in ([row for row in tables[LOGIN_FEED] if row["ingest_time"] < cut], tables[LOGIN_FEED]):
+    early = [row for row in tables[LOGIN_FEED] if row["ingest_time"] < cut]
+    for feed in (early, tables[LOGIN_FEED]):
         deliver(tmp_path / "login_feed.parquet", LOGIN_FEED, feed)
         live.stream_ingest(spark, *folders)
         with stop_once(after_publishing=feed is tables[LOGIN_FEED]):
@@ -32,7 +45,8 @@ def test_chained_streams_leave_the_store_that_the_whole_cascade_does(spark, stor
         live.stream_blacklist(spark, *folders)
     for table in STORE_TABLES:
         assert rows_of(store.refresh().read(table)) == rows_of(whole.read(table))
-    assert rows_of(reports.table_counts(spark, store.root)) == rows_of(reports.table_counts(spark, whole.root))
+    chained, at_once = (rows_of(reports.table_counts(spark, each.root)) for each in (store, whole))
+    assert chained == at_once
 
 
 def test_stages_run_from_the_command_line_and_views_and_page_follow(spark, store, tmp_path):

@@ -194,7 +194,9 @@ def test_the_monitor_keeps_store_and_summary_exact(store, inbox):
     assert rows_of(store.read(IP_BLACKLIST), "ip_address", "date_added") == [(ADDRESS, at(5))]
 
 
-def test_bursts_from_fresh_addresses_never_make_the_monitor_read_old_logins(store, inbox, files_read):
+def test_bursts_from_fresh_addresses_never_make_the_monitor_read_old_logins(
+    store, inbox, files_read
+):
     run = inbox(monitor.start_monitor, LOGIN_FEED)
     for burst, address in enumerate("cab"):
         run([attempt(5 * burst + n, 3600 * burst, 3 - burst, address) for n in range(5)])

@@ -229,9 +229,13 @@ def test_analysts_can_only_read_and_parameters_are_only_values(spark, tmp_path):
         with pytest.raises(ParseException):
             catalog.run_sql(spark, change)
 
-    for look in ("DESCRIBE logins", "show tables;", "EXPLAIN SELECT * FROM alerts", "SELECT 1; -- x"):
+    for look in (
+        "DESCRIBE logins", "show tables;", "EXPLAIN SELECT * FROM alerts", "SELECT 1; -- x"
+    ):
         assert catalog.run_sql(spark, look).collect()
-    assert rows_of(catalog.run_sql(spark, "SELECT '; -- java_method(';")) == [("; -- java_method(",)]
+    assert rows_of(
+        catalog.run_sql(spark, "SELECT '; -- java_method(';")
+    ) == [("; -- java_method(",)]
     for call in ("java_method", "reflect", "try_reflect", "IDENTIFIER('java_' || 'method')"):
         with pytest.raises(PermissionError):
             catalog.run_sql(spark, f"SELECT (SELECT {call}('java.lang.Math', 'abs', 1))")
@@ -288,5 +292,6 @@ def test_published_views_are_replaced_at_their_fixed_places(spark, store, tmp_pa
     for count in (3, 0):
         fill(store, {USER_ACCOUNTS: [user(1)], LOGINS: failures_at(*range(0, count * DAY, DAY))})
         published = commands.publish_views(spark, store.root, str(tmp_path / "out"))
-        found = [(n, spark.read.parquet(f"{tmp_path}/out/current/{n}").count()) for n in catalog.VIEWS]
-        assert rows_of(published) == sorted(found) == sorted((name, count) for name in catalog.VIEWS)
+        assert dict(rows_of(published)) == dict.fromkeys(catalog.VIEWS, count)
+        for name in catalog.VIEWS:
+            assert spark.read.parquet(f"{tmp_path}/out/current/{name}").count() == count
