@@ -1,8 +1,8 @@
 """Rows that carry many small records each.
 
 A corpus has a record or two per token, and a Spark row for each would cost more than all the work
-done on it. So the records that one task has for one shard of hashed keys share a row. The more shards
-there are, the nearer this comes to a row per record; it never costs more than that.
+done on it. So the records that one task has for one shard of hashed keys share a row. The more
+shards there are, the nearer this comes to a row per record; it never costs more than that.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ def bundled(sender: int, shards: np.ndarray, records: np.ndarray) -> pa.Table:
     """One row for each run of equal ``shards``."""
     starts, lengths = runs(shards)
     senders = np.full(len(starts), sender)
-    return pa.table({"sender": senders, "shard": shards[starts], "records": binaries(records, lengths)})
+    return pa.table(
+        {"sender": senders, "shard": shards[starts], "records": binaries(records, lengths)}
+    )
 
 
 def records_in(bundles: pa.Table, kind: np.dtype) -> np.ndarray:
@@ -36,14 +38,15 @@ def records_in(bundles: pa.Table, kind: np.dtype) -> np.ndarray:
 def answered(questions: pa.Table, kind: np.dtype, answers: np.ndarray) -> pa.Table:
     """``questions`` with each record, of type ``kind``, replaced by its answer.
 
-    A sender that asked in the order of its keys finds the answers in that order by sorting on shard.
+    A sender that asked in the order of its keys finds the answers in that order by sorting on
+    shard.
     """
     lengths = pc.binary_length(questions["records"]).to_numpy() // np.dtype(kind).itemsize
-    return questions.select(["sender", "shard"]).append_column("records", binaries(answers, lengths))
+    return questions.drop_columns("records").append_column("records", binaries(answers, lengths))
 
 
 def pack(values: np.ndarray) -> bytes:
-    """An array for storage. Its bytes are regrouped by place, so that small numbers take little room."""
+    """Compress an array, with its bytes regrouped by place so that small numbers shrink."""
     values = np.ascontiguousarray(values)
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
     compressor = zstandard.ZstdCompressor(level=1).compressobj(planes.size)

@@ -2,7 +2,8 @@
 
 A unit vector ``x`` is stored as ``scale * code + residue``, with an int8 code and a residue of norm
 ``e``. By Cauchy-Schwarz a cosine is within ``e1 + e2 + e1 * e2`` of the product of the codes. Only
-pairs whose upper bound reaches the threshold are recomputed in double precision, so no link is lost.
+pairs whose upper bound reaches the threshold are recomputed in double precision, so no link is
+lost.
 """
 
 from __future__ import annotations
@@ -31,10 +32,11 @@ def embedding_duplicates(
     ``n_links`` (other rows linked directly), ``component_id`` (the smallest id reachable) and
     ``kept`` (whether that is its own).
 
-    A row with a null label, or a vector that is null, empty, zero or not finite, links with nothing.
-    Shorter vectors are padded with zeros. Repeated rows link with each other, and are compared with
-    the rest only once. A null id links, but names no component and is not kept. Other columns are
-    ignored, and no rows give no rows. ``block_rows`` bounds a tile and never changes the result.
+    A row with a null label, or a vector that is null, empty, zero or not finite, links with
+    nothing. Shorter vectors are padded with zeros. Repeated rows link with each other, and are
+    compared with the rest only once. A null id links, but names no component and is not kept. Other
+    columns are ignored, and no rows give no rows. ``block_rows`` bounds a tile and never changes
+    the result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")
@@ -49,7 +51,9 @@ def embedding_duplicates(
     found = step_table(
         tiled(nodes.drop("first_id"), "label", block_rows)
         .groupBy("label", "low", "high")
-        .applyInArrow(lambda tile: _link_tile(tile, threshold), "node long, parent long, links long")
+        .applyInArrow(
+            lambda tile: _link_tile(tile, threshold), "node long, parent long, links long"
+        )
     )
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     described = with_component_id(nodes, found).join(degrees, "node", "left")
@@ -86,11 +90,12 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     vectors = Vectors(tile["embedding"])
     quantised, forest = Quantised(vectors.units()), Forest(nodes)
     links = np.zeros(len(nodes), np.int64)
-    lower, upper, diagonal = np.flatnonzero(block == low), np.flatnonzero(block == high), low == high
+    lower, upper = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    diagonal = low[0] == high[0]
     for start in range(0, len(lower), _STRIP_ROWS):
-        strip, columns = lower[start : start + _STRIP_ROWS], upper[start * diagonal[0] :]
+        strip, columns = lower[start : start + _STRIP_ROWS], upper[start if diagonal else 0 :]
         row, column = np.nonzero(quantised.upper_bounds(strip, columns) >= threshold)
-        once = row < column if diagonal[0] else slice(None)
+        once = row < column if diagonal else slice(None)
         left, right = strip[row[once]], columns[column[once]]
         linked = vectors.cosines(left, vectors, right) >= threshold
         left, right = left[linked], right[linked]

@@ -5,7 +5,8 @@ shared by all restaurants, and that to a uniform base. Predictive probabilities
 several Gibbs samples of the seating; see :mod:`authlens.llm.restaurants`.
 
 The model holds every word and pair of the training texts, by their 64-bit hashes, and is never
-broadcast or collected. A block of texts asks the model's shards for the distinct keys that it holds.
+broadcast or collected. A block of texts asks the model's shards for the distinct keys that it
+holds.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ class Predictor:
             part = slice(start, start + _TOKENS_AT_ONCE)
             factors = opening.take(contexts[part], axis=0), parent.take(tokens[part], axis=0)
             backed_off[part] = np.einsum("ij,ij->i", *factors) / parent.shape[1]
-        return (pair_weights + backed_off) / (self.prior.concentration + words["count"]).take(contexts)
+        customers = self.prior.concentration + words["count"]
+        return (pair_weights + backed_off) / customers.take(contexts)
 
 
 @dataclass(frozen=True)
@@ -78,9 +80,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every ``text`` of ``docs``: its words, lower-cased in A-Z, and then an end token.
 
-    The restaurants' discount is estimated from the numbers of pairs that occur once and twice. A null
-    text is empty, repeated rows all count, and no rows give a model that knows nothing. The same
-    texts and seed give the same model, however they are partitioned.
+    The restaurants' discount is estimated from the numbers of pairs that occur once and twice. A
+    null text is empty, repeated rows all count, and no rows give a model that knows nothing. The
+    same texts and seed give the same model, however they are partitioned.
     """
     if samples < 1 or burn_in < 0:
         raise ValueError("the model needs at least one sample")
@@ -109,7 +111,9 @@ def fit_language_model(
     pairs = franchise.pair_entries(prior).withColumn("shard", F.col("shard") + word_shards)
     entries = step_table(stack(words, pairs))
     franchise.discard()
-    sums = (F.sum(F.col(name)[index]) for name in ("customers", "tables") for index in range(samples))
+    sums = (
+        F.sum(F.col(name)[index]) for name in ("customers", "tables") for index in range(samples)
+    )
     customers, tables = np.reshape([total or 0 for total in entries.agg(*sums).first()], (2, -1))
     novelty = (parent.concentration + parent.discount * tables) / (franchise.vocabulary + 1)
     predictor = Predictor(word_shards, cells, prior, parent.concentration + customers, novelty)
@@ -189,13 +193,16 @@ def _answers(questions: pa.Table, entries: pa.Table, predictor: Predictor) -> pa
     return answered(questions, np.uint64, values.take(places.to_numpy()))
 
 
-def _scores(rows: pa.Table, answers: pa.Table, predictor: Predictor, smoothed_total: int) -> pa.Table:
+def _scores(
+    rows: pa.Table, answers: pa.Table, predictor: Predictor, smoothed_total: int
+) -> pa.Table:
     tokens, n_tokens = _tokens(rows)
     answers = answers.sort_by("shard")
     first_cell = np.searchsorted(answers["shard"].to_numpy(), predictor.word_shards)
     words = records_in(answers[:first_cell], word_entry(len(predictor.parent_total)))
-    pairs = distinct_hashes(pair_hashes(np.roll(tokens, 1), tokens))[1]
-    pair_weights, tokens = records_in(answers[first_cell:], np.float32)[pairs], distinct_hashes(tokens)[1]
+    _, pairs = distinct_hashes(pair_hashes(np.roll(tokens, 1), tokens))
+    pair_weights = records_in(answers[first_cell:], np.float32)[pairs]
+    _, tokens = distinct_hashes(tokens)
     probabilities = predictor.probabilities(words, np.roll(tokens, 1), tokens, pair_weights)
 
     def per_text(values: np.ndarray) -> np.ndarray:

@@ -31,8 +31,8 @@ def deduplicate_lines(docs: DataFrame, window: int = 2, radius: int = 1) -> Data
     Returns one row per input row: ``document`` (the input row as a struct, whatever its columns are
     called), ``text`` (what is left), ``n_lines``, ``n_chunks``, ``n_removed_lines`` and
     ``n_removed_chunks``. Lines end at line feeds. A null text stays null and has no lines. Texts of
-    one line and chunks of nothing but white space are never removed. Rows with equal id and text get
-    the same result, and no rows give no rows.
+    one line and chunks of nothing but white space are never removed. Rows with equal id and text
+    get the same result, and no rows give no rows.
     """
     if min(window, radius) < 1:
         raise ValueError("window and radius are at least one line")

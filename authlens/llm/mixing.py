@@ -1,10 +1,10 @@
 """Mix sources to target weights by Sainte-Laguë apportionment, in built-in expressions only.
 
 The mix is made of blocks with equal numbers of words. Blocks go to the sources with the highest
-quotients ``target / (2 * blocks + 1)``, and a source's blocks go to its shards in the same way. Each
-shard lays its documents on a ring in seeded order, cuts the ring into blocks, and takes its quota of
-consecutive blocks from a seeded one on. So nothing repeats before its whole shard has been taken, and
-at most two documents of a shard are cut.
+quotients ``target / (2 * blocks + 1)``, and a source's blocks go to its shards in the same way.
+Each shard lays its documents on a ring in seeded order, cuts the ring into blocks, and takes its
+quota of consecutive blocks from a seeded one on. So nothing repeats before its whole shard has been
+taken, and at most two documents of a shard are cut.
 """
 
 from __future__ import annotations
@@ -41,11 +41,12 @@ def mix_sources(
     source; the excess is shared by weight among the others. Blocks have ``block_words`` words, or
     fewer where the average source would otherwise get under a thousand blocks.
 
-    Returns one row per input row: ``document`` (a struct of the ``carry`` columns, whatever they are
-    called), ``size`` (its words), ``source_size``, ``target``, ``taken`` (words, repeats counted)
-    and ``excerpts`` (``skip`` and ``words`` of each time it is taken). A null source is a source, and
-    a null text has no words. Repeated rows and null ids count like any other row. Equal quotients go
-    to the earlier source or shard, the same seed gives the same mix, and no rows give no rows.
+    Returns one row per input row: ``document`` (a struct of the ``carry`` columns, whatever they
+    are called), ``size`` (its words), ``source_size``, ``target``, ``taken`` (words, repeats
+    counted) and ``excerpts`` (``skip`` and ``words`` of each time it is taken). A null source is a
+    source, and a null text has no words. Repeated rows and null ids count like any other row. Equal
+    quotients go to the earlier source or shard, the same seed gives the same mix, and no rows give
+    no rows.
     """
     sized = step_table(
         docs.select(
@@ -83,7 +84,9 @@ def mix_sources(
     )
     houses = by_source.select(F.col("party").alias("house"), F.col("seats").alias("house_seats"))
     by_shard = apportion(shards.select("*", capacity("votes")).join(houses, "house"))
-    quotas = by_shard.select("house", "party", "votes", "seats").toDF("rank", "shard", "ring", "quota")
+    quotas = by_shard.selectExpr(
+        "house AS rank", "party AS shard", "votes AS ring", "seats AS quota"
+    )
     return _selected(placed.join(step_table(quotas), ["rank", "shard"]), block, max_epochs, seed)
 
 

@@ -1,20 +1,19 @@
 """Approximate nearest neighbours by stable projections, after Sun et al., "SRS" (2014).
 
 Unit vectors are projected to a few dimensions by a Gaussian matrix, so that a pair's squared
-projected distance over its true one follows a chi-square law. A search walks a kd-tree outwards from
-the query, verifies what it meets, and stops once a vector nearer than its k-th best would have been
-met with the wanted confidence.
+projected distance over its true one follows a chi-square law. A search walks a kd-tree outwards
+from the query, verifies what it meets, and stops once a vector nearer than its k-th best would have
+been met with the wanted confidence.
 
-The top of the tree, fitted on a sample, divides the rows between tasks, and each task grows the rest
-for its shard. A query searches its own shard first, and then travels only to the shards that the
-stopping test does not rule out.
+The top of the tree, fitted on a sample, divides the rows between tasks, and each task grows the
+rest for its shard. A query searches its own shard first, and then travels only to the shards that
+the stopping test does not rule out.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -49,13 +48,13 @@ def nearest_neighbours(
     """The ``k`` rows of largest cosine found for each row for which ``is_query`` holds.
 
     Reads ``vec_id`` and ``embedding``, and returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score``, the exact cosine. Ties go to the smaller id, and a query never finds itself. Each true
-    neighbour is found with a probability of at least ``confidence``. Every row is indexed; at most
-    ``sample_rows`` of them decide where the top of the tree cuts.
+    ``score``, the exact cosine. Ties go to the smaller id, and a query never finds itself. Each
+    true neighbour is found with a probability of at least ``confidence``. Every row is indexed; at
+    most ``sample_rows`` of them decide where the top of the tree cuts.
 
-    Rows with a null id, or a vector that is null, empty, zero or not finite, take no part. Rows that
-    share an id count once, with their greatest vector. Shorter vectors are padded with zeros. Other
-    columns are ignored, and no rows give no rows.
+    Rows with a null id, or a vector that is null, empty, zero or not finite, take no part. Rows
+    that share an id count once, with their greatest vector. Shorter vectors are padded with zeros.
+    Other columns are ignored, and no rows give no rows.
     """
     spark = embeddings.sparkSession
     points = step_table(
@@ -90,7 +89,9 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
     def below(value: float) -> float:
         shapes = (degrees / 2 + term for term in range(int(value) + 100))
-        logs = (shape * math.log(value / 2) - value / 2 - math.lgamma(shape + 1) for shape in shapes)
+        logs = (
+            shape * math.log(value / 2) - value / 2 - math.lgamma(shape + 1) for shape in shapes
+        )
         return sum(map(math.exp, logs))
 
     low, high = 0.0, 10.0 * degrees + 100
@@ -149,7 +150,9 @@ def _sharded(
     return step_table(placed.withColumn("shard", shard).drop("cell")), first_shards
 
 
-def _routed(queries: DataFrame, search: _Search, top: KdTree, first_shards: np.ndarray) -> DataFrame:
+def _routed(
+    queries: DataFrame, search: _Search, top: KdTree, first_shards: np.ndarray
+) -> DataFrame:
     """A copy of each query for every other shard whose cell lies within its reach."""
 
     def within_reach(batches: Batches) -> Batches:

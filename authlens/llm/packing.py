@@ -53,8 +53,8 @@ def pack_documents(
 
     A null or empty text is its ``end_id`` alone. Rows with null or repeated ids are all packed, and
     copies of a text share a window only if nothing else is left. Equal scores go to the earlier
-    document of the shard. Other columns are ignored, and no rows give no rows. ``tokenizer_file`` is
-    read where the session runs.
+    document of the shard. Other columns are ignored, and no rows give no rows. ``tokenizer_file``
+    is read where the session runs.
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
@@ -109,7 +109,7 @@ def _packed(
             pieces = np.array(list(fill_windows(index, lengths, *numbers(rows, "digest"), window)))
             doc, start, length, sequence, offset = pieces[:, :5].astype(np.int64).T
             firsts = offsets_of(lengths)[doc] + start
-            cuts = [ids[first:end] for first, end in zip(firsts.tolist(), (firsts + length).tolist())]
+            cuts = [ids[first:end] for first, end in zip(firsts, firsts + length)]
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(doc),
@@ -129,7 +129,7 @@ def _packed(
 def fill_windows(
     index: InvertedIndex, lengths: np.ndarray, digests: np.ndarray, window: int
 ) -> Iterator[tuple[int, int, int, int, int, float]]:
-    """Yield the (document, start, length, sequence, offset, relevance) of every piece of a shard."""
+    """Yield the (document, start, length, sequence, offset, relevance) of every piece."""
     barred = np.zeros(len(lengths))
     neighbours, position = None, 0
     for _ in range(len(lengths)):

@@ -9,7 +9,6 @@ product per document, without a shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authlens.llm.arrays import Batches, numbers, scramble
+from authlens.llm.arrays import numbers, scramble
 from authlens.llm.steps import Shared
 from authlens.llm.texts import (
     LETTERS_OR_SYMBOLS,
@@ -77,7 +76,9 @@ class Ftrl:
         beyond = sums - np.clip(sums, -self.l1, self.l1)
         return -beyond / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Take in one example."""
         sums, squares = own = state.take(features, axis=1)
         weights = self.weights(own)
@@ -118,8 +119,10 @@ def fit_quality(
     state = np.zeros((2, features.bias + 1))
     for _ in range(epochs):
         shared = docs.sparkSession.sparkContext.broadcast(state)
-        train = partial(_changes_by_shard, shared, features, ftrl)
-        changes = by_shard.applyInArrow(lambda rows: train(rows), "feature long, z double, n double")
+        changes = by_shard.applyInArrow(
+            lambda rows: _changes_by_shard(shared, features, ftrl, rows),
+            "feature long, z double, n double",
+        )
         # At most one row per feature.
         summed = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n"))
         changed, *sums = numbers(summed.toArrow(), "feature", "z", "n")

@@ -1,11 +1,11 @@
 """A Chinese restaurant franchise over the word pairs of a corpus, and its blocked Gibbs sampler.
 
-Every word is a restaurant whose customers are the words that follow it, and each of its tables sends
-a customer to the parent restaurant that all share. Pairs are hashed to *cells* and words to *shards*,
-so even the commonest word is spread over all tasks. In a sweep the cells report their tables per word;
-the shards reseat the parent, and draw its probabilities and each restaurant's auxiliary variable; and
-given those, the cells reseat all their dishes at once. A pair that occurs once has one table in every
-seating, so it is counted once and then left out of the sweeps.
+Every word is a restaurant whose customers are the words that follow it, and each of its tables
+sends a customer to the parent restaurant that all share. Pairs are hashed to *cells* and words to
+*shards*, so even the commonest word is spread over all tasks. In a sweep the cells report their
+tables per word; the shards reseat the parent, and draw its probabilities and each restaurant's
+auxiliary variable; and given those, the cells reseat all their dishes at once. A pair that occurs
+once has one table in every seating, so it is counted once and then left out of the sweeps.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from authlens.llm.arrays import Batches, distinct_hashes, scramble, sort_order
 from authlens.llm.bundles import BUNDLES, answered, bundled, pack, records_in, shard_of, unpack
@@ -40,7 +39,7 @@ def pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def word_entry(samples: int) -> np.dtype:
-    """A word's count, and per sample its restaurant's tables and its discounted parent customers."""
+    """A word's count, and per sample its restaurant's tables and its weight in the parent."""
     return np.dtype([("count", "i8"), ("tables", "f4", (samples,)), ("weight", "f4", (samples,))])
 
 
@@ -52,7 +51,7 @@ class Prior:
     concentration: float
 
     def draw_rate(self, tables: np.ndarray | int, random: np.random.Generator) -> np.ndarray:
-        """The weight of opening a table, through the auxiliary variable that decouples the dishes."""
+        """The weight of a new table, by the auxiliary variable that decouples the dishes."""
         return self.discount * random.gamma(self.concentration / self.discount + tables)
 
 
@@ -85,7 +84,8 @@ class Franchise:
             in_parent = draw_tables(served, np.full(len(served), novelty), parent.discount, random)
             drawn = np.empty(len(served), _DRAW)
             drawn["restaurant"] = prior.draw_rate(tables, random)
-            drawn["dish"] = (random.gamma(served - parent.discount * in_parent) + novelty) / customers
+            shares = random.gamma(served - parent.discount * in_parent)
+            drawn["dish"] = (shares + novelty) / customers
             replies = answered(reports, _report(1), drawn[asked])
             # The shard's tables in the parent travel to a cell of their own, to be summed there.
             tally = bundled(-1, np.array([key[0].as_py()]), in_parent.sum(keepdims=True))
@@ -97,24 +97,29 @@ class Franchise:
                 return pa.Table.from_pylist([cell], cells.schema)
             (cell,), drawn = cells.to_pylist(), records_in(replies.sort_by("shard"), _DRAW)
             random, dishes = np.random.default_rng([*seed, 2, cell["cell"]]), _dishes(cell)
-            rates = drawn["restaurant"][dishes["context"]] * drawn["dish"][dishes["word"]].astype(float)
+            rates = drawn["restaurant"][dishes["context"]].astype(float)
+            rates *= drawn["dish"][dishes["word"]]
             tables = draw_tables(dishes["count"], rates, prior.discount, random)
             cell["seatings"] = [*cell["seatings"], pack(tables)][-samples:]
-            return pa.Table.from_pylist([cell | {"tables": cell["once"] + tables.sum()}], cells.schema)
+            cell["tables"] = cell["once"] + tables.sum()
+            return pa.Table.from_pylist([cell], cells.schema)
 
         replies = self._with_reports(1).applyInArrow(draws, BUNDLES).groupBy("sender")
-        self._seated.advance(self._seating().groupBy("cell").cogroup(replies).applyInArrow(reseated, _SEATED))
+        informed = self._seating().groupBy("cell").cogroup(replies)
+        self._seated.advance(informed.applyInArrow(reseated, _SEATED))
         self._tables, self._parent_tables = _totals(self._seated.rows, "tables", "parent_tables")
 
     def word_entries(self, parent: Prior, samples: int, seed: list[int]) -> DataFrame:
-        """Per shard its :func:`word_entry` values, and per sample its parent customers and tables."""
+        """Per shard its :func:`word_entry` values, and its customers and tables in the parent."""
         novelty = self._novelty(parent, seed)
 
         def entries(key: tuple, census: pa.Table, reports: pa.Table) -> pa.Table:
             random = np.random.default_rng([*seed, 1, key[0].as_py()])
             fixed, _, tables, served = _word_totals(census, reports, samples)
             rates = np.full(len(fixed), novelty)
-            in_parent = np.array([draw_tables(row, rates, parent.discount, random) for row in served])
+            in_parent = np.array(
+                [draw_tables(row, rates, parent.discount, random) for row in served]
+            )
             values = np.empty(len(fixed), word_entry(samples))
             values["count"], values["tables"] = fixed["count"], tables.T
             values["weight"] = (served - parent.discount * in_parent).T
@@ -131,9 +136,13 @@ class Franchise:
             words, dishes = unpack(cell["words"], np.uint64), _dishes(cell)
             tables = np.ones(len(dishes))
             tables[dishes["count"] > 1] = _seatings(cell, len(cell["seatings"])).mean(axis=0)
-            keys, places = distinct_hashes(pair_hashes(words[dishes["context"]], words[dishes["word"]]))
+            keys, places = distinct_hashes(
+                pair_hashes(words[dishes["context"]], words[dishes["word"]])
+            )
             weights = np.bincount(places, dishes["count"] - prior.discount * tables)
-            return _row(shard=cell["cell"], keys=pack(keys), values=pack(weights.astype(np.float32)))
+            return _row(
+                shard=cell["cell"], keys=pack(keys), values=pack(weights.astype(np.float32))
+            )
 
         seated = self._cells.rows.join(self._seating().select("cell", "seatings"), "cell")
         return _per_row(seated, entries, ENTRIES)
@@ -146,13 +155,15 @@ class Franchise:
         return self._seated.rows.where("cell >= 0")
 
     def _novelty(self, parent: Prior, seed: list[int]) -> float:
-        """The weight of a new parent table for one word; the base is uniform, with one unknown word."""
+        """A new parent table's weight per word; the base is uniform, with one unknown word."""
         rate = parent.draw_rate(self._parent_tables, np.random.default_rng(seed))
         return float(rate) / (self.vocabulary + 1)
 
     def _with_reports(self, samples: int):
         shards = self._shards
-        reports = _per_row(self._seating(), lambda cell: _seating_report(cell, shards, samples), BUNDLES)
+        reports = _per_row(
+            self._seating(), lambda cell: _seating_report(cell, shards, samples), BUNDLES
+        )
         return self._census.rows.groupBy("shard").cogroup(reports.groupBy("shard"))
 
 
@@ -186,7 +197,7 @@ def _seatings(cell: dict, samples: int) -> np.ndarray:
 
 
 def _packed_dishes(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    """Pairs in the order of their contexts; pairs that are in that order already keep their places."""
+    """Pairs sorted by context. The sort is stable, so any part of a cell keeps its order."""
     distinct, places = distinct_hashes(np.concatenate([contexts, words]))
     dishes = np.empty(len(counts), _DISH)
     (dishes["context"], dishes["word"]), dishes["count"] = np.split(places, 2), counts
@@ -227,7 +238,9 @@ def _census_shard(key: tuple, bundles: pa.Table) -> pa.Table:
     census["word"] = words
     for name in ("count", "tables", "served"):
         census[name] = _summed(places, reports[name], len(words))
-    return _row(shard=key[0], census=pack(census), vocabulary=len(words), tokens=census["count"].sum())
+    return _row(
+        shard=key[0], census=pack(census), vocabulary=len(words), tokens=census["count"].sum()
+    )
 
 
 def _report(samples: int) -> np.dtype:
@@ -246,7 +259,8 @@ def _seating_report(cell: dict, shards: int, samples: int) -> pa.Table:
 
 def _word_totals(census: pa.Table, bundles: pa.Table, samples: int) -> tuple[np.ndarray, ...]:
     """A shard's census, the word of each report, and per sample its words' tables and servings."""
-    fixed, reports = unpack(census["census"][0].as_py(), _CENSUS), records_in(bundles, _report(samples))
+    fixed = unpack(census["census"][0].as_py(), _CENSUS)
+    reports = records_in(bundles, _report(samples))
     asked = np.searchsorted(np.ascontiguousarray(fixed["word"]), reports["word"])
     tables, served = (
         fixed[name] + np.array([_summed(asked, sample, len(fixed)) for sample in reports[name].T])

@@ -29,7 +29,7 @@ def log_stirling(discount: float, customers: int) -> np.ndarray:
 def draw_tables(
     customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """Draw each dish's number of tables: exactly up to ``EXACT_CUSTOMERS``, by its moments above."""
+    """Draw each dish's tables: exactly up to ``EXACT_CUSTOMERS``, and by moments above that."""
     tables = np.minimum(customers, 1)
     few = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
     stirling = log_stirling(discount, int(customers[few].max(initial=1)))
@@ -49,11 +49,11 @@ def draw_tables(
 def _further_tables(
     customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """A binomial with the mean and variance that the saddle point of S's generating function gives."""
+    """A binomial with the mean and variance at the saddle point of S's generating function."""
     target = np.log(customers / rates)
     odds = target.copy()
     for _ in range(30):
-        # Newton's method for the log-odds of z in: customers = rate * z * (1 - z) ** (discount - 1).
+        # Newton's method on the log-odds of z: customers = rate * z * (1 - z) ** (discount - 1).
         minus_log_rest = np.logaddexp(0, odds)
         slope = 1 - discount * np.exp(odds - minus_log_rest)
         odds -= (odds - discount * minus_log_rest - target) / slope

@@ -20,8 +20,8 @@ class Segments(NamedTuple):
 def maximal_segments(values: np.ndarray, owners: np.ndarray) -> Segments:
     """The maximal segments of the integer ``values`` of each of the ascending ``owners``.
 
-    A segment is maximal if all its proper parts score less, and no longer segment has that property.
-    It starts and ends on a positive value, so only those are visited.
+    A segment is maximal if all its proper parts score less, and no longer segment has that
+    property. It starts and ends on a positive value, so only those are visited.
     """
     positive = np.flatnonzero(values > 0)
     after = np.cumsum(values, dtype=np.int64)[positive]

@@ -25,7 +25,7 @@ _PROBE = "It's 2025, Señor:  a b.\nC... d!? é, J̌; straße: x y! 日本? do
 
 
 class Words:
-    """The words of a batch of texts in lower case, each without its closing punctuation ``mark``."""
+    """The words of a batch of texts in lower case, with closing punctuation marks set apart."""
 
     def __init__(self, raw: list[bytes]):
         self.raw = raw
@@ -104,7 +104,7 @@ class Encoder:
         self._pooled, self._known = end, self._known + len(slots)
 
     def _slots_of(self, keys: np.ndarray) -> np.ndarray:
-        """Find or claim each key's slot by linear probing; a cache that could fill up starts anew."""
+        """Find or claim each key's slot by linear probing; a full cache starts anew."""
         if self._known + len(keys) > 0.7 * len(self._keys) or self._pooled > 4 * len(self._keys):
             self._forget(max(self._cache_bits, len(keys).bit_length() + 1))
         wrap = len(self._keys) - 1

@@ -1,11 +1,11 @@
 """Toxicity by maximum-scoring segments, calibrated by extreme-value statistics.
 
 Each word scores its log-odds of standing in a toxic text rather than a clean one, under a Dirichlet
-prior (Monroe et al., 2008), less a small cost. All maximal segments of a text are found in one scan,
-so a short passage counts as much in a book as in a comment. In clean text the number of segments
-that score at least S is about ``K * words * exp(-lambda * S)`` (Karlin and Altschul, 1990), which
-gives each passage a p-value. A document's evidence sums the surprise of its passages, and a logistic
-curve turns that into a probability.
+prior (Monroe et al., 2008), less a small cost. All maximal segments of a text are found in one
+scan, so a short passage counts as much in a book as in a comment. In clean text the number of
+segments that score at least S is about ``K * words * exp(-lambda * S)`` (Karlin and Altschul,
+1990), which gives each passage a p-value. A document's evidence sums the surprise of its passages,
+and a logistic curve turns that into a probability.
 """
 
 from __future__ import annotations
@@ -113,7 +113,8 @@ def fit_toxicity(
         counts = np.zeros((2, 1 << bits), np.int32)
         for batch in text_slices(batches):
             owners, terms, _ = term_counts(*_words(batch["text"])[1:], bits)
-            np.add.at(counts.ravel(), numbers(batch, "label")[0][owners] << bits | terms, np.int32(1))
+            cells = batch["label"].to_numpy()[owners] << bits | terms
+            np.add.at(counts.ravel(), cells, np.int32(1))
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells.astype(np.int32), "texts": counts.ravel()[cells]})
 
@@ -121,7 +122,8 @@ def fit_toxicity(
     cells, texts = numbers(summed.agg(F.sum("texts").cast("int").alias("n")).toArrow(), "cell", "n")
     counts = np.zeros((2, 1 << bits), np.int32)
     counts.ravel()[cells] = texts
-    return _calibrated(ToxicityModel(counts, counts.sum(axis=1), prior, caution, word_cost), examples)
+    model = ToxicityModel(counts, counts.sum(axis=1), prior, caution, word_cost)
+    return _calibrated(model, examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:
@@ -168,10 +170,14 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     def tail_sums(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             scan = shared.value.scan(batch["text"], *numbers(batch, "label"))
-            sums = {"words": scan.words.sum(), "found": len(scan.owner), "mass": scan.log_odds.sum()}
+            sums = {
+                "words": scan.words.sum(), "found": len(scan.owner), "mass": scan.log_odds.sum()
+            }
             yield pa.record_batch({name: [float(value)] for name, value in sums.items()})
 
-    clean = examples.where("label = 0").mapInArrow(tail_sums, "words double, found double, mass double")
+    clean = examples.where("label = 0").mapInArrow(
+        tail_sums, "words double, found double, mass double"
+    )
     # One imagined segment of one nat keeps the estimates finite on any sample.
     words, found, mass = (1 + (total or 0) for total in clean.groupBy().sum().first())
     tail = {"decay": found / mass, "rate": found / words}

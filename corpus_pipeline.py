@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes ``(spark, docs, data_dir)``. All but the last return the columns of ``docs``, with
-``n_chars`` kept true to the text. Nulls, repeats and empty tables are handled as each operator states.
+``n_chars`` kept true to the text. Nulls, repeats and empty tables are handled as each operator
+states.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut repeated runs of lines out of the texts; a document that loses every word goes too."""
-    cleaned = deduplicate_lines(docs).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD))
+    stays = (F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)
+    cleaned = deduplicate_lines(docs).where(stays)
     rewritten = cleaned.select(F.col("document").withField("text", F.col("text")).alias("row"))
     return _recounted(rewritten.select("row.*"))
 

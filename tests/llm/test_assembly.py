@@ -27,10 +27,14 @@ def seat_by_seat(votes, capacities, house_seats):
 def test_seats_go_to_the_highest_quotients(spark):
     draw, rows, expected = random.Random(1), [], {}
     for house in range(300):
-        votes = [draw.choice([0, 1, 1, 3, 10, draw.randrange(1000)]) for _ in range(draw.randrange(15))]
+        votes = [
+            draw.choice([0, 1, 1, 3, 10, draw.randrange(1000)]) for _ in range(draw.randrange(15))
+        ]
         votes, house_seats = [*votes, 5], draw.choice([0, 1, 7, draw.randrange(300)])
         capacities = [-(-vote * house_seats // sum(votes)) + house % 2 * 999 for vote in votes]
-        rows += [(house, house_seats, party, *own) for party, own in enumerate(zip(votes, capacities))]
+        rows += [
+            (house, house_seats, party, *own) for party, own in enumerate(zip(votes, capacities))
+        ]
         seats = seat_by_seat(votes, capacities, house_seats)
         expected |= {(house, party): count for party, count in enumerate(seats)}
     schema = "house int, house_seats long, party int, votes long, capacity long"
@@ -55,7 +59,9 @@ def plain_targets(sizes, pattern):
 def sourced():
     draw = random.Random(2)
     counts = {"": 2, "B": 40, "a": 150, "b": 25, "é": 9, "￮": 30, "\U0001f600": 20, None: 30}
-    texts = [(prose(draw, draw.randint(1, 200)), name) for name, n in counts.items() for _ in range(n)]
+    texts = [
+        (prose(draw, draw.randint(1, 200)), name) for name, n in counts.items() for _ in range(n)
+    ]
     texts += [*((text, "a") for text in ODD_TEXTS), (None, "wordless"), (prose(draw, 9000), "B")]
     rows = [(index, *text) for index, text in enumerate(texts)]
     return [*rows, rows[5], (None, *texts[6])]
@@ -114,7 +120,9 @@ def test_packing_gives_back_every_token_in_gapless_sequences(spark, sourced):
         ids += np.frombuffer(piece.ids, "<u4").tolist()
     assert all(len(ids) == total for (_, _, total), ids in joined.items())
     assert Counter((key[0], *ids) for key, ids in joined.items()) == Counter(
-        (doc_id, *tokenizer.encode(text or "", add_special_tokens=False).ids, 2) for doc_id, text, _ in rows
+        (
+            doc_id, *tokenizer.encode(text or "", add_special_tokens=False).ids, 2
+        ) for doc_id, text, _ in rows
     )
     filled = []
     for sequence in sequences_of(pieces):
@@ -127,8 +135,13 @@ def test_packing_gives_back_every_token_in_gapless_sequences(spark, sourced):
 def test_windows_are_filled_with_texts_on_the_seeds_topic_but_not_with_copies(spark):
     draw = random.Random(3)
     topics = [[f"{name}{ending}" for ending in "abcdefghijklmnop"] for name in "qrstuvwxyz"]
-    rows = [(index, prose(draw, 10) + " " + " ".join(draw.sample(topics[index % 10], 8))) for index in range(300)]
+    rows = [
+        (index, prose(draw, 10) + " " + " ".join(draw.sample(topics[index % 10], 8)))
+        for index in range(300)
+    ]
     pieces = pack_documents(documents(spark, rows * 2), TOKENIZER, end_id=2, window=160).collect()
-    neighbours = [pair for own in sequences_of(pieces) for pair in pairwise(piece.doc_id for piece in own)]
+    neighbours = [
+        pair for own in sequences_of(pieces) for pair in pairwise(piece.doc_id for piece in own)
+    ]
     assert np.mean([one % 10 == other % 10 for one, other in neighbours]) > 0.8
     assert np.mean([one == other for one, other in neighbours]) < 0.01

@@ -13,7 +13,9 @@ from tests.llm.corpus import EMBEDDINGS, ODD_VECTORS, components, with_clashing_
 
 
 def cosines(vectors):
-    units = np.array(vectors, float) / np.linalg.norm(np.array(vectors, float), axis=1, keepdims=True)
+    units = np.array(vectors, float) / np.linalg.norm(
+        np.array(vectors, float), axis=1, keepdims=True
+    )
     return units @ units.T
 
 
@@ -21,7 +23,9 @@ def clustered(count, dimensions, spread, seed):
     """Vectors around a few centres, of which a third are exact copies of the first."""
     draw = np.random.default_rng(seed)
     centres = draw.standard_normal((6, dimensions))
-    vectors = centres[draw.integers(6, size=count)] + spread * draw.standard_normal((count, dimensions))
+    vectors = centres[
+        draw.integers(6, size=count)
+    ] + spread * draw.standard_normal((count, dimensions))
     vectors[::3] = vectors[0]
     return vectors.astype(np.float32).tolist()
 
@@ -35,7 +39,9 @@ def test_every_link_within_a_label_is_found_and_counted(spark):
     odd = [(1000 + index, vector, 0) for index, vector in enumerate(ODD_VECTORS * 2)]
     odd += [(2000, vectors[0], None), (2001, vectors[0], None), (2002, vectors[0], 9)]
     padded = [(3000, [1.0, 2.0], 8), (3001, [2.0, 4.0, 0.0], 8)]
-    table = spark.createDataFrame([*zip(ids, vectors, labels), *odd, *padded], EMBEDDINGS).coalesce(3)
+    table = spark.createDataFrame(
+        [*zip(ids, vectors, labels), *odd, *padded], EMBEDDINGS
+    ).coalesce(3)
 
     found = embedding_duplicates(with_clashing_columns(table), block_rows=20).collect()
     expected = [*zip(ids, linked.sum(axis=1) - 1, names), *((row[0], 0, row[0]) for row in odd)]
@@ -55,19 +61,27 @@ def test_neighbours_are_recalled_with_exact_scores_and_ordered_ties(spark, sprea
     vectors = clustered(1500, 24, spread, seed=2)
     rows = [(index, vector, 0) for index, vector in enumerate([*vectors, *ODD_VECTORS * 4])]
     table = spark.createDataFrame([*rows, rows[20], (None, vectors[0], 0)], EMBEDDINGS).coalesce(3)
-    found = nearest_neighbours(with_clashing_columns(table), F.col("vec_id") % 20 == 0, shard_rows=200)
+    found = nearest_neighbours(
+        with_clashing_columns(table), F.col("vec_id") % 20 == 0, shard_rows=200
+    )
     found = sorted(found.collect())
-    assert [row[:2] for row in found] == [(q, rank) for q in range(0, 1500, 20) for rank in range(1, 6)]
+    assert [row[:2] for row in found] == [
+        (q, rank) for q in range(0, 1500, 20) for rank in range(1, 6)
+    ]
 
     exact = cosines(vectors)
     np.fill_diagonal(exact, -2)
     best = np.argsort(-exact.round(12), axis=1, kind="stable")[:, :5]
-    assert all(row.score == pytest.approx(exact[row.query_id, row.vec_id], abs=1e-12) for row in found)
+    assert all(
+        row.score == pytest.approx(exact[row.query_id, row.vec_id], abs=1e-12) for row in found
+    )
     assert np.mean([row.vec_id in best[row.query_id] for row in found]) >= 0.97
     assert [row.vec_id for row in found if row.query_id == 60] == [0, 3, 6, 9, 12]
 
 
 def test_a_query_with_few_candidates_gets_them_all(spark):
-    table = spark.createDataFrame([(0, [1.0], 0), (1, [-1.0, 0.0], 0), (2, [0.0, 3.0], 0)], EMBEDDINGS)
+    table = spark.createDataFrame(
+        [(0, [1.0], 0), (1, [-1.0, 0.0], 0), (2, [0.0, 3.0], 0)], EMBEDDINGS
+    )
     found = nearest_neighbours(table.coalesce(1), F.col("vec_id") == 0, shard_rows=1)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 0.0), (0, 2, 1, -1.0)]

@@ -27,8 +27,12 @@ LEADING_COLUMNS = {
     queries.repeated_string_removal: (
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     ),
-    queries.duplicate_embeddings: "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
-    queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
+    queries.duplicate_embeddings: (
+        "vec_id bigint, n_links bigint, component_id bigint, kept boolean"
+    ),
+    queries.source_mix: (
+        "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
+    ),
     queries.repeated_line_removal: "doc_id bigint, text string",
     queries.language_model_scores: (
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
@@ -60,7 +64,8 @@ def test_repeated_string_removal_agrees_with_its_sql(spark, sample_dir):
     folder, connection = sample_dir("sf0.001"), duckdb.connect()
     connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
     expected = connection.sql(statement_of(queries.repeated_string_removal)).fetchall()
-    assert sorted(map(tuple, queries.repeated_string_removal(spark, folder).collect())) == sorted(expected)
+    found = queries.repeated_string_removal(spark, folder).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 @pytest.mark.parametrize(

@@ -45,7 +45,7 @@ def test_every_toxic_passage_is_found_however_long_the_text(spark):
 
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     by_id = {row.doc_id: row for row in scored}
-    assert np.mean([(by_id[index].score >= 0.5) == marks[index] for index in range(350, 500)]) >= 0.98
+    assert np.mean([(by_id[n].score >= 0.5) == marks[n] for n in range(350, 500)]) >= 0.98
     assert [passage[:2] for passage in by_id[500].passages] == [(30_000, 8), (60_008, 8)]
     assert by_id[500].score == by_id[None].score > 0.5
     assert all(by_id[501 + index].score < 0.1 for index in range(len(ODD_TEXTS)))
