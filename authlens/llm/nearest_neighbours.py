@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from authlens.llm.arrays import Batches, keyed_slices, lists, numbers, offsets_of
 from authlens.llm.kdtree import KdTree
 from authlens.llm.steps import step_table
+from authlens.llm.training import drawn_by_hash
 from authlens.llm.vectors import Vectors, has_direction
 from authlens.operators.joins import stack
 from authlens.operators.ordering import first_rows
@@ -123,7 +124,7 @@ def _fit_top(
         for batch in batches:
             yield pa.record_batch({"point": list(search.project(batch)[1])})
 
-    drawn = points.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(sample_rows)
+    drawn = drawn_by_hash(points.select("vec_id"), "vec_id", total, sample_rows)
     sample = points.join(F.broadcast(drawn), "vec_id").mapInArrow(projected, "point array<double>")
     coordinates = np.unique(np.stack(sample.toArrow()["point"].to_numpy()), axis=0)
     wanted = math.ceil(math.log2(total / shard_rows))

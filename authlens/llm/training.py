@@ -1,4 +1,4 @@
-"""The bounded sample of labelled texts on which a classifier is fitted."""
+"""The bounded samples on which classifiers and indexes are fitted."""
 
 from __future__ import annotations
 
@@ -15,6 +15,14 @@ from authlens.operators.ordering import first_rows
 _SHINGLE_WORDS = 5
 
 
+def drawn_by_hash(rows: DataFrame, key: str, total: int, limit: int) -> DataFrame:
+    """The ``limit`` of the ``total`` rows whose unique ``key`` has the smallest hash."""
+    # Rows that have no real chance are dropped first, or every task would hand in its own best.
+    share = (2 * limit + 100) / max(total, 1)
+    likely = rows.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share)
+    return likely.orderBy(F.xxhash64(key), key).limit(limit)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``text`` and ``label`` of at most ``max_examples`` labelled ids, drawn by hash.
 
@@ -22,14 +30,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     nothing. Texts with the same label and MinHash count once, so that a large group of exact or
     near copies cannot make its ordinary words look like evidence.
     """
-    agreed = (
+    agreed = step_table(
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    drawn = drawn_by_hash(agreed, "doc_id", agreed.count(), max_examples)
     signed = (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
