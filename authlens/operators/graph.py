@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlens.operators.joins import join_summary, stack
-from authlens.session import materialize_as_table, scratch_folder
+from authlens.session import LoopTable, materialize_as_table, scratch_folder
 
 
 def with_component(links: DataFrame, member: str, group: str, name: str) -> DataFrame:
@@ -34,10 +34,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which shorten a chain geometrically.
     """
-    edges = materialize_as_table(edges.select("node", "parent"))
-    while not _is_forest_of_stars(edges):
-        edges = materialize_as_table(_small_star(_large_star(edges)))
-    return edges
+    stars = LoopTable(edges.select("node", "parent"))
+    while not _is_forest_of_stars(stars.rows):
+        stars.advance(_small_star(_large_star(stars.rows)))
+    return stars.rows
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:

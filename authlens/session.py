@@ -108,6 +108,31 @@ def materialize_as_table(frame: DataFrame, path: str | None = None) -> DataFrame
     return spark.read.schema(frame.schema).parquet(path)
 
 
+class LoopTable:
+    """The state of a loop as a table, of which only the newest version is kept on disk."""
+
+    def __init__(
+        self, frame: DataFrame, write: Callable[[DataFrame, str], DataFrame] = materialize_as_table
+    ) -> None:
+        self._write, self._path = write, None
+        self.advance(frame)
+
+    def advance(self, frame: DataFrame) -> None:
+        """Make ``frame``, which may read the present ``rows``, the next version."""
+        path = scratch_folder(frame.sparkSession, "loop")
+        self.rows = self._write(frame, path)
+        self.discard()
+        self._path = path
+
+    def discard(self) -> None:
+        """Remove the folder that this object wrote last."""
+        if self._path:
+            spark = self.rows.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(self._path)
+            settings = spark._jsparkSession.sessionState().newHadoopConf()
+            path.getFileSystem(settings).delete(path, True)
+
+
 def side_by_side(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run independent actions at once, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
