@@ -121,3 +121,12 @@ def test_streamed_scores_match_a_row_by_row_version(spark, tmp_path):
     assert len(attempts) == len({row["attempt_id"] for row in attempts}) > 500
     expected = [surprise(row, history) for row in attempts]
     assert [row["score"] for row in attempts] == pytest.approx(expected)
+
+
+def test_analysts_confirm_nine_in_ten_streamed_outliers(spark, sample_dir):
+    folder = sample_dir("sf0.01")
+    reviews = rows_of(spark.read.parquet(f"{folder}/feed_reviews.parquet").dropna())
+    verdicts = {attempt_id: is_attack for _, attempt_id, is_attack in reviews}
+    outliers = live.stream_adaptive_anomalies(spark, folder).where("is_outlier")
+    confirmed = [verdicts[key] for (key,) in rows_of(outliers, "attempt_id") if key in verdicts]
+    assert np.mean(confirmed) >= 0.9 and sum(confirmed) >= sum(verdicts.values()) / 3
