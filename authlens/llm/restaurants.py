@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from authlens.llm.arrays import Batches, distinct_hashes, scramble, sort_order
 from authlens.llm.bundles import BUNDLES, answered, bundled, pack, records_in, shard_of, unpack
 from authlens.llm.seating import draw_tables
-from authlens.llm.steps import LoopTable
+from authlens.llm.steps import loop_table
 
 PAIR = np.dtype([("context", "u8"), ("word", "u8"), ("count", "u4")])
 # A word's tokens, the tables in its restaurant, and the tables anywhere at which it is served.
@@ -61,15 +61,15 @@ class Franchise:
     def __init__(self, pairs: DataFrame, shards: int):
         """``pairs`` holds bundles of ``PAIR`` records, by the shard of their pair's hash."""
         self._shards = shards
-        self._cells = LoopTable(pairs.groupBy("shard").applyInArrow(_counted_cell, _CELL))
+        self._cells = loop_table(pairs.groupBy("shard").applyInArrow(_counted_cell, _CELL))
         cells = self._cells.rows
         reports = _per_row(cells, lambda cell: _fixed_report(cell, shards), BUNDLES)
-        self._census = LoopTable(
+        self._census = loop_table(
             reports.groupBy("shard").applyInArrow(
                 _census_shard, "shard long, census binary, vocabulary long, tokens long"
             )
         )
-        self._seated = LoopTable(_per_row(cells, _first_seating, _SEATED))
+        self._seated = loop_table(_per_row(cells, _first_seating, _SEATED))
         self.vocabulary, self.tokens = _totals(self._census.rows, "vocabulary", "tokens")
         self.once, self.twice, self._tables = _totals(cells, "once", "twice", "tables")
         self._parent_tables = self.vocabulary

@@ -9,7 +9,7 @@ from typing import Generic, TypeVar
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from authlens.session import filled_settings, materialize_as_table, scratch_folder
+from authlens.session import LoopTable, filled_settings, materialize_as_table
 
 T = TypeVar("T")
 
@@ -28,29 +28,9 @@ def step_table(frame: DataFrame, path: str | None = None) -> DataFrame:
         return materialize_as_table(frame, path)
 
 
-class LoopTable:
-    """The state of a loop, of which only the newest version is kept on disk."""
-
-    def __init__(self, frame: DataFrame):
-        self._write(frame)
-
-    def _write(self, frame: DataFrame) -> None:
-        self._path = scratch_folder(frame.sparkSession, "loop")
-        self.rows = step_table(frame, self._path)
-
-    def advance(self, frame: DataFrame) -> None:
-        """Make ``frame``, which may read the present version, the next one."""
-        previous = self._path
-        self._write(frame)
-        self._remove(previous)
-
-    def discard(self) -> None:
-        self._remove(self._path)
-
-    def _remove(self, own_path: str) -> None:
-        spark = self.rows.sparkSession
-        path = spark._jvm.org.apache.hadoop.fs.Path(own_path)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+def loop_table(frame: DataFrame) -> LoopTable:
+    """A :func:`step_table` that can be advanced and discarded."""
+    return LoopTable(frame, step_table)
 
 
 class Shared(Generic[T]):
