@@ -59,18 +59,17 @@ def deduplicate_lines(docs: DataFrame, window: int = 2, radius: int = 1) -> Data
     )
     kept = F.flatten(F.transform(F.array_except(_chunk_indices(), "removed"), _lines_of))
     n_lines = F.zeroifnull(F.array_size("lines"))
-    return (
-        _cut(marked, window, radius)
-        .withColumn("kept", kept)
-        .select(
-            "document",
-            F.array_join("kept", "\n").alias("text"),
-            n_lines.alias("n_lines"),
-            F.zeroifnull(F.array_size("bounds") - 1).alias("n_chunks"),
-            (n_lines - F.zeroifnull(F.array_size("kept"))).alias("n_removed_lines"),
-            F.array_size("removed").alias("n_removed_chunks"),
-        )
+    outcome = F.struct(
+        F.array_join("kept", "\n").alias("text"),
+        n_lines.alias("n_lines"),
+        F.zeroifnull(F.array_size("bounds") - 1).alias("n_chunks"),
+        (n_lines - F.zeroifnull(F.array_size("kept"))).alias("n_removed_lines"),
+        F.array_size("removed").alias("n_removed_chunks"),
     )
+    # The generator stops a caller's filter. Pushed further down, it would have every array above
+    # substituted into it, and so hash a whole text again for each of its lines.
+    rebuilt = _cut(marked, window, radius).withColumn("kept", kept)
+    return rebuilt.select("document", F.inline_outer(F.array(outcome)))
 
 
 def _cut(texts: DataFrame, window: int, radius: int) -> DataFrame:

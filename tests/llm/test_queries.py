@@ -12,7 +12,7 @@ import corpus_pipeline
 from authlens.jobs.statements import statement_of
 from authlens.llm import queries
 from authlens.llm.steps import step_table
-from tests.llm.corpus import ODD_TEXTS, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns, words_of
 
 PREDICTIONS = "doc_id bigint, held_out boolean, score double, predicted int"
 PIECES = (
@@ -106,3 +106,12 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, sampl
     begun = Counter(piece.doc_id for piece in pieces if piece.start == 0)
     assert begun == Counter(row.doc_id for row in mixed)
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
+
+
+def test_filtering_on_what_line_removal_left_does_not_cut_the_texts_again(spark):
+    text = "\n".join(map(str, range(3000)))
+    left = corpus_pipeline.remove_repeated_lines(
+        spark, documents(spark, [(1, text), (2, text)]), ""
+    )
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [row.doc_id for row in left.collect()] == [1]
