@@ -43,43 +43,50 @@ from authlens.operators.joins import flag_matches, join_summary, stack
 _DOCUMENT = ["place", "variant"]
 _SPAN_COLUMNS = [*_DOCUMENT, "start", "length"]
 _CONTEXT_COLUMNS = ["bucket", "digest", *_SPAN_COLUMNS, "state"]
+_RESULT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, length: long>>"
 
 # A context is alone in its bucket so far, has company there, or is a copy of an earlier one. A
 # witness is no context: it tells a bucket's task that company has been seen elsewhere.
 _ALONE, _WITNESS, _IN_COMPANY, _COPY = range(4)
 _BUCKET_BITS = 46
 _STRIP_BITS = 15
+_PERIODS_PER_CONTEXT = 64
 
 
 def remove_repeated_strings(
-    docs: DataFrame, length: int = 50, crowded_contexts: int = 5000
+    docs: DataFrame, length: int = 50, bucket_bytes: int = 3 << 19
 ) -> DataFrame:
-    """Cut out the UTF-8 bytes covered by a ``length``-byte string that a smaller ``doc_id`` has too.
+    """Cut out the UTF-8 bytes covered by a ``length``-byte string that a smaller id has too.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``kept`` (the remaining bytes, which may
     end inside a character) and ``removed`` (``start`` and ``length`` of each maximal run). Strings
     never cross documents and are judged on the input. A null text is empty. Rows that share an id
     take nothing from each other, and a null id comes after all others. Other columns are ignored,
-    and no rows give no rows. A bucket with over ``crowded_contexts`` is split by whole windows
-    instead of going to one task, which never changes the result.
+    and no rows give no rows. Refining a bucket takes about 70 times its size in memory, so one with
+    over ``bucket_bytes`` is split by whole windows instead, which never changes the result.
     """
     if not 1 <= length <= 1 << (_STRIP_BITS - 1):
         raise ValueError(f"length lies between 1 and {1 << (_STRIP_BITS - 1)} bytes")
     texts = docs.select(F.col("doc_id").cast("long"), *identity(docs), "text")
+    # A context in company need only meet its copies, and a copy need meet nothing.
+    meeting_point = F.expr(f"decode(state, {_IN_COMPANY}, digest, {_COPY}, place, bucket)")
     contexts = step_table(
         texts.mapInArrow(partial(_contexts, length=length), _longs(_CONTEXT_COLUMNS))
-        .repartition(F.when(F.col("state") <= _WITNESS, F.col("bucket")).otherwise(F.col("place")))
+        .repartition(meeting_point)
         .sortWithinPartitions("bucket")
         .mapInArrow(_settled, _longs(_CONTEXT_COLUMNS))
         .drop("digest")
     )
-    wanted = _per_document(contexts.where(F.col("state") == _IN_COMPANY), "start", "length", "bucket")
+    wanted = _per_document(
+        contexts.where(F.col("state") == _IN_COMPANY), "start", "length", "bucket"
+    )
     snippets = step_table(
         texts.join(wanted, _DOCUMENT).mapInArrow(
             _snippets, f"{_longs([*_SPAN_COLUMNS, 'bucket'])}, bytes binary"
         )
     )
-    crowded = step_table(snippets.groupBy("bucket").count().where(F.col("count") > crowded_contexts))
+    sizes = snippets.groupBy("bucket").agg(F.sum("length").alias("size"))
+    crowded = step_table(sizes.where(F.col("size") > bucket_bytes))
     snippets = flag_matches(snippets, crowded, ["bucket"], "crowded")
     refined = (
         snippets.where("NOT crowded")
@@ -89,9 +96,8 @@ def remove_repeated_strings(
     )
     copies = contexts.where(F.col("state") == _COPY).select(*_SPAN_COLUMNS)
     spans = stack(copies, refined, _repeats_by_window(snippets.where("crowded"), length))
-    return texts.join(_per_document(spans, "start", "length"), _DOCUMENT, "left").mapInArrow(
-        _cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,length:long>>"
-    )
+    marked = texts.join(_per_document(spans, "start", "length"), _DOCUMENT, "left")
+    return marked.mapInArrow(_cut, _RESULT)
 
 
 def _longs(names: list[str]) -> str:
@@ -130,12 +136,17 @@ def _contexts(batches: Batches, length: int) -> Batches:
         starts = np.maximum(windows, texts.starts[owners])
         ends = np.append(windows, len(texts.data))[1:] + (length - 1)
         ends = np.minimum(ends, (texts.starts + texts.sizes)[owners])
-        inside = ends - starts >= length
-        owners, anchors, starts, ends = owners[inside], anchors[inside], starts[inside], ends[inside]
+        fit = ends - starts >= length
+        owners, anchors, starts, ends = owners[fit], anchors[fit], starts[fit], ends[fit]
         middles = anchors + gram // 2
         halves = texts.hashes(anchors, middles) * 3 + texts.hashes(middles, anchors + gram)
+        buckets = (scramble(halves) >> (64 - _BUCKET_BITS)).view(np.int64)
+        # In periodic text one q-gram is least again and again; its contexts are joined, in lots.
+        firsts, repeats = runs(owners, buckets)
+        opens = ranges(np.zeros_like(firsts), repeats) % _PERIODS_PER_CONTEXT == 0
+        owners, starts, ends = owners[opens], starts[opens], ends[np.roll(opens, -1)]
         columns = [
-            (scramble(halves) >> (64 - _BUCKET_BITS)).view(np.int64),
+            buckets[opens],
             texts.xxh64(starts, ends).view(np.int64),
             *(column[owners] for column in numbers(batch, *_DOCUMENT)),
             starts - texts.starts[owners],
@@ -151,10 +162,10 @@ def _contexts(batches: Batches, length: int) -> Batches:
 
 
 def _compared(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Mark the copies and the contexts in company among rows that were alone or witnesses.
+    """Mark the copies and the contexts in company among rows that are not known to be copies.
 
-    This runs before the shuffle too, so a bucket's task gets at most one row from each batch of
-    texts, however common its q-gram is.
+    This runs before the shuffle too, so a task gets at most one text's rows for a bucket or a
+    context from each batch of texts, however common they are.
     """
     buckets, digests, places, states = numbers(rows, "bucket", "digest", "place", "state")
     by_bucket = sort_order(buckets)
@@ -172,12 +183,11 @@ def _compared(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _settled(batches: Batches) -> Batches:
-    def is_decided(rows: pa.RecordBatch) -> np.ndarray:
-        return rows["state"].to_numpy() > _WITNESS
-
     for rows in whole_groups(batches, "bucket"):
-        compared = _compared(rows.filter(~is_decided(rows)))
-        yield from (part.filter(is_decided(part)) for part in (rows, compared))
+        is_copy = rows["state"].to_numpy() == _COPY
+        yield rows.filter(is_copy)
+        compared = _compared(rows.filter(~is_copy))
+        yield compared.filter(compared["state"].to_numpy() > _WITNESS)
 
 
 def _spans_of(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
@@ -208,7 +218,9 @@ def _repeats_by_refinement(batches: Batches, length: int) -> Batches:
         starts, ends = merge_spans(later, later + length)
         owners = snippets.owners(starts)
         in_text = offsets[owners] + starts - snippets.starts[owners]
-        yield pa.record_batch([places[owners], variants[owners], in_text, ends - starts], _SPAN_COLUMNS)
+        yield pa.record_batch(
+            [places[owners], variants[owners], in_text, ends - starts], _SPAN_COLUMNS
+        )
 
 
 def _repeats_by_window(snippets: DataFrame, length: int) -> DataFrame:
@@ -235,7 +247,9 @@ def _cut(batches: Batches) -> Batches:
         kept_ends = np.sort(np.concatenate([texts.starts + texts.sizes, starts]))
         kept = np.frombuffer(b"".join(texts.spans(kept_starts, kept_ends)), np.uint8)
         lost = np.bincount(owners, lengths, len(texts)).astype(np.int64)
-        removed = pa.StructArray.from_arrays([starts - texts.starts[owners], lengths], spans.schema.names)
+        removed = pa.StructArray.from_arrays(
+            [starts - texts.starts[owners], lengths], spans.schema.names
+        )
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

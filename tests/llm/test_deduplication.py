@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from authlens.llm import line_chunks
 from authlens.llm.repeated_strings import remove_repeated_strings
 from authlens.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import ODD_TEXTS, components, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    components,
+    documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def place(doc_id):
@@ -35,18 +42,26 @@ def plain_string_removal(rows, length):
         yield doc_id, len(data), kept, tuple(sorted(at for at in gone if at - 1 not in gone))
 
 
-@pytest.mark.parametrize("length, crowded", [(50, 5000), (50, 3), (7, 40)])
-def test_repeated_strings_are_removed_exactly(spark, length, crowded):
+@pytest.mark.parametrize("length, bucket_bytes", [(50, 1 << 20), (50, 200), (7, 400)])
+def test_repeated_strings_are_removed_exactly(spark, length, bucket_bytes):
     draw = random.Random(1)
     book = prose(draw, 12_000)
-    texts = [book, *ODD_TEXTS, "a" * 49, "a" * 50, "ab" * 90, "ba" * 40, book[:25], book[25:74], book]
+    texts = [
+        book, *ODD_TEXTS, "a" * 49, "a" * 50, "ab" * 90, "ba" * 40, book[:25], book[25:74], book
+    ]
     for _ in range(150):
         at, size = draw.choice([0, 300, draw.randrange(60_000)]), draw.randint(35, 130)
-        texts.append(prose(draw, draw.randrange(9)) + book[at : at + size] + prose(draw, draw.randrange(9)))
+        texts.append(
+            prose(draw, draw.randrange(9)) + book[at : at + size] + prose(draw, draw.randrange(9))
+        )
     ids = draw.sample(range(-(2**40), 2**40), len(texts))
     twin, other = prose(draw, 40), prose(draw, 40)
-    rows = [*zip(ids, texts), (5, twin), (5, twin), (5, twin + other), (4, other), (None, twin + "!")]
-    found = remove_repeated_strings(with_clashing_columns(documents(spark, rows)), length, crowded)
+    rows = [
+        *zip(ids, texts), (5, twin), (5, twin), (5, twin + other), (4, other), (None, twin + "!")
+    ]
+    found = remove_repeated_strings(
+        with_clashing_columns(documents(spark, rows)), length, bucket_bytes
+    )
     assert Counter(
         (row.doc_id, row.n_bytes, bytes(row.kept), tuple(span.start for span in row.removed))
         for row in found.collect()
@@ -74,7 +89,9 @@ def edited_copies():
 
 def plain_groups(rows):
     prints = [plain_fingerprint(text) for _, text in rows]
-    near = components([row[0] for row in rows], lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
+    near = components(
+        [row[0] for row in rows], lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4
+    )
     return prints, near
 
 
@@ -104,8 +121,14 @@ def plain_chunks(text):
     lines = text.split("\n")
     hashes = [0, *(xxhash.xxh64_intdigest(line.encode(), 42) for line in lines)]
     # The top bit is flipped to order the hashes as signed numbers.
-    rolling = [own ^ (before << 1 | before >> 63) % 2**64 ^ 2**63 for before, own in pairwise(hashes)]
-    cuts = [at + 1 for at in range(1, len(lines) - 2) if rolling[at - 1] > rolling[at] <= rolling[at + 1]]
+    rolling = [
+        own ^ (before << 1 | before >> 63) % 2**64 ^ 2**63 for before, own in pairwise(hashes)
+    ]
+    cuts = [
+        at + 1
+        for at in range(1, len(lines) - 2)
+        if rolling[at - 1] > rolling[at] <= rolling[at + 1]
+    ]
     return ["\n".join(lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])]
 
 
@@ -126,7 +149,9 @@ def plain_line_removal(rows):
 def test_repeated_line_chunks_go_wherever_they_are_pasted(spark, monkeypatch, digests_collide):
     if digests_collide:
         real = F.xxhash64
-        monkeypatch.setattr(F, "xxhash64", lambda value: real(value) % 2 if str(value) == "chunk" else real(value))
+        monkeypatch.setattr(
+            F, "xxhash64", lambda value: real(value) % 2 if str(value) == "chunk" else real(value)
+        )
     draw = random.Random(3)
 
     def lines(count):
@@ -134,12 +159,21 @@ def test_repeated_line_chunks_go_wherever_they_are_pasted(spark, monkeypatch, di
 
     block = lines(30)
     texts = ["\n".join([*lines(shift), *block, *lines(3), "footer"]) for shift in range(8)]
-    texts += [texts[0], "\n".join(lines(12) * 3), "\n\n\n", "\n\n\n", *ODD_TEXTS * 2, "\n".join(lines(9000))]
+    texts += [
+        texts[0],
+        "\n".join(lines(12) * 3),
+        "\n\n\n",
+        "\n\n\n",
+        *ODD_TEXTS * 2,
+        "\n".join(lines(9000)),
+    ]
     rows = [*enumerate(texts), (1, texts[1]), (None, texts[2])]
     docs = with_clashing_columns(documents(spark, rows))
     cleaned = line_chunks.deduplicate_lines(docs)
     assert cleaned.select("document.*").dtypes == docs.dtypes
-    found = [tuple(row) for row in cleaned.select("document.doc_id", "text", "n_removed_lines").collect()]
+    found = [
+        tuple(row) for row in cleaned.select("document.doc_id", "text", "n_removed_lines").collect()
+    ]
     assert Counter(found) == Counter(plain_line_removal(rows))
     lost = {doc_id: count for doc_id, _, count in found}
     assert lost[0] == 0 and lost[8] == 34 and all(lost[shift] >= 20 for shift in range(1, 8))
