@@ -6,10 +6,10 @@ Four errors either leave a segment intact, or put exactly one error into each of
 - An intact segment has the same codeword index and the same syndrome on both sides.
 - Of two segments one bit apart, one has even weight and decodes to its nearest codeword, at most
   three bits away. The other has odd weight and lists all codewords within four bits (one or six),
-  among them that one. Two such segments give keys of 24 bits.
+  among them that one. Two such segments give 24 bits of a key. The remaining segment has at most
+  two errors, so one of its thirds is intact, and gives seven bits more.
 
-That makes about 33 keys per fingerprint, and unrelated fingerprints share one in about 1 of 50,000
-cases.
+That makes about 92 keys per fingerprint, and under one meeting per 200,000 pairs of unrelated ones.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ MAX_DISTANCE = 4
 _GENERATOR, _LENGTH, _CHECK_BITS = 0b110001110101, 23, 11
 # The lowest bit and the width of each segment.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
+# The lowest bit and the mask of each third of a segment.
+_THIRDS = ((0, 0x7F), (7, 0x7F), (14, 0xFF))
 
 
 def syndromes(words: np.ndarray) -> np.ndarray:
@@ -53,11 +55,14 @@ class GolayKeys:
             syndrome = syndromes(segment)
             indices = (segment[:, None] ^ self._errors[syndrome]) >> _CHECK_BITS
             listed = np.where(np.bitwise_count(segment) & 1, self._listed[syndrome], 1)
-            decoded.append((indices, np.arange(6) < listed[:, None]))
+            decoded.append((indices, np.arange(6) < listed[:, None], segment))
             families.append((np.arange(len(segment)), indices[:, 0] << _CHECK_BITS | syndrome))
-        for (first, first_used), (second, second_used) in combinations(decoded, 2):
+        for left_out, (_, _, remaining) in enumerate(decoded):
+            first, first_used, _ = decoded[left_out - 2]
+            second, second_used, _ = decoded[left_out - 1]
             row, one, other = np.nonzero(first_used[:, :, None] & second_used[:, None, :])
-            families.append((row, first[row, one] << 12 | second[row, other]))
+            both = first[row, one] << 12 | second[row, other]
+            families += [(row, both << 8 | remaining[row] >> low & mask) for low, mask in _THIRDS]
         rows = np.concatenate([row for row, _ in families])
-        keys = np.concatenate([family << 24 | key for family, (_, key) in enumerate(families)])
-        return rows, keys.astype(np.int32)
+        keys = np.concatenate([family << 32 | key for family, (_, key) in enumerate(families)])
+        return rows, keys

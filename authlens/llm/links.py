@@ -16,21 +16,26 @@ from authlens.llm.steps import step_table
 from authlens.operators.graph import component_roots
 from authlens.operators.joins import join_summary
 
+_SAMPLES_PER_BLOCK = 32
+
 
 def tiled(nodes: DataFrame, group: str, block_rows: int) -> DataFrame:
     """Send each row to the tiles (``group``, ``low``, ``high``) in which it meets all its group.
 
     A group is dealt by ``node`` into blocks of about ``block_rows``, and a tile holds two blocks,
-    or one on the diagonal. ``block`` is the row's own. A row that is alone in its group goes nowhere.
+    or one on the diagonal. ``block`` is the row's own. The few groups that need more than one block
+    are recognised in a sample, which decides how evenly the work is spread and nothing else.
     """
-    sizes = nodes.groupBy(group).count().where("count > 1")
-    blocks = F.ceil(F.col("count") / block_rows)
+    stride = max(1, block_rows // _SAMPLES_PER_BLOCK)
+    sampled = nodes.where(F.xxhash64("node", F.lit(stride)) % stride == 0).groupBy(group)
+    sizes = sampled.agg(F.ceil(F.count("*") * stride / block_rows).alias("blocks"))
+    blocks = F.coalesce("blocks", F.lit(1))
     return (
-        join_summary(nodes, sizes, [group])
+        nodes.join(step_table(sizes.where("blocks > 1")), group, "left")
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("count", "other")
+        .drop("blocks", "other")
     )
 
 

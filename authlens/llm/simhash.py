@@ -77,7 +77,7 @@ def _grouped(
     nodes = step_table(
         prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(name).alias("first_id"))
     )
-    keys = nodes.select("node").mapInArrow(partial(_key_rows, GolayKeys()), "key int, node long")
+    keys = nodes.select("node").mapInArrow(partial(_key_rows, GolayKeys()), "key long, node long")
     edges = step_table(
         tiled(keys, "key", block_rows)
         .repartition(*_TILE)

@@ -67,7 +67,9 @@ def plain_maximal_segments(values):
         for span in spans
         if score[span] > max([0, *(score[part] for part in spans if inside(part, span))])
     ]
-    return [(*span, score[span]) for span in beat_parts if not any(inside(span, s) for s in beat_parts)]
+    return [
+        (*span, score[span]) for span in beat_parts if not any(inside(span, s) for s in beat_parts)
+    ]
 
 
 @patiently
@@ -106,7 +108,9 @@ def test_golay_keys_miss_no_pattern_of_up_to_four_errors():
     keys = golay.GolayKeys()
     for part in np.array_split(np.arange(len(errors)), 40):
         own, other = (keys.of(side) for side in (prints[part], prints[part] ^ errors[part]))
-        shared = np.intersect1d(own[0] << 32 | own[1], other[0] << 32 | other[1], assume_unique=True)
+        shared = np.intersect1d(
+            own[0] << 32 | own[1], other[0] << 32 | other[1], assume_unique=True
+        )
         assert arrays.opens_run(shared >> 32).sum() == len(part)
 
 
@@ -114,8 +118,8 @@ def test_unrelated_fingerprints_seldom_share_a_key():
     prints = np.random.default_rng(2).integers(-(2**63), 2**63, 20_000)
     _, keys = golay.GolayKeys().of(prints)
     _, sizes = np.unique(keys, return_counts=True)
-    assert len(keys) < 35 * len(prints)
-    assert (sizes * (sizes - 1)).sum() < len(prints) ** 2 / 30_000
+    assert len(keys) < 93 * len(prints)
+    assert (sizes * (sizes - 1)).sum() < len(prints) ** 2 / 200_000
 
 
 @pytest.mark.parametrize("dimensions", [2, 64, 1500])
@@ -132,7 +136,9 @@ def test_no_point_is_nearer_than_the_box_of_its_leaf():
     nearest = [((queries[:, None] - points[leaf]) ** 2).sum(2).min(1) for leaf in tree.leaves]
     assert (tree.squared_distances(queries) <= np.transpose(nearest)).all()
     assert (tree.squared_distances(queries) > 0).mean() > 0.9
-    assert all((tree.leaf_of(points[leaf]) == index).all() for index, leaf in enumerate(tree.leaves))
+    assert all(
+        (tree.leaf_of(points[leaf]) == index).all() for index, leaf in enumerate(tree.leaves)
+    )
 
 
 def test_chi_square_quantiles_match_the_published_tables():
@@ -153,7 +159,9 @@ def test_ftrl_without_penalties_is_gradient_descent_with_a_rate_per_feature():
     assert not Ftrl(l1=1e6).weights(state).any()
 
 
-@pytest.mark.parametrize("customers, rate", [(2, 0.3), (7, 2.0), (200, 0.01), (600, 3.0), (600, 900.0)])
+@pytest.mark.parametrize(
+    "customers, rate", [(2, 0.3), (7, 2.0), (200, 0.01), (600, 3.0), (600, 900.0)]
+)
 def test_tables_are_drawn_from_their_conditional_distribution(customers, rate):
     choices = np.arange(customers + 1)
     logs = seating.log_stirling(0.8, customers)[customers] + choices * math.log(rate)
@@ -175,7 +183,9 @@ def tokenizer(name):
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_the_encoder_gives_the_tokenizers_own_ids(name, by_word):
     plain, draw = tokenizer(name), random.Random(7)
     # The cache is so small that it has to start anew many times.
