@@ -109,9 +109,9 @@ def test_golay_keys_miss_no_pattern_of_up_to_four_errors():
     for part in np.array_split(np.arange(len(errors)), 40):
         own, other = (keys.of(side) for side in (prints[part], prints[part] ^ errors[part]))
         shared = np.intersect1d(
-            own[0] << 32 | own[1], other[0] << 32 | other[1], assume_unique=True
+            own[0] << 40 | own[1], other[0] << 40 | other[1], assume_unique=True
         )
-        assert arrays.opens_run(shared >> 32).sum() == len(part)
+        assert arrays.opens_run(shared >> 40).sum() == len(part)
 
 
 def test_unrelated_fingerprints_seldom_share_a_key():
