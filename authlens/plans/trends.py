@@ -103,22 +103,23 @@ def hourly_failure_spikes(
 def daily_top_offenders(logins: DataFrame, count: int = 10) -> DataFrame:
     """Each day's most failing users and addresses, with their share of the day's failures."""
     failures = logins.where(failed()).select(day_of("event_time"), "user_id", "ip_address")
-
-    def top(kind: str, key: str) -> DataFrame:
-        counted = failures.groupBy("day", key).agg(F.count("*").alias("failures"))
-        return first_rows(counted, ["day"], [F.desc("failures"), key], count, "position").select(
-            "day",
-            F.lit(kind).alias("kind"),
-            "position",
-            F.col(key).cast("string").alias("subject"),
-            "failures",
+    day, user, address = map(F.col, failures.columns)
+    # One pass counts both kinds; the key of the other kind is null.
+    counted = materialize_as_table(
+        failures.groupingSets([[day, user], [day, address]], day, user, address).agg(
+            F.when(F.grouping(user) == 0, "user").otherwise("address").alias("kind"),
+            F.count("*").alias("failures"),
         )
-
-    return (
-        stack(top("user", "user_id"), top("address", "ip_address"))
-        .join(failures.groupBy("day").count(), "day")
-        .withColumn("share", F.col("failures") / F.col("count"))
-        .drop("count")
+    )
+    totals = counted.where("kind = 'user'").groupBy(day).agg(F.sum("failures").alias("total"))
+    top = first_rows(counted, [day, "kind"], [F.desc("failures"), user, address], count, "position")
+    return top.join(totals, "day").selectExpr(
+        "day",
+        "kind",
+        "position",
+        "coalesce(string(user_id), ip_address) AS subject",
+        "failures",
+        "failures / total AS share",
     )
 
 
