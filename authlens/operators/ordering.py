@@ -18,11 +18,20 @@ from authlens.session import materialize
 Order = Sequence[Column | str]
 
 
-def numbered(rows: DataFrame, name: str, order: Order, after: int = 0) -> DataFrame:
-    """Add the column ``name``, counting without gaps from ``after + 1`` in the given order."""
+def numbered(
+    rows: DataFrame,
+    name: str,
+    order: Order,
+    after: int = 0,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Add the column ``name``, counting without gaps from ``after + 1`` in the given order.
+
+    ``keep`` materializes the sorted rows. It sees each row once, so it may observe them too.
+    """
     # Range bounds are sampled anew for every plan, so the partitions are materialized.
     seen = Observation()
-    ranked = materialize(
+    ranked = keep(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})

@@ -24,7 +24,7 @@ def judge_attempts(feed: DataFrame, users: DataFrame) -> DataFrame:
     return checked.withColumn("reject_reason", reason).drop("_known")
 
 
-def accepted_attempts(judged: DataFrame) -> DataFrame:
+def accepted_attempts(judged: DataFrame, *carried: str) -> DataFrame:
     """The fit attempts as they are stored: text in lower case, times in whole seconds."""
     return judged.where("reject_reason IS NULL").select(
         "attempt_id",
@@ -33,6 +33,7 @@ def accepted_attempts(judged: DataFrame) -> DataFrame:
         nearest_second("event_time").alias("event_time"),
         F.lower("ip_address").alias("ip_address"),
         F.lower("status").alias("status"),
+        *carried,
     )
 
 

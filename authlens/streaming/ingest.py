@@ -15,7 +15,7 @@ from authlens.sources.store import Append, Change, Store
 from authlens.streaming.runner import commit_batches, journal_entries
 from authlens.workflows.daily import DAILY_COLUMNS, add_daily_counts
 from authlens.workflows.intake import admit_attempts, unseen
-from authlens.workflows.loading import ARRIVAL_ORDER, ATTEMPTS, stamped, with_fresh_ids
+from authlens.workflows.loading import ATTEMPTS, stamped
 
 _GATE_INPUT = LOGIN_FEED.pick("attempt_id", "ingest_time", "ip_address")
 
@@ -41,7 +41,7 @@ def start_ingest(store: Store, feed: DataFrame, every: str | None = "1 second")
 
     def step(store: Store, batch: DataFrame) -> list[Change]:
         admission = admit_attempts(store, ATTEMPTS, batch)
-        logins = stamped(with_fresh_ids(store, LOGINS, admission.accepted, ARRIVAL_ORDER))
+        logins = stamped(admission.accepted)
         entries = journal_entries(store, LIVE_LOGINS, LOGINS, logins)
         return [Append(LOGINS, logins), entries, *admission.changes]
 

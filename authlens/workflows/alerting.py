@@ -20,7 +20,7 @@ from authlens.session import materialize, materialize_as_table
 from authlens.sources.store import Append, Change, Rewrite, Store
 from authlens.sources.tables import empty_table
 from authlens.workflows.intake import admit_attempts, earliest
-from authlens.workflows.loading import ARRIVAL_ORDER, ATTEMPTS, stamped, with_fresh_ids
+from authlens.workflows.loading import ATTEMPTS, stamped, with_fresh_ids
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,7 @@ def cascade(
     their look-back from the batch's first arrival.
     """
     admission = admit_attempts(store, ATTEMPTS, feed)
-    logins = with_fresh_ids(store, LOGINS, admission.accepted, ARRIVAL_ORDER)
-    start = admission.start
+    logins, start = admission.accepted, admission.start
 
     failures = store.read(LOGINS, since=brute_force.horizon(start)).where(failed())
     raised = detection.arrival_alerts(logins, brute_force, failures)

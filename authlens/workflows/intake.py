@@ -9,11 +9,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from authlens.operators.ordering import numbered
 from authlens.plans.admission import accepted_attempts, judge_attempts
 from authlens.schema import USER_ACCOUNTS, Table
 from authlens.session import materialize
 from authlens.sources.store import Append, Change, Replace, Store
 
+ARRIVAL_ORDER = ["ingest_time", "attempt_id"]
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -21,10 +24,12 @@ class Intake:
 
     Receipts are committed together with whatever the rows led to. That makes a rerun harmless and
     drops a redelivery however late it comes, without holding every id in streaming state.
+    Accepted attempts that go ``into`` a table get its next ids, in the order of their arrival.
     """
 
     name: str
     feed: Table
+    into: Table | None = None
 
     @property
     def receipts(self) -> Table:
@@ -71,42 +76,53 @@ def unseen(store: Store, record: Table, rows: DataFrame) -> DataFrame:
 class Admission:
     """A batch of attempts that has been judged, and the changes that would put this on record.
 
-    ``start`` is the first arrival of an accepted attempt, or never if there is none.
+    ``start`` is the first arrival of an accepted attempt, or never if there is none. If the
+    accepted attempts were given ids, those go on from ``last_id``.
     """
 
-    judged: DataFrame
+    accepted: DataFrame
     handled: int
     rejected: int
     start: datetime
+    last_id: int | None
     changes: list[Change]
 
-    @property
-    def accepted(self) -> DataFrame:
-        return accepted_attempts(self.judged)
-
 
 def admit_attempts(store: Store, intake: Intake, feed: DataFrame) -> Admission:
     """Judge the attempts in ``feed`` that ``intake`` has not handled, against the stored users."""
-    return _admission(store, unseen(store, intake.receipts, feed), intake.settle)
+    return _admission(store, unseen(store, intake.receipts, feed), intake.into, intake.settle)
 
 
 def readmit_attempts(store: Store, intake: Intake) -> Admission:
     """Judge the attempts in the quarantine of ``intake`` again."""
-    return _admission(store, intake.quarantined(store), intake.resettle)
+    return _admission(store, intake.quarantined(store), intake.into, intake.resettle)
 
 
 def _admission(
-    store: Store, attempts: DataFrame, settle: Callable[[DataFrame], list[Change]]
+    store: Store,
+    attempts: DataFrame,
+    into: Table | None,
+    settle: Callable[[DataFrame], list[Change]],
 ) -> Admission:
     seen = Observation()
-    judged = materialize(
-        judge_attempts(attempts, store.read(USER_ACCOUNTS)).observe(
-            seen,
-            F.count("*").alias("handled"),
-            F.count("reject_reason").alias("rejected"),
-            F.expr("string(min(if(reject_reason IS NULL, ingest_time, NULL))) AS start"),
-        )
-    )
+    totals = [
+        F.count("*").alias("handled"),
+        F.count("reject_reason").alias("rejected"),
+        F.expr("string(min(if(reject_reason IS NULL, ingest_time, NULL))) AS start"),
+    ]
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return materialize(rows.observe(seen, *totals))
+
+    judged = judge_attempts(attempts, store.read(USER_ACCOUNTS))
+    if into:
+        # Refused attempts sort last and leave no gaps, so one copy serves verdicts and ids alike.
+        last_id = store.last_id(into)
+        judged = numbered(judged, into.id_column, ["reject_reason", *ARRIVAL_ORDER], last_id, keep)
+        accepted = accepted_attempts(judged, into.id_column)
+    else:
+        last_id, judged = None, keep(judged)
+        accepted = accepted_attempts(judged)
     found = seen.get
     start = datetime.fromisoformat(found["start"]) if found["start"] else datetime.max
-    return Admission(judged, found["handled"], found["rejected"], start, settle(judged))
+    return Admission(accepted, found["handled"], found["rejected"], start, last_id, settle(judged))

@@ -31,9 +31,7 @@ from authlens.sources.store import Append, Change, Store
 from authlens.sources.text_logs import log_files, read_lines
 from authlens.workflows.intake import Admission, Intake, admit_attempts, readmit_attempts, unseen
 
-ARRIVAL_ORDER = ["ingest_time", "attempt_id"]
-
-ATTEMPTS = Intake("login_feed", LOGIN_FEED)
+ATTEMPTS = Intake("login_feed", LOGIN_FEED, into=LOGINS)
 SIGNUPS = Intake("user_feed", USER_FEED)
 REPORTS = Intake("alert_feed", ALERT_FEED)
 PROPOSALS = Intake("blacklist_feed", BLACKLIST_FEED)
@@ -74,8 +72,7 @@ def retry_logins(store: Store) -> IngestReport:
 
 
 def _ingest(store: Store, admission: Admission, redelivered: int) -> IngestReport:
-    last_id = store.last_id(LOGINS)
-    logins = numbered(admission.accepted, "log_id", ARRIVAL_ORDER, after=last_id)
+    logins, last_id = admission.accepted, admission.last_id
     store.commit(Append(LOGINS, stamped(logins)), *admission.changes)
     appended, origins = store.read(LOGINS, after_id=last_id), logins.select("log_id", "attempt_id")
     accepted = admission.handled - admission.rejected

@@ -12,6 +12,7 @@ from authlens.operators.joins import join_summary
 from authlens.operators.salting import MIN_ROWS_SETTING
 from authlens.plans import admission, detection, screening, trends, views
 from authlens.schema import ALERTS, IP_BLACKLIST, LOGINS, USER_ACCOUNTS
+from authlens.workflows.loading import ingest_logins
 from tests import sequential
 from tests.helpers import alert, at, bag, fill, frame, login, user
 from tests.traffic import random_logins
@@ -144,6 +145,35 @@ def test_trends_read_the_logins_at_most_three_times(store, plan):
     assert beforehand + len(scans_of(plan(store.read(LOGINS)), LOGINS)) <= 3
 
 
+def test_top_offenders_read_the_logins_once(store, monkeypatch):
+    fill(store, {LOGINS: random_logins(1)})
+    steps, write = [], trends.materialize_as_table
+
+    def recording(rows):
+        steps.append(rows)
+        return write(rows)
+
+    monkeypatch.setattr(trends, "materialize_as_table", recording)
+    steps.append(trends.daily_top_offenders(store.read(LOGINS)))
+    assert sum(len(scans_of(step, LOGINS)) for step in steps) == 1
+
+
+def test_ingest_keeps_one_copy_of_the_feed(spark, store, sample_dir, monkeypatch):
+    feed = spark.read.parquet(f"{sample_dir('sf0.001')}/login_feed.parquet")
+    fill(store, {USER_ACCOUNTS: [user(1)], LOGINS: [login(7, 0)]})
+    copies, checkpoint = [], type(feed).checkpoint
+
+    def recording(rows):
+        copies.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(feed), "checkpoint", recording)
+    report = ingest_logins(store, feed)
+    assert len(copies) == 1 and report.accepted and report.rejected
+    ids = sorted(row.log_id for row in report.appended.collect())
+    assert ids == list(range(8, 8 + report.accepted))
+
+
 @pytest.mark.parametrize(
     "job, column", [("security_overview", "event_time"), ("daily_stats", "day")]
 )
