@@ -2,7 +2,7 @@
 
 Whether an event passes depends on the last one that did, all the way back through a key's history.
 To spread that chain over tasks, each day is solved for every event at which the chain could enter
-it. A short fold over those answers then finds the true entry of every day.
+it. A fold over those answers, a bounded number of days at a time, then finds each day's true entry.
 """
 
 from __future__ import annotations
@@ -13,19 +13,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authlens.functions.clock import DAY
+from authlens.operators.joins import stack
 from authlens.operators.windows import overlapping_spans, sum_between
+from authlens.session import materialize_as_table
 
 
-def throttle(events: DataFrame, keys: Sequence[str], quiet: int, time: str, tie: str) -> DataFrame:
+def throttle(
+    events: DataFrame, keys: Sequence[str], quiet: int, time: str, tie: str, lot_days: int = 128
+) -> DataFrame:
     """The events that pass, as keys, ``tie``, ``time`` and the number that each ``absorbed``.
 
     In (time, tie) order, a key's first event passes, and so does each that comes more than
-    ``quiet`` seconds after the last one that passed. Times are whole seconds.
+    ``quiet`` seconds after the last one that passed. Times are whole seconds. ``lot_days`` bounds
+    how many of a key's days are held in one row, and never changes the result.
     """
     width = max(DAY, quiet)
     most_passes = width // (quiet + 1) + 1
-    days = _seconds_by_day(events, keys, quiet, width, time, tie)
-    entries = _entries(days, keys, quiet, width, most_passes)
+    days = materialize_as_table(_seconds_by_day(events, keys, quiet, width, time, tie))
+    entries = _entries(days, keys, _options(quiet, width, most_passes), quiet, lot_days)
     chain = _chain(F.col("_entry"), most_passes)
     passed = F.explode(F.transform(chain, lambda index: F.col("_ticks")[index])).alias("_tick")
     return (
@@ -71,14 +76,12 @@ def _chain(entry: Column, most_passes: int) -> Column:
     return F.aggregate(steps, F.array(entry), extend)
 
 
-def _entries(
-    days: DataFrame, keys: Sequence[str], quiet: int, width: int, most_passes: int
-) -> DataFrame:
-    """Per key and day in which anything passes, the index ``_entry`` of the first to pass."""
+def _options(quiet: int, width: int, most_passes: int) -> Column:
+    """For each ``_entry`` into a day, the ``first`` and the ``last`` second that would pass."""
     ticks = F.col("_ticks")
     # The day before can silence only the first `quiet` seconds, which bounds the options.
     early = F.filter(ticks, lambda tick: tick["_second"] < F.col("_span") * width + quiet)
-    options = F.transform(
+    return F.transform(
         F.slice(ticks, 1, F.size(early) + 1),
         lambda tick, index: F.struct(
             tick["_second"].alias("first"),
@@ -88,14 +91,31 @@ def _entries(
         ),
     )
 
+
+def _entries(
+    days: DataFrame, keys: Sequence[str], options: Column, quiet: int, lot_days: int
+) -> DataFrame:
+    """Per key and day in which anything passes, the index ``_entry`` of the first to pass."""
+    day = F.row_number().over(Window.partitionBy(*keys).orderBy("_span")) - 1
+    lots = materialize_as_table(
+        days.select(*keys, "_span", options.alias("_options"))
+        .withColumn("_lot", F.floor(day / lot_days))
+        .groupBy(*keys, "_lot")
+        .agg(F.sort_array(F.flatten(F.collect_list("_options"))).alias("_options"))
+    )
+
     def choose(chosen: Column, option: Column) -> Column:
         free = option["first"] > F.element_at(chosen, -1)["last"] + quiet
         return F.when(free, F.array_append(chosen, option)).otherwise(chosen)
 
-    return (
-        days.select(*keys, options.alias("_options"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.flatten(F.collect_list("_options"))).alias("_options"))
-        .select(*keys, F.inline(F.aggregate("_options", F.slice("_options", 1, 1), choose)))
-        .select(*keys, "_span", "_entry")
-    )
+    def folded(lot: DataFrame, start: Column) -> DataFrame:
+        return lot.select(*keys, F.aggregate("_options", start, choose).alias("_chosen"))
+
+    chains = [folded(lots.where("_lot = 0"), F.slice("_options", 1, 1))]
+    for lot in range(lots.agg(F.max("_lot")).first()[0] or 0):
+        chains[lot] = materialize_as_table(chains[lot])
+        following = lots.where(F.col("_lot") == lot + 1).join(chains[lot], list(keys))
+        chains.append(folded(following, F.slice("_chosen", -1, 1)))
+    # A lot's chain starts with the last choice of the lot before, which must count once.
+    chosen = stack(*chains).select(*keys, F.inline("_chosen"))
+    return chosen.select(*keys, "_span", "_entry").distinct()

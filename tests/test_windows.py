@@ -64,8 +64,9 @@ def test_sessions_end_at_a_longer_pause(spark, gap):
     assert rows_of(sessions(frame(spark, LOGINS, logins), ["user_id"], gap)) == sorted(expected)
 
 
+@pytest.mark.parametrize("lot_days", [1, 3, 128])
 @pytest.mark.parametrize("quiet", [0, 1800, DAY + 5])
-def test_throttling_follows_one_chain_through_many_days(spark, quiet):
+def test_throttling_follows_one_chain_through_many_days(spark, quiet, lot_days):
     draw = random.Random(3)
     # Never a pause as long as the quiet time, so each day depends on all days before it.
     steady = [login(10_000 + i, 600 * i + draw.choice((0, 1, 300)), 99) for i in range(700)]
@@ -77,5 +78,6 @@ def test_throttling_follows_one_chain_through_many_days(spark, quiet):
         else:
             own.append([row["log_id"], row["event_time"], 0])
     expected = [(user_id, *entry) for user_id, own in passed.items() for entry in own]
-    result = throttle(frame(spark, LOGINS, events), ["user_id"], quiet, "event_time", "log_id")
+    logins = frame(spark, LOGINS, events)
+    result = throttle(logins, ["user_id"], quiet, "event_time", "log_id", lot_days)
     assert rows_of(result) == sorted(expected)
