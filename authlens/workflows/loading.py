@@ -79,10 +79,21 @@ def _ingest(store: Store, admission: Admission, redelivered: int) -> IngestRepor
     return IngestReport(appended, origins, accepted, admission.rejected, redelivered)
 
 
-def load_log_files(store: Store, folder: str) -> DataFrame:
-    """Load the text logs in ``folder`` that are new to the store; returns their lines as parsed."""
+def load_log_files(store: Store, folder: str, lot_files: int = 10_000) -> DataFrame:
+    """Load the text logs in ``folder`` that are new to the store; returns their lines as parsed.
+
+    A backlog is committed ``lot_files`` files at a time, in the order of their paths. A load that
+    is stopped keeps the lots that it has finished, and the next one takes up the rest.
+    """
     loaded = store.read(LOADED_LOG_FILES)
-    new_files = materialize(log_files(store.spark, folder).join(loaded, "path", "left_anti"))
+    new_files = log_files(store.spark, folder).join(loaded, "path", "left_anti")
+    new_files = numbered(new_files, "place", ["path"])
+    firsts = range(1, max(new_files.count(), 1) + 1, lot_files)
+    lots = (F.col("place").between(first, first + lot_files - 1) for first in firsts)
+    return stack(*(_load_lot(store, new_files.where(lot).select("path")) for lot in lots))
+
+
+def _load_lot(store: Store, new_files: DataFrame) -> DataFrame:
     lines = read_lines(store.spark, [path for (path,) in new_files.collect()])
     # Lines may repeat, and a flood of copies can only be spread over tasks if they differ.
     lines = lines.withColumn("_copy", F.monotonically_increasing_id())

@@ -101,6 +101,23 @@ def test_log_files_are_loaded_once_each(store, tmp_path):
     assert rows_of(store.read(loading.REJECTED_LINES)) == [("Inserted -> broken", "format")]
 
 
+def test_a_backlog_of_log_files_is_loaded_in_lots_and_resumed(store, tmp_path, stop_once):
+    logs = tmp_path / "backlog"
+    logs.mkdir()
+    fill(store, {USER_ACCOUNTS: [user(4, "kim")]})
+    for number in range(1, 6):
+        # A made-up log line.
+        line = f"Inserted → 2025-03-09 02:30:00 | kim | 192.0.2.{number} | failure\n"
+        (logs / f"{number}.log").write_text(line, encoding="utf-8")
+    with stop_once(skip=1):
+        loading.load_log_files(store, str(logs), lot_files=2)
+    assert store.read(LOGINS).count() == 2
+
+    assert loading.load_log_files(store, str(logs), lot_files=2).count() == 3
+    stored = rows_of(store.read(LOGINS), "log_id", "ip_address")
+    assert stored == [(number, f"192.0.2.{number}") for number in range(1, 6)]
+
+
 def test_users_are_loaded_once_and_not_into_a_full_table(spark, store):
     fill(store, {USER_ACCOUNTS: [user(5, "Zoë")]})
     names = enumerate(["zoe", "kim", "KIM", None])
