@@ -1,16 +1,21 @@
 """Toxicity by maximum-scoring segments, calibrated by extreme-value statistics.
 
 Each word scores its log-odds of standing in a toxic text rather than a clean one, under a Dirichlet
-prior (Monroe et al., 2008), less a small cost. All maximal segments of a text are found in one
-scan, so a short passage counts as much in a book as in a comment. In clean text the number of
-segments that score at least S is about ``K * words * exp(-lambda * S)`` (Karlin and Altschul,
-1990), which gives each passage a p-value. A document's evidence sums the surprise of its passages,
-and a logistic curve turns that into a probability.
+prior (Monroe et al., 2008), less a small cost. The prior is centred on what is known of the word's
+stem, so a rare or unseen inflection of an insult still counts. A word that a text has used before
+pays more, so that no mildly suspect word makes a text toxic by being repeated.
+
+All maximal segments of a text are found in one scan, so a short passage counts as much in a book as
+in a comment. In clean text the number of segments that score at least S is about
+``K * words * exp(-lambda * S)`` (Karlin and Altschul, 1990), which gives each passage a p-value. A
+document's evidence sums the surprise of its passages, and a logistic curve turns that into a
+probability.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +27,17 @@ from pyspark.sql import functions as F
 from authlens.llm.arrays import Batches, lists, numbers, offsets_of
 from authlens.llm.segments import maximal_segments
 from authlens.llm.steps import Shared
-from authlens.llm.texts import LETTERS, Texts, term_counts, terms_of, text_slices, utf8
+from authlens.llm.texts import LETTERS, Texts, terms_of, text_slices, utf8
 from authlens.llm.training import labelled_sample, sigmoid
 
 # Scores are summed as integers, so that a text's result cannot depend on its neighbours in a batch.
 _UNITS_PER_NAT = 1024
 # Punctuation and spaces beyond ASCII, which part words as their ASCII forms do.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# The lengths in bytes of a word's stems, each of which is the prior of the next.
+_STEM_BYTES = (4, 5, 6, 7, 8)
+# A text votes for a stem once per different word, but no long text may outvote many short ones.
+_MOST_VOTES = 8
 
 _SCORES = (
     "score double, evidence double,"
@@ -36,6 +45,41 @@ _SCORES = (
 )
 
 
+class _Level(NamedTuple):
+    """The entries that have a stem of one length, and its counter; lastly, the whole words."""
+
+    entries: np.ndarray
+    terms: np.ndarray
+
+
+class _Words:
+    """The words of some texts. An entry stands for all uses of one word in one text."""
+
+    def __init__(self, column: pa.Array, stem_bytes: tuple[int, ...], bits: int):
+        spaced = pc.replace_substring_regex(column, _WIDE_PUNCTUATION, " ")
+        texts = Texts(utf8(pc.utf8_lower(spaced)))
+        starts, ends = texts.words(LETTERS)
+        self.owners, self._bits, hashes = texts.owners(starts), bits, texts.hashes(starts, ends)
+        _, self.first_uses, self.entries = np.unique(
+            hashes + self.owners.view(np.uint64), return_index=True, return_inverse=True
+        )
+        starts, ends, hashes = (values[self.first_uses] for values in (starts, ends, hashes))
+        # Stems have the upper half of the counters, so that they cannot blur the words' counts.
+        self.levels, half = [], bits - 1
+        for length in stem_bytes:
+            entries = np.flatnonzero(ends - starts >= length)
+            stems = texts.hashes(starts[entries], starts[entries] + length)
+            self.levels.append(_Level(entries, 1 << half | terms_of(stems, half)))
+        self.levels.append(_Level(np.arange(len(starts)), terms_of(hashes, half)))
+
+    def votes(self, level: _Level, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text and term, its cell of the counts and its votes; and which pair each entry is."""
+        owners = self.owners[self.first_uses[level.entries]]
+        _, firsts, pairs, sizes = np.unique_all(owners << self._bits | level.terms)
+        cells = labels[owners[firsts]].astype(np.int64) << self._bits | level.terms[firsts]
+        return cells, np.minimum(sizes, _MOST_VOTES).astype(np.int32), pairs
+
+
 class _Scan(NamedTuple):
     """The words of each text, and per maximal segment its text, first word, length and score."""
 
@@ -48,35 +92,46 @@ class _Scan(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """In how many clean and toxic examples each hashed word stands, and the calibration."""
+    """The votes of clean and toxic examples for each hashed word and stem, and the calibration."""
 
     counts: np.ndarray
     totals: np.ndarray
     prior: float
     caution: float
     word_cost: float
+    repeat_cost: float
+    stem_bytes: tuple[int, ...] = ()
     decay: float = 1.0
     rate: float = 1.0
     slope: float = 0.0
     intercept: float = 0.0
+    log_loss: float = 0.0
 
-    def log_odds(self, counts: np.ndarray) -> np.ndarray:
-        """Posterior log-odds ratios, moved ``caution`` standard errors towards zero."""
+    def log_odds(self, counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """Posterior log-odds ratios, moved ``caution`` standard errors towards the ``expected``."""
         totals = self.totals[:, None] + 1.0
-        with_word = counts + self.prior * totals / totals.sum()
-        clean, toxic = np.log(with_word / (totals + self.prior - with_word))
+        toxic_share = sigmoid(expected + np.log(totals[1] / totals[0]))
+        with_word = counts + self.prior * np.stack([1 - toxic_share, toxic_share])
+        clean, toxic = np.log(with_word / totals)
         doubt = self.caution * np.sqrt((1 / with_word).sum(axis=0))
-        return toxic - clean - np.clip(toxic - clean, -doubt, doubt)
+        return np.clip(expected, toxic - clean - doubt, toxic - clean + doubt)
 
     def scan(self, column: pa.Array, own_labels: np.ndarray | None = None) -> _Scan:
         """Find the segments of each text; a training text is taken out of the counts for that."""
-        texts, owners, hashes = _words(column)
-        counts = self.counts[:, terms_of(hashes, self.counts.shape[1].bit_length() - 1)]
-        if own_labels is not None:
-            counts[own_labels[owners], np.arange(len(owners))] -= 1
-        values = np.rint((self.log_odds(counts) - self.word_cost) * _UNITS_PER_NAT)
+        bits = self.counts.shape[1].bit_length() - 1
+        found = _Words(column, self.stem_bytes, bits)
+        owners, log_odds = found.owners, np.zeros(len(found.first_uses))
+        for level in found.levels:
+            counts = self.counts.take(level.terms, axis=1)
+            if own_labels is not None:
+                cells, votes, pairs = found.votes(level, own_labels)
+                counts[cells[pairs] >> bits, np.arange(len(pairs))] -= votes[pairs]
+            log_odds[level.entries] = self.log_odds(counts, log_odds[level.entries])
+        uses = (log_odds - np.clip(log_odds, 0, self.repeat_cost))[found.entries]
+        uses[found.first_uses] = log_odds
+        values = np.rint((uses - self.word_cost) * _UNITS_PER_NAT)
         first, last, score = maximal_segments(values.astype(np.int64), owners)
-        words, owner = np.bincount(owners, minlength=len(texts)), owners[first]
+        words, owner = np.bincount(owners, minlength=len(column)), owners[first]
         first_word = first - offsets_of(words)[owner]
         return _Scan(words, owner, first_word, last - first + 1, score / _UNITS_PER_NAT)
 
@@ -96,34 +151,39 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    bits: int = 21,
+    bits: int = 22,
     prior: float = 2.0,
     caution: float = 2.0,
     word_cost: float = 0.02,
+    repeat_cost: float = 1.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
-    Words are hashed to ``2 ** bits`` counters, which fixes the model's size, and count once per
-    text. ``prior`` is the weight, in texts, of the belief that a word is neutral. Null and
-    contradictory labels are left out; without toxic examples no text is scored toxic.
+    Words and stems are hashed to ``2 ** bits`` counters, which fixes the model's size. ``prior`` is
+    the weight, in texts, of the belief that a word is like its stem, and the shortest stem neutral.
+    Stems are used only if they predict the examples, each left out in turn, better than words
+    alone. The costs are in nats. Null and contradictory labels are left out; without toxic examples
+    no text is scored toxic.
     """
     examples = labelled_sample(docs, labels, max_examples)
 
     def word_rows(batches: Batches) -> Batches:
         counts = np.zeros((2, 1 << bits), np.int32)
         for batch in text_slices(batches):
-            owners, terms, _ = term_counts(*_words(batch["text"])[1:], bits)
-            cells = batch["label"].to_numpy()[owners] << bits | terms
-            np.add.at(counts.ravel(), cells, np.int32(1))
+            found = _Words(batch["text"], _STEM_BYTES, bits)
+            for level in found.levels:
+                cells, votes, _ = found.votes(level, *numbers(batch, "label"))
+                np.add.at(counts.ravel(), cells, votes)
         cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "texts": counts.ravel()[cells]})
+        yield pa.record_batch({"cell": cells.astype(np.int32), "votes": counts.ravel()[cells]})
 
-    summed = examples.mapInArrow(word_rows, "cell int, texts int").groupBy("cell")
-    cells, texts = numbers(summed.agg(F.sum("texts").cast("int").alias("n")).toArrow(), "cell", "n")
+    summed = examples.mapInArrow(word_rows, "cell int, votes int").groupBy("cell")
+    cells, votes = numbers(summed.agg(F.sum("votes").cast("int").alias("n")).toArrow(), "cell", "n")
     counts = np.zeros((2, 1 << bits), np.int32)
-    counts.ravel()[cells] = texts
-    model = ToxicityModel(counts, counts.sum(axis=1), prior, caution, word_cost)
-    return _calibrated(model, examples)
+    counts.ravel()[cells] = votes
+    model = ToxicityModel(counts, counts.sum(axis=1), prior, caution, word_cost, repeat_cost)
+    rivals = (model, replace(model, stem_bytes=_STEM_BYTES))
+    return min((_calibrated(rival, examples) for rival in rivals), key=attrgetter("log_loss"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:
@@ -157,12 +217,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     return texts.mapInArrow(scored, f"doc_id long, {_SCORES}")
 
 
-def _words(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray]:
-    texts = Texts(utf8(pc.utf8_lower(pc.replace_substring_regex(column, _WIDE_PUNCTUATION, " "))))
-    starts, ends = texts.words(LETTERS)
-    return texts, texts.owners(starts), texts.hashes(starts, ends)
-
-
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the tail of the clean examples' segment scores, and then the curve over all examples."""
     shared = Shared(examples.sparkSession, lambda: model)
@@ -193,7 +247,8 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     judged = judged.sort_by([("evidence", "ascending"), ("label", "ascending")])
     evidence, labels = numbers(judged, "evidence", "label")
     intercept, slope = _logistic_curve(np.log1p(evidence), labels)
-    return replace(model, **tail, intercept=intercept, slope=slope)
+    log_loss = np.logaddexp(0, (1 - 2 * labels) * (intercept + slope * np.log1p(evidence))).sum()
+    return replace(model, **tail, intercept=intercept, slope=slope, log_loss=log_loss)
 
 
 def _logistic_curve(values: np.ndarray, labels: np.ndarray, ridge: float = 0.01) -> np.ndarray:

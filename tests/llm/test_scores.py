@@ -51,6 +51,22 @@ def test_every_toxic_passage_is_found_however_long_the_text(spark):
     assert all(by_id[501 + index].score < 0.1 for index in range(len(ODD_TEXTS)))
 
 
+def test_new_inflections_of_an_insult_count_and_repeats_of_a_mild_word_do_not(spark):
+    draw = random.Random(6)
+
+    def text(toxic, endings="bcdfghjk"):
+        insults = ["grobn" + "".join(draw.choices(endings, k=4)) for _ in range(3 * toxic)]
+        mild = ["referee"] * (draw.random() < (0.9 if toxic else 0.4))
+        return " ".join([prose(draw, 60), *insults, *mild])
+
+    marks = [int(index % 4 == 0) for index in range(400)]
+    unseen = [text(1, "wxyz"), text(0) + " referee" * 300]
+    docs = documents(spark, enumerate([*map(text, marks), *unseen]))
+    model = fit_toxicity(docs, spark.createDataFrame(list(enumerate(marks)), LABELS))
+    scores = dict(score_toxicity(docs, model).select("doc_id", "score").collect())
+    assert scores[400] > 0.5 > scores[401]
+
+
 def test_quality_is_learned_across_shards_and_filters_whole_rows(spark):
     draw = random.Random(3)
     spoilers = ["{}###".format, lambda word: word.upper() + "!!", lambda word: " ".join([word] * 9)]
